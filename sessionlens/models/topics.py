@@ -133,10 +133,10 @@ class TopicModel:
 
         Tokens outside the vocabulary are counted in ``n_unknown`` and otherwise ignored.
         """
-        prior = self.settings.document_prior
+        settings = self.settings
 
         def per_document(block: pa.Table, terms: pa.Table) -> pa.Table:
-            mixing, _, n_known = _mix_block(block, terms.sort_by("slot"), prior)
+            mixing, _, n_known = _mix_block(block, terms.sort_by("slot"), settings)
             return pa.table(
                 {
                     "description": block["descriptions"][0].values,
@@ -179,14 +179,14 @@ def _passes(
     documents: Documents, settings: TopicSettings
 ) -> Iterator[tuple[DataFrame, Callable[[DataFrame], DataFrame]]]:
     """The random starting weights, and the function that takes weights one pass further."""
-    topics, prior = range(settings.n_topics), settings.document_prior
+    topics = range(settings.n_topics)
 
     def summed(extra: Column) -> Column:
         return F.array(*(F.sum(F.col("weights")[t]) + extra for t in topics)).alias("weights")
 
     def per_term(block: pa.Table, terms: pa.Table) -> pa.Table:
         terms = terms.sort_by("slot")
-        mixing, tokens, _ = _mix_block(block, terms, prior)
+        mixing, tokens, _ = _mix_block(block, terms, settings)
         expected = mixing.expected_counts
         return pa.table(
             {
@@ -246,18 +246,21 @@ def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _mix_block(
-    block: pa.Table, terms: pa.Table, prior: float
+    block: pa.Table, terms: pa.Table, settings: TopicSettings
 ) -> tuple[Mixing, np.ndarray, np.ndarray]:
     """Mix a block under its ``terms`` in slot order. Also gives the known tokens and lengths."""
     slots, lengths = (block[name][0].values.to_numpy() for name in ("tokens", "lengths"))
-    known_slots = terms["slot"].to_numpy()
-    row_of_slot = np.full(known_slots[-1], -1)
-    row_of_slot[known_slots[:-1]] = np.arange(len(known_slots) - 1)
+    known_slots = terms["slot"].to_numpy()[:-1]
+    row_of_slot = np.full(slots.max() + 1, -1)
+    row_of_slot[known_slots] = np.arange(len(known_slots))
     rows = row_of_slot[slots]
     n_known = np.add.reduceat(rows >= 0, np.cumsum(lengths) - lengths, dtype=np.int32)
-    weights = terms["weights"].combine_chunks().flatten().to_numpy().reshape(len(terms), -1)
+    weights = terms["weights"].combine_chunks().flatten().to_numpy().reshape(-1, settings.n_topics)
+    # The model of an empty corpus has not even totals.
+    totals = weights[-1] if len(weights) else np.ones(settings.n_topics)
     tokens = rows[rows >= 0]
-    return mix_documents(tokens, n_known, weights[:-1], weights[-1], prior), tokens, n_known
+    mixing = mix_documents(tokens, n_known, weights[:-1], totals, settings.document_prior)
+    return mixing, tokens, n_known
 
 
 def _list_column(matrix: np.ndarray) -> pa.ListArray:

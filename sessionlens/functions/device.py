@@ -24,9 +24,8 @@ def is_readable_version(version: Column) -> Column:
 
 def version_number(version: Column) -> Column:
     """Major plus a hundredth of minor, so ``8.1.0`` is 8.01; else ``UNREADABLE_VERSION``."""
-    major, minor = (
-        F.split_part(version, F.lit("."), F.lit(position)).try_cast("double") for position in (1, 2)
-    )
+    major = F.substring_index(version, ".", 1).try_cast("double")
+    minor = F.substring_index(F.substring_index(version, ".", 2), ".", -1).try_cast("double")
     number = major + 0.01 * F.when(version.contains("."), minor).otherwise(0.0)
     return F.when(is_readable_version(version), number).otherwise(UNREADABLE_VERSION)
 

@@ -1,7 +1,8 @@
 """The five one-vs-rest segment classifiers: MLlib boosted trees over encoded features."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from sessionlens.functions.labels import count_by_segment
 from sessionlens.models.encoding import MODEL_INPUTS, RateEncoder, fit_encoder, model_input
 from sessionlens.operators.features import FEATURES
-from sessionlens.runtime import literal_rows, materialize, run_concurrently
+from sessionlens.runtime import Result, literal_rows, materialize, run_concurrently, run_together
 from sessionlens.schemas import SEGMENTS, probability_column
 
 
@@ -50,6 +51,7 @@ class TrainingSet:
     encoded: DataFrame
     encoder: RateEncoder
     class_sizes: Mapping[int, int]
+    n_tasks: int
 
     @classmethod
     def of(cls, examples: DataFrame) -> "TrainingSet":
@@ -63,13 +65,22 @@ class TrainingSet:
         )
         # MLlib samples its split points per partition. A fixed layout makes the fit repeatable.
         laid_out = encoded.repartition(n_tasks, "session_id").sortWithinPartitions("session_id")
-        return cls(examples, materialize(laid_out), encoder, sizes)
+        return cls(examples, materialize(laid_out), encoder, sizes, n_tasks)
 
     @property
     def n_rows(self) -> int:
         """The number of examples."""
         return sum(self.class_sizes.values())
 
+    def per_segment(self, work: Callable[[int], Result], segments: Sequence[int]) -> dict[int, Result]:
+        """Do ``work``, which fits on this set, for as many segments at once as fill the cluster.
+
+        More would gain nothing, and every running fit caches its own copy of the examples.
+        """
+        spark = self.encoded.sparkSession
+        at_once = ceil(2 * spark.sparkContext.defaultParallelism / self.n_tasks)
+        return dict(zip(segments, run_concurrently(spark, work, segments, at_once), strict=True))
+
     def balanced_weights(self, segment: int) -> tuple[float | None, float | None]:
         """The weights of a positive and of a negative that give each class half of the total."""
         sizes = (self.class_sizes[segment], self.n_rows - self.class_sizes[segment])
@@ -120,24 +131,21 @@ class SegmentClassifiers:
         balanced: bool = False,
         segments: Sequence[int] = SEGMENTS,
     ) -> "SegmentClassifiers":
-        """Grow them all at the same time. ``balanced`` weighs both classes of each equally."""
-        spark = training.encoded.sparkSession
-        models = run_concurrently(spark, lambda s: training.fit(s, boosting[s], balanced), segments)
-        return cls(training.encoder, dict(zip(segments, models, strict=True)))
+        """Grow the classifiers. ``balanced`` weighs both classes of each equally."""
+        models = training.per_segment(lambda s: training.fit(s, boosting[s], balanced), segments)
+        return cls(training.encoder, models)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SegmentClassifiers":
         """The classifiers that ``save`` left in ``folder``."""
-        models = run_concurrently(
-            spark, lambda s: GBTClassificationModel.load(f"{folder}/segment_{s}"), SEGMENTS
-        )
-        return cls(RateEncoder.load(spark, folder), dict(zip(SEGMENTS, models, strict=True)))
+        loads = (partial(GBTClassificationModel.load, f"{folder}/segment_{s}") for s in SEGMENTS)
+        encoder, *models = run_together(spark, partial(RateEncoder.load, spark, folder), *loads)
+        return cls(encoder, dict(zip(SEGMENTS, models, strict=True)))
 
     def save(self, folder: str) -> None:
         """Store the encoder and the five MLlib models in ``folder``, which must not hold any."""
-        spark = self.encoder.rates.sparkSession
-        run_concurrently(spark, lambda s: self.models[s].save(f"{folder}/segment_{s}"), SEGMENTS)
-        self.encoder.save(folder)
+        saves = (partial(self.models[s].save, f"{folder}/segment_{s}") for s in SEGMENTS)
+        run_together(self.encoder.rates.sparkSession, partial(self.encoder.save, folder), *saves)
 
     def score(self, features: DataFrame) -> DataFrame:
         """The five probabilities in place of the features. They need not sum to 1."""
@@ -147,4 +155,4 @@ class SegmentClassifiers:
             outputs = {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""}
             inputs = scored.withColumn("features", array_to_vector(model_input(segment)))
             scored = model.transform(inputs, outputs).withColumn(name, vector_to_array(name)[1])
-        return scored.drop("features", *FEATURES)
+        return scored.drop("features", "numbers", "rates")

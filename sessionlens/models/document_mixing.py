@@ -10,6 +10,7 @@ import numpy as np
 # A document is settled when its topic weights move by less than this on average.
 _TOLERANCE = 1e-3
 _MAX_ITERATIONS = 100
+_ITERATIONS_PER_CHECK = 5
 
 
 @dataclass(frozen=True)
@@ -33,43 +34,43 @@ def mix_documents(
         totals: Each topic's weight over the whole vocabulary.
         prior: The Dirichlet prior of a document's topic shares.
     """
-    affinity = np.exp(digamma(weights) - digamma(totals))
-    mixing = Mixing(
-        np.empty((len(lengths), len(totals))), np.empty(len(lengths)), np.zeros_like(weights)
-    )
+    n_terms, n_topics = weights.shape
+    affinity = np.ascontiguousarray(np.exp(digamma(weights) - digamma(totals)).T)
+    probability = np.ascontiguousarray((weights / totals).T)
+    mixing = Mixing(np.empty((len(lengths), n_topics)), np.empty(len(lengths)), np.zeros_like(weights))
     starts = np.cumsum(lengths) - lengths
-    # Documents of equal length stack into a dense array of documents by tokens by topics.
+    # Documents of equal length stack into a dense array of topics by tokens by documents.
     for length in np.unique(lengths):
         documents = np.flatnonzero(lengths == length)
-        terms = tokens[starts[documents, None] + np.arange(length)]
-        shares = _token_shares(affinity[terms], prior)
-        mixtures = (prior + shares.sum(axis=1)) / (length + prior * len(totals))
-        likelihoods = np.einsum("dtk,dk->dt", weights[terms], mixtures / totals)
-        mixing.mixtures[documents] = mixtures
-        mixing.log_likelihoods[documents] = np.log(likelihoods).sum(axis=1)
-        for topic, counts in enumerate(mixing.expected_counts.T):
-            counts += np.bincount(terms.ravel(), shares[:, :, topic].ravel(), len(weights))
+        terms = tokens[starts[documents] + np.arange(length)[:, None]]
+        shares = _token_shares(affinity.take(terms, axis=1), prior)
+        mixtures = (prior + shares.sum(axis=1)) / (length + prior * n_topics)
+        likelihoods = np.einsum("ktd,kd->td", probability.take(terms, axis=1), mixtures)
+        mixing.mixtures[documents] = mixtures.T
+        mixing.log_likelihoods[documents] = np.log(likelihoods).sum(axis=0)
+        for counts, topic_shares in zip(mixing.expected_counts.T, shares, strict=True):
+            counts += np.bincount(terms.ravel(), topic_shares.ravel(), n_terms)
     return mixing
 
 
 def _token_shares(affinity: np.ndarray, prior: float) -> np.ndarray:
     """Iterate each document until it settles, so that its neighbours cannot affect it."""
-    n_documents, length, n_topics = affinity.shape
-    topic_weights = np.full((n_documents, n_topics), prior + length / n_topics)
+    n_topics, length, n_documents = affinity.shape
+    topic_weights = np.full((n_topics, n_documents), prior + length / n_topics)
     unsettled, remaining = np.arange(n_documents), affinity
-    for _ in range(_MAX_ITERATIONS):
-        before = topic_weights[unsettled]
-        pull = np.exp(digamma(before))
-        per_token = 1 / np.einsum("dtk,dk->dt", remaining, pull)
-        after = prior + pull * np.einsum("dt,dtk->dk", per_token, remaining)
-        topic_weights[unsettled] = after
-        moving = np.abs(after - before).mean(axis=1) >= _TOLERANCE
+    for _ in range(_MAX_ITERATIONS // _ITERATIONS_PER_CHECK):
+        after = topic_weights.take(unsettled, axis=1)
+        for _ in range(_ITERATIONS_PER_CHECK):
+            before, pull = after, np.exp(digamma(after))
+            per_token = 1 / np.einsum("ktd,kd->td", remaining, pull)
+            after = prior + pull * np.einsum("td,ktd->kd", per_token, remaining)
+        topic_weights[:, unsettled] = after
+        moving = np.abs(after - before).mean(axis=0) >= _TOLERANCE
         if not moving.any():
             break
-        if not moving.all():
-            unsettled, remaining = unsettled[moving], remaining[moving]
+        unsettled, remaining = unsettled[moving], remaining.compress(moving, axis=2)
     shares = affinity * np.exp(digamma(topic_weights))[:, None, :]
-    return shares / shares.sum(axis=2, keepdims=True)
+    return shares / shares.sum(axis=0)
 
 
 def digamma(x: np.ndarray) -> np.ndarray:

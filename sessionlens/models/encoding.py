@@ -15,22 +15,23 @@ from sessionlens.functions import labels
 from sessionlens.operators.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from sessionlens.operators.lookup import Lookup
 from sessionlens.operators.sampling import draw
-from sessionlens.runtime import literal_rows, materialize
+from sessionlens.runtime import fenced, literal_rows, materialize, run_concurrently
 from sessionlens.schemas import SEGMENTS
 from sessionlens.sources.tables import read_output, write_output
 
 # The order of the features in a model's input.
-MODEL_INPUTS = tuple(sorted(FEATURES))
+MODEL_INPUTS = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
 
 # A value's own examples count as much as the overall rate once there are this many of them.
 SMOOTHING = 20
 N_PARTS = 5
 
-# Numbers are held within this range. A missing one lies below it, where a split can set it apart.
-_NUMBER_LIMIT = 1e18
-_MISSING_NUMBER = -2e18
+# MLlib needs finite inputs. A number that is missing or beyond the limit is put below all others,
+# where a split can set it apart.
+_NUMBER_LIMIT = 1e38
+_MISSING_NUMBER = -_NUMBER_LIMIT
 
-_RATES_SCHEMA = "column_name string, key bigint, rates array<double>"
+_RATES_SCHEMA = "column_name string, key bigint, rates array<float>"
 _OVERALL_SCHEMA = "rates array<double>"
 
 
@@ -61,17 +62,24 @@ class RateEncoder:
         write_output(overall, folder, "overall_rates")
 
     def encode(self, features: DataFrame, part: Column | None = None) -> DataFrame:
-        """Replace categories by their five rates, and make all numbers finite.
+        """``numbers`` and ``rates`` in place of the features, from which ``model_input`` picks.
 
-        Null is a value like any other, and an unseen value gets the overall rates. ``part`` is for
-        an encoder whose rates are kept per part of the examples.
+        Null is a category like any other, and an unseen one gets the overall rates. ``part`` is
+        for an encoder whose rates are kept per part of the examples.
         """
-        overall = F.lit(list(self.overall))
+        carried = [name for name in features.columns if name not in FEATURES]
+        keys = {name: F.xxhash64(name) for name in CATEGORICAL_FEATURES}
+        if part is not None:
+            keys = {name: F.xxhash64(key, part) for name, key in keys.items()}
+        kinds = dict(features.dtypes)
+        numbers = F.array(*(_finite(name, kinds[name]).cast("float") for name in NUMERIC_FEATURES))
+        rows = fenced(features).withColumns({**keys, "numbers": numbers})
+        rows = fenced(rows.select(*carried, "numbers", *keys))
         for name, lookup in self.lookups.items():
-            key = F.xxhash64(name) if part is None else F.xxhash64(F.xxhash64(name), part)
-            rated = lookup.attach(features.withColumn("key", key))
-            features = rated.withColumn(name, F.coalesce("rates", overall)).drop("key", "rates")
-        return features.withColumns({name: _finite(name) for name in NUMERIC_FEATURES})
+            rows = lookup.renamed({"key": name, "rates": f"{name}_rates"}).attach(rows)
+        overall = F.lit(list(self.overall)).cast("array<float>")
+        rates = F.concat(*(F.coalesce(f"{name}_rates", overall) for name in CATEGORICAL_FEATURES))
+        return rows.select(*carried, "numbers", rates.alias("rates"))
 
 
 def fit_encoder(
@@ -93,33 +101,33 @@ def fit_encoder(
         .agg(*labels.count_by_segment())
     )
     weight = labels.labelled_count() + SMOOTHING
-    rates = F.array(
-        *(
-            (labels.segment_count(segment) + SMOOTHING * rate) / weight
-            for segment, rate in zip(SEGMENTS, overall, strict=True)
-        )
-    ).alias("rates")
+    smoothed = (
+        (labels.segment_count(segment) + SMOOTHING * rate) / weight
+        for segment, rate in zip(SEGMENTS, overall, strict=True)
+    )
+    rates = F.array(*smoothed).cast("array<float>").alias("rates")
 
     all_parts = counts.groupBy("column_name", "key").agg(*labels.sum_by_segment())
     same_value = Window.partitionBy("column_name", "key")
     other_parts = counts.withColumns(
         {name: F.sum(name).over(same_value) - F.col(name) for name in labels.COUNT_COLUMNS}
     ).withColumn("key", F.xxhash64("key", "part"))
-    for_scoring, for_training = (
-        RateEncoder.of(table.select("column_name", "key", rates), overall)
-        for table in (all_parts, other_parts)
+    for_scoring, for_training = run_concurrently(
+        examples.sparkSession,
+        lambda table: RateEncoder.of(table.select("column_name", "key", rates), overall),
+        (all_parts, other_parts),
     )
     return for_scoring, for_training.encode(examples, part)
 
 
 def model_input(segment: int) -> Column:
     """For encoded rows: the array of ``MODEL_INPUTS`` that the classifier of ``segment`` reads."""
-    index = SEGMENTS.index(segment)
-    inputs = (f"{name}[{index}]" if name in CATEGORICAL_FEATURES else name for name in MODEL_INPUTS)
-    return F.expr(f"array({', '.join(inputs)})")
+    own = [len(SEGMENTS) * i + SEGMENTS.index(segment) for i in range(len(CATEGORICAL_FEATURES))]
+    rates = F.transform(F.lit(own), lambda position: F.col("rates")[position])
+    return F.concat("numbers", rates).cast("array<double>")
 
 
-def _finite(name: str) -> Column:
-    number = F.col(name).cast("double")
-    bounded = F.least(F.greatest(number, F.lit(-_NUMBER_LIMIT)), F.lit(_NUMBER_LIMIT))
-    return F.when(number.isNull() | F.isnan(number), _MISSING_NUMBER).otherwise(bounded)
+def _finite(name: str, kind: str) -> Column:
+    if kind != "double":
+        return F.coalesce(F.col(name).cast("double"), F.lit(_MISSING_NUMBER))
+    return F.when(F.abs(name) < _NUMBER_LIMIT, F.col(name)).otherwise(_MISSING_NUMBER)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionlens.models.classifiers import SegmentClassifiers
 from sessionlens.operators.features import FeatureBuilder
 from sessionlens.operators.imputation import MODES_SCHEMA
+from sessionlens.runtime import run_together
 from sessionlens.sources import files
 from sessionlens.sources.tables import read_output, write_output
 
@@ -60,8 +61,12 @@ class Scorer:
         """The saved state of a version, together with the settlement register."""
         spark = settlements.sparkSession
         folder = version_folder(spark, model_dir, version)
-        builder = FeatureBuilder.of(load_modes(spark, folder), settlements)
-        return cls(builder, SegmentClassifiers.load(spark, folder))
+        builder, classifiers = run_together(
+            spark,
+            lambda: FeatureBuilder.of(load_modes(spark, folder), settlements),
+            lambda: SegmentClassifiers.load(spark, folder),
+        )
+        return cls(builder, classifiers)
 
     def score(self, sessions: DataFrame) -> DataFrame:
         """The five probabilities in place of each session's text columns."""

@@ -11,17 +11,16 @@ the number of apps, so the matrix stays a table:
    new weights.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import astuple, dataclass
-from math import exp
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.functions.text import folded_tokens
+from sessionlens.models.arrays import list_column, matrix_of
 from sessionlens.models.document_mixing import Mixing, mix_documents
 from sessionlens.runtime import cached, literal_rows, materialize, shuffle_partitions
 from sessionlens.sources.tables import read_output, write_output
@@ -30,7 +29,6 @@ from sessionlens.sources.tables import read_output, write_output
 # They reach the blocks like any other term, so no pass has to wait for a collected result.
 _TOTAL = "."
 
-_PASSES_PER_CHECKPOINT = 5
 _BLOCK_KEYS = ("part", "block")
 _BLOCK_SCHEMA = (
     "descriptions array<string>, terms array<string>, tokens array<int>, lengths array<int>"
@@ -53,6 +51,10 @@ class TopicSettings:
     passes: int = 10
     seed: int = 12345
 
+    def __post_init__(self):
+        if self.n_topics < 2 or self.passes < 1 or min(self.document_prior, self.term_prior) <= 0:
+            raise ValueError(f"a fit needs two topics, a pass and positive priors: {self}")
+
 
 @dataclass(frozen=True)
 class Documents:
@@ -65,8 +67,10 @@ class Documents:
     def of(cls, corpus: DataFrame) -> "Documents":
         """Pack the non-null ``description`` column of ``corpus``."""
         n_parts = shuffle_partitions(corpus.sparkSession)
+        # Sorting puts the descriptions of an app together, so a block needs fewer distinct terms.
         blocks = (
-            corpus.repartition(n_parts, "description")
+            corpus.repartition(n_parts, F.xxhash64("description"))
+            .sortWithinPartitions("description")
             .select("description", folded_tokens(F.col("description")).alias("tokens"))
             .mapInArrow(lambda batches: map(_pack, batches), _BLOCK_SCHEMA)
             .withColumns({"part": F.spark_partition_id(), "block": F.monotonically_increasing_id()})
@@ -96,12 +100,8 @@ class TopicModel:
     @classmethod
     def fit(cls, documents: Documents, settings: TopicSettings = TopicSettings()) -> "TopicModel":
         """Fit by batch variational inference. Every pass covers every document exactly once."""
-        with _passes(documents, settings) as (weights, next_pass):
-            for pass_no in range(1, settings.passes + 1):
-                weights = next_pass(weights).drop("log_likelihood")
-                if pass_no % _PASSES_PER_CHECKPOINT == 0 or pass_no == settings.passes:
-                    weights = materialize(weights)
-        return cls(weights, settings)
+        weights = _run_passes(documents, settings, settings.passes)[-1]
+        return cls(weights.drop("log_likelihood"), settings)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TopicModel":
@@ -142,7 +142,7 @@ class TopicModel:
                     "description": block["descriptions"][0].values,
                     "n_known": n_known,
                     "n_unknown": block["lengths"][0].values.to_numpy() - n_known,
-                    "mixture": _list_column(mixing.mixtures),
+                    "mixture": list_column(mixing.mixtures),
                     "log_likelihood": mixing.log_likelihoods,
                 }
             )
@@ -154,37 +154,27 @@ class TopicModel:
 
 def fit_progress(documents: Documents, settings: TopicSettings = TopicSettings()) -> DataFrame:
     """The perplexity after each pass of one fit, beside that of plain term frequencies."""
-    spark = documents.blocks.sparkSession
-    is_total, count = F.col("term") == _TOTAL, F.col("term_count")
     # A pass starts by mixing the documents under the topics so far, and so measures the last pass.
-    states = []
-    with _passes(documents, settings) as (weights, next_pass):
-        weights = next_pass(weights)
-        for _ in range(settings.passes):
-            weights = materialize(next_pass(weights))
-            states += weights.where(is_total).select("term_count", "log_likelihood").collect()
-    if not states:
-        return literal_rows(spark, [], _PROGRESS_SCHEMA)
-    share = count / states[0].term_count
-    ((unigram,),) = weights.where(~is_total).agg(F.exp(-F.sum(share * F.log(share)))).collect()
-    progress = (
-        (pass_no, n_tokens, unigram, exp(-log_likelihood / n_tokens))
-        for pass_no, (n_tokens, log_likelihood) in enumerate(states, start=1)
+    first, *later = _run_passes(documents, settings, settings.passes + 1)
+    share = F.col("corpus_share")
+    unigram = TopicModel(first, settings).terms().agg(F.exp(-F.sum(share * F.log(share))))
+    numbered = (weights.withColumn("pass_no", F.lit(n)) for n, weights in enumerate(later, start=1))
+    return (
+        reduce(DataFrame.union, numbered)
+        .where(F.col("term") == _TOTAL)
+        .select(
+            "pass_no",
+            F.col("term_count").alias("n_tokens"),
+            unigram.scalar().alias("unigram_perplexity"),
+            F.exp(-F.col("log_likelihood") / F.col("term_count")).alias("perplexity"),
+        )
     )
-    return literal_rows(spark, progress, _PROGRESS_SCHEMA)
-
 
-@contextmanager
-def _passes(
-    documents: Documents, settings: TopicSettings
-) -> Iterator[tuple[DataFrame, Callable[[DataFrame], DataFrame]]]:
-    """The random starting weights, and the function that takes weights one pass further."""
-    topics = range(settings.n_topics)
 
-    def summed(extra: Column) -> Column:
-        return F.array(*(F.sum(F.col("weights")[t]) + extra for t in topics)).alias("weights")
+def _run_passes(documents: Documents, settings: TopicSettings, n_passes: int) -> list[DataFrame]:
+    """The materialised weights after each pass. The totals' row also has the log-likelihood."""
 
-    def per_term(block: pa.Table, terms: pa.Table) -> pa.Table:
+    def count_block(block: pa.Table, terms: pa.Table) -> pa.Table:
         terms = terms.sort_by("slot")
         mixing, tokens, _ = _mix_block(block, terms, settings)
         expected = mixing.expected_counts
@@ -192,37 +182,48 @@ def _passes(
             {
                 "term": terms["term"],
                 "term_count": np.append(np.bincount(tokens), len(tokens)),
-                "weights": _list_column(np.vstack([expected, expected.sum(axis=0)])),
+                "weights": list_column(np.vstack([expected, expected.sum(axis=0)])),
                 "log_likelihood": np.append(np.zeros(len(expected)), mixing.log_likelihoods.sum()),
             }
         )
 
     with cached(documents.placed()) as blocks, cached(documents.routes()) as routes:
-        noise = (F.xxhash64(F.lit(f"topic:{settings.seed}:{t}"), "term") / 2.0**64 for t in topics)
-        start = (
-            routes.select("term")
-            .where(F.col("term") != _TOTAL)
-            .distinct()
-            .withColumn("weights", F.array(*(1 + value for value in noise)))
-        )
-        ((n_terms, totals),) = start.agg(F.count("*"), summed(F.lit(0))).collect()
-        start = start.union(literal_rows(start.sparkSession, [(_TOTAL, totals)], start.schema))
-        term_prior = settings.term_prior * F.when(F.col("term") == _TOTAL, n_terms).otherwise(1)
+        weights, n_terms = _random_start(routes, settings)
+        prior = settings.term_prior * F.when(F.col("term") == _TOTAL, n_terms).otherwise(1)
         sums = [
             F.sum("term_count").alias("term_count"),
-            summed(term_prior),
+            _summed_weights(settings.n_topics, prior),
             F.sum("log_likelihood").alias("log_likelihood"),
         ]
-
-        def next_pass(weights: DataFrame) -> DataFrame:
+        after_each = []
+        for _ in range(n_passes):
             met = _meet(blocks, routes, weights, documents.n_parts)
-            counted = met.applyInArrow(per_term, f"{_WEIGHTS_SCHEMA}, log_likelihood double")
-            return counted.groupBy("term").agg(*sums)
+            counted = met.applyInArrow(count_block, f"{_WEIGHTS_SCHEMA}, log_likelihood double")
+            weights = materialize(counted.groupBy("term").agg(*sums))
+            after_each.append(weights)
+    return after_each
+
+
+def _random_start(routes: DataFrame, settings: TopicSettings) -> tuple[DataFrame, int]:
+    """Weights between 0.5 and 1.5 that depend on seed, topic and term only; and the term count."""
+    seeds = (F.lit(f"topic:{settings.seed}:{topic}") for topic in range(settings.n_topics))
+    start = (
+        routes.select("term")
+        .where(F.col("term") != _TOTAL)
+        .distinct()
+        .withColumn("weights", F.array(*(1 + F.xxhash64(seed, "term") / 2.0**64 for seed in seeds)))
+    )
+    ((n_terms, totals),) = start.agg(F.count("*"), _summed_weights(settings.n_topics)).collect()
+    return start.union(literal_rows(start.sparkSession, [(_TOTAL, totals)], start.schema)), n_terms
+
 
-        yield start, next_pass
+def _summed_weights(n_topics: int, prior: Column | float = 0.0) -> Column:
+    return F.array(*(F.sum(F.col("weights")[t]) + prior for t in range(n_topics))).alias("weights")
 
 
-def _meet(blocks: DataFrame, routes: DataFrame, weights: DataFrame, n_parts: int):
+def _meet(
+    blocks: DataFrame, routes: DataFrame, weights: DataFrame, n_parts: int
+) -> PandasCogroupedOps:
     """Each block, grouped with the weights of its terms."""
     routed = (
         routes.hint("merge")
@@ -255,14 +256,9 @@ def _mix_block(
     row_of_slot[known_slots] = np.arange(len(known_slots))
     rows = row_of_slot[slots]
     n_known = np.add.reduceat(rows >= 0, np.cumsum(lengths) - lengths, dtype=np.int32)
-    weights = terms["weights"].combine_chunks().flatten().to_numpy().reshape(-1, settings.n_topics)
+    weights = matrix_of(terms["weights"].combine_chunks(), settings.n_topics)
     # The model of an empty corpus has not even totals.
     totals = weights[-1] if len(weights) else np.ones(settings.n_topics)
     tokens = rows[rows >= 0]
     mixing = mix_documents(tokens, n_known, weights[:-1], totals, settings.document_prior)
     return mixing, tokens, n_known
-
-
-def _list_column(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -12,6 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
 
+from sessionlens.models.arrays import matrix_of
+from sessionlens.models.encoding import MODEL_INPUTS
+
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 # MLlib's probability is the logistic function of twice the weighted sum of its trees.
@@ -28,14 +31,12 @@ class Tree:
     right: np.ndarray
     value: np.ndarray
 
-    def leaf_of(self, inputs: np.ndarray) -> np.ndarray:
-        """The leaf that each column of a features-by-rows matrix ends in."""
-        columns = np.arange(inputs.shape[1])
-        nodes = np.zeros_like(columns)
-        while (self.left[nodes] != nodes).any():
-            goes_left = inputs[self.feature[nodes], columns] <= self.threshold[nodes]
-            nodes = np.where(goes_left, self.left[nodes], self.right[nodes])
-        return nodes
+    def leaf_of(self, inputs: np.ndarray, node: int = 0) -> np.ndarray:
+        """The leaf below ``node`` that each column of a features-by-rows matrix ends in."""
+        if self.left[node] == node:
+            return np.full(inputs.shape[1], node, np.min_scalar_type(len(self.left)))
+        left, right = self.leaf_of(inputs, self.left[node]), self.leaf_of(inputs, self.right[node])
+        return left + (right - left) * (inputs[self.feature[node]] > self.threshold[node])
 
     def paths(self, so_far: tuple[int, ...] = (0,)) -> Iterator[tuple[int, ...]]:
         """The nodes from the root to each leaf."""
@@ -68,5 +69,5 @@ def trees_of(model: GBTClassificationModel) -> list[Tree]:
 
 
 def input_matrix(inputs: pa.Array) -> np.ndarray:
-    """A column of equally long arrays as a features-by-rows matrix."""
-    return np.ascontiguousarray(inputs.flatten().to_numpy().reshape(len(inputs), -1).T)
+    """A column of model inputs as a features-by-rows matrix."""
+    return np.ascontiguousarray(matrix_of(inputs, len(MODEL_INPUTS)).T)

@@ -19,7 +19,7 @@ from sessionlens.operators.places import (
     with_place_tags,
 )
 from sessionlens.operators.times import LOCAL_CLOCK
-from sessionlens.runtime import run_together
+from sessionlens.runtime import fenced, run_together
 from sessionlens.schemas import NAME_COLUMNS, TEXT_COLUMNS
 
 DEVICE_TAGS = ("os_", "new_phone")
@@ -82,7 +82,7 @@ class FeatureBuilder:
 
     def features(self, sessions: DataFrame) -> DataFrame:
         """One row per session: its ids and label, then the ``FEATURES`` in place of its text."""
-        return self._complete(self._primary(sessions))
+        return self._complete(fenced(self._primary(sessions)))
 
     def examples(self, sessions: DataFrame) -> DataFrame:
         """The labelled sessions that are distinct in label and features, with ``n_copies``.

@@ -1,6 +1,6 @@
 """Left joins of a large log to a keyed table of unknown size."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -54,6 +54,11 @@ class Lookup:
         """Whether the table is within the session's broadcast limit."""
         return self.n_bytes <= _broadcast_limit(self.table.sparkSession)
 
+    def renamed(self, names: Mapping[str, str]) -> "Lookup":
+        """The same lookup under other column names."""
+        keys = [names.get(key, key) for key in self.keys]
+        return Lookup(self.table.withColumnsRenamed(names), keys, self.n_bytes)
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's other columns, null where the key is null or unknown."""
         if self.is_small:

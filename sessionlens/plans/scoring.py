@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.models.store import Scorer
 from sessionlens.operators.baseline import fit_prior, prior_lookup
+from sessionlens.runtime import spread
 from sessionlens.schemas import PROBABILITY_COLUMNS
 from sessionlens.sources.tables import read_input, store_output
 
@@ -16,7 +17,7 @@ def run_scoring(
     They go to ``<output_dir>/predictions.csv``, in place of those of an earlier run.
     """
     scorer = Scorer.load(model_dir, version, read_input(spark, input_dir, "settlements"))
-    scored = scorer.score(read_input(spark, input_dir, "test_sessions"))
+    scored = scorer.score(spread(read_input(spark, input_dir, "test_sessions")))
     return _store_predictions(scored, output_dir, "predictions")
 
 

@@ -9,10 +9,14 @@ from sessionlens.operators.baseline import fit_prior
 from sessionlens.operators.sampling import VALID_FRACTION
 from sessionlens.plans import training
 from sessionlens.plans.scoring import run_scoring
-from sessionlens.runtime import new_work_folder
+from sessionlens.runtime import new_work_folder, spread
 from sessionlens.sources.tables import read_input
 
 
+def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_input(spark, data_dir, "holdout_sessions"))
+
+
 def training_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, version: str = DEFAULT_VERSION
 ) -> DataFrame:
@@ -37,21 +41,21 @@ def saved_scorer(spark: SparkSession, data_dir: str) -> Scorer:
 
 def train_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out sessions, scored by classifiers that were fitted on the whole labelled log."""
-    return saved_scorer(spark, data_dir).score(read_input(spark, data_dir, "holdout_sessions"))
+    return saved_scorer(spark, data_dir).score(_held_out(spark, data_dir))
 
 
 def train_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well classifiers with balanced class weights find each segment at a threshold of 0.5."""
     builder, examples = training.prepare_whole_log(spark, data_dir)
     scorer = Scorer(builder, SegmentClassifiers.fit(examples, balanced=True))
-    scored = scorer.score(read_input(spark, data_dir, "holdout_sessions"))
+    scored = scorer.score(_held_out(spark, data_dir))
     return evaluation.balanced_report(examples, scored)
 
 
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's AUC after every boosting round, until the held-out AUC stalls."""
     builder, examples = training.prepare_whole_log(spark, data_dir)
-    held_out = builder.features(read_input(spark, data_dir, "holdout_sessions"))
+    held_out = builder.features(_held_out(spark, data_dir))
     return validation.learning_curves(examples, held_out)
 
 
@@ -80,5 +84,5 @@ def model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.gain_over_baseline(
         Scorer(builder, SegmentClassifiers.fit(examples)),
         fit_prior(read_input(spark, data_dir, "train_sessions")),
-        read_input(spark, data_dir, "holdout_sessions"),
+        _held_out(spark, data_dir),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.plans.ingest import ingest_sessions, ingest_settlements
 from sessionlens.queries.times import MOSCOW_TIME_SQL, TIMEZONE_SQL
-from sessionlens.runtime import new_work_folder
+from sessionlens.runtime import fenced, new_work_folder
 from sessionlens.schemas import LINES, SETTLEMENTS, VALUE_COLUMNS
 from sessionlens.sources.raw_lines import file_audit, judge_session_lines
 from sessionlens.sources.tables import read_input
@@ -61,7 +61,7 @@ FROM ({_JUDGED_SESSION_LINES_SQL}) WHERE reason IS NULL
 
 def session_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected lines of the session files with their reasons, to be sent back for repair."""
-    judged = judge_session_lines(read_input(spark, data_dir, "session_lines"))
+    judged = fenced(judge_session_lines(read_input(spark, data_dir, "session_lines")))
     return judged.where(F.col("reason").isNotNull()).select(*LINES.names, "reason")
 
 

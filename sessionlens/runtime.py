@@ -10,6 +10,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,6 +64,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fenced(rows: DataFrame) -> DataFrame:
+    """``rows`` unchanged, but computed apart from what follows them. Nothing is shuffled.
+
+    Spark fuses a long chain of projections and joins into one generated method, which the JVM
+    interprets instead of compiling once it passes 8,000 bytes. It also copies expressions into
+    each filter that it pushes down. Passing every row through a generator ends both.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """A freshly read table over all cores, if it is too small or too coarsely split to fill them.
+
+    This pays before costly per-row work only. A large table is returned as it is.
+    """
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() < n_cores else scan
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -100,11 +120,14 @@ def literal_rows(
 
 
 def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int | None = None,
 ) -> list[Result]:
-    """Apply ``action`` to all items at once, so that their Spark jobs share the cluster."""
+    """Apply ``action`` to the items, by default to all at once, so that they share the cluster."""
     items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
 

@@ -166,7 +166,7 @@ def test_contributions_add_up_to_the_models_own_score(prepared, scorer):
         assert np.allclose(rows.probability, own_scores) and len(rows) == len(scores)
         assert np.allclose(rows.base_value, rows.margin.mean())
         assert np.allclose(rows.base_value + contributions.sum(axis=1), rows.margin)
-        ranked = sorted(zip(-np.abs(contributions).mean(axis=0), MODEL_INPUTS, strict=True))
+        ranked = sorted(zip(-np.abs(contributions).mean(axis=0), attribution.CONTRIBUTORS, strict=True))
         expected = [name for _, name in ranked[: attribution.LEADING_FEATURES[segment]]]
         assert list(leading.feature[leading.segment == segment]) == expected
 
@@ -205,7 +205,7 @@ def test_contributions_are_the_shapley_values(spark):
                 steps = [worth(frozenset(order[:n])) for n in range(len(order) + 1)]
                 values[list(order)] += np.diff(steps) / len(orders)
         assert np.count_nonzero(values) >= 3
-        assert result.contributions == pytest.approx(values, abs=1e-9)
+        assert result.contributions == pytest.approx(values[np.argsort(MODEL_INPUTS)], abs=1e-9)
 
 
 def test_training_reports_on_the_models_that_scoring_then_uses(spark, odd_dir, tmp_path):

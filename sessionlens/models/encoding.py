@@ -74,7 +74,10 @@ class RateEncoder:
         kinds = dict(features.dtypes)
         numbers = F.array(*(_finite(name, kinds[name]).cast("float") for name in NUMERIC_FEATURES))
         rows = fenced(features).withColumns({**keys, "numbers": numbers})
-        rows = fenced(rows.select(*carried, "numbers", *keys))
+        rows = rows.select(*carried, "numbers", *keys)
+        # A lookup that is too large to broadcast reads its input twice.
+        all_small = all(lookup.is_small for lookup in self.lookups.values())
+        rows = fenced(rows) if all_small else materialize(rows)
         for name, lookup in self.lookups.items():
             rows = lookup.renamed({"key": name, "rates": f"{name}_rates"}).attach(rows)
         overall = F.lit(list(self.overall)).cast("array<float>")

@@ -29,6 +29,7 @@ from sessionlens.sources.tables import read_output, write_output
 # They reach the blocks like any other term, so no pass has to wait for a collected result.
 _TOTAL = "."
 
+_MIN_PART_SIZE = 4000
 _BLOCK_KEYS = ("part", "block")
 _BLOCK_SCHEMA = (
     "descriptions array<string>, terms array<string>, tokens array<int>, lengths array<int>"
@@ -66,7 +67,8 @@ class Documents:
     @classmethod
     def of(cls, corpus: DataFrame) -> "Documents":
         """Pack the non-null ``description`` column of ``corpus``."""
-        n_parts = shuffle_partitions(corpus.sparkSession)
+        corpus = materialize(corpus.select("description"))
+        n_parts = min(1 + corpus.count() // _MIN_PART_SIZE, shuffle_partitions(corpus.sparkSession))
         # Sorting puts the descriptions of an app together, so a block needs fewer distinct terms.
         blocks = (
             corpus.repartition(n_parts, F.xxhash64("description"))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.operators.cleaning import pool, upper_case
+from sessionlens.operators.cleaning import is_complete, pool, upper_case
 from sessionlens.operators.lookup import Lookup
 from sessionlens.schemas import CATEGORY_COLUMNS
 
@@ -27,11 +27,12 @@ def category_counts(
     Null values are counted too, so that an app that never reports a category is still known.
     """
     pooled = reduce(DataFrame.union, (log.select("bundle", *columns) for log in logs))
+    as_logged = pooled.where(F.col("bundle").isNotNull()).groupBy("bundle", *columns).count()
     return (
-        upper_case(pooled.where(F.col("bundle").isNotNull()), ["bundle", *columns])
-        .unpivot("bundle", list(columns), "column_name", "value")
+        upper_case(as_logged, ["bundle", *columns])
+        .unpivot(["bundle", "count"], list(columns), "column_name", "value")
         .groupBy("bundle", "column_name", "value")
-        .agg(F.count("*").alias("n_sessions"))
+        .agg(F.sum("count").alias("n_sessions"))
     )
 
 
@@ -63,7 +64,7 @@ def impute(
 ) -> DataFrame:
     """Upper-case ``bundle`` and ``columns``, and fill the nulls in ``columns`` from ``modes``."""
     return (
-        modes.attach(upper_case(sessions, ["bundle", *columns]))
+        modes.attach(upper_case(sessions, ["bundle", *columns]), needed=~is_complete(columns))
         .withColumns({name: F.coalesce(name, mode_column(name)) for name in columns})
         .select(*sessions.columns)
     )

@@ -5,12 +5,18 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
 from sessionlens.runtime import materialize, shuffle_partitions
 
+BROADCAST_SETTING = "spark.sessionlens.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
+# Hot keys are cut this much finer than partitions, so that pieces which meet by chance do no harm.
+_PIECES_PER_PARTITION = 16
+
 # Columns that tell rows of one key apart, and so can spread them over several tasks.
 _ROW_IDS = ("session_id", "delivery_id", "line_id")
 _WORD_BYTES = 8
@@ -21,9 +27,9 @@ class Lookup:
     """A table with at most one row per key, ready to be attached to any number of logs.
 
     Apps, places and files all grow with the data, and a single one may hold a third of a log.
-    The table is therefore computed once and measured. Within the session's
-    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and the log is not shuffled at all.
-    Beyond it both sides are shuffled, and each hot key is split over as many tasks as it needs.
+    The table is therefore computed once and measured. Up to the size in ``BROADCAST_SETTING`` it is
+    broadcast, and the log is not shuffled at all. Beyond that both sides are shuffled, and each hot
+    key is split over as many tasks as it needs.
     """
 
     table: DataFrame
@@ -52,18 +58,25 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the table is within the session's broadcast limit."""
-        return self.n_bytes <= _broadcast_limit(self.table.sparkSession)
+        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.n_bytes <= int(limit)
 
     def renamed(self, names: Mapping[str, str]) -> "Lookup":
         """The same lookup under other column names."""
         keys = [names.get(key, key) for key in self.keys]
         return Lookup(self.table.withColumnsRenamed(names), keys, self.n_bytes)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the table's other columns, null where the key is null or unknown."""
+    def attach(self, rows: DataFrame, needed: Column | None = None) -> DataFrame:
+        """``rows`` with the table's other columns, null where the key is null or unknown.
+
+        Rows for which ``needed`` is not true may get nulls too, and are then spared the shuffle.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(self.keys), "left")
-        return self._salted_join(rows)
+        if needed is None:
+            return self._salted_join(rows)
+        spared = rows.where(~needed.eqNullSafe(True))
+        return self._salted_join(rows.where(needed)).unionByName(spared, allowMissingColumns=True)
 
     def _salted_join(self, rows: DataFrame) -> DataFrame:
         # Hot keys are recognised by their hash. That bounds their size and covers null keys;
@@ -83,13 +96,14 @@ class Lookup:
 
 
 def _hot_keys(key_hashes: DataFrame) -> DataFrame:
-    """Keys with more rows than an average shuffle partition, and how many partitions each fills.
+    """Keys with more rows than one piece of a shuffle partition, and how many pieces each fills.
 
-    There are fewer such keys than partitions, which is what makes them safe to broadcast.
+    There are fewer such keys than pieces, which is what makes them safe to broadcast.
     """
+    n_pieces = _PIECES_PER_PARTITION * shuffle_partitions(key_hashes.sparkSession)
     counts = materialize(key_hashes.groupBy("_key_hash").count())
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    n_splits = F.ceil(share * shuffle_partitions(counts.sparkSession)).alias("_n_splits")
+    n_splits = F.ceil(share * n_pieces).alias("_n_splits")
     return materialize(counts.select("_key_hash", n_splits).where(F.col("_n_splits") > 1))
 
 
@@ -106,7 +120,3 @@ def _bytes(value: Column, kind: DataType) -> Column:
         items = F.aggregate(value, 3 * slot, lambda total, v: total + _bytes(v, kind.elementType))
         return F.coalesce(items, slot)
     return slot
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -5,12 +5,14 @@ the same result however the input is ordered or partitioned, and whichever tasks
 """
 
 from collections.abc import Callable
+from itertools import groupby
+from math import floor
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.labels import is_labelled
-from sessionlens.operators.lookup import Lookup
 from sessionlens.operators.ranking import with_rank
 from sessionlens.schemas import SEGMENTS
 
@@ -18,8 +20,11 @@ SAMPLE_SEED = 27
 FOLD_SEED = 42
 VALID_FRACTION = 0.2
 
+# An exact sample ranks at most this many rows of a stratum.
+MAX_RANKED_ROWS = 1_000_000
+
 _DRAW_BITS = 62
-_BUCKET_BITS = 16
+_BUCKET_BITS = 10
 
 
 def draw(purpose: str, seed: int, key: str = "session_id") -> Column:
@@ -39,12 +44,11 @@ def sample_fraction(
 def sample_n(rows: DataFrame, n: int, seed: int = SAMPLE_SEED, key: str = "session_id") -> DataFrame:
     """Exactly ``n`` rows without replacement, or all if there are fewer.
 
-    ``rows`` is read three times, so a costly input should be materialised first.
+    ``rows`` is read several times, so a costly input should be materialised first.
     """
     if n < 0:
         raise ValueError(f"n must not be negative, not {n}")
-    marked = _mark_lowest(rows, F.lit(0), draw("size", seed, key), key, lambda _: F.lit(n))
-    return marked.where("_chosen").drop("_chosen")
+    return rows.where(_among_lowest(rows, F.lit(0), draw("size", seed, key), key, lambda _: n))
 
 
 def stratified_split(
@@ -53,51 +57,51 @@ def stratified_split(
     """The labelled sessions with ``split``: 'valid' for an exact share of each segment."""
     if not 0 <= valid_fraction <= 1:
         raise ValueError(f"valid_fraction must lie between 0 and 1, not {valid_fraction}")
-    marked = _mark_lowest(
-        sessions.where(is_labelled()),
-        F.col("segment"),
-        draw("split", seed),
-        "session_id",
-        lambda n_rows: F.round(n_rows * valid_fraction).cast("long"),
-    )
-    split = F.when(F.col("_chosen"), "valid").otherwise("train")
-    return marked.withColumn("split", split).drop("_chosen")
-
-
-def _mark_lowest(
-    rows: DataFrame, stratum: Column, chance: Column, key: str, quota: Callable[[Column], Column]
-) -> DataFrame:
-    """Add ``_chosen``: whether a row is among the ``quota(stratum size)`` lowest draws.
 
-    The rows themselves are never sorted or shuffled. A histogram of the draws shows in which
-    bucket a stratum's quota runs out, and only that bucket is ranked to find the first row left
-    out. All other rows are compared with that row.
+    def quota(n_rows: int) -> int:
+        return floor(n_rows * valid_fraction + 0.5)
+
+    labelled = sessions.where(is_labelled())
+    is_valid = _among_lowest(labelled, F.col("segment"), draw("split", seed), "session_id", quota)
+    return labelled.withColumn("split", F.when(is_valid, "valid").otherwise("train"))
+
+
+def _among_lowest(
+    rows: DataFrame, stratum: Column, chance: Column, key: str, quota: Callable[[int], int]
+) -> Column:
+    """Whether a row has one of the ``quota(size)`` lowest draws of its stratum, one of a few.
+
+    The rows themselves are never sorted or shuffled. A histogram of the draws' leading bits shows
+    in which bucket a quota runs out, and further bits narrow that bucket until it is small. Only it
+    is ranked, to find the first row left out. All other rows are compared with that row.
     """
-    drawn = rows.withColumns({"_stratum": stratum, "_draw": chance})
-    bucket = F.shiftright("_draw", _DRAW_BITS - _BUCKET_BITS).alias("bucket")
-    bucketed = drawn.select("_stratum", "_draw", key, bucket)
-
-    whole_stratum = Window.partitionBy("_stratum")
-    rows_before = F.sum("count").over(whole_stratum.orderBy("bucket")) - F.col("count")
-    last_buckets = (
-        bucketed.groupBy("_stratum", "bucket")
-        .count()
-        .withColumn("n_left", quota(F.sum("count").over(whole_stratum)) - rows_before)
-        .where((F.col("n_left") >= 0) & (F.col("n_left") < F.col("count")))
-    )
-    in_bucket = Window.partitionBy("_stratum", "bucket").orderBy("_draw", key)
-    first_left_out = (
-        Lookup.of(last_buckets, ["_stratum", "bucket"])
-        .attach(bucketed)
-        .where(F.col("n_left").isNotNull())
-        .withColumn("position", F.row_number().over(in_bucket))
-        .where(F.col("position") == F.col("n_left") + 1)
-        .select("_stratum", F.col("_draw").alias("_cut_draw"), F.col(key).alias("_cut_key"))
-    )
-    chosen = F.col("_cut_draw").isNull() | (F.col("_draw") < F.col("_cut_draw"))
-    chosen |= (F.col("_draw") == F.col("_cut_draw")) & (F.col(key) < F.col("_cut_key"))
-    marked = Lookup.of(first_left_out, ["_stratum"]).attach(drawn)
-    return marked.select(*rows.columns, chosen.alias("_chosen"))
+    candidates = rows.select(stratum.alias("stratum"), chance.alias("draw"), key)
+    still_wanted = {}
+    for shift in range(_DRAW_BITS - _BUCKET_BITS, 0, -_BUCKET_BITS):
+        bucket = F.shiftright("draw", shift)
+        histogram = sorted(candidates.groupBy("stratum", bucket).count().collect())
+        in_last_bucket, largest = F.lit(False), 0
+        for value, cells in groupby(histogram, itemgetter(0)):
+            sizes = {number: size for _, number, size in cells}
+            still_wanted.setdefault(value, quota(sum(sizes.values())))
+            for number, size in sizes.items():
+                if size > still_wanted[value]:
+                    in_last_bucket |= (F.col("stratum") == value) & (bucket == number)
+                    largest = max(largest, size)
+                    break
+                still_wanted[value] -= size
+        candidates = candidates.where(in_last_bucket)
+        if largest <= MAX_RANKED_ROWS:
+            break
+
+    n_lower = F.row_number().over(Window.partitionBy("stratum").orderBy("draw", key)) - 1
+    wanted = (F.when(F.col("stratum") == value, n) for value, n in still_wanted.items())
+    first_left_out = candidates.withColumn("is_first", n_lower == F.coalesce(*wanted, F.lit(0)))
+    is_chosen = F.lit(True)
+    for value, cut_draw, cut_key, _ in first_left_out.where("is_first").collect():
+        is_lower = (chance < cut_draw) | ((chance == cut_draw) & (F.col(key) < cut_key))
+        is_chosen &= (stratum != value) | is_lower
+    return is_chosen
 
 
 def _lined_up(sessions: DataFrame, n_folds: int, seed: int) -> DataFrame:

@@ -1,15 +1,21 @@
-"""Storing the scoring features by day, in a run that can be stopped and resumed."""
+"""Storing the scoring features by day, in a run that can be stopped and resumed.
 
+A date's rows lie in ``session_date=<date>/run=<id>``. A ledger names the run that finished each
+date, so rows from a stopped run are never read and a rewrite replaces its dates atomically.
+"""
+
+import uuid
 from collections.abc import Sequence
 from datetime import date
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.operators.features import FeatureBuilder
 from sessionlens.operators.times import MOSCOW_CLOCK, with_usable_time
 from sessionlens.runtime import literal_rows
-from sessionlens.sources import files
+from sessionlens.sources.batch_tables import UpsertTable
 
 TABLE = "daily_features"
 
@@ -29,8 +35,8 @@ def run_backfill(
     """Write the features of ``sessions`` to one folder per Moscow date, and return the table.
 
     Sessions without a usable time have a null ``session_date``. They are written by a run without
-    a date range. Dates are written some at a time and then marked finished, so a stop loses at most
-    one step. Other dates' folders are never touched.
+    a date range. Dates are written some at a time and then entered in the ledger, so a stop loses
+    at most one step. Other dates' folders are never touched.
 
     Args:
         first_date: The first date to write, if not the earliest.
@@ -38,7 +44,7 @@ def run_backfill(
         rewrite: Write finished dates again, for example after late sessions came in.
         dates_per_step: Fewer dates lose less to a stop; more need fewer scans of the log.
     """
-    spark, table = sessions.sparkSession, f"{output_dir}/{TABLE}"
+    spark = sessions.sparkSession
     dated = with_usable_time(sessions, "session_date", MOSCOW_CLOCK).withColumn(
         "session_date", F.col("session_date").cast("date")
     )
@@ -46,19 +52,23 @@ def run_backfill(
     dates = [day for (day,) in dated.select("session_date").distinct().collect()]
     if first_date or last_date:
         dates = [d for d in dates if d and (first_date or d) <= d <= (last_date or d)]
-    finished = set() if rewrite else set(files.subfolders(spark, table, finished_only=True))
-    pending = sorted((day for day in dates if _folder(day) not in finished), key=_folder)
+    finished = _finished_runs(spark, output_dir)
+    pending = sorted((day for day in dates if rewrite or _folder(day) not in finished), key=_folder)
+    for step in batched(pending, dates_per_step):
+        _write_dates(builder.features(dated.where(_is_on(step))), step, output_dir)
+    if not finished and not pending:
+        return builder.features(dated.limit(0))
+    return read_daily_features(spark, output_dir)
 
-    for start in range(0, len(pending), dates_per_step):
-        step = pending[start : start + dates_per_step]
-        _write_dates(builder.features(dated.where(_is_on(step))), table)
-        for day in step:
-            files.mark_finished(spark, f"{table}/{_folder(day)}")
 
-    schema = builder.features(dated.limit(0)).schema
-    if not files.exists(spark, table):
-        return literal_rows(spark, [], schema)
-    return spark.read.schema(schema).parquet(table)
+def read_daily_features(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The features of all finished dates. A filter on ``session_date`` skips other folders."""
+    table = f"{output_dir}/{TABLE}"
+    paths = [f"{table}/{day}/run={run}" for day, run in _finished_runs(spark, output_dir).items()]
+    if not paths:
+        raise FileNotFoundError(f"{table} holds no finished date")
+    stored = spark.read.option("basePath", table).parquet(*paths)
+    return stored.withColumn("session_date", F.col("session_date").cast("date")).drop("run")
 
 
 def daily_report(features: DataFrame) -> DataFrame:
@@ -71,6 +81,14 @@ def daily_report(features: DataFrame) -> DataFrame:
     )
 
 
+def _ledger(spark: SparkSession, output_dir: str) -> UpsertTable:
+    return UpsertTable(spark, f"{output_dir}/{TABLE}_ledger", "folder string, run string", ["folder"])
+
+
+def _finished_runs(spark: SparkSession, output_dir: str) -> dict[str, str]:
+    return dict(_ledger(spark, output_dir).read().collect())
+
+
 def _folder(day: date | None) -> str:
     return f"session_date={day or _NO_DATE}"
 
@@ -83,12 +101,11 @@ def _is_on(days: Sequence[date | None]) -> Column:
     return F.col("created").between(f"{min(days)} 00:00:00", f"{max(days)} 23:59:59") & listed
 
 
-def _write_dates(features: DataFrame, table: str) -> None:
+def _write_dates(features: DataFrame, days: Sequence[date | None], output_dir: str) -> None:
+    spark, run = features.sparkSession, str(uuid.uuid4())
     # Rebalancing gives a quiet day one file, and splits a busy day over as many tasks as it needs.
-    (
-        features.hint("rebalance", "session_date")
-        .write.partitionBy("session_date")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .parquet(table)
-    )
+    balanced = features.hint("rebalance", "session_date").withColumn("run", F.lit(run))
+    balanced.write.parquet(f"{output_dir}/{TABLE}", "append", partitionBy=["session_date", "run"])
+    ledger = _ledger(spark, output_dir)
+    entries = literal_rows(spark, [(_folder(day), run) for day in days], ledger.schema)
+    ledger.append(entries, "dates")

@@ -79,7 +79,7 @@ def run_clustering(
         sample_size: Cluster only this many cleaned sessions, for a quick experiment.
     """
     if from_snapshot:
-        cleaned = read_output(spark, output_dir, SNAPSHOT, LABELLED_SESSIONS, snapshot_format)
+        cleaned = read_output(spark, output_dir, SNAPSHOT, LABELLED_SESSIONS)
     else:
         cleaned = write_snapshot(spark, input_dir, output_dir, snapshot_format, sample_size)
     documents = documents_of(describe(cleaned, input_dir))

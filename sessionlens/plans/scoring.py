@@ -14,7 +14,7 @@ def run_scoring(
 ) -> DataFrame:
     """Score ``test_sessions`` with a saved version, and return the predictions as written.
 
-    They go to ``<output_dir>/predictions.csv``, in place of those of an earlier run.
+    They are the CSV output ``predictions`` of ``output_dir``, and replace those of an earlier run.
     """
     scorer = Scorer.load(model_dir, version, read_input(spark, input_dir, "settlements"))
     scored = scorer.score(spread(read_input(spark, input_dir, "test_sessions")))
@@ -22,7 +22,7 @@ def run_scoring(
 
 
 def run_baseline_scoring(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Score ``test_sessions`` by app alone, into ``<output_dir>/baseline_predictions.csv``."""
+    """Score ``test_sessions`` by app alone, into the CSV output ``baseline_predictions``."""
     prior = prior_lookup(fit_prior(read_input(spark, input_dir, "train_sessions")))
     scored = prior.attach(read_input(spark, input_dir, "test_sessions"))
     return _store_predictions(scored, output_dir, "baseline_predictions")

@@ -66,31 +66,37 @@ def _typed(field: StructField) -> Column:
 
 
 def write_output(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> None:
-    """Write a job's output ``name`` into ``folder``, in place of that output of an earlier run."""
-    writer = rows.write.mode("overwrite").format(file_format)
-    if file_format == "csv":
-        writer = writer.options(**_CSV_DIALECT, lineSep="\n")
-    writer.save(output_path(folder, name, file_format))
+    """Write a job's output ``name``, which thereby replaces that of any earlier run.
+
+    Each run writes a new folder such as ``<folder>/<name>/000000002-csv``, and the output is the
+    last one that was finished. The replacement is thus atomic: a run that stops midway leaves the
+    earlier output in force, and nobody's files are deleted.
+    """
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
+    target = files.next_numbered_folder(rows.sparkSession, f"{folder}/{name}", file_format)
+    options = {**_CSV_DIALECT, "lineSep": "\n"} if file_format == "csv" else {}
+    rows.write.format(file_format).options(**options).save(target.path)
+    files.mark_finished(rows.sparkSession, target.path)
+
+
+def current_output(spark: SparkSession, folder: str, name: str) -> files.NumberedFolder:
+    """Where the files of an output are. The folder's label is their format."""
+    finished = files.finished_numbered_folders(spark, f"{folder}/{name}")
+    if not finished:
+        raise FileNotFoundError(f"{folder} holds no finished output {name!r}")
+    return finished[-1]
 
 
 def read_output(
-    spark: SparkSession,
-    folder: str,
-    name: str,
-    schema: StructType | str,
-    file_format: str = "parquet",
+    spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None
 ) -> DataFrame:
-    """Read what ``write_output`` wrote, with every value as it was. A half-written one fails."""
-    path = output_path(folder, name, file_format)
-    if not files.is_finished(spark, path):
-        raise FileNotFoundError(f"no finished output at {path}")
-    reader = spark.read.schema(schema).format(file_format)
-    if file_format == "csv":
-        # With a null marker that no file holds, only unquoted empty fields are read as null.
-        reader = reader.options(
-            **_CSV_DIALECT, lineSep="\n", multiLine=True, nullValue=uuid.uuid4().hex
-        )
-    return reader.load(path)
+    """An output with every value as it was written. CSV needs the ``schema`` for its types."""
+    output = current_output(spark, folder, name)
+    # With a null marker that no file holds, only unquoted empty fields are read as null.
+    as_written = {"lineSep": "\n", "multiLine": True, "nullValue": uuid.uuid4().hex}
+    options = {**_CSV_DIALECT, **as_written} if output.label == "csv" else {}
+    return spark.read.load(output.path, output.label, schema, **options)
 
 
 def store_output(
@@ -98,11 +104,4 @@ def store_output(
 ) -> DataFrame:
     """Write an output and return it as read back, so that later steps start from the files."""
     write_output(rows, folder, name, file_format)
-    return read_output(rows.sparkSession, folder, name, rows.schema, file_format)
-
-
-def output_path(folder: str, name: str, file_format: str = "parquet") -> str:
-    """Where ``write_output`` puts an output. Such a folder also serves as input to other jobs."""
-    if file_format not in FILE_FORMATS:
-        raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
-    return f"{folder}/{name}.{file_format}"
+    return read_output(rows.sparkSession, folder, name, rows.schema)

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from sessionlens.runtime import build_session
+from sessionlens.operators.lookup import BROADCAST_SETTING
+from sessionlens.runtime import build_session, session_settings
 from tests import made_up
 
 
@@ -50,6 +51,6 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def no_broadcast(spark):
     """Make every lookup table too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    limits = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits):
+        yield

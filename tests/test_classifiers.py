@@ -18,12 +18,14 @@ from sessionlens.models.trees import trees_of
 from sessionlens.models.validation import Stopping
 from sessionlens.operators.features import FeatureBuilder
 from sessionlens.operators.imputation import fit_modes
+from sessionlens.operators.lookup import BROADCAST_SETTING
 from sessionlens.plans import training
 from sessionlens.plans.scoring import run_scoring
 from sessionlens.queries import classifiers as queries
 from sessionlens.queries.baseline import BASELINE_JOB_SQL, segment_prior
+from sessionlens.runtime import session_settings
 from sessionlens.schemas import PROBABILITY_COLUMNS, SEGMENTS, SETTLEMENTS, probability_column
-from sessionlens.sources.tables import read_input
+from sessionlens.sources.tables import read_input, read_output
 from tests import brute_force, made_up
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.faults import Stopped, stop_at_call
@@ -83,6 +85,13 @@ def test_odd_sessions_get_scores_that_survive_saving(spark, scorer, small_dir, o
         store.Scorer.load(str(tmp_path), "v3", settlements)
 
 
+def test_scores_are_the_same_when_the_app_tables_are_too_large_to_broadcast(spark, scorer, held_out):
+    with session_settings(spark, {BROADCAST_SETTING: "20000"}):
+        assert not scorer.classifiers.encoder.lookups["bundle"].is_small
+        shuffled = scorer.score(held_out)
+    assert rows_of(shuffled) == rows_of(scorer.score(held_out))
+
+
 def test_an_examples_own_label_does_not_leak_into_its_encoding(spark):
     rng = random.Random(3)
     one_off_apps = ({"bundle": str(i), "segment": rng.choice([1, 2])} for i in range(600))
@@ -221,7 +230,7 @@ def test_training_reports_on_the_models_that_scoring_then_uses(spark, odd_dir, t
     for measure in ("cv_auc", "train_auc", "valid_auc"):
         assert list(report[measure].isna()) == [False, False, False, False, True]
     for name, n_rows in {"label_balance": 8, "leading_features": 40, "cross_validation": 5}.items():
-        assert spark.read.parquet(f"{models}/v1/reports/{name}.parquet").count() == n_rows
+        assert read_output(spark, f"{models}/v1/reports", name).count() == n_rows
 
     training.fit_and_save(spark, odd_dir, models, "again", 0.2, FEW_TREES)
     with patch.object(GBTClassifier, "fit", side_effect=AssertionError("scoring must not fit")):

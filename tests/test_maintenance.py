@@ -66,7 +66,7 @@ class TestBackfill:
     @staticmethod
     def files_by_date(folder: Path) -> dict[str, set[str]]:
         days = (folder / backfill.TABLE).glob("session_date=*")
-        return {day.name.split("=")[1]: {f.name for f in day.glob("*.parquet")} for day in days}
+        return {day.name.split("=")[1]: {f.name for f in day.rglob("*.parquet")} for day in days}
 
     def test_a_stopped_run_resumes_without_rewriting(self, log, builder, tmp_path):
         with stop_at_call(backfill, "_write_dates", 2), pytest.raises(Stopped):

@@ -60,7 +60,9 @@ def test_a_sized_sample_takes_cleaned_sessions_in_proportion(spark, medium_dir):
 
 
 @pytest.mark.parametrize("n", [0, 1, 123_456, 299_999, 300_000, 1_000_000])
-def test_a_sized_sample_is_the_lowest_draws(spark, n):
+@pytest.mark.parametrize("max_ranked", [3, sampling.MAX_RANKED_ROWS])
+def test_a_sized_sample_is_the_lowest_draws(spark, monkeypatch, n, max_ranked):
+    monkeypatch.setattr(sampling, "MAX_RANKED_ROWS", max_ranked)
     rows = spark.range(300_000).toDF("session_id")
     sorted_whole = rows.orderBy(sampling.draw("size", 3)).limit(n)
     digest = F.count("*"), F.bit_xor(F.xxhash64("session_id"))

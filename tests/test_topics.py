@@ -16,6 +16,7 @@ from sessionlens.plans import clustering
 from sessionlens.queries import topics as queries
 from sessionlens.queries.cleaning import FILTER_PLATFORM_SQL
 from sessionlens.queries.corpus import CLUSTERING_CORPUS_SQL, CORPUS_VOCABULARY_SQL
+from sessionlens.sources.tables import read_output
 from tests import made_up
 from tests.compare import assert_rows, rows_of, run_sql
 
@@ -192,7 +193,7 @@ def test_the_job_finds_distinct_topics_and_restarts_from_its_snapshot(spark, sma
     assert sum(row[4] for row in summary) == pytest.approx(1)
 
     def written(name):
-        return spark.read.parquet(f"{out}/{name}.parquet")
+        return read_output(spark, out, name)
 
     assert rows_of(written("term_probabilities")["term", "term_count"]) == rows_of(vocabulary)
     assert written("topic_distances").where("divergence BETWEEN 0.05 AND 0.6932").count() == 21

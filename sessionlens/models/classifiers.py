@@ -72,7 +72,9 @@ class TrainingSet:
         """The number of examples."""
         return sum(self.class_sizes.values())
 
-    def per_segment(self, work: Callable[[int], Result], segments: Sequence[int]) -> dict[int, Result]:
+    def per_segment(
+        self, work: Callable[[int], Result], segments: Sequence[int]
+    ) -> dict[int, Result]:
         """Do ``work``, which fits on this set, for as many segments at once as fill the cluster.
 
         More would gain nothing, and every running fit caches its own copy of the examples.
@@ -86,7 +88,9 @@ class TrainingSet:
         sizes = (self.class_sizes[segment], self.n_rows - self.class_sizes[segment])
         return tuple(self.n_rows / (2 * size) if size else None for size in sizes)
 
-    def fit(self, segment: int, boosting: Boosting, balanced: bool = False) -> GBTClassificationModel:
+    def fit(
+        self, segment: int, boosting: Boosting, balanced: bool = False
+    ) -> GBTClassificationModel:
         """Grow the classifier of one segment against all others."""
         is_positive = F.col("segment") == segment
         weights = self.balanced_weights(segment) if balanced else (1.0, 1.0)
@@ -152,7 +156,11 @@ class SegmentClassifiers:
         scored = self.encoder.encode(features)
         for segment, model in self.models.items():
             name = probability_column(segment)
-            outputs = {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""}
+            outputs = {
+                model.probabilityCol: name,
+                model.rawPredictionCol: "",
+                model.predictionCol: "",
+            }
             inputs = scored.withColumn("features", array_to_vector(model_input(segment)))
             scored = model.transform(inputs, outputs).withColumn(name, vector_to_array(name)[1])
         return scored.drop("features", "numbers", "rates")

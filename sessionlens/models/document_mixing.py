@@ -37,7 +37,9 @@ def mix_documents(
     n_terms, n_topics = weights.shape
     affinity = np.ascontiguousarray(np.exp(digamma(weights) - digamma(totals)).T)
     probability = np.ascontiguousarray((weights / totals).T)
-    mixing = Mixing(np.empty((len(lengths), n_topics)), np.empty(len(lengths)), np.zeros_like(weights))
+    mixing = Mixing(
+        np.empty((len(lengths), n_topics)), np.empty(len(lengths)), np.zeros_like(weights)
+    )
     starts = np.cumsum(lengths) - lengths
     # Documents of equal length stack into a dense array of topics by tokens by documents.
     for length in np.unique(lengths):

@@ -23,15 +23,18 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def _weighted_mean(value: Column, weight: str) -> Column:
+    return F.try_divide(F.sum(value * F.col(weight)), F.sum(weight))
+
+
 def _divergence_term(p: Column, q: Column) -> Column:
     return F.when(p > 0, p * F.log(p / q)).otherwise(0.0)
 
 
 def term_probabilities(terms: DataFrame) -> DataFrame:
     """``terms`` with one row per ``topic``, holding the term's ``weight`` and ``probability``."""
-    return terms.select("*", F.posexplode("probabilities").alias("topic", "probability")).withColumn(
-        "weight", F.col("weights")[F.col("topic")]
-    )
+    per_topic = terms.select("*", F.posexplode("probabilities").alias("topic", "probability"))
+    return per_topic.withColumn("weight", F.col("weights")[F.col("topic")])
 
 
 def topic_sizes(mixtures: DataFrame, threshold: float = COVERAGE_THRESHOLD) -> DataFrame:
@@ -42,9 +45,7 @@ def topic_sizes(mixtures: DataFrame, threshold: float = COVERAGE_THRESHOLD) -> D
         .agg(
             F.count("*").alias("n_documents"),
             F.avg((F.col("share") > threshold).cast("int")).alias("coverage"),
-            F.try_divide(F.sum(F.col("share") * F.col("n_known")), F.sum("n_known")).alias(
-                "prevalence"
-            ),
+            _weighted_mean(F.col("share"), "n_known").alias("prevalence"),
         )
     )
 
@@ -146,7 +147,6 @@ def segment_profile(
     described: DataFrame, mixtures: DataFrame, threshold: float = COVERAGE_THRESHOLD
 ) -> DataFrame:
     """Per segment and topic: the mean share over labelled sessions, and the sessions covered."""
-    n_sessions, share = F.col("count"), F.col("share")
     return (
         described.where(is_labelled())
         .groupBy("description", "segment")
@@ -155,11 +155,9 @@ def segment_profile(
         .select("segment", "count", F.posexplode("mixture").alias("topic", "share"))
         .groupBy("segment", "topic")
         .agg(
-            F.sum(n_sessions).alias("n_sessions"),
-            (F.sum(n_sessions * share) / F.sum(n_sessions)).alias("mean_share"),
-            (F.sum(n_sessions * (share > threshold).cast("int")) / F.sum(n_sessions)).alias(
-                "coverage"
-            ),
+            F.sum("count").alias("n_sessions"),
+            _weighted_mean(F.col("share"), "count").alias("mean_share"),
+            _weighted_mean((F.col("share") > threshold).cast("int"), "count").alias("coverage"),
         )
     )
 

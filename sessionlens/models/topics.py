@@ -39,7 +39,6 @@ _SETTINGS_SCHEMA = "n_topics int, document_prior double, term_prior double, pass
 _MIXTURES_SCHEMA = (
     "description string, n_known int, n_unknown int, mixture array<double>, log_likelihood double"
 )
-_PROGRESS_SCHEMA = "pass_no int, n_tokens bigint, unigram_perplexity double, perplexity double"
 
 
 @dataclass(frozen=True)
@@ -80,7 +79,7 @@ class Documents:
         return cls(materialize(blocks), n_parts)
 
     def placed(self, *columns: str) -> DataFrame:
-        """The blocks' tokens and further ``columns``, in the partitions where they are worked on."""
+        """The blocks' tokens and further ``columns``, partitioned for the work on them."""
         chosen = self.blocks.select(*_BLOCK_KEYS, "tokens", "lengths", *columns)
         return chosen.repartitionById(self.n_parts, "part")
 
@@ -120,10 +119,11 @@ class TopicModel:
         write_output(settings, folder, "topic_settings")
 
     def terms(self) -> DataFrame:
-        """Per term: ``term_count``, ``corpus_share``, and per topic ``weights``, ``probabilities``."""
-        totals = self.weights.where(F.col("term") == _TOTAL).select(F.struct("term_count", "weights"))
+        """Per term: its count and corpus share, and its ``weights`` and ``probabilities``."""
+        is_total = F.col("term") == _TOTAL
+        totals = self.weights.where(is_total).select(F.struct("term_count", "weights"))
         return (
-            self.weights.where(F.col("term") != _TOTAL)
+            self.weights.where(~is_total)
             .withColumn("total", totals.scalar())
             .withColumn("corpus_share", F.col("term_count") / F.col("total.term_count"))
             .withColumn("probabilities", F.zip_with("weights", "total.weights", lambda w, t: w / t))

@@ -69,7 +69,7 @@ def activity_by_hour(sessions: DataFrame) -> DataFrame:
 def top_bundles(sessions: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` apps with the most sessions of each segment in each region, apart from case.
 
-    ``reach`` is the app's share of the segment there, and ``purity`` the segment's share of the app.
+    ``reach`` is the app's share of the segment there; ``purity`` is the segment's share of the app.
     """
     counts = (
         sessions.where(labels.is_labelled() & is_complete(["oblast", "bundle"]))

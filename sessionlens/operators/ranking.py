@@ -29,6 +29,7 @@ def with_rank(
 
 def number_across_parts(rows: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Turn ``_slot``, consecutive inside each ``_part``, into a number from 0 across the parts."""
+    # This window sees one row per part, not the rows themselves.
     earlier_parts = (
         Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     )

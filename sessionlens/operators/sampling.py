@@ -41,7 +41,9 @@ def sample_fraction(
     return rows.where(draw("fraction", seed, key) < int(fraction * 2**_DRAW_BITS))
 
 
-def sample_n(rows: DataFrame, n: int, seed: int = SAMPLE_SEED, key: str = "session_id") -> DataFrame:
+def sample_n(
+    rows: DataFrame, n: int, seed: int = SAMPLE_SEED, key: str = "session_id"
+) -> DataFrame:
     """Exactly ``n`` rows without replacement, or all if there are fewer.
 
     ``rows`` is read several times, so a costly input should be materialised first.

@@ -82,7 +82,8 @@ def daily_report(features: DataFrame) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, output_dir: str) -> UpsertTable:
-    return UpsertTable(spark, f"{output_dir}/{TABLE}_ledger", "folder string, run string", ["folder"])
+    path = f"{output_dir}/{TABLE}_ledger"
+    return UpsertTable(spark, path, "folder string, run string", ["folder"])
 
 
 def _finished_runs(spark: SparkSession, output_dir: str) -> dict[str, str]:

@@ -45,16 +45,13 @@ def documents_of(described: DataFrame) -> Documents:
     return Documents.of(distinct_values(described, "description"))
 
 
-def store_topics(model: TopicModel, documents: Documents, output_dir: str) -> tuple[DataFrame, DataFrame]:
+def store_topics(
+    model: TopicModel, documents: Documents, output_dir: str
+) -> tuple[DataFrame, DataFrame]:
     """Write the term probabilities and the topic sizes of a fit, and return both as read back."""
-    tables = {
-        "term_probabilities": model.terms(),
-        "topic_sizes": topic_reports.topic_sizes(model.mixtures(documents)),
-    }
-    terms, sizes = run_concurrently(
-        model.weights.sparkSession, lambda name: store_output(tables[name], output_dir, name), tables
-    )
-    return terms, sizes
+    terms = store_output(model.terms(), output_dir, "term_probabilities")
+    sizes = topic_reports.topic_sizes(model.mixtures(documents))
+    return terms, store_output(sizes, output_dir, "topic_sizes")
 
 
 def run_clustering(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.runtime import materialize, run_together
 from sessionlens.schemas import LINES, SETTLEMENTS, VALUE_COLUMNS
-from sessionlens.sources.raw_lines import judge_session_lines, judge_settlement_lines
+from sessionlens.sources.raw_lines import check_session_lines, check_settlement_lines
 from sessionlens.sources.tables import store_output, write_output
 
 
@@ -17,25 +17,25 @@ def ingest_sessions(lines: DataFrame, output_dir: str) -> DataFrame:
     A session's id is that of its line. A rerun replaces both tables, so it adds no row twice.
     """
     columns = [F.col("line_id").alias("session_id"), "file_name", *VALUE_COLUMNS]
-    return _accept_or_quarantine(judge_session_lines(lines), columns, output_dir, "sessions")
+    return _accept_or_quarantine(check_session_lines(lines), columns, output_dir, "sessions")
 
 
 def ingest_settlements(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write ``edition`` and ``edition_quarantine``, and return the edition as read back."""
     columns = ["line_id", *SETTLEMENTS.names]
-    return _accept_or_quarantine(judge_settlement_lines(lines), columns, output_dir, "edition")
+    return _accept_or_quarantine(check_settlement_lines(lines), columns, output_dir, "edition")
 
 
 def _accept_or_quarantine(
-    judged: DataFrame, columns: Sequence[str | Column], output_dir: str, name: str
+    checked: DataFrame, columns: Sequence[str | Column], output_dir: str, name: str
 ) -> DataFrame:
     is_rejected = F.col("reason").isNotNull()
     # Lines are parsed once for both tables, and only rejected ones keep their raw text.
-    judged = materialize(judged.withColumn("line", F.when(is_rejected, F.col("line"))))
-    rejected = judged.where(is_rejected).select(*LINES.names, "reason")
+    checked = materialize(checked.withColumn("line", F.when(is_rejected, F.col("line"))))
+    rejected = checked.where(is_rejected).select(*LINES.names, "reason")
     accepted, _ = run_together(
-        judged.sparkSession,
-        lambda: store_output(judged.where(~is_rejected).select(*columns), output_dir, name),
+        checked.sparkSession,
+        lambda: store_output(checked.where(~is_rejected).select(*columns), output_dir, name),
         lambda: write_output(rejected, output_dir, f"{name}_quarantine"),
     )
     return accepted

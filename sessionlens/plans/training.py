@@ -95,7 +95,8 @@ def run_training(
         return materialize(metrics.segment_auc(outcomes, run=list(scored)))
 
     def cross_validation() -> DataFrame:
-        return store_output(cross_validate(examples, boosting, stopping), reports, "cross_validation")
+        report = cross_validate(examples, boosting, stopping)
+        return store_output(report, reports, "cross_validation")
 
     aucs, folds = run_together(spark, final_models, cross_validation)
     return store_output(_auc_report(aucs, folds, boosting), reports, "auc")

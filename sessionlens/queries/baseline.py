@@ -36,7 +36,9 @@ FROM ({SEGMENT_SHARE_SQL}) GROUP BY bundle
 """
 
 
-def baseline_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def baseline_predict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The baseline's scores for the unlabelled log, as read back from their CSV files."""
     return run_baseline_scoring(spark, data_dir, output_dir or new_work_folder(spark, "baseline"))
 
@@ -123,9 +125,11 @@ WITH cases AS (
   ) USING (bundle)
   WHERE segment BETWEEN 1 AND 5
 ), labels AS (
-  SELECT list(label) AS labels FROM (SELECT truth AS label FROM cases UNION SELECT prediction FROM cases)
+  SELECT list(label) AS labels
+  FROM (SELECT truth AS label FROM cases UNION SELECT prediction FROM cases)
 ), cells AS (
-  SELECT truth, unnest(labels) AS prediction FROM (SELECT unnest(labels) AS truth, labels FROM labels)
+  SELECT truth, unnest(labels) AS prediction
+  FROM (SELECT unnest(labels) AS truth, labels FROM labels)
 )
 SELECT cells.truth AS true_segment, cells.prediction AS predicted_segment,
        count(cases.truth) AS n_sessions,

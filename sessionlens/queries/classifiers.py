@@ -18,7 +18,10 @@ def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: str = DEFAULT_VERSION
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    version: str = DEFAULT_VERSION,
 ) -> DataFrame:
     """Train, cross-validate, save, reload and explain the classifiers, and report their AUCs."""
     output_dir = output_dir or new_work_folder(spark, "models")

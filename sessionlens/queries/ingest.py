@@ -9,7 +9,7 @@ from sessionlens.plans.ingest import ingest_sessions, ingest_settlements
 from sessionlens.queries.times import MOSCOW_TIME_SQL, TIMEZONE_SQL
 from sessionlens.runtime import fenced, new_work_folder
 from sessionlens.schemas import LINES, SETTLEMENTS, VALUE_COLUMNS
-from sessionlens.sources.raw_lines import file_audit, judge_session_lines
+from sessionlens.sources.raw_lines import file_audit, check_session_lines
 from sessionlens.sources.tables import read_input
 
 
@@ -35,7 +35,7 @@ def _fields_sql(lines: str, columns: Sequence[str]) -> str:
     """
 
 
-_JUDGED_SESSION_LINES_SQL = f"""
+_CHECKED_SESSION_LINES_SQL = f"""
 SELECT *, CASE WHEN damage IS NOT NULL THEN damage
                WHEN NOT regexp_full_match(segment, '[1-5]') THEN 'bad_segment'
                WHEN created IS NOT NULL AND {MOSCOW_TIME_SQL} IS NULL THEN 'bad_created'
@@ -55,26 +55,26 @@ def ingest_session_files(
 INGEST_SESSION_FILES_SQL = f"""
 SELECT line_id AS session_id, file_name, segment::INT AS segment, gamecategory, subgamecategory,
        bundle, created::TIMESTAMP AS created, shift, oblast, city, os, osv
-FROM ({_JUDGED_SESSION_LINES_SQL}) WHERE reason IS NULL
+FROM ({_CHECKED_SESSION_LINES_SQL}) WHERE reason IS NULL
 """
 
 
 def session_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected lines of the session files with their reasons, to be sent back for repair."""
-    judged = fenced(judge_session_lines(read_input(spark, data_dir, "session_lines")))
-    return judged.where(F.col("reason").isNotNull()).select(*LINES.names, "reason")
+    checked = fenced(check_session_lines(read_input(spark, data_dir, "session_lines")))
+    return checked.where(F.col("reason").isNotNull()).select(*LINES.names, "reason")
 
 
 SESSION_QUARANTINE_SQL = f"""
 SELECT line_id, file_name, line_no, line, reason
-FROM ({_JUDGED_SESSION_LINES_SQL}) WHERE reason IS NOT NULL
+FROM ({_CHECKED_SESSION_LINES_SQL}) WHERE reason IS NOT NULL
 """
 
 
 def session_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session file: the lines accepted, and those rejected for each reason."""
     lines = read_input(spark, data_dir, "session_lines")
-    return file_audit(lines, judge_session_lines(lines))
+    return file_audit(lines, check_session_lines(lines))
 
 
 SESSION_FILE_AUDIT_SQL = f"""
@@ -85,7 +85,7 @@ SELECT file_name, count(line_id) AS n_lines, count(*) FILTER (reason = 'empty')
        count(*) FILTER (reason = 'bad_shift') AS n_bad_shift,
        count(line_id) FILTER (reason IS NULL) AS n_accepted
 FROM (SELECT DISTINCT file_name FROM session_lines)
-LEFT JOIN ({_JUDGED_SESSION_LINES_SQL}) USING (file_name) GROUP BY file_name
+LEFT JOIN ({_CHECKED_SESSION_LINES_SQL}) USING (file_name) GROUP BY file_name
 """
 
 

@@ -14,7 +14,8 @@ from sessionlens.sources.tables import read_input, read_logs
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows and columns of every input table."""
-    return profiling.table_shapes({name: read_input(spark, data_dir, name) for name in INPUT_TABLES})
+    tables = {name: read_input(spark, data_dir, name) for name in INPUT_TABLES}
+    return profiling.table_shapes(tables)
 
 
 TABLE_SHAPE_SQL = " UNION ALL ".join(

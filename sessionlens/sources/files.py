@@ -30,11 +30,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
-
-
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that all data of ``folder`` is in place."""
     file_system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")

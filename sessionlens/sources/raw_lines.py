@@ -1,4 +1,4 @@
-"""Delivered CSV files, each read by its own header and judged line by line.
+"""Delivered CSV files, each read by its own header and checked line by line.
 
 Files are handled as a table of lines. A single huge file therefore spreads over many tasks, and a
 million small ones cost no more than their lines.
@@ -38,7 +38,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.withColumn("line_no", F.col("n") + HEADER_LINE_NO).select(*LINES.names)
 
 
-def judge_lines(lines: DataFrame, columns: Sequence[str], typed: Mapping[str, Column]) -> DataFrame:
+def check_lines(lines: DataFrame, columns: Sequence[str], typed: Mapping[str, Column]) -> DataFrame:
     """Every line after a header, with ``columns`` and the ``reason`` to reject it, if any.
 
     The reason is the first that applies of: ``empty``; ``malformed``, for broken quoting, a
@@ -87,19 +87,19 @@ def _headers(lines: DataFrame, columns: Sequence[str]) -> Lookup:
     return Lookup.of(layouts, ["file_name"])
 
 
-def judge_session_lines(lines: DataFrame) -> DataFrame:
-    """``judge_lines`` for session files. ``created`` becomes a timestamp; ``osv`` stays text."""
+def check_session_lines(lines: DataFrame) -> DataFrame:
+    """``check_lines`` for session files. ``created`` becomes a timestamp; ``osv`` stays text."""
     segment, shift = F.col("segment"), F.col("shift")
     typed = {
         "segment": F.when(segment.isin(*map(str, SEGMENTS)), segment.try_cast("int")),
         "created": parse_time(F.col("created")),
         "shift": F.when(hours_from_moscow(shift).isNotNull(), shift),
     }
-    return judge_lines(lines, VALUE_COLUMNS, typed)
+    return check_lines(lines, VALUE_COLUMNS, typed)
 
 
-def judge_settlement_lines(lines: DataFrame) -> DataFrame:
-    """``judge_lines`` for files of the settlement register."""
+def check_settlement_lines(lines: DataFrame) -> DataFrame:
+    """``check_lines`` for files of the settlement register."""
 
     def number(name: str, pattern: str) -> Column:
         text = F.col(name)
@@ -107,18 +107,18 @@ def judge_settlement_lines(lines: DataFrame) -> DataFrame:
 
     typed = {name: number(name, _COUNT_PATTERN) for name in ("population", "children")}
     typed |= {name: number(name, _COORDINATE_PATTERN) for name in ("latitude_dd", "longitude_dd")}
-    return judge_lines(lines, SETTLEMENTS.names, typed)
+    return check_lines(lines, SETTLEMENTS.names, typed)
 
 
 def file_audit(
-    lines: DataFrame, judged: DataFrame, reasons: Sequence[str] = SESSION_REJECTIONS
+    lines: DataFrame, checked: DataFrame, reasons: Sequence[str] = SESSION_REJECTIONS
 ) -> DataFrame:
     """Per file, even one with only a header: its lines, those rejected per reason, and the rest."""
     headers = lines.where(F.col("line_no") == HEADER_LINE_NO).select("file_name")
     verdict = F.coalesce("reason", F.lit("accepted")).alias("verdict")
     tallies = (F.count_if(F.col("verdict") == v).alias(f"n_{v}") for v in (*reasons, "accepted"))
     return (
-        judged.select("file_name", verdict)
+        checked.select("file_name", verdict)
         .unionByName(headers, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(F.count("verdict").alias("n_lines"), *tallies)

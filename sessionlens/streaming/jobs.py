@@ -6,7 +6,6 @@ operators as the batch jobs, so a hot app or place is handled in the same way to
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionlens.models.store import Scorer

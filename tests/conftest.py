@@ -32,7 +32,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Input tables with 30,000 training sessions, which is enough to judge a model by."""
+    """Input tables with 30,000 training sessions, which is enough to measure a model by."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

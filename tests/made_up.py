@@ -30,12 +30,12 @@ ODD_VALUES = {
     "segment": [1, 2, 3, 4, 4, 4, 0, 6, -1, None],
     "gamecategory": ["Games", "GAMES", "games ", "Family", "", "?", "unknown", "nan", None, None],
     "subgamecategory": [
-        "Misc. Tools", "Food, Drink", 'Say "hi"', "Café", "Café", "Йод", " ", "a\nb", "\\N",
+        "Misc. Tools", "Food, Drink", 'Say "hi"', "Café", "Cafe\u0301", "Йод", " ", "a\nb", "\\N",
         "back\\", "", None, None,
     ],
     "bundle": [
         *(f"com.go.app{i}.go" for i in range(12)),
-        "COM.GO.APP1.GO", "a..b.", ".", "", " com.x", "12345", "\U0001f600.x", "�.x",
+        "COM.GO.APP1.GO", "a..b.", ".", "", " com.x", "12345", "\U0001f600.x", "\ufffd.x",
         "long." * 500, None,
     ],
     "created": [
@@ -46,15 +46,15 @@ ODD_VALUES = {
         "2021-07-01 10:00:00\n", " 2021-07-01 10:00:00", "2021-07-01T10:00:00", "", None,
     ],
     "shift": [
-        "MSK+2", "MSK-1", "MSK+10", "MSK+02", "MSK-0", "MSK+99", "MSK+100", "MSK+", "msk", "MSK+2\n",
-        "MSK+٢", "MSK2", "", None,
+        "MSK+2", "MSK-1", "MSK+10", "MSK+02", "MSK-0", "MSK+99", "MSK+100", "MSK+", "msk",
+        "MSK+2\n", "MSK+٢", "MSK2", "", None,
     ],
     "oblast": ["СЕВЕР", "Север", "Юг", "Север ", "", None],
     "city": ["ЁЛКИНО", "Ёлкино", "Край", "Большой", "Огромный", "Пустой", "Нигде", "", None],
     "os": ["Android", "ANDROID", "iOS", "ios", "android ", "other", "", None],
     "osv": [
-        "6.0.1", "7", "8.99", "9", "10.0", "10.2", "10.3", "10.03", "08.01", " 9 . 1 ", "+9.-1", "-10",
-        "9.x", "11.", ".1", "14_6", "1e1", "9\n", "٩", "0", "7.1.beta", "9" * 30, "", None,
+        "6.0.1", "7", "8.99", "9", "10.0", "10.2", "10.3", "10.03", "08.01", " 9 . 1 ", "+9.-1",
+        "-10", "9.x", "11.", ".1", "14_6", "1e1", "9\n", "٩", "0", "7.1.beta", "9" * 30, "", None,
     ],
 }
 
@@ -149,8 +149,8 @@ def odd_tables() -> dict[str, list[dict]]:
     rng = random.Random(5)
 
     def odd_session() -> dict:
-        odd = {name: rng.choice(values) for name, values in ODD_VALUES.items() if rng.random() < 0.5}
-        return PLAIN_SESSION | odd
+        chosen = (name for name in ODD_VALUES if rng.random() < 0.5)
+        return PLAIN_SESSION | {name: rng.choice(ODD_VALUES[name]) for name in chosen}
 
     def log(n_rows: int) -> list[dict]:
         rows = [odd_session() for _ in range(n_rows)]

@@ -30,7 +30,7 @@ from tests import brute_force, made_up
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.faults import Stopped, stop_at_call
 
-# Three trees a segment show how the parts fit together. Accuracy is judged at the full settings.
+# Three trees a segment show how the parts fit together. Accuracy is checked at the full settings.
 FEW_TREES = {segment: replace(boosting, rounds=3) for segment, boosting in BOOSTING.items()}
 
 
@@ -75,9 +75,10 @@ def test_odd_sessions_get_scores_that_survive_saving(spark, scorer, small_dir, o
     scores = rows_of(scorer.score(odd.union(huge)))
     assert len(scores) == 2 * odd.count() and all(0 < p < 1 for row in scores for p in row[1:])
 
-    store.save_version(scorer.builder.modes.table, scorer.classifiers, str(tmp_path), "v2.0")
+    modes = scorer.builder.modes.table
+    store.save_version(modes, scorer.classifiers, str(tmp_path), "v2.0")
     with stop_at_call(SegmentClassifiers, "save"), pytest.raises(Stopped):
-        store.save_version(scorer.builder.modes.table.limit(0), scorer.classifiers, str(tmp_path), "v2.0")
+        store.save_version(modes.limit(0), scorer.classifiers, str(tmp_path), "v2.0")
     settlements = read_input(spark, small_dir, "settlements")
     reloaded = store.Scorer.load(str(tmp_path), "v2.0", settlements)
     assert rows_of(reloaded.score(huge.union(odd).repartition(3))) == scores
@@ -85,7 +86,7 @@ def test_odd_sessions_get_scores_that_survive_saving(spark, scorer, small_dir, o
         store.Scorer.load(str(tmp_path), "v3", settlements)
 
 
-def test_scores_are_the_same_when_the_app_tables_are_too_large_to_broadcast(spark, scorer, held_out):
+def test_scores_are_the_same_when_app_tables_are_too_large_to_broadcast(spark, scorer, held_out):
     with session_settings(spark, {BROADCAST_SETTING: "20000"}):
         assert not scorer.classifiers.encoder.lookups["bundle"].is_small
         shuffled = scorer.score(held_out)
@@ -118,7 +119,8 @@ def test_the_comparison_holds_both_exact_aucs(spark, small_dir, scorer, held_out
     assert len(rows) == 15
     for expected, auc in zip(baseline, segment_aucs(scorer.score(held_out)), strict=True):
         s, n_rows, n_positive, n_missing, baseline_auc = expected
-        assert rows["all", s] == pytest.approx((n_rows, n_positive, baseline_auc, auc, auc - baseline_auc))
+        gain = auc - baseline_auc
+        assert rows["all", s] == pytest.approx((n_rows, n_positive, baseline_auc, auc, gain))
         assert (rows["seen", s][0], rows["unseen", s][0]) == (n_rows - n_missing, n_missing)
 
 
@@ -144,7 +146,8 @@ def test_a_curves_third_round_is_the_auc_of_three_trees(prepared, scorer, held_o
     assert_rows(curves.where("round_no = 3")["segment", "train_auc", "valid_auc"], expected)
     for _, curve in curves.toPandas().sort_values("round_no").groupby("segment"):
         assert list(curve.round_no) == list(range(1, len(curve) + 1))
-        assert list(curve.round_no[curve.is_best]) == [curve.valid_auc.argmax() + 1] == [len(curve) - 3]
+        (best,) = curve.round_no[curve.is_best]
+        assert best == curve.valid_auc.argmax() + 1 == len(curve) - 3
 
 
 def test_cross_validation_finds_signal_and_does_not_invent_it(spark):
@@ -152,12 +155,12 @@ def test_cross_validation_finds_signal_and_does_not_invent_it(spark):
     night_owls = ({"segment": 1, "created": "2021-07-03 02:00:00"} for _ in range(60))
     coin_flips = ({"segment": rng.choice([2, 3])} for _ in range(1500))
     rows = [*night_owls, *coin_flips, {"segment": 4}, {"segment": 4}]
-    examples = examples_of(
-        spark, *({**row, "bundle": str(i // 3), "osv": str(rng.random())} for i, row in enumerate(rows))
-    )
-    report = sorted(validation.cross_validate(examples).collect())
+    for i, row in enumerate(rows):
+        row.update(bundle=str(i // 3), osv=str(rng.random()))
+    report = sorted(validation.cross_validate(examples_of(spark, *rows)).collect())
     assert [row.n_rows for row in report] == [1562] * 5
-    assert (report[0].n_positive, report[0].fold_best_round, report[0].valid_auc) == (60, [1] * 3, 1)
+    assert (report[0].n_positive, report[0].valid_auc) == (60, 1)
+    assert report[0].fold_best_round == [1, 1, 1]
     assert report[1].valid_auc == pytest.approx(np.mean(report[1].fold_valid_auc))
     assert report[1].valid_auc < 0.6
     assert report[1].auc_gap == pytest.approx(abs(report[1].train_auc - report[1].valid_auc))
@@ -175,7 +178,8 @@ def test_contributions_add_up_to_the_models_own_score(prepared, scorer):
         assert np.allclose(rows.probability, own_scores) and len(rows) == len(scores)
         assert np.allclose(rows.base_value, rows.margin.mean())
         assert np.allclose(rows.base_value + contributions.sum(axis=1), rows.margin)
-        ranked = sorted(zip(-np.abs(contributions).mean(axis=0), attribution.CONTRIBUTORS, strict=True))
+        means = np.abs(contributions).mean(axis=0)
+        ranked = sorted(zip(-means, attribution.CONTRIBUTORS, strict=True))
         expected = [name for _, name in ranked[: attribution.LEADING_FEATURES[segment]]]
         assert list(leading.feature[leading.segment == segment]) == expected
 
@@ -186,7 +190,8 @@ def test_contributions_are_the_shapley_values(spark):
     def session():
         minute, day, app = rng.randrange(60), rng.choice([1, 8, 15, 22]), rng.choice("abcd")
         is_positive = ((minute < 20) != (day > 10) or app == "a") != (rng.random() < 0.1)
-        return {"segment": 2 - is_positive, "bundle": app, "created": f"2021-07-{day:02} 10:{minute:02}:00"}
+        created = f"2021-07-{day:02} 10:{minute:02}:00"
+        return {"segment": 2 - is_positive, "bundle": app, "created": created}
 
     examples = TrainingSet.of(examples_of(spark, *(session() for _ in range(500))).cache())
     boosting = {1: replace(BOOSTING[1], rounds=2, depth=3)}
@@ -200,7 +205,8 @@ def test_contributions_are_the_shapley_values(spark):
             return tree.value[node]
         feature, threshold = tree.feature[node], tree.threshold[node]
         go_left = arrived[:, feature] <= threshold
-        share = row[feature] <= threshold if feature in known else go_left.mean() if len(arrived) else 0.5
+        usual_share = go_left.mean() if len(arrived) else 0.5
+        share = row[feature] <= threshold if feature in known else usual_share
         left = expected_value(tree, row, known, tree.left[node], arrived[go_left])
         right = expected_value(tree, row, known, tree.right[node], arrived[~go_left])
         return share * left + (1 - share) * right
@@ -222,7 +228,8 @@ def test_training_reports_on_the_models_that_scoring_then_uses(spark, odd_dir, t
     report = training.run_training(
         spark, odd_dir, models, "v1", boosting=FEW_TREES, stopping=Stopping(max_rounds=4)
     ).toPandas().sort_values("segment")
-    sizes = dict(rows_of(run_sql("SELECT segment, count(*) FROM train_sessions GROUP BY 1", odd_dir)))
+    counts = run_sql("SELECT segment, count(*) FROM train_sessions GROUP BY segment", odd_dir)
+    sizes = dict(rows_of(counts))
     assert list(report.n_valid_positive) == [round(0.2 * sizes.get(s, 0)) for s in SEGMENTS]
     assert set(report.n_valid) == {report.n_valid_positive.sum()}
     assert report.reloaded_auc.equals(report.valid_auc)

@@ -76,7 +76,8 @@ def test_deciles(spark, data_dir):
     )
     values = {(segment, feature): np.array(listed) for segment, feature, listed in rows_of(exact)}
     rows = rows_of(audience.approx_feature_quantiles(spark, data_dir))
-    assert sorted(row[:3] for row in rows) == [(*k, d) for k in sorted(values) for d in range(1, 10)]
+    expected_keys = [(*key, decile) for key in sorted(values) for decile in range(1, 10)]
+    assert sorted(row[:3] for row in rows) == expected_keys
     for segment, feature, decile, n_values, estimate in rows:
         group = values[segment, feature]
         assert n_values == len(group) and estimate in group

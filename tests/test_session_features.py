@@ -59,7 +59,8 @@ def test_local_time_features_and_tags(spark):
         " is_week_before_first_september time_of_day_tag"
     )
     tagged = times.with_time_tags(times.with_time_features(log))
-    assert_rows(tagged.select("created", "shift", *(f"loc_{n}" for n in names.split())), LOCAL_TIMES)
+    columns = (f"loc_{name}" for name in names.split())
+    assert_rows(tagged.select("created", "shift", *columns), LOCAL_TIMES)
 
 
 def test_clock_reads_other_columns_formats_and_assumed_zones(spark):
@@ -72,7 +73,11 @@ def test_clock_reads_other_columns_formats_and_assumed_zones(spark):
     )
     assert_rows(
         times.with_local_time(log, on).select("shift_filled", "loc_time"),
-        [(True, datetime(2021, 3, 14, 5, 30)), (False, datetime(2021, 3, 14, 1, 30)), (False, None)],
+        [
+            (True, datetime(2021, 3, 14, 5, 30)),
+            (False, datetime(2021, 3, 14, 1, 30)),
+            (False, None),
+        ],
     )
 
 
@@ -81,7 +86,8 @@ def test_any_tags_can_be_chosen_and_relabelled(spark):
     tags, labels = ["month", "is_night"], {"month": {7: "July"}, "is_night": {0: "", 1: "dark"}}
     timed = times.with_time_features(log, MOSCOW_CLOCK)
     tagged = times.with_time_tags(timed, MOSCOW_CLOCK, tags, labels)
-    assert_rows(tagged.select(*MOSCOW_CLOCK.tag_names(tags)), [("July", ""), ("6", "dark"), ("", "")])
+    expected = [("July", ""), ("6", "dark"), ("", "")]
+    assert_rows(tagged.select(*MOSCOW_CLOCK.tag_names(tags)), expected)
 
 
 def test_versions_and_device_ages(spark):
@@ -149,7 +155,12 @@ def test_labelled_and_unlabelled_logs_get_the_same_features(spark):
 
 
 def test_examples_merge_only_when_label_and_all_features_agree(spark):
-    same = [{}, {"bundle": "COM.ACME.BLOCKS"}, {"created": "2021-07-03 11:00:59"}, {"gamecategory": None}]
+    same = [
+        {},
+        {"bundle": "COM.ACME.BLOCKS"},
+        {"created": "2021-07-03 11:00:59"},
+        {"gamecategory": None},
+    ]
     log = frame(spark, sessions(*same, {"segment": 2}, {"osv": "10.0.1"}, {"segment": None}))
     builder = FeatureBuilder.of(imputation.fit_modes([log]), frame(spark, register(), SETTLEMENTS))
     examples = builder.examples(log).select("session_id", "n_copies", *target_indicators())

@@ -6,7 +6,13 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from sessionlens.functions.text import dot_count, dot_tokens, fold_accents, folded_tokens, tagged_text
+from sessionlens.functions.text import (
+    dot_count,
+    dot_tokens,
+    fold_accents,
+    folded_tokens,
+    tagged_text,
+)
 from sessionlens.operators import bundles
 from sessionlens.operators.terms import with_term_counts
 from tests.compare import assert_rows
@@ -86,5 +92,9 @@ def test_bundle_features_can_be_chosen(spark):
     counted = bundles.bundle_features(log, depth=False, binary=False, min_bundles=9)
     assert_rows(
         counted.where("bundle IS NULL OR one_hot_index < 2"),
-        [(None, None, [], []), ("ORG.GO", 0, ["go"], [1]), ("com.go.go.0", 1, ["com", "go"], [1, 2])],
+        [
+            (None, None, [], []),
+            ("ORG.GO", 0, ["go"], [1]),
+            ("com.go.go.0", 1, ["com", "go"], [1, 2]),
+        ],
     )

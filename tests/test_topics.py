@@ -2,9 +2,9 @@
 
 import math
 import random
+import shutil
 from collections import Counter
 from itertools import combinations
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -40,7 +40,7 @@ def documents_of(spark, descriptions) -> Documents:
 
 
 def column_by_term(model: TopicModel, column: str) -> dict[str, np.ndarray]:
-    return {term: np.array(values) for term, values in model.terms().select("term", column).collect()}
+    return {row.term: np.array(row[column]) for row in model.terms().collect()}
 
 
 def share_out(description: str, weights: dict[str, np.ndarray]) -> list[tuple[str, np.ndarray]]:
@@ -114,7 +114,8 @@ def test_mixtures_likelihoods_and_progress_agree(model, documents, probabilities
         tokens, shares = zip(*share_out(description, weights), strict=True)
         assert (n_known, n_unknown) == (len(tokens), 0)
         assert mixture == pytest.approx((1 + sum(shares)) / (n_known + 3), abs=1e-3)
-        assert log_likelihood == pytest.approx(sum(np.log(probabilities[t] @ mixture) for t in tokens))
+        likelihoods = [probabilities[token] @ mixture for token in tokens]
+        assert log_likelihood == pytest.approx(np.log(likelihoods).sum())
 
     progress = sorted(rows_of(fit_progress(documents, THREE_TOPICS)))
     n_tokens = TERM_COUNTS.total()
@@ -142,7 +143,8 @@ def test_coverage_is_strictly_above_the_threshold_and_prevalence_goes_by_length(
         [("x", 1, [0.2, 0.8]), ("y", 3, [0.5, 0.5])], ["description", "n_known", "mixture"]
     )
     assert_rows(topic_reports.topic_sizes(mixtures), [(0, 2, 0.5, 0.425), (1, 2, 1.0, 0.575)])
-    described = spark.createDataFrame([*[("x", 1)] * 3, ("y", 1), ("y", 9)], ["description", "segment"])
+    sessions = [("x", 1), ("x", 1), ("x", 1), ("y", 1), ("y", 9)]
+    described = spark.createDataFrame(sessions, ["description", "segment"])
     assert_rows(
         topic_reports.segment_profile(described, mixtures),
         [(1, 0, 4, 0.275, 0.25), (1, 1, 4, 0.725, 1.0)],
@@ -156,9 +158,10 @@ def test_term_rankings_and_distances_follow_their_definitions(model, probabiliti
     share = {term: n / TERM_COUNTS.total() for term, n in TERM_COUNTS.items()}
     relevance = {t: np.log(p) - 0.7 * np.log(share[t]) for t, p in probabilities.items()}
     best = (sorted(share, key=lambda t: -relevance[t][topic])[:5] for topic in range(3))
+    relevant = topic_reports.relevant_terms(model.terms(), weight=0.3, n_terms=5)
     assert_rows(
-        topic_reports.relevant_terms(model.terms(), 0.3, 5)["topic", "position", "term", "relevance"],
-        [(k, i, t, relevance[t][k]) for k, terms in enumerate(best) for i, t in enumerate(terms, 1)],
+        relevant["topic", "position", "term", "relevance"],
+        [(k, i, t, relevance[t][k]) for k, top in enumerate(best) for i, t in enumerate(top, 1)],
     )
 
     prevalence = [0.5, 0.3, 0.2]
@@ -201,8 +204,9 @@ def test_the_job_finds_distinct_topics_and_restarts_from_its_snapshot(spark, sma
     assert written("salient_terms").where("position = 1").first().saliency > 0.005
 
     (without_log := tmp_path / "register_only").mkdir()
-    (without_log / "settlements.parquet").write_bytes(Path(small_dir, "settlements.parquet").read_bytes())
-    assert_rows(clustering.run_clustering(spark, str(without_log), out, from_snapshot=True), summary)
+    shutil.copyfile(f"{small_dir}/settlements.parquet", without_log / "settlements.parquet")
+    restarted = clustering.run_clustering(spark, str(without_log), out, from_snapshot=True)
+    assert_rows(restarted, summary)
 
 
 def test_every_odd_android_session_is_assigned(spark, odd_dir):

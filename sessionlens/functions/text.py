@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from sessionlens.functions.casing import lower
+
 # A description is "<head>.tag: <value> tag_t: <name>.tag: ...", with "nan" for a null.
 TAG_VALUE_PREFIX = ".tag: "
 TAG_NAME_PREFIX = " tag_t: "
@@ -34,12 +36,12 @@ def dot_count(text: Column) -> Column:
 
 def dot_tokens(text: Column) -> Column:
     """The lower-cased pieces between dots. Spaces and empty pieces are kept."""
-    return F.split(F.lower(text), r"\.", -1)
+    return F.split(lower(text), r"\.", -1)
 
 
 def folded_tokens(text: Column) -> Column:
     """``dot_tokens`` without accents. Folding comes first because it can bring forth dots."""
-    return F.split(fold_accents(F.lower(text)), r"\.", -1)
+    return F.split(fold_accents(lower(text)), r"\.", -1)
 
 
 def fold_accents(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions import device, labels
+from sessionlens.functions.casing import lower, upper
 from sessionlens.operators.cleaning import is_complete
 from sessionlens.operators.features import with_tags
 from sessionlens.operators.lookup import Lookup
@@ -73,7 +74,7 @@ def top_bundles(sessions: DataFrame, k: int = 10) -> DataFrame:
     """
     counts = (
         sessions.where(labels.is_labelled() & is_complete(["oblast", "bundle"]))
-        .groupBy(F.lower("oblast").alias("oblast"), F.upper("bundle").alias("bundle"))
+        .groupBy(lower("oblast").alias("oblast"), upper("bundle").alias("bundle"))
         .agg(*labels.count_by_segment())
     )
     audience_sizes = (

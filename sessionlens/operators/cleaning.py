@@ -7,13 +7,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.functions.casing import upper
 from sessionlens.functions.device import ANDROID, version_digits
 from sessionlens.schemas import NAME_COLUMNS
 
 
 def upper_case(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Upper-case ``columns`` in place. Nothing is trimmed."""
-    return rows.withColumns({name: F.upper(name) for name in columns})
+    return rows.withColumns({name: upper(name) for name in columns})
 
 
 def normalize_text(
@@ -27,7 +28,7 @@ def normalize_text(
 def keep_platform(sessions: DataFrame, platform: str = ANDROID) -> DataFrame:
     """The sessions of one platform, in whatever case it was logged, with ``os`` upper-cased."""
     platform = platform.upper()
-    return sessions.where(F.upper("os") == platform).withColumn("os", F.lit(platform))
+    return sessions.where(upper("os") == platform).withColumn("os", F.lit(platform))
 
 
 def is_complete(columns: Sequence[str]) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.functions.casing import upper
 from sessionlens.functions.device import ANDROID
 from sessionlens.functions.text import folded_tokens, tagged_text
 from sessionlens.operators.cleaning import clean_sessions, distinct_values, is_complete
@@ -54,7 +55,7 @@ def document_terms(corpus: DataFrame) -> DataFrame:
 
 def cleaning_funnel(sessions: DataFrame, places: Lookup) -> DataFrame:
     """The rows left after, and dropped by, each stage between the raw log and the corpus."""
-    is_android = F.upper("os") == ANDROID
+    is_android = upper("os") == ANDROID
     early = sessions.agg(
         F.count("*").alias("raw"),
         F.count_if(is_android).alias("android"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.functions import device
+from sessionlens.functions.casing import upper
 from sessionlens.functions.clock import CALENDAR_PARTS
 from sessionlens.functions.labels import is_labelled
 from sessionlens.operators import times
@@ -54,7 +55,7 @@ def with_device_tags(sessions: DataFrame) -> DataFrame:
 
 def _with_device_age(rows: DataFrame) -> DataFrame:
     age = device.device_age(F.col("os_"), F.col("osv_num"))
-    return rows.withColumn("os_", F.upper("os")).withColumn("new_phone", age)
+    return rows.withColumn("os_", upper("os")).withColumn("new_phone", age)
 
 
 def with_tags(sessions: DataFrame, places: Lookup) -> DataFrame:
@@ -100,7 +101,7 @@ class FeatureBuilder:
             .transform(times.with_calendar_parts)
             .withColumns(
                 {
-                    "os": F.upper("os"),
+                    "os": upper("os"),
                     "timezone": LOCAL_CLOCK.offset().cast("double"),
                     "osv_digits": device.version_digits_number(F.col("osv")),
                     "osv_num": device.version_number(F.col("osv")),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.functions.casing import lower
 from sessionlens.functions.clock import hours_from_moscow
 from sessionlens.functions.geography import city_size
 from sessionlens.operators.cleaning import drop_incomplete
@@ -24,7 +25,7 @@ def place_dimension(settlements: DataFrame) -> DataFrame:
     """
     return (
         settlements.where(F.col("region").isNotNull() & F.col("settlement").isNotNull())
-        .groupBy(*(F.lower(name).alias(name) for name in PLACE_KEYS))
+        .groupBy(*(lower(name).alias(name) for name in PLACE_KEYS))
         .agg(
             F.max("type").alias("type"),
             F.coalesce(F.sum("population"), F.lit(0)).alias("population"),
@@ -43,7 +44,7 @@ def place_lookup(settlements: DataFrame) -> Lookup:
 
 def lower_case_places(sessions: DataFrame) -> DataFrame:
     """Spell ``oblast`` and ``city`` as the place dimension does."""
-    return sessions.withColumns({name: F.lower(name) for name in _SESSION_NAMES.values()})
+    return sessions.withColumns({name: lower(name) for name in _SESSION_NAMES.values()})
 
 
 def enrich_places(sessions: DataFrame, places: Lookup) -> DataFrame:

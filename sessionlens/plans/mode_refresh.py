@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlens.functions.casing import upper
 from sessionlens.operators import imputation
 from sessionlens.runtime import materialize
 from sessionlens.sources.batch_tables import UpsertTable
@@ -27,7 +28,7 @@ class ModeState:
             return
         arrived = imputation.category_counts([sessions]).where(F.col("value").isNotNull())
         updated = materialize(
-            self.counts.read(among=sessions.select(F.upper("bundle").alias("bundle")))
+            self.counts.read(among=sessions.select(upper("bundle").alias("bundle")))
             .union(arrived)
             .groupBy(*_COUNT_KEYS)
             .agg(F.sum("n_sessions").alias("n_sessions"))

@@ -27,6 +27,7 @@ def probability_column(segment: int) -> str:
 
 
 PROBABILITY_COLUMNS = tuple(probability_column(segment) for segment in SEGMENTS)
+PROBABILITIES_SCHEMA = ", ".join(f"{name} double" for name in PROBABILITY_COLUMNS)
 
 
 def _schema(**columns: DataType) -> StructType:

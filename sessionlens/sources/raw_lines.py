@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlens.functions.casing import lower
 from sessionlens.functions.clock import hours_from_moscow, parse_time
 from sessionlens.functions.csv_fields import field_value, raw_fields
 from sessionlens.operators.lookup import Lookup
@@ -77,7 +78,7 @@ def check_lines(lines: DataFrame, columns: Sequence[str], typed: Mapping[str, Co
 def _headers(lines: DataFrame, columns: Sequence[str]) -> Lookup:
     """Per file: its number of fields, and the position of each column, -1 if it is absent."""
     header = F.ltrim("line", F.lit("\N{BYTE ORDER MARK}"))
-    names = F.transform(raw_fields(header), lambda field: F.lower(field_value(field)))
+    names = F.transform(raw_fields(header), lambda field: lower(field_value(field)))
     positions = ((F.array_position("names", c) - 1).cast("int").alias(f"_at_{c}") for c in columns)
     layouts = (
         lines.where(F.col("line_no") == HEADER_LINE_NO)

@@ -7,18 +7,19 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sessionlens.runtime import session_settings
+from sessionlens.runtime import session_settings, shuffle_partitions
 from sessionlens.schemas import DELIVERIES
 from sessionlens.sources.batch_tables import AppendTable
 
 # Retries can come weeks late, so no watermark may expire the state. RocksDB keeps it on the
 # executors' disks instead of their heaps, and checkpoints only what each batch changed.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MIN_ROWS_PER_PARTITION = 10_000
 
 
 @dataclass(frozen=True)
@@ -29,20 +30,24 @@ class Feed:
         files_per_batch: The most files that one batch takes.
         interval: How often to look for new files, such as ``"1 minute"``. By default a stream
             works off what has landed and then ends.
+        n_partitions: Among how many tasks a stream's state is divided; by default the session's
+            shuffle partitions. It is fixed at the first start, so leave room for growth.
     """
 
     spark: SparkSession
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
+    n_partitions: int | None = None
 
     @classmethod
     def replay(cls, deliveries: DataFrame, folder: str, n_batches: int = 3) -> "Feed":
         """Land stored deliveries unchanged in a new folder, to be read in about ``n_batches``."""
-        rows_per_file = ceil(deliveries.count() / n_batches)
-        deliveries.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        n_files = len(deliveries.sparkSession.read.schema(DELIVERIES).parquet(folder).inputFiles())
-        return cls(deliveries.sparkSession, folder, max(n_files // n_batches, 1))
+        spark, n_rows = deliveries.sparkSession, deliveries.count()
+        deliveries.write.option("maxRecordsPerFile", ceil(n_rows / n_batches)).parquet(folder)
+        n_files = len(spark.read.schema(DELIVERIES).parquet(folder).inputFiles())
+        n_partitions = min(2 + n_rows // _MIN_ROWS_PER_PARTITION, shuffle_partitions(spark))
+        return cls(spark, folder, max(n_files // n_batches, 1), n_partitions=n_partitions)
 
     def deliveries(self) -> DataFrame:
         """The stream of all rows that land, retries included."""
@@ -75,7 +80,11 @@ class Feed:
                 table.append(per_batch(rows, batch), batch)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with session_settings(self.spark, _STATE_SETTINGS):
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if self.n_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.n_partitions)
+        # A stream copies the session's settings when it starts.
+        with session_settings(self.spark, settings):
             return (
                 stream.writeStream.outputMode(output_mode)
                 .option("checkpointLocation", f"{table.path}/_checkpoint")

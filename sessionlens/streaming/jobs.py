@@ -14,12 +14,10 @@ from sessionlens.operators.features import FeatureBuilder, with_tags
 from sessionlens.operators.imputation import impute
 from sessionlens.operators.lookup import Lookup
 from sessionlens.runtime import materialize
-from sessionlens.schemas import DELIVERIES, PROBABILITY_COLUMNS
+from sessionlens.schemas import DELIVERIES, PROBABILITIES_SCHEMA
 from sessionlens.sources.batch_tables import AppendTable, UpsertTable
 from sessionlens.streaming.feed import Feed
 
-_PROBABILITIES = ", ".join(f"{name} double" for name in PROBABILITY_COLUMNS)
-
 
 def delivery_table(spark: SparkSession, output_dir: str) -> AppendTable:
     """Every delivery once, unchanged."""
@@ -53,7 +51,7 @@ def start_tagging(feed: Feed, builder: FeatureBuilder, output_dir: str) -> Strea
 
 def model_score_table(spark: SparkSession, output_dir: str) -> AppendTable:
     """Every delivery once, with the five probabilities of the boosted classifiers."""
-    schema = f"delivery_id bigint, session_id bigint, segment int, {_PROBABILITIES}"
+    schema = f"delivery_id bigint, session_id bigint, segment int, {PROBABILITIES_SCHEMA}"
     return AppendTable(spark, f"{output_dir}/model_scores", schema)
 
 
@@ -68,7 +66,7 @@ def start_model_scoring(feed: Feed, scorer: Scorer, output_dir: str) -> Streamin
 
 def baseline_score_table(spark: SparkSession, output_dir: str) -> UpsertTable:
     """Every session once, with the baseline's probabilities for its latest delivery."""
-    schema = f"session_id bigint, delivery_id bigint, {_PROBABILITIES}"
+    schema = f"session_id bigint, delivery_id bigint, {PROBABILITIES_SCHEMA}"
     return UpsertTable(spark, f"{output_dir}/baseline_scores", schema, ["session_id"])
 
 

@@ -9,17 +9,18 @@ from sessionlens.functions import labels
 from sessionlens.operators.baseline import segment_counts
 from sessionlens.operators.deliveries import DELIVERY_ORDER, latest_deliveries, supersedes
 from sessionlens.runtime import materialize
-from sessionlens.schemas import DELIVERIES
+from sessionlens.schemas import DELIVERIES, PROBABILITIES_SCHEMA
 from sessionlens.sources.batch_tables import UpsertTable
 from sessionlens.streaming.feed import Feed
 
 _SESSION_COLUMNS = ("session_id", *DELIVERY_ORDER, "segment", "bundle", "created")
 _SESSIONS_SCHEMA = StructType([DELIVERIES[name] for name in _SESSION_COLUMNS])
-_COUNTS_SCHEMA = ", ".join(["bundle string", *(f"{name} bigint" for name in labels.COUNT_COLUMNS)])
+_COUNTERS_SCHEMA = ", ".join(f"{name} bigint" for name in labels.COUNT_COLUMNS)
+_PRIOR_SCHEMA = f"bundle string, n_sessions bigint, {PROBABILITIES_SCHEMA}, {_COUNTERS_SCHEMA}"
 
 
 class LivePrior:
-    """Two stored tables: what each session contributes at present, and the sums per app.
+    """Two stored tables: what each session contributes at present, and the prior they add up to.
 
     A correction may move a session to another app or segment, or take away its label. Each batch
     therefore withdraws what its sessions contributed before, and adds what they contribute now.
@@ -29,7 +30,7 @@ class LivePrior:
         self.sessions = UpsertTable(
             spark, f"{output_dir}/prior_sessions", _SESSIONS_SCHEMA, ["session_id"]
         )
-        self.counts = UpsertTable(spark, f"{output_dir}/prior", _COUNTS_SCHEMA, ["bundle"])
+        self.prior = UpsertTable(spark, f"{output_dir}/prior", _PRIOR_SCHEMA, ["bundle"])
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start or resume following ``feed``."""
@@ -37,14 +38,12 @@ class LivePrior:
 
     def read(self) -> DataFrame:
         """Per app with any counted session: ``n_sessions`` and the five shares."""
-        n_sessions = labels.labelled_count()
-        current = self.counts.read().where(n_sessions > 0)
-        return current.select("bundle", n_sessions.alias("n_sessions"), *labels.segment_shares())
+        return self.prior.read().where(F.col("n_sessions") > 0).drop(*labels.COUNT_COLUMNS)
 
     def _apply(self, deliveries: DataFrame, batch: str) -> DataFrame:
-        """Update the counts and return the sessions that changed.
+        """Update the prior and return the sessions that changed.
 
-        The sessions are stored after the counts. A batch that is repeated after a stop thus still
+        The sessions are stored after the prior. A batch that is repeated after a stop thus still
         finds the sessions as they were, and finds by its name whether it has been counted.
         """
         stored = self.sessions.read(among=deliveries.select("session_id"))
@@ -53,11 +52,14 @@ class LivePrior:
             .join(stored.select("session_id", F.struct("*").alias("stored")), "session_id", "left")
             .where(supersedes(F.col("stored")))
         )
-        if not self.counts.has_batch(batch):
+        if not self.prior.has_batch(batch):
             withdrawn = segment_counts(changed.select("stored.*")).withColumns(
                 {name: -F.col(name) for name in labels.COUNT_COLUMNS}
             )
             touched = changed.select(F.explode(F.array("bundle", "stored.bundle")).alias("bundle"))
-            moves = self.counts.read(among=touched).union(withdrawn).union(segment_counts(changed))
-            self.counts.append(moves.groupBy("bundle").agg(*labels.sum_by_segment()), batch)
+            so_far = self.prior.read(among=touched).select(*withdrawn.columns)
+            moves = so_far.union(withdrawn).union(segment_counts(changed))
+            counts = moves.groupBy("bundle").agg(*labels.sum_by_segment())
+            n_sessions = labels.labelled_count().alias("n_sessions")
+            self.prior.append(counts.select("*", n_sessions, *labels.segment_shares()), batch)
         return changed

@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
@@ -25,7 +26,10 @@ from sessionlens.queries import classifiers as queries
 from sessionlens.queries.baseline import BASELINE_JOB_SQL, segment_prior
 from sessionlens.runtime import session_settings
 from sessionlens.schemas import PROBABILITY_COLUMNS, SEGMENTS, SETTLEMENTS, probability_column
+from sessionlens.sources.batch_tables import AppendTable
 from sessionlens.sources.tables import read_input, read_output
+from sessionlens.streaming.feed import Feed
+from sessionlens.streaming.jobs import model_score_table, start_model_scoring
 from tests import brute_force, made_up
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.faults import Stopped, stop_at_call
@@ -93,6 +97,17 @@ def test_scores_are_the_same_when_app_tables_are_too_large_to_broadcast(spark, s
     assert rows_of(shuffled) == rows_of(scorer.score(held_out))
 
 
+def test_a_resumed_stream_scores_each_delivery_as_a_batch_does(spark, scorer, odd_dir, tmp_path):
+    deliveries, out = read_input(spark, odd_dir, "session_feed"), str(tmp_path)
+    feed = Feed.replay(deliveries, f"{out}/landing", n_batches=2)
+    with stop_at_call(AppendTable, "append", afterwards=True):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            start_model_scoring(feed, scorer, out).awaitTermination()
+    start_model_scoring(feed, scorer, out).awaitTermination()
+    in_one_batch = scorer.score(deliveries.distinct().drop("received_at"))
+    assert rows_of(model_score_table(spark, out).read()) == rows_of(in_one_batch)
+
+
 def test_an_examples_own_label_does_not_leak_into_its_encoding(spark):
     rng = random.Random(3)
     one_off_apps = ({"bundle": str(i), "segment": rng.choice([1, 2])} for i in range(600))

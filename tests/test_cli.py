@@ -14,7 +14,7 @@ from sessionlens.queries.baseline import BASELINE_PREDICT_SQL
 from sessionlens.queries.merging import MERGE_SETTLEMENT_EDITION_SQL
 from sessionlens.queries.streams import DELIVERY_TAGS_SQL
 from sessionlens.runtime import shared_folder
-from sessionlens.schemas import PROBABILITY_COLUMNS
+from sessionlens.schemas import PROBABILITIES_SCHEMA
 from sessionlens.sources.tables import read_output
 from sessionlens.streaming.jobs import tag_table
 from tests import made_up
@@ -39,7 +39,7 @@ def test_scoring_reads_csv_logs_like_tables(spark, tmp_path):
         table = pyarrow.parquet.read_table(f"{tables}/{name}.parquet")
         pyarrow.csv.write_csv(table, tmp_path / f"{name}.csv")
     run("score-baseline", "--input", tmp_path, "--output", tmp_path)
-    schema = ", ".join(["session_id bigint", *(f"{name} double" for name in PROBABILITY_COLUMNS)])
+    schema = f"session_id bigint, {PROBABILITIES_SCHEMA}"
     written = read_output(spark, str(tmp_path), "baseline_predictions", schema)
     assert_matches_sql(written, BASELINE_PREDICT_SQL, tables)
 

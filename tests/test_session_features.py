@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from sessionlens.functions.casing import lower, upper
 from sessionlens.functions.geography import city_size
 from sessionlens.functions.labels import target_indicators
 from sessionlens.operators import imputation, times
@@ -102,6 +103,17 @@ def test_normalising_twice_changes_nothing(spark):
     assert once.first().city == "STRASSE Ё"
 
 
+def test_case_does_not_follow_the_locale_of_the_jvm(spark):
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    log = frame(spark, sessions({"city": "iI ё"})).select(upper("city"), lower("city"))
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        assert_rows(log, [("II Ё", "ii ё")])
+    finally:
+        locale.setDefault(before)
+
+
 def test_size_classes_start_above_their_thresholds(spark):
     sizes = [
         (None, "unknown city"),

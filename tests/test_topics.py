@@ -16,6 +16,7 @@ from sessionlens.plans import clustering
 from sessionlens.queries import topics as queries
 from sessionlens.queries.cleaning import FILTER_PLATFORM_SQL
 from sessionlens.queries.corpus import CLUSTERING_CORPUS_SQL, CORPUS_VOCABULARY_SQL
+from sessionlens.runtime import materialize, session_settings
 from sessionlens.sources.tables import read_output
 from tests import made_up
 from tests.compare import assert_rows, rows_of, run_sql
@@ -97,16 +98,24 @@ def test_planted_topics_are_recovered(probabilities):
     assert sum(probabilities.values()) == pytest.approx([1, 1, 1])
 
 
-def test_the_fit_does_not_depend_on_how_documents_are_packed(spark, probabilities):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
+def test_the_fit_does_not_depend_on_how_documents_are_packed(spark, monkeypatch, probabilities):
+    monkeypatch.setattr("sessionlens.models.topics._MIN_PART_SIZE", 30)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         repacked = TopicModel.fit(documents_of(spark, reversed(DESCRIPTIONS)), THREE_TOPICS)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     for term, values in column_by_term(repacked, "probabilities").items():
         assert values == pytest.approx(probabilities[term], rel=1e-6)
 
 
+def test_the_fit_survives_losing_all_cached_blocks(spark, monkeypatch, documents, model):
+    def after_a_loss(rows):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return materialize(rows)
+
+    monkeypatch.setattr("sessionlens.models.topics.materialize", after_a_loss)
+    assert_rows(TopicModel.fit(documents, THREE_TOPICS).weights, rows_of(model.weights))
+
+
 def test_mixtures_likelihoods_and_progress_agree(model, documents, probabilities):
     weights, rows = column_by_term(model, "weights"), rows_of(model.mixtures(documents))
     assert sorted(row[0] for row in rows) == DESCRIPTIONS

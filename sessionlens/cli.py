@@ -60,7 +60,8 @@ def _assign_topics(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a folder of raw session CSV files, and quarantine unusable lines."""
-    return ingest.ingest_sessions(read_lines(spark, args.input), args.output)
+    load = ingest.ingest_sessions(read_lines(spark, args.input), args.output)
+    return load.quarantine.groupBy("reason").count()
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:

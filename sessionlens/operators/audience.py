@@ -12,7 +12,7 @@ from sessionlens.operators.features import with_tags
 from sessionlens.operators.lookup import Lookup
 from sessionlens.operators.ranking import top_k
 from sessionlens.operators.times import with_time_features
-from sessionlens.runtime import materialize
+from sessionlens.runtime import for_sketching, materialize
 
 PROFILE_TAGS = (
     "loc_is_weekend_tag",
@@ -122,7 +122,7 @@ def feature_deciles(sessions: DataFrame, places: Lookup, rank_error: float = 0.0
         for name, value in features.items()
     )
     return (
-        with_tags(sessions.where(labels.is_labelled()), places)
+        for_sketching(with_tags(sessions.where(labels.is_labelled()), places))
         .groupBy("segment")
         .agg(F.array(*summaries).alias("summaries"))
         .select("segment", F.inline("summaries"))

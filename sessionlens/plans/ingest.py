@@ -1,41 +1,48 @@
-"""Loading delivered CSV files into typed tables, with a quarantine for what cannot be used."""
+"""Loading delivered CSV files into a typed table, with a quarantine for what cannot be used.
 
-from collections.abc import Sequence
+A load is one output with the folders ``status=accepted`` and ``status=quarantined``. Each line is
+thus parsed and written once, and a rerun replaces both together, so it adds no row twice.
+"""
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.runtime import materialize, run_together
 from sessionlens.schemas import LINES, SETTLEMENTS, VALUE_COLUMNS
 from sessionlens.sources.raw_lines import check_session_lines, check_settlement_lines
-from sessionlens.sources.tables import store_output, write_output
+from sessionlens.sources.tables import read_output, write_output
+
+
+class Load(NamedTuple):
+    """The typed rows of the usable lines, and the other lines with the reason for each."""
 
+    accepted: DataFrame
+    quarantine: DataFrame
 
-def ingest_sessions(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Write ``sessions`` and ``sessions_quarantine``, and return the sessions as read back.
 
-    A session's id is that of its line. A rerun replaces both tables, so it adds no row twice.
-    """
-    columns = [F.col("line_id").alias("session_id"), "file_name", *VALUE_COLUMNS]
-    return _accept_or_quarantine(check_session_lines(lines), columns, output_dir, "sessions")
+def ingest_sessions(lines: DataFrame, output_dir: str) -> Load:
+    """Write the output ``sessions`` and return it as read back. A session gets its line's id."""
+    checked = check_session_lines(lines).withColumn("session_id", F.col("line_id"))
+    accepted, quarantine = _store(checked, output_dir, "sessions")
+    return Load(accepted.select("session_id", "file_name", *VALUE_COLUMNS), quarantine)
 
 
-def ingest_settlements(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Write ``edition`` and ``edition_quarantine``, and return the edition as read back."""
-    columns = ["line_id", *SETTLEMENTS.names]
-    return _accept_or_quarantine(check_settlement_lines(lines), columns, output_dir, "edition")
+def ingest_settlements(lines: DataFrame, output_dir: str) -> Load:
+    """Write the output ``edition`` and return it as read back."""
+    accepted, quarantine = _store(check_settlement_lines(lines), output_dir, "edition")
+    return Load(accepted.select("line_id", *SETTLEMENTS.names), quarantine)
 
 
-def _accept_or_quarantine(
-    checked: DataFrame, columns: Sequence[str | Column], output_dir: str, name: str
-) -> DataFrame:
+def _store(checked: DataFrame, output_dir: str, name: str) -> Load:
     is_rejected = F.col("reason").isNotNull()
-    # Lines are parsed once for both tables, and only rejected ones keep their raw text.
-    checked = materialize(checked.withColumn("line", F.when(is_rejected, F.col("line"))))
-    rejected = checked.where(is_rejected).select(*LINES.names, "reason")
-    accepted, _ = run_together(
-        checked.sparkSession,
-        lambda: store_output(checked.where(~is_rejected).select(*columns), output_dir, name),
-        lambda: write_output(rejected, output_dir, f"{name}_quarantine"),
+    sorted_out = checked.withColumns(
+        {
+            "line": F.when(is_rejected, F.col("line")),
+            "status": F.when(is_rejected, "quarantined").otherwise("accepted"),
+        }
     )
-    return accepted
+    write_output(sorted_out, output_dir, name, partition_by="status")
+    stored = read_output(checked.sparkSession, output_dir, name, sorted_out.schema)
+    quarantine = stored.where(F.col("status") == "quarantined").select(*LINES.names, "reason")
+    return Load(stored.where(F.col("status") == "accepted"), quarantine)

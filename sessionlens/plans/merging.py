@@ -55,7 +55,7 @@ def merge_edition(table: UpsertTable, lines: DataFrame, output_dir: str) -> None
 
     The edition's accepted and quarantined lines are written to ``output_dir``.
     """
-    edition = place_dimension(ingest_settlements(lines, output_dir))
+    edition = place_dimension(ingest_settlements(lines, output_dir).accepted)
     table.append(_beside_stored(table, edition), "edition")
 
 

@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sessionlens.plans.ingest import ingest_sessions, ingest_settlements
 from sessionlens.queries.times import MOSCOW_TIME_SQL, TIMEZONE_SQL
-from sessionlens.runtime import fenced, new_work_folder
-from sessionlens.schemas import LINES, SETTLEMENTS, VALUE_COLUMNS
+from sessionlens.runtime import new_work_folder
+from sessionlens.schemas import SETTLEMENTS, VALUE_COLUMNS
 from sessionlens.sources.raw_lines import file_audit, check_session_lines
 from sessionlens.sources.tables import read_input
 
@@ -49,7 +48,7 @@ def ingest_session_files(
 ) -> DataFrame:
     """The usable lines of the delivered session files, as read back from their typed table."""
     lines = read_input(spark, data_dir, "session_lines")
-    return ingest_sessions(lines, output_dir or new_work_folder(spark, "ingest"))
+    return ingest_sessions(lines, output_dir or new_work_folder(spark, "ingest")).accepted
 
 
 INGEST_SESSION_FILES_SQL = f"""
@@ -61,8 +60,8 @@ FROM ({_CHECKED_SESSION_LINES_SQL}) WHERE reason IS NULL
 
 def session_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected lines of the session files with their reasons, to be sent back for repair."""
-    checked = fenced(check_session_lines(read_input(spark, data_dir, "session_lines")))
-    return checked.where(F.col("reason").isNotNull()).select(*LINES.names, "reason")
+    lines = read_input(spark, data_dir, "session_lines")
+    return ingest_sessions(lines, new_work_folder(spark, "ingest")).quarantine
 
 
 SESSION_QUARANTINE_SQL = f"""
@@ -94,7 +93,7 @@ def read_settlement_file(
 ) -> DataFrame:
     """The usable lines of the register's CSV edition, typed. The others are quarantined."""
     lines = read_input(spark, data_dir, "settlement_lines")
-    return ingest_settlements(lines, output_dir or new_work_folder(spark, "edition"))
+    return ingest_settlements(lines, output_dir or new_work_folder(spark, "edition")).accepted
 
 
 READ_SETTLEMENT_FILE_SQL = f"""

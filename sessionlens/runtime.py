@@ -83,6 +83,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() < n_cores else scan
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """``rows`` in no more tasks than a shuffle has, since each task yields a sketch to merge."""
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

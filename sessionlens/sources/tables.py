@@ -65,7 +65,13 @@ def _typed(field: StructField) -> Column:
     return text.try_cast(field.dataType).alias(field.name)
 
 
-def write_output(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> None:
+def write_output(
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    file_format: str = "parquet",
+    partition_by: str | None = None,
+) -> None:
     """Write a job's output ``name``, which thereby replaces that of any earlier run.
 
     Each run writes a new folder such as ``<folder>/<name>/000000002-csv``, and the output is the
@@ -76,7 +82,7 @@ def write_output(rows: DataFrame, folder: str, name: str, file_format: str = "pa
         raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
     target = files.next_numbered_folder(rows.sparkSession, f"{folder}/{name}", file_format)
     options = {**_CSV_DIALECT, "lineSep": "\n"} if file_format == "csv" else {}
-    rows.write.format(file_format).options(**options).save(target.path)
+    rows.write.save(target.path, file_format, partitionBy=partition_by, **options)
     files.mark_finished(rows.sparkSession, target.path)
 
 

@@ -149,7 +149,8 @@ def test_the_comparison_holds_both_exact_aucs(spark, small_dir, scorer, held_out
     ],
 )
 def test_a_curve_stops_three_rounds_after_its_best_or_at_the_limit(curve, last, best):
-    assert Stopping(max_rounds=6).last_round(curve) == last
+    stops = (n for n in range(1, len(curve) + 1) if Stopping(max_rounds=6).has_stopped(curve[:n]))
+    assert next(stops, None) == last
     assert validation.best_round(curve[:last]) == best
 
 
@@ -165,6 +166,19 @@ def test_a_curves_third_round_is_the_auc_of_three_trees(prepared, scorer, held_o
         assert best == curve.valid_auc.argmax() + 1 == len(curve) - 3
 
 
+def test_a_curve_goes_on_past_the_first_budget_of_trees(monkeypatch, prepared, held_out):
+    builder, examples = prepared
+    encoded = examples.encoder.encode(builder.features(held_out)).cache()
+    boosting, never = replace(BOOSTING[3], depth=2), Stopping(max_rounds=18, patience=99)
+    trees = trees_of(examples.fit(3, replace(boosting, rounds=18)))
+    in_one_go = list(validation.auc_curve(trees, encoded, 3, examples.n_rows))
+
+    monkeypatch.setattr(validation, "_TREES_PER_SCAN", 7)
+    with patch.object(TrainingSet, "fit", autospec=True, side_effect=TrainingSet.fit) as fit:
+        _, curve = validation.grow_until_stalled(examples, encoded, 3, boosting, never)
+    assert fit.call_count == 2 and curve == pytest.approx(in_one_go, rel=1e-12)
+
+
 def test_cross_validation_finds_signal_and_does_not_invent_it(spark):
     rng = random.Random(6)
     night_owls = ({"segment": 1, "created": "2021-07-03 02:00:00"} for _ in range(60))

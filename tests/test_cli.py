@@ -47,9 +47,10 @@ def test_scoring_reads_csv_logs_like_tables(spark, tmp_path):
 def test_files_with_different_headers_are_ingested(spark, tmp_path):
     files = {name: made_up.SESSION_FILES[name] for name in ("plain.csv", "unnamed.csv")}
     run("ingest", "--input", write_files(tmp_path / "in", files), "--output", tmp_path)
-    sessions = read_output(spark, str(tmp_path), "sessions")
+    stored = read_output(spark, str(tmp_path), "sessions")
+    sessions = stored.where("status = 'accepted'")
     assert (sessions.count(), sessions.where("segment IS NOT NULL").count()) == (7, 3)
-    assert read_output(spark, str(tmp_path), "sessions_quarantine").count() == 12
+    assert stored.where("status = 'quarantined'").count() == 12
 
 
 def test_an_edition_is_merged_from_its_files(spark, odd_dir, tmp_path):

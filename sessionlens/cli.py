@@ -70,7 +70,7 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     features = backfill.run_backfill(
         sessions, _builder(spark, args), args.output, args.first_date, args.last_date, args.rewrite
     )
-    return backfill.daily_report(features).orderBy("session_date")
+    return backfill.daily_report(features)
 
 
 def _merge_feed(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -201,4 +201,4 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"stream {args.table} needs --{option}")
     result = args.job(build_session(), args)
     if result is not None:
-        result.show(truncate=60)
+        result.orderBy(result.columns[0]).show(truncate=60)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
+from sessionlens.operators.ranking import number_across_parts
 from sessionlens.runtime import materialize
 from sessionlens.schemas import INPUT_TABLES
 from sessionlens.sources import files
@@ -43,8 +44,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     """Read CSV files that share one header into ``schema``.
 
     Columns are matched by name, ignoring case, and others are skipped. Empty fields and
-    unreadable numbers are null. A log without ``session_id`` is numbered as it is read. Files
-    whose headers differ are refused; ``sessionlens.sources.raw_lines`` reads those.
+    unreadable numbers are null. A log without ``session_id`` gets each row's position from 0, its
+    files being taken by name. Files whose headers differ are refused; ``raw_lines`` reads those.
     """
     raw = spark.read.options(**_CSV_DIALECT, enforceSchema=False).csv(path)
     raw = raw.toDF(*(name.lower() for name in raw.columns))
@@ -53,10 +54,16 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     typed = raw.select(*(_typed(field) for field in schema if field.name in raw.columns))
     if len(typed.columns) < len(schema):
-        typed = materialize(typed.withColumn("session_id", F.monotonically_increasing_id()))
+        typed = _with_row_position(typed, "session_id")
     return typed.select(*schema.names)
 
 
+def _with_row_position(scan: DataFrame, name: str) -> DataFrame:
+    block = F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start")
+    slot = F.monotonically_increasing_id().alias("_slot")
+    return number_across_parts(materialize(scan.select("*", block.alias("_part"), slot)), name)
+
+
 def _typed(field: StructField) -> Column:
     text = F.col(field.name)
     if isinstance(field.dataType, IntegralType):

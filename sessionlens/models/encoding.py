@@ -37,7 +37,10 @@ _OVERALL_SCHEMA = "rates array<double>"
 
 @dataclass(frozen=True)
 class RateEncoder:
-    """The five segment rates of every known value of every categorical feature."""
+    """The five segment rates of every known value of every categorical feature.
+
+    A value is known by its 64-bit hash, so a row's size does not depend on the length of an app id.
+    """
 
     rates: DataFrame
     lookups: Mapping[str, Lookup]

@@ -7,7 +7,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from sessionlens.runtime import materialize, shuffle_partitions
 
@@ -114,9 +114,14 @@ def _table_bytes(table: DataFrame) -> Column:
 def _bytes(value: Column, kind: DataType) -> Column:
     """The bytes that a value takes in a broadcast row, padding included."""
     slot = F.lit(_WORD_BYTES).cast("long")
-    if isinstance(kind, StringType):
+    if isinstance(kind, (StringType, BinaryType)):
         return 2 * slot + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(kind, ArrayType):
         items = F.aggregate(value, 3 * slot, lambda total, v: total + _bytes(v, kind.elementType))
         return F.coalesce(items, slot)
+    if isinstance(kind, MapType):
+        keys = _bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), 2 * slot)
     return slot

@@ -1,6 +1,7 @@
 """Looking at folders through Hadoop's file system API, so that any cluster storage works."""
 
 import re
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system and folder that Spark would assume, for other readers."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a new file, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+    return full_uri(spark, path)
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that all data of ``folder`` is in place."""
     file_system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")

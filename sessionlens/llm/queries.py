@@ -3,10 +3,11 @@
 Texts and token ids are reported as digests, so that the results stay small enough to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import bpe, line_dedup, packing, passage_dedup, simhash, token_store
+from sessionlens.llm import bpe, line_dedup, packing, passage_dedup, simhash, token_store, toxicity
+from sessionlens.llm.compression_model import CompressionModel
 from sessionlens.llm.corpus import hex_digits, read_table, text_or_empty
 from sessionlens.llm.neighbours import NeighbourIndex
 from sessionlens.llm.tokenizing import tokenizer_file
@@ -105,6 +106,22 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return NeighbourIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def fit_toxicity(spark: SparkSession, documents: DataFrame, data_dir: str) -> CompressionModel:
+    """The toxicity model from the ``labels`` of all documents but the held-out fifth."""
+    return toxicity.fit(documents, read_table(spark, data_dir, "labels").where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, and whether its label was kept from the model."""
+    model = fit_toxicity(spark, read_table(spark, data_dir, "documents"), data_dir)
+    scored = toxicity.score(read_documents(spark, data_dir), model)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tokenized corpus in the shared folder, and report what its files hold."""
     folder, documents = new_work_folder(spark, "tokens"), read_table(spark, data_dir, "documents")

@@ -46,6 +46,14 @@ def prose(seed: int, n_words: int) -> str:
     return " ".join(words)
 
 
+def insulting(seed: int, n_words: int) -> str:
+    """``prose`` with three mock insults in it."""
+    rng, words = random.Random(seed), prose(seed, n_words).split()
+    for insult in rng.choices(["dunderpate,", "Nincompoop!", "clodpoll", "fopdoodle"], k=3):
+        words.insert(rng.randrange(len(words)), insult)
+    return " ".join(words)
+
+
 def with_odd_rows(rows: Sequence[Row]) -> list[Row]:
     """The rows, then odd texts, a very long one, a repeated row, a repeated id and null ids."""
     odd = [(-5 + 2**40 * place, text) for place, text in enumerate(ODD_TEXTS)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.operators.cleaning import is_complete, pool, upper_case
-from sessionlens.operators.lookup import Lookup
+from sessionlens.operators.lookup import KEY_WEIGHT, Lookup
 from sessionlens.schemas import CATEGORY_COLUMNS
 
 COUNTS_SCHEMA = "bundle string, column_name string, value string, n_sessions bigint"
@@ -38,6 +38,11 @@ def category_counts(
 
 def modes_from_counts(counts: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """One row per bundle with each column's most frequent value; the lowest wins a tie."""
+    return weighted_modes(counts, columns).drop(KEY_WEIGHT)
+
+
+def weighted_modes(counts: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """``modes_from_counts`` with each bundle's weight, which tells a lookup the hot ones."""
     candidate = F.struct((-F.col("n_sessions")).alias("rarity"), "value")
     is_value = F.col("value").isNotNull()
     modes = (
@@ -45,7 +50,8 @@ def modes_from_counts(counts: DataFrame, columns: Sequence[str] = CATEGORY_COLUM
         for name in columns
     )
     return counts.groupBy("bundle").agg(
-        *(mode.alias(mode_column(name)) for name, mode in zip(columns, modes, strict=True))
+        *(mode.alias(mode_column(name)) for name, mode in zip(columns, modes, strict=True)),
+        F.sum("n_sessions").alias(KEY_WEIGHT),
     )
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from sessionlens.runtime import materialize, shuffle_partitions
 BROADCAST_SETTING = "spark.sessionlens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+# A table's optional column with the rows that each key had in the log that it was fitted on.
+KEY_WEIGHT = "_key_weight"
+
 # Hot keys are cut this much finer than partitions, so that pieces which meet by chance do no harm.
 _PIECES_PER_PARTITION = 16
 
@@ -29,7 +32,8 @@ class Lookup:
     Apps, places and files all grow with the data, and a single one may hold a third of a log.
     The table is therefore computed once and measured. Up to the size in ``BROADCAST_SETTING`` it is
     broadcast, and the log is not shuffled at all. Beyond that both sides are shuffled, and each hot
-    key is split over as many tasks as it needs.
+    key is split over as many tasks as it needs. A table with a ``KEY_WEIGHT`` knows its hot keys,
+    so the log is read only once; otherwise they are counted in the log first.
     """
 
     table: DataFrame
@@ -69,39 +73,49 @@ class Lookup:
     def attach(self, rows: DataFrame, needed: Column | None = None) -> DataFrame:
         """``rows`` with the table's other columns, null where the key is null or unknown.
 
-        Rows for which ``needed`` is not true may get nulls too, and are then spared the shuffle.
+        Rows for which ``needed`` is not true may get nulls too, if that spares them the shuffle.
         """
         if self.is_small:
-            return rows.join(F.broadcast(self.table), list(self.keys), "left")
-        if needed is None:
+            return rows.join(F.broadcast(self.table.drop(KEY_WEIGHT)), list(self.keys), "left")
+        if needed is None or KEY_WEIGHT in self.table.columns:
             return self._salted_join(rows)
         spared = rows.where(~needed.eqNullSafe(True))
         return self._salted_join(rows.where(needed)).unionByName(spared, allowMissingColumns=True)
 
     def _salted_join(self, rows: DataFrame) -> DataFrame:
-        # Hot keys are recognised by their hash. That bounds their size and covers null keys;
-        # a collision merely splits one more key.
-        key_hash = F.xxhash64(*self.keys)
-        hot_keys = F.broadcast(_hot_keys(rows.select(key_hash.alias("_key_hash"))))
+        # Hot keys are recognised by their hash. That bounds their size, and a collision merely
+        # splits one more key.
+        key_hash = F.xxhash64(*self.keys).alias("_key_hash")
+        if KEY_WEIGHT in self.table.columns:
+            counts = self.table.groupBy(key_hash).agg(F.sum(KEY_WEIGHT).alias("count"))
+        else:
+            counts = materialize(rows.groupBy(key_hash).count())
+        n_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        hot_keys = F.broadcast(_hot_keys(counts, n_pieces))
         n_splits = F.coalesce("_n_splits", F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
-            return marked.withColumn("_salt", salt).drop("_key_hash", "_n_splits")
+            marked = side.select("*", key_hash).join(hot_keys, "_key_hash", "left")
+            return marked.withColumn("_salt", salt).drop("_key_hash", "_n_splits", KEY_WEIGHT)
 
         row_hash = F.xxhash64(*([c for c in _ROW_IDS if c in rows.columns] or rows.columns))
-        spread = salted(rows, F.pmod(row_hash, n_splits))
+        has_key = reduce(and_, (F.col(key).isNotNull() for key in self.keys))
+        spread = salted(rows, F.when(has_key, F.pmod(row_hash, n_splits)).otherwise(row_hash))
         copied = salted(self.table, F.explode(F.sequence(F.lit(0), n_splits - 1)))
         return spread.join(copied.hint("merge"), [*self.keys, "_salt"], "left").drop("_salt")
 
 
-def _hot_keys(key_hashes: DataFrame) -> DataFrame:
+def key_set(keys: DataFrame) -> DataFrame:
+    """Distinct keys to filter a table by. Its keys are unique, so a shuffle needs no salt."""
+    measured = Lookup.of(keys.distinct(), keys.columns)
+    return measured.table.hint("broadcast" if measured.is_small else "merge")
+
+
+def _hot_keys(counts: DataFrame, n_pieces: int) -> DataFrame:
     """Keys with more rows than one piece of a shuffle partition, and how many pieces each fills.
 
     There are fewer such keys than pieces, which is what makes them safe to broadcast.
     """
-    n_pieces = _PIECES_PER_PARTITION * shuffle_partitions(key_hashes.sparkSession)
-    counts = materialize(key_hashes.groupBy("_key_hash").count())
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     n_splits = F.ceil(share * n_pieces).alias("_n_splits")
     return materialize(counts.select("_key_hash", n_splits).where(F.col("_n_splits") > 1))

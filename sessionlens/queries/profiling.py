@@ -9,12 +9,12 @@ from sessionlens.queries.features import READABLE_VERSION_SQL
 from sessionlens.queries.places import located_sessions_sql, read_places
 from sessionlens.queries.times import MOSCOW_TIME_SQL
 from sessionlens.schemas import INPUT_TABLES
-from sessionlens.sources.tables import read_input, read_logs
+from sessionlens.sources.tables import read_as_stored, read_input, read_logs
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of rows and columns of every input table."""
-    tables = {name: read_input(spark, data_dir, name) for name in INPUT_TABLES}
+    """The numbers of rows and columns of every input table, as it was delivered."""
+    tables = {name: read_as_stored(spark, data_dir, name) for name in INPUT_TABLES}
     return profiling.table_shapes(tables)
 
 

@@ -20,6 +20,9 @@ VALUE_COLUMNS = ("segment", *TEXT_COLUMNS)
 # Text columns that hold names, in which case carries no meaning.
 NAME_COLUMNS = (*CATEGORY_COLUMNS, "bundle", "oblast", "city", "os")
 
+# Columns that identify or order the rows of a table, and so may never be null.
+REQUIRED_COLUMNS = ("session_id", "delivery_id", "received_at", "line_id", "line_no")
+
 
 def probability_column(segment: int) -> str:
     """Name of the column that holds the score of ``segment``."""

@@ -1,7 +1,9 @@
 """Looking at folders through Hadoop's file system API, so that any cluster storage works."""
 
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -38,26 +40,51 @@ def full_uri(spark: SparkSession, path: str) -> str:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
-    """Write a new file, and return its full URI."""
+    """Write a new file, which appears whole or not at all, and return its full URI."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    unfinished = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(unfinished, False)) as stream:
         stream.write(content)
+    if file_system.exists(location) or not file_system.rename(unfinished, location):
+        raise FileExistsError(path)
     return full_uri(spark, path)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that all data of ``folder`` is in place."""
-    file_system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
-    file_system.createNewFile(marker)
+    touch(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
 def subfolders(spark: SparkSession, folder: str, finished_only: bool = False) -> list[str]:
     """The sorted names of what lies in ``folder``; none if it does not exist."""
+    pattern = f"*/{SUCCESS_MARKER}" if finished_only else "*"
+    return sorted(names[0] for names in _matches(spark, folder, pattern))
+
+
+def finished_below(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the finished folders in all series that lie in ``folder``."""
+    found = _matches(spark, folder, f"*/*/{SUCCESS_MARKER}")
+    return [f"{folder}/{series}/{name}" for series, name, _ in found]
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    pattern = f"{literal}/*/{SUCCESS_MARKER}" if finished_only else f"{literal}/*"
-    file_system, location = _locate(spark, pattern)
+    file_system, location = _locate(spark, f"{literal}/{pattern}")
     paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
-    return sorted(path.split("/")[-2 if finished_only else -1] for path in paths)
+    return [path.split("/")[-1 - pattern.count("/") :] for path in paths]
 
 
 def finished_numbered_folders(spark: SparkSession, parent: str) -> list[NumberedFolder]:
@@ -68,9 +95,30 @@ def finished_numbered_folders(spark: SparkSession, parent: str) -> list[Numbered
 def next_numbered_folder(spark: SparkSession, parent: str, label: str) -> NumberedFolder:
     """A folder that continues the series in ``parent``, past any that a stopped write left."""
     number = max((f.number for f in _numbered(parent, subfolders(spark, parent))), default=0) + 1
-    for folder in _numbered(parent, [f"{number:09d}-{label}"]):
-        return folder
-    raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', not {label!r}")
+    return NumberedFolder(number, label, f"{parent}/{number:09d}-{checked_label(label)}")
+
+
+def checked_label(label: str) -> str:
+    """``label``, if it is safe to name a folder by."""
+    if not re.fullmatch(r"\w[\w.-]*", label):
+        raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', not {label!r}")
+    return label
+
+
+@contextmanager
+def new_run(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """The next folder of a series. All that a ``with`` block writes there counts from its end."""
+    folder = next_numbered_folder(spark, parent, label)
+    yield folder.path
+    mark_finished(spark, folder.path)
+
+
+def last_run(spark: SparkSession, parent: str) -> NumberedFolder:
+    """The folder of a series that is in force: the last one that was finished."""
+    finished = finished_numbered_folders(spark, parent)
+    if not finished:
+        raise FileNotFoundError(f"nothing has been written to its end in {parent}")
+    return finished[-1]
 
 
 def _numbered(parent: str, names: list[str]) -> list[NumberedFolder]:

@@ -1,14 +1,15 @@
 """Tables as Parquet or CSV, always read with a declared schema."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from sessionlens.operators.ranking import number_across_parts
-from sessionlens.runtime import materialize
-from sessionlens.schemas import INPUT_TABLES
+from sessionlens.runtime import fenced, materialize
+from sessionlens.schemas import INPUT_TABLES, REQUIRED_COLUMNS
 from sessionlens.sources import files
 
 FILE_FORMATS = ("parquet", "csv")
@@ -21,18 +22,26 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark tells "" from an empty field only if one of them is read as a text that no file holds.
+_MARKER = uuid.uuid4().hex
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the ``INPUT_TABLES``, from ``<folder>/<name>.parquet`` or ``<folder>/<name>.csv``.
 
-    Either may be a single file or a folder of files.
+    Either may be a single file or a folder of files. One that lacks a declared column is refused.
     """
-    schema = INPUT_TABLES[name]
-    if files.exists(spark, path := f"{folder}/{name}.parquet"):
-        return spark.read.schema(schema).parquet(path)
-    if files.exists(spark, path := f"{folder}/{name}.csv"):
+    path, schema = _input_path(spark, folder, name), INPUT_TABLES[name]
+    if path.endswith(".csv"):
         return read_csv_export(spark, path, schema)
-    raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
+    _require_columns(path, schema, spark.read.parquet(path).columns)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An input table with the columns that it has, whether or not they are the declared ones."""
+    path = _input_path(spark, folder, name)
+    return _read_csv_text(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
 
 
 def read_logs(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
@@ -43,19 +52,48 @@ def read_logs(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFr
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files that share one header into ``schema``.
 
-    Columns are matched by name, ignoring case, and others are skipped. Empty fields and
-    unreadable numbers are null. A log without ``session_id`` gets each row's position from 0, its
-    files being taken by name. Files whose headers differ are refused; ``raw_lines`` reads those.
+    Columns are matched by name, ignoring case, and others are skipped. Empty fields and unreadable
+    numbers are null, while ``""`` is empty text. A log without ``session_id`` gets each row's
+    position from 0, its files being taken by name.
+
+    A record is one line, so that large files can be split. The read fails on a line with too few or
+    too many fields, on an unreadable id, and on headers that differ. ``raw_lines`` loads such files
+    and quarantines their bad lines.
     """
-    raw = spark.read.options(**_CSV_DIALECT, enforceSchema=False).csv(path)
+    raw = _read_csv_text(spark, path)
+    _require_columns(path, schema, [*raw.columns, "session_id"])
     raw = raw.toDF(*(name.lower() for name in raw.columns))
-    missing = [name for name in schema.names if name not in (*raw.columns, "session_id")]
-    if missing:
+    # Spark counts the fields of a line only if it has to parse them all, which both ways ensure.
+    if "session_id" in schema.names and "session_id" not in raw.columns:
+        raw = _with_row_position(raw, "session_id")
+    else:
+        raw = fenced(raw)
+    typed = raw.select(*map(_typed, schema))
+    for name in set(schema.names) & set(REQUIRED_COLUMNS):
+        check = F.assert_true(F.col(name).isNotNull(), f"{path} has a row without a readable {name}")
+        typed = typed.where(check.isNull())
+    return typed
+
+
+def _input_path(spark: SparkSession, folder: str, name: str) -> str:
+    for file_format in FILE_FORMATS:
+        if files.exists(spark, path := f"{folder}/{name}.{file_format}"):
+            return path
+    raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
+
+
+def _require_columns(path: str, schema: StructType, stored: Sequence[str]) -> None:
+    if missing := [name for name in schema.names if name not in map(str.lower, stored)]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    typed = raw.select(*(_typed(field) for field in schema if field.name in raw.columns))
-    if len(typed.columns) < len(schema):
-        typed = _with_row_position(typed, "session_id")
-    return typed.select(*schema.names)
+
+
+def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "emptyValue": _MARKER}
+    reader = spark.read.options(**_CSV_DIALECT, **strict)
+    names = reader.csv(path).columns
+    # Spark calls an unnamed column "_c0", and would then find that the header does not say so.
+    header = ["" if name == f"_c{place}" else name for place, name in enumerate(names)]
+    return reader.csv(path, StructType([StructField(n, StringType()) for n in header])).toDF(*names)
 
 
 def _with_row_position(scan: DataFrame, name: str) -> DataFrame:
@@ -65,7 +103,7 @@ def _with_row_position(scan: DataFrame, name: str) -> DataFrame:
 
 
 def _typed(field: StructField) -> Column:
-    text = F.col(field.name)
+    text = F.replace(F.col(field.name).cast("string"), F.lit(_MARKER))
     if isinstance(field.dataType, IntegralType):
         # Exports of a whole-number column with gaps often read "3.0".
         text = F.regexp_replace(text, r"\.0*\z", "")
@@ -87,18 +125,14 @@ def write_output(
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
-    target = files.next_numbered_folder(rows.sparkSession, f"{folder}/{name}", file_format)
     options = {**_CSV_DIALECT, "lineSep": "\n"} if file_format == "csv" else {}
-    rows.write.save(target.path, file_format, partitionBy=partition_by, **options)
-    files.mark_finished(rows.sparkSession, target.path)
+    with files.new_run(rows.sparkSession, f"{folder}/{name}", file_format) as path:
+        rows.write.save(path, file_format, partitionBy=partition_by, **options)
 
 
 def current_output(spark: SparkSession, folder: str, name: str) -> files.NumberedFolder:
     """Where the files of an output are. The folder's label is their format."""
-    finished = files.finished_numbered_folders(spark, f"{folder}/{name}")
-    if not finished:
-        raise FileNotFoundError(f"{folder} holds no finished output {name!r}")
-    return finished[-1]
+    return files.last_run(spark, f"{folder}/{name}")
 
 
 def read_output(
@@ -106,15 +140,18 @@ def read_output(
 ) -> DataFrame:
     """An output with every value as it was written. CSV needs the ``schema`` for its types."""
     output = current_output(spark, folder, name)
-    # With a null marker that no file holds, only unquoted empty fields are read as null.
-    as_written = {"lineSep": "\n", "multiLine": True, "nullValue": uuid.uuid4().hex}
+    as_written = {"lineSep": "\n", "multiLine": True, "nullValue": _MARKER}
     options = {**_CSV_DIALECT, **as_written} if output.label == "csv" else {}
     return spark.read.load(output.path, output.label, schema, **options)
 
 
 def store_output(
-    rows: DataFrame, folder: str, name: str, file_format: str = "parquet"
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    file_format: str = "parquet",
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Write an output and return it as read back, so that later steps start from the files."""
-    write_output(rows, folder, name, file_format)
+    write_output(rows, folder, name, file_format, partition_by)
     return read_output(rows.sparkSession, folder, name, rows.schema)

@@ -1,6 +1,7 @@
 """Portraits of the audience segments: when, where, on what and in which apps they are active."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from sessionlens.operators.features import with_tags
 from sessionlens.operators.lookup import Lookup
 from sessionlens.operators.ranking import top_k
 from sessionlens.operators.times import with_time_features
-from sessionlens.runtime import for_sketching, materialize
+from sessionlens.runtime import materialize, sketch_lanes
 
 PROFILE_TAGS = (
     "loc_is_weekend_tag",
@@ -112,20 +113,23 @@ def feature_deciles(sessions: DataFrame, places: Lookup, rank_error: float = 0.0
         "android_version": F.when(F.col("os_") == device.ANDROID, version),
         "ios_version": F.when(F.col("os_") == device.IOS, version),
     }
-    fractions = [decile / 10 for decile in range(1, 10)]
-    summaries = (
+    sketches = (
         F.struct(
             F.lit(name).alias("feature"),
             F.count(value).alias("n_values"),
-            F.percentile_approx(value, fractions, round(1 / rank_error)).alias("deciles"),
+            F.kll_sketch_agg_double(value, ceil(3 / rank_error)).alias("sketch"),
         )
         for name, value in features.items()
     )
+    fractions = F.lit([decile / 10 for decile in range(1, 10)])
+    deciles = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), fractions)
     return (
-        for_sketching(with_tags(sessions.where(labels.is_labelled()), places))
-        .groupBy("segment")
-        .agg(F.array(*summaries).alias("summaries"))
-        .select("segment", F.inline("summaries"))
+        sketch_lanes(with_tags(sessions.where(labels.is_labelled()), places), "segment")
+        .agg(F.array(*sketches).alias("sketches"))
+        .select("segment", F.inline("sketches"))
+        .where(F.col("n_values") > 0)
+        .groupBy("segment", "feature")
+        .agg(F.sum("n_values").alias("n_values"), deciles.alias("deciles"))
         .select("*", F.posexplode("deciles").alias("index", "approx_value"))
         .withColumn("decile", F.col("index") + 1)
         .select("segment", "feature", "decile", "n_values", "approx_value")

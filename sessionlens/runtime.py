@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SKETCH_LANES = 1000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -83,9 +85,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() < n_cores else scan
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """``rows`` in no more tasks than a shuffle has, since each task yields a sketch to merge."""
-    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+def sketch_lanes(rows: DataFrame, *keys: str) -> GroupedData:
+    """``rows`` grouped for the first of two levels in which the sketches of all tasks are merged.
+
+    The scan keeps its parallelism, and of a million tasks no merge takes more than a thousand.
+    """
+    return rows.withColumn("_lane", F.spark_partition_id() % _SKETCH_LANES).groupBy(*keys, "_lane")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

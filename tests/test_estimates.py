@@ -59,6 +59,30 @@ def test_frequent_bundles_among_more_apps_than_the_sketch_holds(spark):
     assert_heavy_hitters(rows_of(frequent_bundles(log)), Counter(log.toArrow()[0].to_pylist()))
 
 
+def test_frequent_bundles_ignore_case_under_a_turkish_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    log = spark.createDataFrame([("com.idle.игра",), ("COM.IDLE.ИГРА",)], "bundle string")
+    usual = locale.getDefault()
+    locale.setDefault(locale("tr", "TR"))
+    try:
+        assert rows_of(frequent_bundles(log)) == [("COM.IDLE.ИГРА", 2, 2)]
+    finally:
+        locale.setDefault(usual)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        profiling.approx_cardinalities,
+        profiling.approx_frequent_bundles,
+        audience.approx_feature_quantiles,
+    ],
+)
+def test_sketches_keep_the_scans_tasks_and_merge_in_two_levels(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Coalesce" not in plan and plan.count("- Exchange") == 2
+
+
 def test_deciles(spark, data_dir):
     exact = run_sql(
         f"""

@@ -47,6 +47,33 @@ def number_across_parts(rows: DataFrame, name: str, within: Sequence[str] = ())
     )
 
 
+def with_running_totals(
+    rows: DataFrame, counts: Sequence[str], order: Column, group: str
+) -> DataFrame:
+    """Replace ``counts`` by their sums up to each row, and add the group's sums as ``all_<name>``.
+
+    ``order`` must tell the rows of a group apart. As in ``with_rank``, a group spans many tasks.
+    """
+    laid_out = materialize(
+        rows.repartitionByRange(group, order).withColumn("_part", F.spark_partition_id())
+    )
+    whole = Window.partitionBy(group)
+    per_part = laid_out.groupBy(group, "_part").agg(*(F.sum(n).alias(n) for n in counts))
+    offsets = per_part.select(
+        group,
+        "_part",
+        *((F.sum(n).over(whole.orderBy("_part")) - F.col(n)).alias(f"_{n}") for n in counts),
+        *(F.sum(n).over(whole).alias(f"all_{n}") for n in counts),
+    )
+    in_part = Window.partitionBy(group, "_part").orderBy(order)
+    return (
+        Lookup.of(offsets, [group, "_part"])
+        .attach(laid_out)
+        .withColumns({n: F.col(f"_{n}") + F.sum(n).over(in_part) for n in counts})
+        .drop("_part", *(f"_{n}" for n in counts))
+    )
+
+
 def top_k(
     rows: DataFrame, k: int, order: Sequence[str | Column], within: Sequence[str] = ()
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.functions.labels import count_by_segment
+from sessionlens.models.binning import SPLIT_SAMPLE_ROOT
 from sessionlens.models.encoding import MODEL_INPUTS, RateEncoder, fit_encoder, model_input
 from sessionlens.operators.features import FEATURES
 from sessionlens.runtime import Result, literal_rows, materialize, run_concurrently, run_together
@@ -25,9 +26,17 @@ class Boosting:
     rounds: int
     depth: int = 5
     min_leaf_size: int = 20
-    n_bins: int = 64
     seed: int = 27
 
+    def tree_settings(self) -> dict[str, int]:
+        """The parameters that MLlib's boosted and single trees share."""
+        return {
+            "maxDepth": self.depth,
+            "minInstancesPerNode": self.min_leaf_size,
+            "maxBins": SPLIT_SAMPLE_ROOT,
+            "seed": self.seed,
+        }
+
 
 # Learning rate and number of boosting rounds of each segment's classifier.
 BOOSTING = {
@@ -41,6 +50,10 @@ BOOSTING = {
 # Boosting runs a Spark job per tree level, so a task must be large enough to be worth starting.
 _MIN_ROWS_PER_TASK = 100_000
 _MAX_ROWS_PER_TASK = 2_000_000
+_MOST_SMALL_TASKS = 256
+
+# With held-out rows, a fit ends once a tree lowers their loss by less than this share.
+_LEAST_GAIN = 1e-4
 
 
 @dataclass(frozen=True)
@@ -59,11 +72,9 @@ class TrainingSet:
         sizes = class_sizes(examples)
         encoder, encoded = fit_encoder(examples.select("session_id", "segment", *FEATURES), sizes)
         n_rows = sum(sizes.values())
-        n_cores = examples.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(
-            min(ceil(n_rows / _MIN_ROWS_PER_TASK), n_cores), ceil(n_rows / _MAX_ROWS_PER_TASK), 1
-        )
-        # MLlib samples its split points per partition. A fixed layout makes the fit repeatable.
+        n_small_tasks = min(ceil(n_rows / _MIN_ROWS_PER_TASK), _MOST_SMALL_TASKS)
+        n_tasks = max(n_small_tasks, ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
+        # The layout follows from the examples alone, so that no cluster adds them up differently.
         laid_out = encoded.repartition(n_tasks, "session_id").sortWithinPartitions("session_id")
         return cls(examples, materialize(laid_out), encoder, sizes, n_tasks)
 
@@ -89,29 +100,44 @@ class TrainingSet:
         return tuple(self.n_rows / (2 * size) if size else None for size in sizes)
 
     def fit(
-        self, segment: int, boosting: Boosting, balanced: bool = False
+        self,
+        segment: int,
+        boosting: Boosting,
+        balanced: bool = False,
+        held_out: DataFrame | None = None,
     ) -> GBTClassificationModel:
-        """Grow the classifier of one segment against all others."""
-        is_positive = F.col("segment") == segment
+        """Grow the classifier of one segment against all others.
+
+        Given encoded ``held_out`` rows, it ends early when their loss has all but stopped falling.
+        """
         weights = self.balanced_weights(segment) if balanced else (1.0, 1.0)
-        rows = self.encoded.select(
-            model_input(segment).alias("features"),
-            is_positive.cast("double").alias("label"),
-            F.when(is_positive, weights[0]).otherwise(weights[1]).cast("double").alias("weight"),
-        )
-        if self.n_rows == 0:
-            # MLlib refuses empty input. One blank row of each class makes it answer one half.
-            blank = [0.0] * len(MODEL_INPUTS)
-            rows = literal_rows(rows.sparkSession, [(blank, y, 1.0) for y in (0, 1)], rows.schema)
-        return GBTClassifier(
+        weight = F.when(F.col("label") == 1, weights[0]).otherwise(weights[1]).cast("double")
+        learner = GBTClassifier(
             weightCol="weight",
             maxIter=boosting.rounds,
             stepSize=boosting.learning_rate,
-            maxDepth=boosting.depth,
-            minInstancesPerNode=boosting.min_leaf_size,
-            maxBins=boosting.n_bins,
-            seed=boosting.seed,
-        ).fit(rows.withColumn("features", array_to_vector("features")))
+            **boosting.tree_settings(),
+        )
+        if self.n_rows == 0:
+            # MLlib refuses empty input. One blank row of each class makes it answer one half.
+            blanks = [([0.0] * len(MODEL_INPUTS), label, 1.0) for label in (0, 1)]
+            schema = "features array<double>, label double, weight double"
+            rows = literal_rows(self.encoded.sparkSession, blanks, schema)
+            return learner.fit(rows.withColumn("features", array_to_vector("features")))
+        rows = labelled_vectors(self.encoded, segment)
+        if held_out is not None:
+            watched = labelled_vectors(held_out, segment).withColumn("is_held_out", F.lit(True))
+            rows = rows.withColumn("is_held_out", F.lit(False)).union(watched)
+            learner.setParams(validationIndicatorCol="is_held_out", validationTol=_LEAST_GAIN)
+        return learner.fit(rows.withColumn("weight", weight))
+
+
+def labelled_vectors(encoded: DataFrame, segment: int) -> DataFrame:
+    """Encoded rows as the ``features`` and the 0/1 ``label`` that MLlib reads for one segment."""
+    return encoded.select(
+        array_to_vector(model_input(segment)).alias("features"),
+        (F.col("segment") == segment).cast("double").alias("label"),
+    )
 
 
 def class_sizes(sessions: DataFrame) -> dict[int, int]:

@@ -3,19 +3,24 @@
 There is no bound on the number of apps or towns, so categories are not numbered. Each value is
 replaced by the rate of the segment among the examples that have it, pulled towards the overall
 rate when they are few (Micci-Barreca, 2001). The rates are a table and are joined, not collected.
+Rates and numeric features alike enter a model as the numbers of their bins.
 """
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions import labels
+from sessionlens.models.binning import bin_edges, binned
 from sessionlens.operators.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
-from sessionlens.operators.lookup import Lookup
+from sessionlens.operators.lookup import KEY_WEIGHT, Lookup
 from sessionlens.operators.sampling import draw
-from sessionlens.runtime import fenced, literal_rows, materialize, run_concurrently
+from sessionlens.runtime import fenced, literal_rows, materialize, run_concurrently, run_together
 from sessionlens.schemas import SEGMENTS
 from sessionlens.sources.tables import read_output, write_output
 
@@ -26,43 +31,54 @@ MODEL_INPUTS = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
 SMOOTHING = 20
 N_PARTS = 5
 
-# MLlib needs finite inputs. A number that is missing or beyond the limit is put below all others,
-# where a split can set it apart.
-_NUMBER_LIMIT = 1e38
-_MISSING_NUMBER = -_NUMBER_LIMIT
+# Each feature's rates are shifted into a stretch of their own, so one list of edges bins them all.
+_SHIFTS = {name: 2 * index for index, name in enumerate(CATEGORICAL_FEATURES)}
+_RATE_COLUMNS = tuple(f"rate_{segment}" for segment in SEGMENTS)
 
-_RATES_SCHEMA = "column_name string, key bigint, rates array<float>"
-_OVERALL_SCHEMA = "rates array<double>"
+_RATES_SCHEMA = f"column_name string, key bigint, rates array<short>, {KEY_WEIGHT} bigint"
+_SUMMARY_SCHEMA = (
+    "class_sizes map<int, bigint>, edges map<string, array<double>>,"
+    " unseen map<string, array<short>>"
+)
+
+
+class ExampleSummary(NamedTuple):
+    """The examples per segment, the edges of the numeric bins, and the bins of an unseen value."""
+
+    class_sizes: Mapping[int, int]
+    edges: Mapping[str, Sequence[float]]
+    unseen: Mapping[str, Sequence[int]]
 
 
 @dataclass(frozen=True)
 class RateEncoder:
-    """The five segment rates of every known value of every categorical feature.
+    """The five binned segment rates of every known value of every categorical feature.
 
     A value is known by its 64-bit hash, so a row's size does not depend on the length of an app id.
     """
 
     rates: DataFrame
     lookups: Mapping[str, Lookup]
-    overall: Sequence[float]
+    summary: ExampleSummary
 
     @classmethod
-    def of(cls, rates: DataFrame, overall: Sequence[float]) -> "RateEncoder":
-        """An encoder over a table of ``column_name``, ``key`` and ``rates``."""
+    def of(cls, rates: DataFrame, summary: ExampleSummary) -> "RateEncoder":
+        """An encoder over a table of ``column_name``, ``key``, ``rates`` and the key's weight."""
         lookups = Lookup.per_group(rates, ["key"], "column_name", CATEGORICAL_FEATURES)
-        return cls(rates, lookups, overall)
+        return cls(rates, lookups, summary)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RateEncoder":
         """The encoder that ``save`` left in ``folder``."""
-        ((overall,),) = read_output(spark, folder, "overall_rates", _OVERALL_SCHEMA).collect()
-        return cls.of(read_output(spark, folder, "category_rates", _RATES_SCHEMA), overall)
+        (summary,) = read_output(spark, folder, "example_summary", _SUMMARY_SCHEMA).collect()
+        rates = read_output(spark, folder, "category_rates", _RATES_SCHEMA)
+        return cls.of(rates, ExampleSummary(*summary))
 
     def save(self, folder: str) -> None:
         """Store the encoder as two tables in ``folder``."""
-        overall = literal_rows(self.rates.sparkSession, [(self.overall,)], _OVERALL_SCHEMA)
+        summary = literal_rows(self.rates.sparkSession, [self.summary], _SUMMARY_SCHEMA)
         write_output(self.rates, folder, "category_rates")
-        write_output(overall, folder, "overall_rates")
+        write_output(summary, folder, "example_summary")
 
     def encode(self, features: DataFrame, part: Column | None = None) -> DataFrame:
         """``numbers`` and ``rates`` in place of the features, from which ``model_input`` picks.
@@ -74,18 +90,16 @@ class RateEncoder:
         keys = {name: F.xxhash64(name) for name in CATEGORICAL_FEATURES}
         if part is not None:
             keys = {name: F.xxhash64(key, part) for name, key in keys.items()}
-        kinds = dict(features.dtypes)
-        numbers = F.array(*(_finite(name, kinds[name]).cast("float") for name in NUMERIC_FEATURES))
-        rows = fenced(features).withColumns({**keys, "numbers": numbers})
-        rows = rows.select(*carried, "numbers", *keys)
-        # A lookup that is too large to broadcast reads its input twice.
-        all_small = all(lookup.is_small for lookup in self.lookups.values())
-        rows = fenced(rows) if all_small else materialize(rows)
+        rows = binned(fenced(features), self.summary.edges)
+        rows = rows.withColumns({**keys, "numbers": F.array(*NUMERIC_FEATURES)})
+        rows = fenced(rows.select(*carried, "numbers", *keys))
         for name, lookup in self.lookups.items():
             rows = lookup.renamed({"key": name, "rates": f"{name}_rates"}).attach(rows)
-        overall = F.lit(list(self.overall)).cast("array<float>")
-        rates = F.concat(*(F.coalesce(f"{name}_rates", overall) for name in CATEGORICAL_FEATURES))
-        return rows.select(*carried, "numbers", rates.alias("rates"))
+        rates = (
+            F.coalesce(f"{name}_rates", F.lit(list(self.summary.unseen[name])).cast("array<short>"))
+            for name in CATEGORICAL_FEATURES
+        )
+        return rows.select(*carried, "numbers", F.concat(*rates).alias("rates"))
 
 
 def fit_encoder(
@@ -96,6 +110,7 @@ def fit_encoder(
     A rare value's rate would give away the label of the very example that it was counted from.
     The examples are therefore dealt into ``N_PARTS``, and each gets the rates of the other parts.
     """
+    spark = examples.sparkSession
     overall = [class_sizes[s] / max(sum(class_sizes.values()), 1) for s in SEGMENTS]
     part = draw("encoding", 0) % N_PARTS
     counts = materialize(
@@ -104,25 +119,40 @@ def fit_encoder(
         )
         .unpivot(["segment", "part"], list(CATEGORICAL_FEATURES), "column_name", "key")
         .groupBy("column_name", "key", "part")
-        .agg(*labels.count_by_segment())
+        .agg(*labels.count_by_segment(), F.count("*").alias(KEY_WEIGHT))
     )
-    weight = labels.labelled_count() + SMOOTHING
-    smoothed = (
-        (labels.segment_count(segment) + SMOOTHING * rate) / weight
-        for segment, rate in zip(SEGMENTS, overall, strict=True)
+    all_parts = counts.groupBy("column_name", "key").agg(
+        *labels.sum_by_segment(), F.sum(KEY_WEIGHT).alias(KEY_WEIGHT)
     )
-    rates = F.array(*smoothed).cast("array<float>").alias("rates")
-
-    all_parts = counts.groupBy("column_name", "key").agg(*labels.sum_by_segment())
     same_value = Window.partitionBy("column_name", "key")
     other_parts = counts.withColumns(
         {name: F.sum(name).over(same_value) - F.col(name) for name in labels.COUNT_COLUMNS}
     ).withColumn("key", F.xxhash64("key", "part"))
-    for_scoring, for_training = run_concurrently(
-        examples.sparkSession,
-        lambda table: RateEncoder.of(table.select("column_name", "key", rates), overall),
-        (all_parts, other_parts),
+    all_parts, other_parts = (_with_rates(table, overall) for table in (all_parts, other_parts))
+
+    number_edges, edges_by_feature = run_together(
+        spark,
+        lambda: bin_edges(examples, NUMERIC_FEATURES, F.lit(1)),
+        lambda: bin_edges(other_parts, _RATE_COLUMNS, F.col(KEY_WEIGHT), ["column_name"]),
     )
+    rate_edges = {
+        rate: [edge + by for name, by in _SHIFTS.items() for edge in edges_by_feature[rate, name]]
+        for rate in _RATE_COLUMNS
+    }
+    number_edges = {name: number_edges[name,] for name in NUMERIC_FEATURES}
+    unseen = {
+        name: list(map(bisect_right, rate_edges.values(), (rate + shift for rate in overall)))
+        for name, shift in _SHIFTS.items()
+    }
+
+    def encoder(table: DataFrame) -> RateEncoder:
+        shift = F.create_map(*map(F.lit, chain(*_SHIFTS.items())))[F.col("column_name")]
+        table = table.withColumns({rate: F.col(rate) + shift for rate in _RATE_COLUMNS})
+        rates = F.array(*_RATE_COLUMNS).alias("rates")
+        table = binned(table, rate_edges).select("column_name", "key", rates, KEY_WEIGHT)
+        return RateEncoder.of(table, ExampleSummary(class_sizes, number_edges, unseen))
+
+    for_scoring, for_training = run_concurrently(spark, encoder, (all_parts, other_parts))
     return for_scoring, for_training.encode(examples, part)
 
 
@@ -133,7 +163,10 @@ def model_input(segment: int) -> Column:
     return F.concat("numbers", rates).cast("array<double>")
 
 
-def _finite(name: str, kind: str) -> Column:
-    if kind != "double":
-        return F.coalesce(F.col(name).cast("double"), F.lit(_MISSING_NUMBER))
-    return F.when(F.abs(name) < _NUMBER_LIMIT, F.col(name)).otherwise(_MISSING_NUMBER)
+def _with_rates(counts: DataFrame, overall: Sequence[float]) -> DataFrame:
+    weight = labels.labelled_count() + SMOOTHING
+    rates = {
+        name: (labels.segment_count(segment) + SMOOTHING * rate) / weight
+        for name, segment, rate in zip(_RATE_COLUMNS, SEGMENTS, overall, strict=True)
+    }
+    return counts.withColumns(rates)

@@ -5,12 +5,13 @@ attributions need the branches not taken, so both read the trees through this vi
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import DecisionTreeRegressionModel
 
 from sessionlens.models.arrays import matrix_of
 from sessionlens.models.encoding import MODEL_INPUTS
@@ -50,7 +51,16 @@ class Tree:
 
 def trees_of(model: GBTClassificationModel) -> list[Tree]:
     """The trees of a model over continuous inputs. Their leaf values add up to its log-odds."""
-    listed = (match.groups() for match in _NODE.finditer(model.toDebugString))
+    return _read_trees(model.toDebugString, model.treeWeights)
+
+
+def tree_of(model: DecisionTreeRegressionModel, weight: float) -> Tree:
+    """A regression tree that joins an ensemble with this weight."""
+    return _read_trees(model.toDebugString, [weight])[0]
+
+
+def _read_trees(listing: str, weights: Sequence[float]) -> list[Tree]:
+    listed = (match.groups() for match in _NODE.finditer(listing))
 
     def read_subtree(nodes: list[tuple], scale: float) -> int:
         feature, threshold, prediction = next(listed)
@@ -62,7 +72,7 @@ def trees_of(model: GBTClassificationModel) -> list[Tree]:
         return index
 
     trees = []
-    for weight in model.treeWeights:
+    for weight in weights:
         read_subtree(nodes := [], _LOG_ODDS_PER_UNIT * weight)
         trees.append(Tree(*map(np.array, zip(*nodes, strict=True))))
     return trees

@@ -4,12 +4,10 @@ It follows Blei, Ng and Jordan (2003) in the form given by Hoffman, Blei and Bac
 """
 
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 
-# A document is settled when its topic weights move by less than this on average.
-_TOLERANCE = 1e-3
-_MAX_ITERATIONS = 100
 _ITERATIONS_PER_CHECK = 5
 
 
@@ -23,7 +21,13 @@ class Mixing:
 
 
 def mix_documents(
-    tokens: np.ndarray, lengths: np.ndarray, weights: np.ndarray, totals: np.ndarray, prior: float
+    tokens: np.ndarray,
+    lengths: np.ndarray,
+    weights: np.ndarray,
+    totals: np.ndarray,
+    prior: float,
+    tolerance: float,
+    max_iterations: int,
 ) -> Mixing:
     """Share out the tokens of each document among the topics.
 
@@ -33,6 +37,8 @@ def mix_documents(
         weights: Terms by topics, for the terms of this block only.
         totals: Each topic's weight over the whole vocabulary.
         prior: The Dirichlet prior of a document's topic shares.
+        tolerance: A document is settled when its topic weights move by less than this on average.
+        max_iterations: One that has not settled by then is taken as it stands.
     """
     n_terms, n_topics = weights.shape
     affinity = np.ascontiguousarray(np.exp(digamma(weights) - digamma(totals)).T)
@@ -45,7 +51,7 @@ def mix_documents(
     for length in np.unique(lengths):
         documents = np.flatnonzero(lengths == length)
         terms = tokens[starts[documents] + np.arange(length)[:, None]]
-        shares = _token_shares(affinity.take(terms, axis=1), prior)
+        shares = _token_shares(affinity.take(terms, axis=1), prior, tolerance, max_iterations)
         mixtures = (prior + shares.sum(axis=1)) / (length + prior * n_topics)
         likelihoods = np.einsum("ktd,kd->td", probability.take(terms, axis=1), mixtures)
         mixing.mixtures[documents] = mixtures.T
@@ -55,19 +61,21 @@ def mix_documents(
     return mixing
 
 
-def _token_shares(affinity: np.ndarray, prior: float) -> np.ndarray:
+def _token_shares(
+    affinity: np.ndarray, prior: float, tolerance: float, max_iterations: int
+) -> np.ndarray:
     """Iterate each document until it settles, so that its neighbours cannot affect it."""
     n_topics, length, n_documents = affinity.shape
     topic_weights = np.full((n_topics, n_documents), prior + length / n_topics)
     unsettled, remaining = np.arange(n_documents), affinity
-    for _ in range(_MAX_ITERATIONS // _ITERATIONS_PER_CHECK):
+    for iterations in batched(range(max_iterations), _ITERATIONS_PER_CHECK):
         after = topic_weights.take(unsettled, axis=1)
-        for _ in range(_ITERATIONS_PER_CHECK):
+        for _ in iterations:
             before, pull = after, np.exp(digamma(after))
             per_token = 1 / np.einsum("ktd,kd->td", remaining, pull)
             after = prior + pull * np.einsum("td,ktd->kd", per_token, remaining)
         topic_weights[:, unsettled] = after
-        moving = np.abs(after - before).mean(axis=0) >= _TOLERANCE
+        moving = np.abs(after - before).mean(axis=0) >= tolerance
         if not moving.any():
             break
         unsettled, remaining = unsettled[moving], remaining.compress(moving, axis=2)

@@ -31,6 +31,12 @@ def _divergence_term(p: Column, q: Column) -> Column:
     return F.when(p > 0, p * F.log(p / q)).otherwise(0.0)
 
 
+def _jensen_shannon(p: Column, q: Column) -> Column:
+    middle = (p + q) / 2
+    divergence = F.sum(_divergence_term(p, middle) + _divergence_term(q, middle)) / 2
+    return F.greatest(divergence, F.lit(0.0))
+
+
 def term_probabilities(terms: DataFrame) -> DataFrame:
     """``terms`` with one row per ``topic``, holding the term's ``weight`` and ``probability``."""
     per_topic = terms.select("*", F.posexplode("probabilities").alias("topic", "probability"))
@@ -130,19 +136,41 @@ def topic_distances(terms: DataFrame, n_topics: int) -> DataFrame:
 
     def distance(a: int, b: int) -> Column:
         p, q = F.col("probabilities")[a], F.col("probabilities")[b]
-        middle = (p + q) / 2
-        divergence = F.sum(_divergence_term(p, middle) + _divergence_term(q, middle)) / 2
         return F.struct(
             F.lit(a).alias("topic_a"),
             F.lit(b).alias("topic_b"),
             F.count("*").alias("n_terms"),
-            F.greatest(divergence, F.lit(0.0)).alias("divergence"),
+            _jensen_shannon(p, q).alias("divergence"),
         )
 
     distances = F.array(*(distance(a, b) for a, b in combinations(range(n_topics), 2)))
     return terms.agg(distances.alias("all")).select(F.inline("all")).where(F.col("n_terms") > 0)
 
 
+def compare_fits(
+    new: DataFrame, old: DataFrame, n_topics: int
+) -> tuple[int, int, int, list[list[float]]]:
+    """The numbers of new, lost and old terms, and each new topic's divergence from each old one.
+
+    A term that a fit lacks has probability zero in it.
+    """
+    sides = {"new": new, "old": old}
+    new, old = (terms.select("term", F.col("probabilities").alias(s)) for s, terms in sides.items())
+    p = F.zeroifnull(F.col("new")[F.col("topic")])
+    divergences = (_jensen_shannon(p, F.zeroifnull(F.col("old")[k])) for k in range(n_topics))
+    counts = (F.count("*") - F.count("old"), F.count("*") - F.count("new"), F.count("old"))
+    rows = sorted(
+        new.join(old, "term", "full")
+        .withColumn("topic", F.explode(F.lit(list(range(n_topics)))))
+        .groupBy("topic")
+        .agg(F.array(*divergences), *counts)
+        .collect()
+    )
+    if not rows:
+        return 0, 0, 0, [[0.0] * n_topics] * n_topics
+    return *rows[0][2:], [row[1] for row in rows]
+
+
 def segment_profile(
     described: DataFrame, mixtures: DataFrame, threshold: float = COVERAGE_THRESHOLD
 ) -> DataFrame:

@@ -11,6 +11,7 @@ the number of apps, so the matrix stays a table:
    new weights.
 """
 
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from functools import reduce
 
@@ -35,7 +36,10 @@ _BLOCK_SCHEMA = (
     "descriptions array<string>, terms array<string>, tokens array<int>, lengths array<int>"
 )
 _WEIGHTS_SCHEMA = "term string, term_count bigint, weights array<double>"
-_SETTINGS_SCHEMA = "n_topics int, document_prior double, term_prior double, passes int, seed bigint"
+_SETTINGS_SCHEMA = (
+    "n_topics int, document_prior double, term_prior double, passes int, seed bigint,"
+    " tolerance double, max_iterations int"
+)
 _MIXTURES_SCHEMA = (
     "description string, n_known int, n_unknown int, mixture array<double>, log_likelihood double"
 )
@@ -43,17 +47,24 @@ _MIXTURES_SCHEMA = (
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """The size of the model, its two Dirichlet priors, and how it is fitted."""
+    """The size of the model, its two Dirichlet priors, and how it is fitted.
+
+    In each pass a document is iterated until its topic weights move by less than ``tolerance`` on
+    average, but at most ``max_iterations`` times.
+    """
 
     n_topics: int = 7
     document_prior: float = 1.0
     term_prior: float = 0.05
     passes: int = 10
     seed: int = 12345
+    tolerance: float = 1e-3
+    max_iterations: int = 100
 
     def __post_init__(self):
-        if self.n_topics < 2 or self.passes < 1 or min(self.document_prior, self.term_prior) <= 0:
-            raise ValueError(f"a fit needs two topics, a pass and positive priors: {self}")
+        positives = (self.passes, self.max_iterations, self.document_prior, self.term_prior)
+        if self.n_topics < 2 or min(positives) <= 0:
+            raise ValueError(f"a fit needs two topics, iterations and positive priors: {self}")
 
 
 @dataclass(frozen=True)
@@ -99,9 +110,17 @@ class TopicModel:
     settings: TopicSettings
 
     @classmethod
-    def fit(cls, documents: Documents, settings: TopicSettings = TopicSettings()) -> "TopicModel":
-        """Fit by batch variational inference. Every pass covers every document exactly once."""
-        weights = _run_passes(documents, settings, settings.passes)[-1]
+    def fit(
+        cls,
+        documents: Documents,
+        settings: TopicSettings = TopicSettings(),
+        start: "TopicModel | None" = None,
+    ) -> "TopicModel":
+        """Fit by batch variational inference, from random topics or from those of ``start``.
+
+        Every pass covers every document exactly once.
+        """
+        weights = _run_passes(documents, settings, settings.passes, start)[-1]
         return cls(weights.drop("log_likelihood"), settings)
 
     @classmethod
@@ -118,6 +137,11 @@ class TopicModel:
         write_output(self.weights, folder, "topic_weights")
         write_output(settings, folder, "topic_settings")
 
+    def reordered(self, topics: Sequence[int]) -> "TopicModel":
+        """The same model with its topics numbered in the given order."""
+        weights = F.array(*(F.col("weights")[topic] for topic in topics))
+        return TopicModel(self.weights.withColumn("weights", weights), self.settings)
+
     def terms(self) -> DataFrame:
         """Per term: its count and corpus share, and its ``weights`` and ``probabilities``."""
         is_total = F.col("term") == _TOTAL
@@ -173,7 +197,9 @@ def fit_progress(documents: Documents, settings: TopicSettings = TopicSettings()
     )
 
 
-def _run_passes(documents: Documents, settings: TopicSettings, n_passes: int) -> list[DataFrame]:
+def _run_passes(
+    documents: Documents, settings: TopicSettings, n_passes: int, start: TopicModel | None = None
+) -> list[DataFrame]:
     """The materialised weights after each pass. The totals' row also has the log-likelihood."""
 
     def count_block(block: pa.Table, terms: pa.Table) -> pa.Table:
@@ -190,7 +216,7 @@ def _run_passes(documents: Documents, settings: TopicSettings, n_passes: int) ->
         )
 
     with cached(documents.placed()) as blocks, cached(documents.routes()) as routes:
-        weights, n_terms = _random_start(routes, settings)
+        weights, n_terms = _first_weights(routes, settings, start)
         prior = settings.term_prior * F.when(F.col("term") == _TOTAL, n_terms).otherwise(1)
         sums = [
             F.sum("term_count").alias("term_count"),
@@ -206,8 +232,10 @@ def _run_passes(documents: Documents, settings: TopicSettings, n_passes: int) ->
     return after_each
 
 
-def _random_start(routes: DataFrame, settings: TopicSettings) -> tuple[DataFrame, int]:
-    """Weights between 0.5 and 1.5 that depend on seed, topic and term only; and the term count."""
+def _first_weights(
+    routes: DataFrame, settings: TopicSettings, earlier: TopicModel | None
+) -> tuple[DataFrame, int]:
+    """Weights from 0.5 to 1.5 by seed, topic and term, plus any earlier ones; and the term count."""
     seeds = (F.lit(f"topic:{settings.seed}:{topic}") for topic in range(settings.n_topics))
     start = (
         routes.select("term")
@@ -215,6 +243,10 @@ def _random_start(routes: DataFrame, settings: TopicSettings) -> tuple[DataFrame
         .distinct()
         .withColumn("weights", F.array(*(1 + F.xxhash64(seed, "term") / 2.0**64 for seed in seeds)))
     )
+    if earlier is not None:
+        known = earlier.weights.select("term", F.col("weights").alias("known"))
+        both = F.coalesce(F.zip_with("weights", "known", lambda a, b: a + b), "weights")
+        start = start.join(known, "term", "left").select("term", both.alias("weights"))
     ((n_terms, totals),) = start.agg(F.count("*"), _summed_weights(settings.n_topics)).collect()
     return start.union(literal_rows(start.sparkSession, [(_TOTAL, totals)], start.schema)), n_terms
 
@@ -262,5 +294,5 @@ def _mix_block(
     # The model of an empty corpus has not even totals.
     totals = weights[-1] if len(weights) else np.ones(settings.n_topics)
     tokens = rows[rows >= 0]
-    mixing = mix_documents(tokens, n_known, weights[:-1], totals, settings.document_prior)
-    return mixing, tokens, n_known
+    solver = (settings.document_prior, settings.tolerance, settings.max_iterations)
+    return mix_documents(tokens, n_known, weights[:-1], totals, *solver), tokens, n_known

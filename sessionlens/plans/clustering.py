@@ -1,5 +1,7 @@
 """From the raw log to topics, their summaries, and the topics of new sessions."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,11 @@ from sessionlens.operators.places import place_lookup
 from sessionlens.operators.sampling import sample_n
 from sessionlens.runtime import materialize, run_concurrently
 from sessionlens.schemas import LABELLED_SESSIONS
+from sessionlens.sources import files
 from sessionlens.sources.tables import read_input, read_output, store_output, write_output
 
 SNAPSHOT = "clean_sessions"
+_FITS = "fits"
 
 
 def write_snapshot(
@@ -54,6 +58,36 @@ def store_topics(
     return terms, store_output(sizes, output_dir, "topic_sizes")
 
 
+def new_fit(spark: SparkSession, output_dir: str) -> AbstractContextManager[str]:
+    """A new folder for a fit, which replaces the earlier one when the ``with`` block ends."""
+    return files.new_run(spark, f"{output_dir}/{_FITS}", "fit")
+
+
+def fit_in_force(spark: SparkSession, output_dir: str) -> str:
+    """The folder of the last fit that was stored whole."""
+    return files.last_run(spark, f"{output_dir}/{_FITS}").path
+
+
+def store_fit(
+    model: TopicModel,
+    documents: Documents,
+    folder: str,
+    relevance_weight: float = topic_reports.RELEVANCE_WEIGHT,
+) -> DataFrame:
+    """Write a model and all reports on it, and return the summary as read back."""
+    model.save(folder)
+    terms, sizes = store_topics(model, documents, folder)
+    reports = {
+        "relevant_terms": topic_reports.relevant_terms(terms, relevance_weight),
+        "salient_terms": topic_reports.salient_terms(terms, topic_reports.prevalences(sizes)),
+        "topic_distances": topic_reports.topic_distances(terms, model.settings.n_topics),
+        "topic_summary": topic_reports.topic_summary(terms, sizes),
+    }
+    spark = terms.sparkSession
+    run_concurrently(spark, lambda name: write_output(reports[name], folder, name), reports)
+    return read_output(spark, folder, "topic_summary", reports["topic_summary"].schema)
+
+
 def run_clustering(
     spark: SparkSession,
     input_dir: str,
@@ -66,9 +100,9 @@ def run_clustering(
 ) -> DataFrame:
     """Cluster the sessions into topics, and return one summary row per topic.
 
-    ``output_dir`` gets the snapshot of cleaned sessions, the model, and these tables from the same
-    fit: ``term_probabilities``, ``topic_sizes``, ``relevant_terms``, ``salient_terms``,
-    ``topic_distances`` and the returned ``topic_summary``.
+    ``output_dir`` gets the snapshot of cleaned sessions. The model goes to the folder of
+    ``fit_in_force``, in one step with ``term_probabilities``, ``topic_sizes``, ``relevant_terms``,
+    ``salient_terms``, ``topic_distances`` and the returned ``topic_summary``.
 
     Args:
         input_dir: Holds ``train_sessions`` and ``settlements``.
@@ -81,15 +115,8 @@ def run_clustering(
         cleaned = write_snapshot(spark, input_dir, output_dir, snapshot_format, sample_size)
     documents = documents_of(describe(cleaned, input_dir))
     model = TopicModel.fit(documents, settings)
-    model.save(output_dir)
-    terms, sizes = store_topics(model, documents, output_dir)
-    reports = {
-        "relevant_terms": topic_reports.relevant_terms(terms, relevance_weight),
-        "salient_terms": topic_reports.salient_terms(terms, topic_reports.prevalences(sizes)),
-        "topic_distances": topic_reports.topic_distances(terms, settings.n_topics),
-    }
-    run_concurrently(spark, lambda name: write_output(reports[name], output_dir, name), reports)
-    return store_output(topic_reports.topic_summary(terms, sizes), output_dir, "topic_summary")
+    with new_fit(spark, output_dir) as folder:
+        return store_fit(model, documents, folder, relevance_weight)
 
 
 def assign_topics(spark: SparkSession, input_dir: str, model_dir: str) -> DataFrame:
@@ -99,8 +126,9 @@ def assign_topics(spark: SparkSession, input_dir: str, model_dir: str) -> DataFr
     """
     places = place_lookup(read_input(spark, input_dir, "settlements"))
     sessions = keep_platform(read_input(spark, input_dir, "test_sessions"))
-    described = with_description(sessions, places).select("session_id", "description")
-    mixtures = TopicModel.load(spark, model_dir).mixtures(documents_of(described))
+    described = materialize(with_description(sessions, places).select("session_id", "description"))
+    model = TopicModel.load(spark, fit_in_force(spark, model_dir))
+    mixtures = model.mixtures(documents_of(described))
     topic = topic_reports.leading_topic(F.col("mixture")).alias("topic")
     assigned = Lookup.of(mixtures, ["description"]).attach(described)
     return assigned.select("session_id", "n_known", "n_unknown", "mixture", topic)

@@ -1,4 +1,4 @@
-"""Queries that cluster sessions into topics and describe the topics. Each makes one fit."""
+"""Queries that cluster sessions into topics and describe the topics."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,8 @@ from sessionlens.models import topic_reports
 from sessionlens.models.topics import Documents, TopicModel, fit_progress
 from sessionlens.operators.cleaning import clean_sessions
 from sessionlens.plans import clustering
-from sessionlens.runtime import new_work_folder
+from sessionlens.plans.topic_refresh import run_topic_refresh
+from sessionlens.runtime import materialize, new_work_folder
 from sessionlens.sources.tables import read_input, store_output
 
 
@@ -25,12 +26,24 @@ def _stored_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return clustering.store_topics(model, documents, new_work_folder(spark, "topics"))
 
 
+def _saved_fit(spark: SparkSession, data_dir: str) -> str:
+    model, _ = _fit(_described(spark, data_dir))
+    with clustering.new_fit(spark, model_dir := new_work_folder(spark, "topics")) as folder:
+        model.save(folder)
+    return model_dir
+
+
 def clustering_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster the sessions into seven topics, and give each one's size and most probable terms."""
     output_dir = output_dir or new_work_folder(spark, "topics")
     return clustering.run_clustering(spark, data_dir, output_dir)
 
 
+def topic_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the topics, fit them again on the corrected log, and report how far each has moved."""
+    return run_topic_refresh(spark, data_dir, _saved_fit(spark, data_dir))
+
+
 def fit_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic's weight and probability for every term."""
     model, _ = _fit(_described(spark, data_dir))
@@ -79,13 +92,11 @@ def topic_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_session_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Android sessions of the unlabelled log, placed in the saved topics without a refit."""
-    model, _ = _fit(_described(spark, data_dir))
-    model.save(model_dir := new_work_folder(spark, "topics"))
-    return clustering.assign_topics(spark, data_dir, model_dir)
+    return clustering.assign_topics(spark, data_dir, _saved_fit(spark, data_dir))
 
 
 def topic_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each topic shows in the sessions of each audience segment."""
-    described = _described(spark, data_dir)
+    described = materialize(_described(spark, data_dir).select("segment", "description"))
     model, documents = _fit(described)
     return topic_reports.segment_profile(described, model.mixtures(documents))

@@ -13,6 +13,7 @@ from sessionlens.models import topic_reports
 from sessionlens.models.document_mixing import digamma
 from sessionlens.models.topics import Documents, TopicModel, TopicSettings, fit_progress
 from sessionlens.plans import clustering
+from sessionlens.plans.topic_refresh import closest_heirs
 from sessionlens.queries import topics as queries
 from sessionlens.queries.cleaning import FILTER_PLATFORM_SQL
 from sessionlens.queries.corpus import CLUSTERING_CORPUS_SQL, CORPUS_VOCABULARY_SQL
@@ -205,7 +206,7 @@ def test_the_job_finds_distinct_topics_and_restarts_from_its_snapshot(spark, sma
     assert sum(row[4] for row in summary) == pytest.approx(1)
 
     def written(name):
-        return read_output(spark, out, name)
+        return read_output(spark, clustering.fit_in_force(spark, out), name)
 
     assert rows_of(written("term_probabilities")["term", "term_count"]) == rows_of(vocabulary)
     assert written("topic_distances").where("divergence BETWEEN 0.05 AND 0.6932").count() == 21
@@ -218,6 +219,10 @@ def test_the_job_finds_distinct_topics_and_restarts_from_its_snapshot(spark, sma
     assert_rows(restarted, summary)
 
 
+def test_heirs_have_the_least_total_divergence_even_where_greed_fails():
+    assert closest_heirs([[0.1, 0.2, 0.6], [0.2, 0.6, 0.6], [0.6, 0.5, 0.3]]) == (1, 0, 2)
+
+
 def test_every_odd_android_session_is_assigned(spark, odd_dir):
     rows = rows_of(queries.assign_session_topics(spark, odd_dir))
     android = run_sql(FILTER_PLATFORM_SQL.replace("train_", "test_"), odd_dir)
@@ -238,6 +243,7 @@ def test_every_odd_android_session_is_assigned(spark, odd_dir):
         queries.topic_distances,
         queries.topic_fit_progress,
         queries.topic_mixture,
+        queries.topic_refresh_job,
         queries.topic_segment_profile,
         queries.topic_terms,
     ],

@@ -11,13 +11,17 @@ from sessionlens.models.topics import TopicSettings
 from sessionlens.operators.baseline import fit_prior, prior_lookup
 from sessionlens.operators.features import FeatureBuilder
 from sessionlens.plans import backfill, clustering, ingest, merging, scoring, training
+from sessionlens.plans.audiences import run_audiences
 from sessionlens.plans.mode_refresh import ModeState
+from sessionlens.plans.retraining import run_retraining
+from sessionlens.plans.topic_refresh import run_topic_refresh
 from sessionlens.runtime import build_session
 from sessionlens.sources.raw_lines import read_lines
 from sessionlens.sources.tables import FILE_FORMATS, read_input, store_output
 from sessionlens.streaming import jobs
 from sessionlens.streaming.feed import Feed
 from sessionlens.streaming.live_prior import LivePrior
+from sessionlens.streaming.monitoring import ModelMonitor
 
 Arguments = argparse.Namespace
 
@@ -31,7 +35,17 @@ def _train(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score the unlabelled log with saved classifiers and write CSV."""
-    return scoring.run_scoring(spark, args.input, args.models, args.version, args.output)
+    return scoring.run_scoring(spark, args.input, args.models, _version(spark, args), args.output)
+
+
+def _retrain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fit a new version on the corrected log, and put it in force if it beats the current one."""
+    return run_retraining(spark, args.input, args.output, args.version)
+
+
+def _audiences(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Choose a threshold per segment, and export the unlabelled sessions that reach it."""
+    return run_audiences(spark, args.input, args.models, _version(spark, args), args.output)
 
 
 def _score_baseline(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -52,6 +66,11 @@ def _cluster(spark: SparkSession, args: Arguments) -> DataFrame:
     )
 
 
+def _refresh_topics(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fit the stored topics again on the corrected log, keeping their numbers."""
+    return run_topic_refresh(spark, args.input, args.output)
+
+
 def _assign_topics(spark: SparkSession, args: Arguments) -> DataFrame:
     """Place the unlabelled Android sessions in saved topics."""
     assigned = clustering.assign_topics(spark, args.input, args.models)
@@ -103,24 +122,33 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
     def scorer():
         settlements = read_input(spark, args.input, "settlements")
-        return store.Scorer.load(args.models, args.version, settlements)
+        return store.Scorer.load(args.models, _version(spark, args), settlements)
+
+    def monitor():
+        log = read_input(spark, args.input, "train_sessions")
+        return ModelMonitor(spark, args.output).start(feed, scorer(), log)
 
     starters = {
         "deliveries": lambda: jobs.start_landing(feed, args.output),
         "tags": lambda: jobs.start_tagging(feed, _builder(spark, args), args.output),
         "baseline-scores": lambda: jobs.start_baseline_scoring(feed, prior(), args.output),
         "model-scores": lambda: jobs.start_model_scoring(feed, scorer(), args.output),
+        "model-quality": monitor,
         "prior": lambda: LivePrior(spark, args.output).start(feed),
         "activity": lambda: jobs.start_activity_monitor(feed, args.output),
     }
     starters[args.table]().awaitTermination()
 
 
+def _version(spark: SparkSession, args: Arguments) -> str:
+    return args.version or store.version_in_force(spark, args.models)
+
+
 def _builder(spark: SparkSession, args: Arguments) -> FeatureBuilder:
     """The feature builder of the saved version if one is named, or else of the input logs."""
     if args.models is None:
         return training.fit_feature_builder(spark, args.input)
-    modes = store.load_modes(spark, store.version_folder(spark, args.models, args.version))
+    modes = store.load_modes(spark, store.version_folder(spark, args.models, _version(spark, args)))
     return FeatureBuilder.of(modes, read_input(spark, args.input, "settlements"))
 
 
@@ -130,6 +158,7 @@ _STREAM_NEEDS = {
     "tags": ("input",),
     "baseline-scores": ("input",),
     "model-scores": ("input", "models"),
+    "model-quality": ("input", "models"),
     "prior": (),
     "activity": (),
 }
@@ -148,13 +177,17 @@ def _parser() -> argparse.ArgumentParser:
 
     def saved_version(added: argparse.ArgumentParser, required: bool = False) -> None:
         added.add_argument("--models", required=required, help="output folder of 'train'")
-        added.add_argument("--version", default=store.DEFAULT_VERSION, help="version label")
+        added.add_argument("--version", help="version label; by default the one in force")
 
     train = command("train", _train)
     train.add_argument("--version", default=store.DEFAULT_VERSION, help="label to save under")
     train.add_argument("--sample-fraction", type=float, default=1.0, help="share of the log to use")
 
+    retrain = command("retrain", _retrain)
+    retrain.add_argument("--version", required=True, help="label to save the candidate under")
+
     saved_version(command("score", _score), required=True)
+    saved_version(command("audiences", _audiences), required=True)
     command("score-baseline", _score_baseline)
 
     cluster = command("cluster", _cluster)
@@ -164,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     cluster.add_argument("--topics", type=int, default=TopicSettings.n_topics)
     cluster.add_argument("--passes", type=int, default=TopicSettings.passes)
 
+    command("refresh-topics", _refresh_topics)
     assign = command("assign-topics", _assign_topics)
     assign.add_argument("--models", required=True, help="output folder of 'cluster'")
 

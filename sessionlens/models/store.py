@@ -1,12 +1,12 @@
 """The fitted state that training leaves behind for scoring."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.models.classifiers import SegmentClassifiers
 from sessionlens.operators.features import FeatureBuilder
-from sessionlens.operators.imputation import MODES_SCHEMA
 from sessionlens.runtime import run_together
 from sessionlens.sources import files
 from sessionlens.sources.tables import read_output, write_output
@@ -14,6 +14,7 @@ from sessionlens.sources.tables import read_output, write_output
 DEFAULT_VERSION = "v1"
 
 _MODES = "bundle_modes"
+_IN_FORCE = "_in_force"
 
 
 def save_modes(modes: DataFrame, folder: str) -> None:
@@ -23,30 +24,48 @@ def save_modes(modes: DataFrame, folder: str) -> None:
 
 def load_modes(spark: SparkSession, folder: str) -> DataFrame:
     """The mode table that ``save_modes`` left in ``folder``."""
-    return read_output(spark, folder, _MODES, MODES_SCHEMA)
+    return read_output(spark, folder, _MODES)
+
+
+def new_version(spark: SparkSession, model_dir: str, version: str) -> AbstractContextManager[str]:
+    """A new folder for a version, which replaces its earlier one when the ``with`` block ends.
+
+    A run that stops midway thus leaves the version as it was, and jobs that are scoring with it
+    keep a consistent set of files.
+    """
+    return files.new_run(spark, f"{model_dir}/{files.checked_label(version)}", "fit")
+
+
+def save_fit(modes: DataFrame, classifiers: SegmentClassifiers, folder: str) -> None:
+    """Store modes and classifiers in the folder of a version."""
+    save_modes(modes, folder)
+    classifiers.save(folder)
 
 
 def save_version(
     modes: DataFrame, classifiers: SegmentClassifiers, model_dir: str, version: str
 ) -> None:
-    """Store modes and classifiers under a version label.
-
-    Each save takes a new folder that is marked finished last. A save that stops midway thus leaves
-    the version as it was, and jobs that are scoring with it keep a consistent set of files.
-    """
-    spark = modes.sparkSession
-    folder = files.next_numbered_folder(spark, f"{model_dir}/{version}", "fit")
-    save_modes(modes, folder.path)
-    classifiers.save(folder.path)
-    files.mark_finished(spark, folder.path)
+    """Store modes and classifiers, and nothing else, under a version label."""
+    with new_version(modes.sparkSession, model_dir, version) as folder:
+        save_fit(modes, classifiers, folder)
 
 
 def version_folder(spark: SparkSession, model_dir: str, version: str) -> str:
     """The folder of the last finished save of a version."""
-    saves = files.finished_numbered_folders(spark, f"{model_dir}/{version}")
-    if not saves:
-        raise FileNotFoundError(f"{model_dir} holds no finished models of version {version!r}")
-    return saves[-1].path
+    return files.last_run(spark, f"{model_dir}/{version}").path
+
+
+def put_in_force(spark: SparkSession, model_dir: str, version: str) -> None:
+    """Make a saved version the one that jobs use unless they name another."""
+    version_folder(spark, model_dir, version)
+    record = files.next_numbered_folder(spark, f"{model_dir}/{_IN_FORCE}", version)
+    files.mark_finished(spark, record.path)
+
+
+def version_in_force(spark: SparkSession, model_dir: str) -> str:
+    """The version that was last put in force, or else the default one."""
+    records = files.finished_numbered_folders(spark, f"{model_dir}/{_IN_FORCE}")
+    return records[-1].label if records else DEFAULT_VERSION
 
 
 @dataclass(frozen=True)
@@ -59,8 +78,13 @@ class Scorer:
     @classmethod
     def load(cls, model_dir: str, version: str, settlements: DataFrame) -> "Scorer":
         """The saved state of a version, together with the settlement register."""
+        folder = version_folder(settlements.sparkSession, model_dir, version)
+        return cls.from_folder(folder, settlements)
+
+    @classmethod
+    def from_folder(cls, folder: str, settlements: DataFrame) -> "Scorer":
+        """The state that ``save_fit`` left in ``folder``, together with the register."""
         spark = settlements.sparkSession
-        folder = version_folder(spark, model_dir, version)
         builder, classifiers = run_together(
             spark,
             lambda: FeatureBuilder.of(load_modes(spark, folder), settlements),

@@ -7,20 +7,29 @@ from pyspark.sql import functions as F
 
 from sessionlens.models import attribution, store
 from sessionlens.models.classifiers import BOOSTING, Boosting, SegmentClassifiers, TrainingSet
-from sessionlens.models.validation import Stopping, cross_validate
+from sessionlens.models.validation import Stopping, cross_validate, fit_curves
 from sessionlens.operators import metrics, sampling
 from sessionlens.operators.cleaning import pool
 from sessionlens.operators.features import FeatureBuilder
-from sessionlens.operators.imputation import fit_modes
+from sessionlens.operators.imputation import category_counts, weighted_modes
 from sessionlens.operators.profiling import label_balance
 from sessionlens.runtime import literal_rows, materialize, run_together
-from sessionlens.sources.tables import read_input, read_logs, store_output, write_output
+from sessionlens.sources.tables import read_input, store_output, write_output
 
+# The folder, within that of a saved version, that holds the reports on it.
+REPORTS = "reports"
 
-def fit_feature_builder(spark: SparkSession, input_dir: str) -> FeatureBuilder:
-    """A feature builder with the modes of the labelled and the unlabelled log in ``input_dir``."""
-    modes = fit_modes(read_logs(spark, input_dir, "train", "test").values())
-    return FeatureBuilder.of(modes, read_input(spark, input_dir, "settlements"))
+
+def fit_feature_builder(
+    spark: SparkSession, input_dir: str, sessions: DataFrame | None = None
+) -> FeatureBuilder:
+    """A feature builder with the modes of the labelled and the unlabelled log in ``input_dir``.
+
+    ``sessions`` take the place of the labelled log.
+    """
+    labelled = read_input(spark, input_dir, "train_sessions") if sessions is None else sessions
+    counts = category_counts([labelled, read_input(spark, input_dir, "test_sessions")])
+    return FeatureBuilder.of(weighted_modes(counts), read_input(spark, input_dir, "settlements"))
 
 
 def prepare_whole_log(spark: SparkSession, input_dir: str) -> tuple[FeatureBuilder, TrainingSet]:
@@ -37,13 +46,16 @@ def fit_and_save(
     version: str,
     valid_fraction: float = 0.0,
     boosting: Mapping[int, Boosting] = BOOSTING,
+    sessions: DataFrame | None = None,
 ) -> None:
     """Make a version's saved state and nothing else, by default from the whole labelled log.
 
     With the same ``valid_fraction``, these are the models that ``run_training`` saves.
+    ``sessions`` take the place of the labelled log of ``input_dir``.
     """
-    builder = fit_feature_builder(spark, input_dir)
-    sessions = read_input(spark, input_dir, "train_sessions")
+    if sessions is None:
+        sessions = read_input(spark, input_dir, "train_sessions")
+    builder = fit_feature_builder(spark, input_dir, sessions)
     if valid_fraction:
         sessions = _side(sampling.stratified_split(sessions, valid_fraction), "train")
     training = TrainingSet.of(materialize(builder.examples(sessions)))
@@ -63,29 +75,26 @@ def run_training(
 ) -> DataFrame:
     """Train, evaluate and save the five classifiers, and return the AUC report.
 
-    The modes and models go to ``<output_dir>/<version>``. Its ``reports`` folder gets the label
-    balance of the split, the cross-validation, the leading features and the returned report.
-    Validation rows influence nothing that is fitted.
+    The modes and models go to a new folder of ``<output_dir>/<version>``. Its ``reports`` folder
+    gets the label balance of the split, the cross-validation, the leading features and the returned
+    report. All of it comes into force at once. Validation rows influence nothing that is fitted.
 
     Args:
         input_dir: Holds ``train_sessions``, ``test_sessions`` and ``settlements``.
         valid_fraction: The share of each segment's sessions that is set aside for validation.
         sample_fraction: Below 1, a quick experiment on that share of the labelled log.
     """
-    reports = f"{output_dir}/{version}/reports"
     builder = fit_feature_builder(spark, input_dir)
     log = sampling.sample_fraction(read_input(spark, input_dir, "train_sessions"), sample_fraction)
     split = sampling.stratified_split(log, valid_fraction)
-    write_output(label_balance(split), reports, "label_balance")
     examples = materialize(builder.examples(_side(split, "train")))
 
-    def final_models() -> DataFrame:
+    def final_models(folder: str) -> DataFrame:
         classifiers = SegmentClassifiers.fit(TrainingSet.of(examples), boosting)
-        store.save_version(builder.modes.table, classifiers, output_dir, version)
+        store.save_fit(builder.modes.table, classifiers, folder)
         leading = attribution.leading_features(attribution.attributions(classifiers, examples))
-        write_output(leading, reports, "leading_features")
-        settlements = read_input(spark, input_dir, "settlements")
-        reloaded = store.Scorer.load(output_dir, version, settlements)
+        write_output(leading, f"{folder}/{REPORTS}", "leading_features")
+        reloaded = store.Scorer.from_folder(folder, read_input(spark, input_dir, "settlements"))
         scored = {
             "train": classifiers.score(examples),
             "valid": classifiers.score(builder.features(_side(split, "valid"))),
@@ -94,12 +103,24 @@ def run_training(
         outcomes = metrics.segment_outcomes(pool(scored, "run"), ["run"])
         return materialize(metrics.segment_auc(outcomes, run=list(scored)))
 
-    def cross_validation() -> DataFrame:
-        report = cross_validate(examples, boosting, stopping)
-        return store_output(report, reports, "cross_validation")
+    with store.new_version(spark, output_dir, version) as folder:
+        reports = f"{folder}/{REPORTS}"
+        write_output(label_balance(split), reports, "label_balance")
+        aucs, folds = run_together(
+            spark, lambda: final_models(folder), lambda: cross_validate(examples, boosting, stopping)
+        )
+        write_output(folds, reports, "cross_validation")
+        return store_output(_auc_report(aucs, folds, boosting), reports, "auc")
 
-    aucs, folds = run_together(spark, final_models, cross_validation)
-    return store_output(_auc_report(aucs, folds, boosting), reports, "auc")
+
+def final_fit_curves(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The training and validation AUC after each round of the models of ``run_training``."""
+    builder = fit_feature_builder(spark, input_dir)
+    log = read_input(spark, input_dir, "train_sessions")
+    split = sampling.stratified_split(log, sampling.VALID_FRACTION)
+    examples = materialize(builder.examples(_side(split, "train")))
+    classifiers = SegmentClassifiers.fit(TrainingSet.of(examples))
+    return fit_curves(classifiers, examples, builder.features(_side(split, "valid")))
 
 
 def _side(split: DataFrame, name: str) -> DataFrame:

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.models import attribution, evaluation, validation
 from sessionlens.models.classifiers import SegmentClassifiers
-from sessionlens.models.store import DEFAULT_VERSION, Scorer
+from sessionlens.models.store import DEFAULT_VERSION, Scorer, put_in_force
+from sessionlens.operators import metrics
 from sessionlens.operators.baseline import fit_prior
 from sessionlens.operators.sampling import VALID_FRACTION
 from sessionlens.plans import training
+from sessionlens.plans.audiences import run_audiences
+from sessionlens.plans.retraining import run_retraining
 from sessionlens.plans.scoring import run_scoring
 from sessionlens.runtime import new_work_folder, spread
 from sessionlens.sources.tables import read_input
@@ -69,11 +72,20 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.cross_validate(examples)
 
 
-def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every example's score for segments 1-3, broken down into a contribution per feature."""
+def _explained_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     _, whole_log = training.prepare_whole_log(spark, data_dir)
     classifiers = SegmentClassifiers.fit(whole_log, segments=list(attribution.LEADING_FEATURES))
-    return attribution.attributions(classifiers, whole_log.examples)
+    return attribution.attributions(classifiers, whole_log.examples), whole_log.examples
+
+
+def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every example's score for segments 1-3, broken down into a contribution per feature."""
+    return _explained_examples(spark, data_dir)[0]
+
+
+def feature_value_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which apps, hours, town sizes and other values raise or lower the scores of segments 1-3."""
+    return attribution.value_effects(*_explained_examples(spark, data_dir))
 
 
 def attribution_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +101,38 @@ def model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         fit_prior(read_input(spark, data_dir, "train_sessions")),
         _held_out(spark, data_dir),
     )
+
+
+def _scored_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    builder, examples = training.prepare_whole_log(spark, data_dir)
+    return Scorer(builder, SegmentClassifiers.fit(examples)).score(_held_out(spark, data_dir))
+
+
+def model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which segments the classifiers mistake for which on the held-out sessions."""
+    return evaluation.segment_confusion(_scored_held_out(spark, data_dir))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted probability beside the observed rate, per segment and tenth of the scale."""
+    return metrics.calibration(_scored_held_out(spark, data_dir))
+
+
+def training_auc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both AUCs round by round through the final fit, to see if it stops early or overfits."""
+    return training.final_fit_curves(spark, data_dir)
+
+
+def audience_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the classifiers, choose a threshold per segment and export who reaches it."""
+    folder = new_work_folder(spark, "audiences")
+    training.fit_and_save(spark, data_dir, folder, DEFAULT_VERSION)
+    return run_audiences(spark, data_dir, folder, DEFAULT_VERSION, folder)
+
+
+def retraining_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a first version in force, then challenge it with one fitted on the corrected log."""
+    folder = new_work_folder(spark, "models")
+    training.fit_and_save(spark, data_dir, folder, DEFAULT_VERSION)
+    put_in_force(spark, folder, DEFAULT_VERSION)
+    return run_retraining(spark, data_dir, folder, "v2")

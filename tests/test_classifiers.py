@@ -3,7 +3,7 @@
 import random
 from dataclasses import replace
 from functools import cache, partial
-from itertools import permutations
+from itertools import permutations, product
 from unittest.mock import patch
 
 import numpy as np
@@ -12,24 +12,27 @@ from pyspark.errors import StreamingQueryException
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from sessionlens.cli import main
 from sessionlens.models import attribution, evaluation, store, validation
+from sessionlens.models.binning import bin_edges, binned
 from sessionlens.models.classifiers import BOOSTING, SegmentClassifiers, TrainingSet
 from sessionlens.models.encoding import MODEL_INPUTS, model_input
 from sessionlens.models.trees import trees_of
 from sessionlens.models.validation import Stopping
+from sessionlens.operators import lookup
 from sessionlens.operators.features import FeatureBuilder
 from sessionlens.operators.imputation import fit_modes
 from sessionlens.operators.lookup import BROADCAST_SETTING
-from sessionlens.plans import training
+from sessionlens.plans import retraining, training
 from sessionlens.plans.scoring import run_scoring
-from sessionlens.queries import classifiers as queries
 from sessionlens.queries.baseline import BASELINE_JOB_SQL, segment_prior
-from sessionlens.runtime import session_settings
-from sessionlens.schemas import PROBABILITY_COLUMNS, SEGMENTS, SETTLEMENTS, probability_column
+from sessionlens.runtime import literal_rows, run_concurrently, session_settings
+from sessionlens.schemas import PROBABILITIES_SCHEMA, SEGMENTS, SETTLEMENTS, probability_column
 from sessionlens.sources.batch_tables import AppendTable
 from sessionlens.sources.tables import read_input, read_output
 from sessionlens.streaming.feed import Feed
 from sessionlens.streaming.jobs import model_score_table, start_model_scoring
+from sessionlens.streaming.monitoring import ModelMonitor
 from tests import brute_force, made_up
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.faults import Stopped, stop_at_call
@@ -64,13 +67,25 @@ def examples_of(spark, *changes):
     return FeatureBuilder.of(fit_modes([log]), made_up.frame(spark, [], SETTLEMENTS)).examples(log)
 
 
-def test_full_classifiers_are_accurate_and_calibrated_on_held_out_sessions(spark, medium_dir):
-    scored = queries.train_one_vs_rest(spark, medium_dir).cache()
-    assert scored.count() == read_input(spark, medium_dir, "holdout_sessions").count()
-    baseline = run_sql(BASELINE_JOB_SQL + " ORDER BY segment", medium_dir).to_pandas()
-    assert all(np.array(segment_aucs(scored)) > np.maximum(baseline.auc, 0.7))
-    means = scored.agg(*map(F.avg, PROBABILITY_COLUMNS)).first()
-    assert list(means) == pytest.approx(list(baseline.n_positive / baseline.n_rows), abs=0.03)
+def test_the_task_layout_does_not_change_a_classifier(spark, medium_dir):
+    builder, examples = training.prepare_whole_log(spark, medium_dir)
+    held_out = builder.features(read_input(spark, medium_dir, "holdout_sessions"))
+
+    def scores(n_tasks):
+        laid_out = replace(examples, encoded=examples.encoded.repartition(n_tasks))
+        models = {3: laid_out.fit(3, replace(BOOSTING[3], rounds=10))}
+        return SegmentClassifiers(examples.encoder, models).score(held_out).toArrow()
+
+    in_one_task, *others = run_concurrently(spark, scores, (1, 3, 8))
+    for scored in others:
+        assert_rows(scored, rows_of(in_one_task))
+
+
+def test_bins_keep_the_order_of_any_numbers_and_null_apart(spark):
+    rising = [-1e300, -10.0, 0.0, 1e29, 9e37, 2e38, 1e39, float("inf")]
+    rows = literal_rows(spark, enumerate([None, float("nan"), *rising]), "place int, x double")
+    edges = bin_edges(rows.where("place != 2"), ["x"], F.lit(1))["x",]
+    assert_rows(binned(rows, {"x": edges}), enumerate([0, 0, 1, 1, 2, 3, 4, 5, 6, 7]))
 
 
 def test_odd_sessions_get_scores_that_survive_saving(spark, scorer, small_dir, odd_dir, tmp_path):
@@ -91,10 +106,17 @@ def test_odd_sessions_get_scores_that_survive_saving(spark, scorer, small_dir, o
 
 
 def test_scores_are_the_same_when_app_tables_are_too_large_to_broadcast(spark, scorer, held_out):
+    # The register does not grow with the log, and so stays within the limit.
+    builder = replace(scorer.builder, places=replace(scorer.builder.places, n_bytes=0))
     with session_settings(spark, {BROADCAST_SETTING: "20000"}):
-        assert not scorer.classifiers.encoder.lookups["bundle"].is_small
-        shuffled = scorer.score(held_out)
-    assert rows_of(shuffled) == rows_of(scorer.score(held_out))
+        assert not (scorer.classifiers.encoder.lookups["bundle"].is_small or builder.modes.is_small)
+        all_shuffled = scorer.score(held_out)
+        with patch.object(lookup, "materialize", side_effect=lookup.materialize) as computed:
+            shuffled = replace(scorer, builder=builder).score(held_out)
+    assert not any(call.args[0].inputFiles() for call in computed.call_args_list)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "SortMergeJoin" in plan
+    assert rows_of(shuffled) == rows_of(all_shuffled) == rows_of(scorer.score(held_out))
 
 
 def test_a_resumed_stream_scores_each_delivery_as_a_batch_does(spark, scorer, odd_dir, tmp_path):
@@ -108,6 +130,30 @@ def test_a_resumed_stream_scores_each_delivery_as_a_batch_does(spark, scorer, od
     assert rows_of(model_score_table(spark, out).read()) == rows_of(in_one_batch)
 
 
+def test_a_resumed_monitor_reports_first_scores_against_last_labels(spark, scorer, odd_dir, tmp_path):
+    log, out = read_input(spark, odd_dir, "train_sessions"), str(tmp_path)
+    over_days = F.expr("received_at + make_dt_interval(pmod(hash(delivery_id), 4))")
+    deliveries = read_input(spark, odd_dir, "session_feed").withColumn("received_at", over_days)
+    feed, monitor = Feed.replay(deliveries, f"{out}/landing", n_batches=2), ModelMonitor(spark, out)
+    with stop_at_call(AppendTable, "append", 3, afterwards=True):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            monitor.start(feed, scorer, log).awaitTermination()
+    monitor.start(feed, scorer, log).awaitTermination()
+
+    scored = scorer.score(deliveries.join(log, "session_id", "anti")).toArrow().to_pandas()
+    by_session = scored.sort_values(["session_id", "received_at", "delivery_id"]).groupby("session_id")
+    sessions = by_session.nth(0).assign(segment=by_session.nth(-1).segment.to_numpy())
+    expected = []
+    for (day, rows), s in product(sessions.groupby(sessions.received_at.dt.date), SEGMENTS):
+        labelled, column = rows[rows.segment.between(1, 5)], probability_column(s)
+        is_positive = labelled.segment == s
+        auc = brute_force.auc(is_positive, labelled[column]) if is_positive.nunique() == 2 else None
+        counts = (len(rows), len(labelled), int(is_positive.sum()))
+        expected.append((day, s, *counts, rows[column].mean(), auc))
+    assert len(expected) == 20
+    assert_rows(monitor.read(), expected)
+
+
 def test_an_examples_own_label_does_not_leak_into_its_encoding(spark):
     rng = random.Random(3)
     one_off_apps = ({"bundle": str(i), "segment": rng.choice([1, 2])} for i in range(600))
@@ -166,17 +212,21 @@ def test_a_curves_third_round_is_the_auc_of_three_trees(prepared, scorer, held_o
         assert best == curve.valid_auc.argmax() + 1 == len(curve) - 3
 
 
-def test_a_curve_goes_on_past_the_first_budget_of_trees(monkeypatch, prepared, held_out):
+def test_a_fit_that_ends_before_the_curve_is_continued_not_repeated(monkeypatch, prepared, held_out):
     builder, examples = prepared
     encoded = examples.encoder.encode(builder.features(held_out)).cache()
-    boosting, never = replace(BOOSTING[3], depth=2), Stopping(max_rounds=18, patience=99)
-    trees = trees_of(examples.fit(3, replace(boosting, rounds=18)))
+    boosting, never = replace(BOOSTING[3], depth=2), Stopping(max_rounds=14, patience=99)
+    trees = trees_of(examples.fit(3, replace(boosting, rounds=14)))
     in_one_go = list(validation.auc_curve(trees, encoded, 3, examples.n_rows))
 
     monkeypatch.setattr(validation, "_TREES_PER_SCAN", 7)
-    with patch.object(TrainingSet, "fit", autospec=True, side_effect=TrainingSet.fit) as fit:
+    with (
+        patch.object(TrainingSet, "fit", return_value=examples.fit(3, replace(boosting, rounds=4))),
+        patch.object(validation, "tree_of", side_effect=validation.tree_of) as added,
+    ):
         _, curve = validation.grow_until_stalled(examples, encoded, 3, boosting, never)
-    assert fit.call_count == 2 and curve == pytest.approx(in_one_go, rel=1e-12)
+        assert TrainingSet.fit.call_count == 1 and added.call_count == 10
+    assert curve == pytest.approx(in_one_go, rel=1e-12)
 
 
 def test_cross_validation_finds_signal_and_does_not_invent_it(spark):
@@ -265,8 +315,9 @@ def test_training_reports_on_the_models_that_scoring_then_uses(spark, odd_dir, t
     # The odd log has no session of segment 5.
     for measure in ("cv_auc", "train_auc", "valid_auc"):
         assert list(report[measure].isna()) == [False, False, False, False, True]
+    folder = store.version_folder(spark, models, "v1")
     for name, n_rows in {"label_balance": 8, "leading_features": 40, "cross_validation": 5}.items():
-        assert read_output(spark, f"{models}/v1/reports", name).count() == n_rows
+        assert read_output(spark, f"{folder}/reports", name).count() == n_rows
 
     training.fit_and_save(spark, odd_dir, models, "again", 0.2, FEW_TREES)
     with patch.object(GBTClassifier, "fit", side_effect=AssertionError("scoring must not fit")):
@@ -281,3 +332,39 @@ def test_without_labelled_sessions_there_are_no_aucs_and_even_odds(spark, tmp_pa
     report = training.run_training(spark, data_dir, out, "v1", boosting=FEW_TREES)
     assert [row[3:] for row in rows_of(report)] == [(0, 0, 0, None, None, None, None)] * 5
     assert_rows(run_scoring(spark, data_dir, out, "v1", out), [(1, *[0.5] * 5)])
+
+
+def test_commands_from_training_to_audiences_on_csv_input(spark, odd_dir, tmp_path):
+    data_dir, models = made_up.export_as_csv(odd_dir, tmp_path / "in"), str(tmp_path / "models")
+
+    def run(job, *options):
+        main([job, "--input", data_dir, "--output", models, *options])
+
+    no_folds = literal_rows(spark, [], validation.CROSS_VALIDATION_SCHEMA)
+    with patch.dict(BOOSTING, FEW_TREES), patch.object(training, "cross_validate", lambda *_: no_folds):
+        run("train")
+        first = store.version_folder(spark, models, "v1")
+        with stop_at_call(training, "store_output", afterwards=True), pytest.raises(Stopped):
+            run("train")
+        with patch.object(retraining, "is_better", return_value=True):
+            run("retrain", "--version", "v2")
+    assert store.version_folder(spark, models, "v1") == first
+    assert store.version_in_force(spark, models) == "v2"
+    with pytest.raises(ValueError, match="in force"):
+        run("retrain", "--version", "v2")
+
+    run("score", "--models", models)
+    run("audiences", "--models", models)
+    scores = read_output(spark, models, "predictions", f"id bigint, {PROBABILITIES_SCHEMA}").collect()
+    thresholds = dict(read_output(spark, f"{models}/v2", "thresholds")["segment", "threshold"].collect())
+    assert thresholds.pop(5) is None
+    members = [(row.id, s, row[s]) for row in scores for s in thresholds if row[s] >= thresholds[s]]
+    audiences = read_output(spark, models, "audiences")
+    assert_rows(audiences["session_id", "segment", "probability"], members)
+
+
+@pytest.mark.parametrize(
+    ("new", "promoted"), [((0.9, 0.6), True), ((0.7, 0.7), False), ((1.0, None), False)]
+)
+def test_only_a_strictly_better_and_fully_measured_version_is_promoted(new, promoted):
+    assert retraining.is_better(new, (0.7, 0.7)) is promoted

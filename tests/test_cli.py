@@ -8,17 +8,21 @@ import pyarrow.parquet
 import pytest
 
 from sessionlens.cli import main
+from sessionlens.operators.imputation import fit_modes
+from sessionlens.plans import clustering
 from sessionlens.plans.backfill import read_daily_features
-from sessionlens.plans.merging import place_table
+from sessionlens.plans.merging import place_table, session_log
+from sessionlens.plans.mode_refresh import ModeState
 from sessionlens.queries.baseline import BASELINE_PREDICT_SQL
-from sessionlens.queries.merging import MERGE_SETTLEMENT_EDITION_SQL
+from sessionlens.queries.merging import MERGE_SETTLEMENT_EDITION_SQL, UPSERT_SESSIONS_SQL
 from sessionlens.queries.streams import DELIVERY_TAGS_SQL
 from sessionlens.runtime import shared_folder
 from sessionlens.schemas import PROBABILITIES_SCHEMA
-from sessionlens.sources.tables import read_output
+from sessionlens.sources.tables import read_input, read_output
 from sessionlens.streaming.jobs import tag_table
 from tests import made_up
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
+from tests.faults import Stopped, stop_at_call
 
 
 def run(*arguments) -> None:
@@ -60,6 +64,29 @@ def test_an_edition_is_merged_from_its_files(spark, odd_dir, tmp_path):
     assert_matches_sql(merged, MERGE_SETTLEMENT_EDITION_SQL, odd_dir)
 
 
+def test_the_feed_is_merged_and_a_log_is_counted_into_the_modes(spark, odd_dir, tmp_path):
+    run("merge-feed", "--input", odd_dir, "--output", tmp_path)
+    merged = session_log(spark, str(tmp_path)).read().groupBy("action").count()
+    counted = f"SELECT action, count(*) AS count FROM ({UPSERT_SESSIONS_SQL}) GROUP BY action"
+    assert_matches_sql(merged, counted, odd_dir)
+    run("refresh-modes", "--input", odd_dir, "--output", tmp_path, "--log", "test", "--batch", "b")
+    modes = fit_modes([read_input(spark, odd_dir, "test_sessions")]).dropna(thresh=2)
+    assert_rows(ModeState(spark, str(tmp_path)).modes.read(), modes.collect())
+
+
+def test_a_stopped_fit_leaves_the_earlier_topics_in_force(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "out")
+    folders = ("--input", made_up.export_as_csv(odd_dir, tmp_path / "in"), "--output", out)
+    run("cluster", *folders, "--topics", 3, "--passes", 1)
+    first = clustering.fit_in_force(spark, out)
+    for job in (("cluster", "--from-snapshot", "--passes", 1), ("refresh-topics",)):
+        with stop_at_call(clustering, "store_fit", afterwards=True), pytest.raises(Stopped):
+            run(*job, *folders)
+    assert clustering.fit_in_force(spark, out) == first
+    run("assign-topics", *folders, "--models", out)
+    assert {len(row.mixture) for row in read_output(spark, out, "session_topics").collect()} == {3}
+
+
 def test_a_backfill_keeps_to_its_date_range(spark, odd_dir, tmp_path):
     dates = ("--first-date", "2021-08-25", "--last-date", "2021-08-31")
     run("backfill", "--input", odd_dir, "--output", tmp_path, *dates)

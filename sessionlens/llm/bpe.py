@@ -20,7 +20,7 @@ from sessionlens.llm.merge_table import MergeTable
 from sessionlens.llm.ragged import Ragged, offsets_of
 from sessionlens.llm.tokenizing import TOKEN_ID, WordCache, has_plain_added_tokens, read_spec
 
-# Byte-level vocabularies spell printable Latin-1 bytes as themselves, and the others from U+0100 on.
+# Byte-level vocabularies spell printable Latin-1 bytes as themselves, and others from U+0100 on.
 _PRINTABLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
 _UNPRINTABLE = sorted(set(range(256)) - set(_PRINTABLE))
 _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {

@@ -10,7 +10,7 @@ is equally long with both, and every byte saved is evidence.
 
 import re
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -108,7 +108,7 @@ class CompressionModel:
 
 
 def _is_typical(counts: pd.DataFrame) -> pd.Series:
-    """Whether a word or its stem is far likelier in toxic text, and the word not plainly ordinary."""
+    """Whether a word or its stem is far likelier in toxic text, unless the word is ordinary."""
     seen = counts[["toxic", "ordinary"]]
     shares = (seen.sum() + 1) / (seen.sum().sum() + 2)
 
@@ -154,9 +154,10 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
 
 
-def _best_cutoff(evidence: np.ndarray, is_toxic: np.ndarray, weights: Sequence[float]) -> float:
+def _best_cutoff(evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> float:
     """The cutoff with the least weight of errors, midway in its gap on the scale of the score."""
-    levels, level = np.unique(np.log1p(np.append(evidence, evidence.max() + 1)), return_inverse=True)
+    scaled = np.log1p(np.append(evidence, evidence.max() + 1))
+    levels, level = np.unique(scaled, return_inverse=True)
     errors_above = np.bincount(level[:-1], np.where(is_toxic, 1, -1) * weights).cumsum()
     best = np.argmin(errors_above)
     return float(np.expm1(levels[best : best + 2].mean()))

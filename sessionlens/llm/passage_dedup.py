@@ -114,7 +114,8 @@ def _between(spans: Column, data: Column, whole_characters: bool) -> Column:
         def gap(start: Column, stop: Column) -> Column:
             if whole_characters:
                 start, stop = _on_boundary(content, start, 1), _on_boundary(content, stop, -1)
-            return F.substring(content, start + 1, F.greatest(stop - start, F.lit(0))).cast("string")
+            length = F.greatest(stop - start, F.lit(0))
+            return F.substring(content, start + 1, length).cast("string")
 
         return F.array_join(F.zip_with(starts, stops, gap), "")
 

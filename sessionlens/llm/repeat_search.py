@@ -58,7 +58,8 @@ class RepeatSearch:
         anchors, blocks = receive(packets, _ANCHOR)
         _, which = np.unique(anchors["tag"], return_inverse=True)
         totals = np.bincount(which, anchors["count"])
-        verdicts = np.select([totals > self.crowded_above, totals > 1], [_CROWDED, _SHARED], _UNIQUE)
+        is_crowded = totals > self.crowded_above
+        verdicts = np.select([is_crowded, totals > 1], [_CROWDED, _SHARED], _UNIQUE)
         return send(verdicts.astype(_VERDICT)[which], blocks, _number(packets))
 
     def offer_fragments(self, block: pa.Table, packets: pa.Table) -> pa.Table:

@@ -126,7 +126,7 @@ def anchor_visits(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
     word, flip = F.col("word"), F.col("flip")
     return (
-        fingerprints.select("fingerprint", "node", F.explode(F.array(half(0), half(1))).alias("word"))
+        fingerprints.withColumn("word", F.explode(F.array(half(0), half(1))))
         .withColumn("flip", F.explode(flips_by_syndrome[_syndrome(word)]))
         .select(
             word.bitwiseXOR(flip).alias("anchor"),

@@ -16,7 +16,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from sessionlens.llm.ragged import offsets_of, ranges
 
 
-def cut_strings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+def cut_strings(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int
+) -> np.ndarray:
     """Parts of ``data`` as rows of ``width`` zero-padded bytes followed by their length.
 
     Such rows compare as their strings do, even where those hold zero bytes.

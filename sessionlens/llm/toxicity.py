@@ -75,7 +75,8 @@ def score(documents: DataFrame, model: CompressionModel) -> DataFrame:
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.array(1 / (1 + np.exp(-model.log_odds(_evidence(model, texts)))))
 
-    scored = documents.withColumn("score", toxicity(text_or_empty()))
+    # Marked thus, the function is neither run twice nor moved in front of a repartition.
+    scored = documents.withColumn("score", toxicity.asNondeterministic()(text_or_empty()))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -19,7 +19,13 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.llm.corpus import ascii_lower, count_blocks, let, limit_arrow_batches, text_or_empty
+from sessionlens.llm.corpus import (
+    ascii_lower,
+    count_blocks,
+    let,
+    limit_arrow_batches,
+    text_or_empty,
+)
 from sessionlens.llm.ragged import ranges, run_bounds
 from sessionlens.runtime import materialize, new_work_folder
 from sessionlens.sources.files import write_bytes
@@ -27,6 +33,7 @@ from sessionlens.sources.files import write_bytes
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_PRECEDENCE = (("length", "descending"), ("blocks", "descending"), ("rule", "ascending"))
 
 
 def url_host(url: Column) -> Column:
@@ -143,9 +150,8 @@ def probe(indexes: Iterable[pa.RecordBatch], candidates: pa.ListArray) -> pa.Str
         hits.append(found.filter(pc.equal(found["rule"], keys.take(asked))))
 
     fitting = pa.Table.from_batches(hits)
-    order = {"row": "ascending", "length": "descending", "blocks": "descending", "rule": "ascending"}
     fitting = fitting.append_column("length", pc.utf8_length(fitting["rule"]))
-    fitting = fitting.sort_by(list(order.items()))
+    fitting = fitting.sort_by([("row", "ascending"), *_PRECEDENCE])
     judged = fitting["row"].to_numpy()
     leaders = run_bounds(judged)[:-1]
     best = np.full(len(candidates), -1)

@@ -41,7 +41,7 @@ CLASHING_NAMES = (
 def prose(seed: int, n_words: int) -> str:
     """Pronounceable nonsense, with a few letters that take two bytes."""
     rng = random.Random(seed)
-    syllables = ["an", "é", "the", "or", "ing", "ße", "lu", "Ka", "mi", "on", "re", "ñu", "st", "ha"]
+    syllables = "an é the or ing ße lu Ka mi on re ñu st ha".split()
     words = ("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n_words))
     return " ".join(words)
 
@@ -58,7 +58,8 @@ def with_odd_rows(rows: Sequence[Row]) -> list[Row]:
     """The rows, then odd texts, a very long one, a repeated row, a repeated id and null ids."""
     odd = [(-5 + 2**40 * place, text) for place, text in enumerate(ODD_TEXTS)]
     shared_id = [rows[0], (rows[1][0], prose(-1, 40))]
-    return [*rows, *odd, (2**62 + 1, prose(-2, 70_000)), *shared_id, (None, rows[0][1]), (None, None)]
+    no_id = [(None, rows[0][1]), (None, None)]
+    return [*rows, *odd, (2**62 + 1, prose(-2, 70_000)), *shared_id, *no_id]
 
 
 def documents(spark: SparkSession, rows: Iterable[Row], n_partitions: int = 3) -> DataFrame:

@@ -90,7 +90,8 @@ def test_only_wrong_proposals_fail_the_check(choices, words):
 
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_decoding_unknown_ids_and_broken_characters(spark, name):
-    rows = [[], [10**6, 5, 2**32 - 1], [127, 158, 222, 64], np.random.default_rng(4).integers(0, 300, 99)]
+    random_bytes = np.random.default_rng(4).integers(0, 300, 99)
+    rows = [[], [10**6, 5, 2**32 - 1], [127, 158, 222, 64], random_bytes]
     table = literal_rows(spark, [(None,), *((packed(ids),) for ids in rows)], "token_ids binary")
     expected = [(encoders(name)[0].decode(list(ids), False),) for ids in [[], *rows]]
     assert_rows(bpe.decode(table, tokenizer_file(name)).select("decoded_text"), expected)
@@ -109,7 +110,7 @@ def test_vocabularies_that_cannot_be_applied_by_words(spark, tmp_path):
 
 def test_query_equals_the_library(spark, small_dir):
     expected = []
-    for doc_id, text in read_table(spark, small_dir, "documents").select("doc_id", "text").collect():
+    for doc_id, text in read_table(spark, small_dir, "documents")["doc_id", "text"].collect():
         ids, decoded = by_library(encoders(queries.WORD_VOCABULARY)[0], text)
         digests = [hashlib.sha256(data).hexdigest() for data in (ids, decoded.encode())]
         expected.append((doc_id, len(ids) // 4, *digests))

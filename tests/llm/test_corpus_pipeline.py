@@ -17,8 +17,8 @@ FOOTER, PASSAGE = "Subscribe to our made-up newsletter", f"[{prose(-7, 60)}]"
 def run(spark, folder, rows):
     table = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     table.write.parquet(f"{folder}/documents.parquet")
-    labels = literal_rows(spark, [(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int")
-    labels.write.parquet(f"{folder}/labels.parquet")
+    labels = [(i, int(i % 5 == 0)) for i in range(200)]
+    literal_rows(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     return table.columns, corpus_pipeline.run(spark, str(folder), f"{folder}/out").collect()
 
 

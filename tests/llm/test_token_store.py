@@ -69,8 +69,12 @@ def test_damaged_files_are_refused():
 
 def test_round_trip_of_odd_rows_in_many_files(spark, tmp_path, path, ids_of):
     folder, rows = str(tmp_path / "a é"), with_odd_rows([(i, prose(i, 50)) for i in range(60)])
-    layout = {"spark.sql.execution.arrow.maxRecordsPerBatch": "4", "spark.sql.shuffle.partitions": "3"}
-    with session_settings(spark, layout | {"spark.sql.adaptive.enabled": "false"}):
+    layout = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "4",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with session_settings(spark, layout):
         token_store.write_tokens(documents(spark, rows), folder, path, 2, file_tokens=1000)
     assert token_store.read_manifest(spark, folder).count() > 5
     stored = token_store.read_tokens(spark, folder).toArrow().sort_by("start")

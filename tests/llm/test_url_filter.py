@@ -19,8 +19,8 @@ ODD_URLS = [
     None, "", "example.org/es/", "://", "http://example.org", "http://example.org?x=/es/",
     "HTTP://WWW.EXAMPLE.ORG/es/A", "http://example.org/ES/", "http://notexample.org/es/",
     "http://example.org:80/es/", "http://É.org/é#x", "http://a.org./", "http://.org/", "x://org/",
-    "http://a.net/?u=http://b.com/de/", "http://a.com/de/\nb", "http://a.com/de", "http://b.com/fr/",
-    "http://" + "a." * 5000 + "example.org/en/1" + "x" * 50_000,
+    "http://a.net/?u=http://b.com/de/", "http://a.com/de/\nb", "http://a.com/de",
+    "http://b.com/fr/", "http://" + "a." * 5000 + "example.org/en/1" + "x" * 50_000,
 ]
 
 
@@ -63,8 +63,8 @@ def test_many_rules_in_several_files(spark):
 def test_odd_rules(spark):
     rules = [(None, "/", "block"), ("", "", "block"), ("A.net", None, "block"), ("org", "/", "?")]
     _, judged = judge(spark, [None, "http://a.net", "http://b.org/"], rules)
-    expected = [("", "", None, "allow"), ("a.net", "", "a.net", "block"), ("b.org", "/", None, "allow")]
-    assert_rows(judged, expected)
+    allowed = [("", "", None, "allow"), ("b.org", "/", None, "allow")]
+    assert_rows(judged, [*allowed, ("a.net", "", "a.net", "block")])
 
 
 @pytest.mark.parametrize(("urls", "rules"), [([], queries.URL_RULES), (ODD_URLS, [])])

@@ -235,7 +235,7 @@ def _run_passes(
 def _first_weights(
     routes: DataFrame, settings: TopicSettings, earlier: TopicModel | None
 ) -> tuple[DataFrame, int]:
-    """Weights from 0.5 to 1.5 by seed, topic and term, plus any earlier ones; and the term count."""
+    """Weights from 0.5 to 1.5 by seed, topic and term, plus earlier ones; and the term count."""
     seeds = (F.lit(f"topic:{settings.seed}:{topic}") for topic in range(settings.n_topics))
     start = (
         routes.select("term")

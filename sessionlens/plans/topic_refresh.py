@@ -22,8 +22,9 @@ def run_topic_refresh(spark: SparkSession, input_dir: str, model_dir: str) -> Da
     step, and the old folder stays as it is. The result is the summary, with each topic's ``drift``.
     """
     old = TopicModel.load(spark, clustering.fit_in_force(spark, model_dir))
-    log = corrected_log(*(read_input(spark, input_dir, n) for n in ("train_sessions", "session_feed")))
-    documents = clustering.documents_of(clustering.describe(clean_sessions(log), input_dir))
+    log, feed = (read_input(spark, input_dir, name) for name in ("train_sessions", "session_feed"))
+    cleaned = clean_sessions(corrected_log(log, feed))
+    documents = clustering.documents_of(clustering.describe(cleaned, input_dir))
     fitted = TopicModel.fit(documents, old.settings, start=old)
 
     n_new, n_lost, n_old, divergences = topic_reports.compare_fits(

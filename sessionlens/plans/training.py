@@ -107,7 +107,9 @@ def run_training(
         reports = f"{folder}/{REPORTS}"
         write_output(label_balance(split), reports, "label_balance")
         aucs, folds = run_together(
-            spark, lambda: final_models(folder), lambda: cross_validate(examples, boosting, stopping)
+            spark,
+            lambda: final_models(folder),
+            lambda: cross_validate(examples, boosting, stopping),
         )
         write_output(folds, reports, "cross_validation")
         return store_output(_auc_report(aucs, folds, boosting), reports, "auc")

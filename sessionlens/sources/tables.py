@@ -70,8 +70,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
         raw = fenced(raw)
     typed = raw.select(*map(_typed, schema))
     for name in set(schema.names) & set(REQUIRED_COLUMNS):
-        check = F.assert_true(F.col(name).isNotNull(), f"{path} has a row without a readable {name}")
-        typed = typed.where(check.isNull())
+        complaint = f"{path} has a row without a readable {name}"
+        typed = typed.where(F.assert_true(F.col(name).isNotNull(), complaint).isNull())
     return typed
 
 

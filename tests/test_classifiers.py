@@ -130,7 +130,7 @@ def test_a_resumed_stream_scores_each_delivery_as_a_batch_does(spark, scorer, od
     assert rows_of(model_score_table(spark, out).read()) == rows_of(in_one_batch)
 
 
-def test_a_resumed_monitor_reports_first_scores_against_last_labels(spark, scorer, odd_dir, tmp_path):
+def test_a_resumed_monitor_sets_first_scores_by_last_labels(spark, scorer, odd_dir, tmp_path):
     log, out = read_input(spark, odd_dir, "train_sessions"), str(tmp_path)
     over_days = F.expr("received_at + make_dt_interval(pmod(hash(delivery_id), 4))")
     deliveries = read_input(spark, odd_dir, "session_feed").withColumn("received_at", over_days)
@@ -141,7 +141,8 @@ def test_a_resumed_monitor_reports_first_scores_against_last_labels(spark, score
     monitor.start(feed, scorer, log).awaitTermination()
 
     scored = scorer.score(deliveries.join(log, "session_id", "anti")).toArrow().to_pandas()
-    by_session = scored.sort_values(["session_id", "received_at", "delivery_id"]).groupby("session_id")
+    in_order = scored.sort_values(["session_id", "received_at", "delivery_id"])
+    by_session = in_order.groupby("session_id")
     sessions = by_session.nth(0).assign(segment=by_session.nth(-1).segment.to_numpy())
     expected = []
     for (day, rows), s in product(sessions.groupby(sessions.received_at.dt.date), SEGMENTS):
@@ -212,7 +213,7 @@ def test_a_curves_third_round_is_the_auc_of_three_trees(prepared, scorer, held_o
         assert best == curve.valid_auc.argmax() + 1 == len(curve) - 3
 
 
-def test_a_fit_that_ends_before_the_curve_is_continued_not_repeated(monkeypatch, prepared, held_out):
+def test_a_fit_that_ends_too_soon_is_continued_not_repeated(monkeypatch, prepared, held_out):
     builder, examples = prepared
     encoded = examples.encoder.encode(builder.features(held_out)).cache()
     boosting, never = replace(BOOSTING[3], depth=2), Stopping(max_rounds=14, patience=99)
@@ -341,7 +342,10 @@ def test_commands_from_training_to_audiences_on_csv_input(spark, odd_dir, tmp_pa
         main([job, "--input", data_dir, "--output", models, *options])
 
     no_folds = literal_rows(spark, [], validation.CROSS_VALIDATION_SCHEMA)
-    with patch.dict(BOOSTING, FEW_TREES), patch.object(training, "cross_validate", lambda *_: no_folds):
+    with (
+        patch.dict(BOOSTING, FEW_TREES),
+        patch.object(training, "cross_validate", return_value=no_folds),
+    ):
         run("train")
         first = store.version_folder(spark, models, "v1")
         with stop_at_call(training, "store_output", afterwards=True), pytest.raises(Stopped):
@@ -355,10 +359,10 @@ def test_commands_from_training_to_audiences_on_csv_input(spark, odd_dir, tmp_pa
 
     run("score", "--models", models)
     run("audiences", "--models", models)
-    scores = read_output(spark, models, "predictions", f"id bigint, {PROBABILITIES_SCHEMA}").collect()
-    thresholds = dict(read_output(spark, f"{models}/v2", "thresholds")["segment", "threshold"].collect())
-    assert thresholds.pop(5) is None
-    members = [(row.id, s, row[s]) for row in scores for s in thresholds if row[s] >= thresholds[s]]
+    scores = read_output(spark, models, "predictions", f"id bigint, {PROBABILITIES_SCHEMA}")
+    bars = dict(rows_of(read_output(spark, f"{models}/v2", "thresholds")["segment", "threshold"]))
+    assert bars.pop(5) is None
+    members = [(row.id, s, row[s]) for row in scores.collect() for s in bars if row[s] >= bars[s]]
     audiences = read_output(spark, models, "audiences")
     assert_rows(audiences["session_id", "segment", "probability"], members)
 

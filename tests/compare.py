@@ -8,14 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sessionlens.schemas import INPUT_TABLES
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of ``sql`` in an in-process DuckDB with the input tables as views."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

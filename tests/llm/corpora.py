@@ -2,10 +2,7 @@
 
 import random
 from collections.abc import Iterable, Sequence
-from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,13 +65,6 @@ def documents(spark: SparkSession, rows: Iterable[Row], n_partitions: int = 3) -
     return table.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
 
 
-def run_sql(sql: str, data_dir: str, table: str) -> pa.Table:
-    """The result of ``sql`` in an in-process DuckDB with one table as a view."""
-    with duckdb.connect() as connection:
-        connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
-        return pa.table(connection.sql(sql))
-
-
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

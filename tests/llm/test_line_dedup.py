@@ -7,8 +7,8 @@ import pytest
 
 from sessionlens.llm import queries
 from sessionlens.llm.line_dedup import dedup_lines, keep_bitmaps
-from tests.compare import assert_rows, rows_of
-from tests.llm.corpora import documents, plan_of, prose, run_sql, with_odd_rows
+from tests.compare import assert_matches_sql, assert_rows
+from tests.llm.corpora import documents, plan_of, prose, with_odd_rows
 
 FOOTER = "All rights reserved by nobody"
 
@@ -68,5 +68,5 @@ def test_empty_table(spark):
 
 
 def test_query_matches_sql(spark, medium_dir):
-    expected = run_sql(queries.DEDUPLICATED_LINES_SQL, medium_dir, "documents")
-    assert_rows(queries.deduplicated_lines(spark, medium_dir), rows_of(expected))
+    kept = queries.deduplicated_lines(spark, medium_dir)
+    assert_matches_sql(kept, queries.DEDUPLICATED_LINES_SQL, medium_dir)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from sessionlens.llm import queries
 from sessionlens.llm.url_filter import RuleIndex, probe
 from sessionlens.runtime import literal_rows
-from tests.compare import assert_rows, rows_of
-from tests.llm.corpora import documents, plan_of, run_sql
+from tests.compare import assert_matches_sql, assert_rows
+from tests.llm.corpora import documents, plan_of
 
 RULE_SCHEMA = "host string, path string, verdict string"
 
@@ -82,4 +82,4 @@ def test_query_matches_sql_without_a_shuffle(spark, medium_dir):
     verdicts = queries.url_verdicts(spark, medium_dir)
     assert "Exchange" not in plan_of(verdicts)
     assert plan_of(verdicts).count("best_rule(") == 1
-    assert_rows(verdicts, rows_of(run_sql(queries.URL_VERDICTS_SQL, medium_dir, "pages")))
+    assert_matches_sql(verdicts, queries.URL_VERDICTS_SQL, medium_dir)

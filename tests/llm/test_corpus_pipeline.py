@@ -11,7 +11,7 @@ from sessionlens.runtime import literal_rows
 from sessionlens.sources.tables import read_output
 from tests.llm.corpora import documents, insulting, prose, with_odd_rows
 
-FOOTER, PASSAGE = "Subscribe to our made-up newsletter", f"[{prose(-7, 60)}]"
+FOOTER, PASSAGE = "Subscribe to our made-up newsletter", f"[{prose(999, 60)}]"
 
 
 def run(spark, folder, rows):

@@ -68,19 +68,20 @@ def _contracted(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame, key: str) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low")).toDF(key, "least")
+    # Spark splits a skewed join only if both sides come straight from a shuffle, hence the hint.
+    return links.groupBy("high").agg(F.min("low")).toDF(key, "least").hint("rebalance")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = links.join(_least_neighbours(links, "high").hint("rebalance"), "high")
+    joined = links.join(_least_neighbours(links, "high"), "high")
     return joined.select(moved.alias("high"), F.col("least").alias("low"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its least one."""
-    joined = links.join(_least_neighbours(links, "low").hint("rebalance"), "low", "left")
+    joined = links.join(_least_neighbours(links, "low"), "low", "left")
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 

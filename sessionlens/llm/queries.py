@@ -55,7 +55,7 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the lines that three or more documents share from all but the last of them."""
-    kept = line_dedup.dedup_lines(read_documents(spark, data_dir))
+    kept = line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
     return kept.select("doc_id", "n_lines", "n_dropped", digest)
 

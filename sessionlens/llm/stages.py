@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> Data
 
 def drop_shared_lines(_spark: SparkSession, documents: DataFrame, _data_dir: str) -> DataFrame:
     """Remove boilerplate lines. Every document stays, even if no line is left."""
-    return _rewritten(spread(documents), line_dedup.dedup_lines)
+    return _rewritten(documents, line_dedup.dedup_lines)
 
 
 def drop_near_duplicates(_spark: SparkSession, documents: DataFrame, _data_dir: str) -> DataFrame:

@@ -9,10 +9,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from sessionlens.llm.ragged import Ragged, ranges, run_bounds
+from sessionlens.llm.ragged import HASH_MULTIPLIER, Ragged, mixed, ranges, run_bounds
 
 _WORD_BYTES = 8
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # Windows are hashed in strides that fit a processor cache. The low bits of a hash hold its place.
 _STRIDE = 2**14
@@ -68,13 +67,7 @@ def _word_offsets(length: int) -> list[int]:
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    words, hashes = _words(data), np.zeros(len(starts), np.uint64)
-    for offset in _word_offsets(length):
-        hashes ^= words[starts + offset]
-        for _ in range(2):
-            hashes *= _ODD_MULTIPLIER
-            hashes ^= hashes >> 32
-    return hashes
+    return mixed(_words(data)[starts + offset] for offset in _word_offsets(length))
 
 
 def _anchors(data: np.ndarray, window: int) -> np.ndarray:
@@ -88,7 +81,7 @@ def _anchors(data: np.ndarray, window: int) -> np.ndarray:
         least = np.zeros(n_anchors, np.uint64)
         for offset in _word_offsets(length):
             least ^= words[offset : offset + n_anchors]
-            least *= _ODD_MULTIPLIER
+            least *= HASH_MULTIPLIER
         least = least & ~_PLACE_MASK | places[:n_anchors]
         covered = 1
         while step := min(covered, window - length + 1 - covered):

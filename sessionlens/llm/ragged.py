@@ -1,11 +1,15 @@
 """Rows of differing length as flat NumPy arrays, and the index arithmetic that goes with them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+
+# 2**64 divided by the golden ratio, the usual multiplier for hashing integers.
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -75,3 +79,27 @@ def slices_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices whose ``sizes`` pass ``budget`` by less than their last item."""
     for start, stop in pairwise(run_bounds(offsets_of(sizes)[:-1] // budget).tolist()):
         yield slice(start, stop)
+
+
+def cut_strings(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int
+) -> np.ndarray:
+    """Parts of ``data`` as rows of ``width`` zero-padded bytes followed by their length.
+
+    Such rows compare as their strings do, even where those hold zero bytes.
+    """
+    rows = sliding_window_view(np.pad(data, (0, width + 1)), width + 1)[starts]
+    rows *= np.tri(width + 1, k=-1, dtype=np.uint8)[lengths]
+    rows[:, -1] = lengths
+    return rows
+
+
+def mixed(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """A hash of each row of these columns of unsigned 64-bit words."""
+    hashes = np.uint64(0)
+    for words in columns:
+        hashes = hashes ^ words
+        for _ in range(2):
+            hashes *= HASH_MULTIPLIER
+            hashes ^= hashes >> 32
+    return hashes

@@ -11,22 +11,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from sessionlens.llm.ragged import offsets_of, ranges
-
-
-def cut_strings(
-    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int
-) -> np.ndarray:
-    """Parts of ``data`` as rows of ``width`` zero-padded bytes followed by their length.
-
-    Such rows compare as their strings do, even where those hold zero bytes.
-    """
-    rows = sliding_window_view(np.pad(data, (0, width + 1)), width + 1)[starts]
-    rows *= np.tri(width + 1, k=-1, dtype=np.uint8)[lengths]
-    rows[:, -1] = lengths
-    return rows
+from sessionlens.llm.ragged import cut_strings, offsets_of, ranges
 
 
 @dataclass(frozen=True)

@@ -18,8 +18,8 @@ from sessionlens.llm.passage_dedup import (
     remove_spans,
     repeated_spans,
 )
-from sessionlens.llm.ragged import offsets_of
-from sessionlens.llm.suffix_array import EnhancedSuffixArray, cut_strings
+from sessionlens.llm.ragged import cut_strings, offsets_of
+from sessionlens.llm.suffix_array import EnhancedSuffixArray
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, prose, with_odd_rows
 

@@ -1,7 +1,7 @@
 """Shuffling many small records as few compressed rows, one for each pair of sender and receiver."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -9,26 +9,39 @@ import zstandard
 
 from sessionlens.llm.ragged import run_bounds
 
-PACKET_SCHEMA = "receiver long, sender long, records binary"
-_ARROW_SCHEMA = pa.schema({"receiver": pa.int64(), "sender": pa.int64(), "records": pa.binary()})
+PACKET_SCHEMA = "receiver long, sender long, texts binary, numbers binary"
+_ARROW_SCHEMA = pa.schema(
+    {"receiver": pa.int64(), "sender": pa.int64(), "texts": pa.binary(), "numbers": pa.binary()}
+)
 
 
 def send(records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
-    """A packet for each run of structured ``records`` that have the same receiver."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+    """A packet for each run of structured ``records`` that have the same receiver.
+
+    A leading field ``text`` is compressed as text. Of the other fields, like bytes of all records
+    are stored together, which lets the constant ones vanish.
+    """
+    compress = zstandard.ZstdCompressor().compress
+    rows = records.view(np.uint8).reshape(-1, records.itemsize)
+    texts, numbers = np.hsplit(rows, [_text_bytes(records.dtype)])
     bounds = run_bounds(receivers)
-    # Like bytes of all records are stored together, which lets the constant ones vanish.
-    columns = records.view(np.uint8).reshape(-1, records.itemsize).T
-    packed = [compress(columns[:, a:b].tobytes()) for a, b in pairwise(bounds.tolist())]
-    return pa.table([receivers[bounds[:-1]], [sender] * len(packed), packed], _ARROW_SCHEMA)
+    runs = list(starmap(slice, pairwise(bounds.tolist())))
+    columns = [
+        receivers[bounds[:-1]],
+        [sender] * len(runs),
+        [compress(texts[run].tobytes()) for run in runs],
+        [compress(numbers[run].T.tobytes()) for run in runs],
+    ]
+    return pa.table(columns, _ARROW_SCHEMA)
 
 
 def unpack(packets: pa.Table, dtype: np.dtype) -> Iterator[np.ndarray]:
     """The records of each packet in turn."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    for packed in packets["records"].to_pylist():
-        columns = np.frombuffer(decompress(packed), np.uint8).reshape(dtype.itemsize, -1)
-        yield columns.T.ravel().view(dtype)
+    decompress, width = zstandard.ZstdDecompressor().decompress, _text_bytes(dtype)
+    for parts in zip(packets["texts"].to_pylist(), packets["numbers"].to_pylist(), strict=True):
+        texts, numbers = (np.frombuffer(decompress(part), np.uint8) for part in parts)
+        numbers = numbers.reshape(dtype.itemsize - width, -1).T
+        yield np.hstack([texts.reshape(len(numbers), width), numbers]).ravel().view(dtype)
 
 
 def receive(packets: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -45,3 +58,7 @@ def records_of(dtype: np.dtype, *fields: np.ndarray) -> np.ndarray:
     for name, values in zip(dtype.names, fields, strict=True):
         records[name] = values
     return records
+
+
+def _text_bytes(dtype: np.dtype) -> int:
+    return dtype[0].itemsize if dtype.names and dtype.names[0] == "text" else 0

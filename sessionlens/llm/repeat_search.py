@@ -20,8 +20,15 @@ import pyarrow.compute as pc
 
 from sessionlens.llm.minimizers import Fragments, longest_fragment
 from sessionlens.llm.packets import receive, records_of, send, unpack
-from sessionlens.llm.ragged import Ragged, offsets_of, ranges, run_bounds, slices_within
-from sessionlens.llm.suffix_array import EnhancedSuffixArray, cut_strings
+from sessionlens.llm.ragged import (
+    Ragged,
+    cut_strings,
+    offsets_of,
+    ranges,
+    run_bounds,
+    slices_within,
+)
+from sessionlens.llm.suffix_array import EnhancedSuffixArray
 
 _ANCHOR = np.dtype([("tag", "u4"), ("count", "u4")])
 _VERDICT = np.dtype("u1")
@@ -85,7 +92,7 @@ class RepeatSearch:
         """Shard: find the maximal repeats. A block's own notes are handed back unread."""
         if (shard := _number(packets)) < 0:
             own = pa.repeat(_OWN_NOTES, len(packets))
-            return pa.table([packets["sender"], own, packets["records"]], packets.column_names)
+            return pa.table([packets["sender"], own, *packets.columns[2:]], packets.column_names)
         offers, blocks = receive(packets, self._offer_type)
         distinct, which = _merge_equal(offers)
         offer, matches = _matches_of(which, np.concatenate(list(self._matches(distinct))))

@@ -10,7 +10,7 @@ after the loss of an executor is the same block. ``RepeatSearch`` describes the
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sessionlens.llm.corpus import (
@@ -23,6 +23,8 @@ from sessionlens.llm.corpus import (
 )
 from sessionlens.llm.packets import PACKET_SCHEMA
 from sessionlens.llm.repeat_search import RepeatSearch
+from sessionlens.operators.lookup import Lookup
+from sessionlens.runtime import materialize
 
 SHORTEST_WINDOW, LONGEST_WINDOW = 16, 170
 
@@ -36,15 +38,18 @@ def maximal_repeats(
     """Every occurrence (``doc_id``, ``start``) of each repeat of at least ``min_length`` bytes.
 
     A repeat is named by its earliest occurrence and its length (``first_doc_id``, ``first_start``,
-    ``length``), and occurs ``count`` times in the corpus, all of which are listed. It is maximal
-    within the fragments around its anchor. A longer passage therefore appears as a chain of
-    overlapping repeats, which keeps the result linear in the corpus even among many near copies.
+    ``length``), and occurs ``count`` times in the corpus, all of which are listed.
+
+    Shards see a long repeat as a chain of overlapping ones, which are joined up here. A chain stays
+    divided only around an inner part that occurs in still more places. That part is then reported
+    once, not within each repeat that holds it, so the result stays linear among many near copies.
     """
     search, matched = _search(documents, min_length, block_bytes, crowded_above)
-    return matched.applyInArrow(
+    occurrences = matched.applyInArrow(
         lambda packets: search.list_occurrences(packets),
         "first_doc_id long, first_start long, length long, count long, doc_id long, start long",
     )
+    return _joined_chains(materialize(occurrences))
 
 
 def repeated_spans(
@@ -105,6 +110,26 @@ def _search(
     return search, exchange(offers, lambda packets: search.match_fragments(packets))
 
 
+def _joined_chains(occurrences: DataFrame) -> DataFrame:
+    """Make one repeat of those that overlap and occur in the same places."""
+    name, start = ["first_doc_id", "first_start", "length"], F.col("first_start")
+    place = F.xxhash64("doc_id", F.col("start") - start).cast("decimal(38)")
+    alike = Window.partitionBy("first_doc_id", "places").orderBy("first_start", "length")
+    stop = start + F.col("length")
+    reach = F.max(stop).over(alike.rowsBetween(Window.unboundedPreceding, -1))
+    chains = (
+        occurrences.groupBy(*name)
+        .agg(F.sum(place).alias("places"))
+        .withColumn("is_head", F.coalesce(start > reach, F.lit(True)))
+        .withColumn("head", F.max(F.when(F.col("is_head"), F.struct(*name))).over(alike))
+        .groupBy("first_doc_id", "places", "head")
+        .agg((F.max(stop) - F.min(start)).alias("whole_length"))
+        .select("head.*", "whole_length")
+    )
+    heads = Lookup.of(chains, name).attach(occurrences).dropna(subset="whole_length")
+    return heads.withColumn("length", F.col("whole_length")).select(*occurrences.columns)
+
+
 def _between(spans: Column, data: Column, whole_characters: bool) -> Column:
     """What lies outside the spans, as a string that need not be valid; null without spans."""
     starts = F.array_prepend(spans["stop"], F.lit(0).cast("long"))

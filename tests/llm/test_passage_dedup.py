@@ -89,6 +89,15 @@ def test_each_repeat_lists_all_its_occurrences(spark, crowded_above):
         assert expected[0] == (doc_id, start) and count == len(expected) > 1 and length >= 50
 
 
+@pytest.mark.parametrize("crowded_above", [2, 10_000])
+def test_a_long_passage_is_one_maximal_repeat(spark, crowded_above):
+    passage = prose(8, 500)
+    rows = [(1, f"a{passage}b"), (2, f"cd{passage}"), (3, f"{passage}e")]
+    found = maximal_repeats(documents(spark, rows), crowded_above=crowded_above)
+    repeat = (1, 1, len(passage.encode()), 3)
+    assert_rows(found, [(*repeat, 1, 1), (*repeat, 2, 2), (*repeat, 3, 0)])
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab\0", min_size=2, max_size=10), min_size=1, max_size=6))
 def test_the_scan_finds_exactly_the_maximal_repeats(texts):

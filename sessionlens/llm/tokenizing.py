@@ -7,7 +7,7 @@ Token ids travel through Spark as binary values of little-endian unsigned 32-bit
 import json
 import os
 from collections.abc import Callable
-from itertools import batched, chain, islice, repeat
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from sessionlens.llm.corpus import ASCII_SPACE, per_worker
-from sessionlens.llm.ragged import Ragged
+from sessionlens.llm.ragged import Ragged, cut_strings, mixed, ranges
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -27,7 +27,8 @@ _WIDE_SPACE_ENDS = [
     int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
 ]
 _IS_ASCII_SPACE = np.isin(np.arange(256), list(ASCII_SPACE.encode()))
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 128
+_KEY_WORDS, _IDS_PER_SLOT = 3, 8
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -66,38 +67,50 @@ def build_library_encoder(spec: str) -> Encode:
 
 
 class WordCache:
-    """Encodes texts word by word, and remembers the ids of the words that were used last.
+    """Encodes texts word by word, and remembers the ids of words in a table of fixed size.
 
     A word is a run of white space and what follows it up to the next. ``encode_words`` must give a
-    word the same ids alone as within a text.
+    word the same ids alone as within a text. Each word has one slot, which it takes over from the
+    word before it. Words that are too long for a slot are encoded in every batch.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Ragged], capacity: int = 600_000):
+    def __init__(self, encode_words: Callable[[list[str]], Ragged], n_slots: int = 2_000_000):
         self._encode_words = encode_words
-        self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._keys = np.zeros((n_slots, _KEY_WORDS), np.uint64)
+        self._ids = np.zeros((n_slots, _IDS_PER_SLOT), TOKEN_ID)
+        self._n_ids = np.zeros(n_slots, np.uint8)
 
     def encode(self, column: pa.Array) -> Ragged:
         """The token ids of each text."""
         texts = Ragged.from_binary(column)
         cuts = _word_bounds(texts)
         words = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        known = pa.array(self._ids_of(_as_list(words.dictionary)), pa.large_binary())
-        ids = Ragged.from_binary(known.take(words.indices), TOKEN_ID)
+        ids = Ragged.from_binary(self._ids_of(words.dictionary).take(words.indices), TOKEN_ID)
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)])
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        # Taking words out and putting them back keeps the dictionary in the order of last use.
-        known = self._known
-        ids = list(map(known.pop, words, repeat(None)))
-        new = [index for index, found in enumerate(ids) if found is None]
-        encoded = self._encode_words([words[index].decode(errors="replace") for index in new])
-        for index, found in zip(new, _as_list(encoded.to_binary()), strict=True):
-            ids[index] = found
-        for word in list(islice(known, max(0, len(known) + len(words) - self._capacity))):
-            del known[word]
-        known.update(zip(words, ids, strict=True))
-        return ids
+    def _ids_of(self, column: pa.Array) -> pa.Array:
+        words, width = Ragged.from_binary(column), 8 * _KEY_WORDS - 1
+        lengths = np.where(words.lengths <= width, words.lengths, 0)
+        keys = cut_strings(words.values, words.offsets[:-1], lengths, width).view(np.uint64)
+        slots = (mixed(keys.T) % len(self._keys)).astype(np.intp)
+        is_known = (lengths > 0) & (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        old, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        n_ids = self._n_ids[slots[old]]
+        recalled = self._ids.take(ranges(slots[old] * _IDS_PER_SLOT, n_ids))
+        unknown = column.take(new).to_numpy(zero_copy_only=False)
+        encoded = self._encode_words([word.decode(errors="replace") for word in unknown])
+        self._remember(slots[new], keys[new], encoded)
+        both = [Ragged.of_lengths(recalled, n_ids).to_binary(), encoded.to_binary()]
+        return pa.concat_arrays(both).take(np.argsort(np.append(old, new), kind="stable"))
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, ids: Ragged) -> None:
+        _, chosen = np.unique(slots, return_index=True)
+        chosen = chosen[ids.lengths[chosen] <= _IDS_PER_SLOT]
+        slots, n_ids = slots[chosen], ids.lengths[chosen]
+        self._keys[slots], self._n_ids[slots] = keys[chosen], n_ids
+        values = ids.values[ranges(ids.offsets[chosen], n_ids)]
+        self._ids.put(ranges(slots * _IDS_PER_SLOT, n_ids), values)
 
 
 def has_plain_added_tokens(settings: dict) -> bool:
@@ -124,10 +137,6 @@ def _is_plain_byte_level(settings: dict) -> bool:
     )
 
 
-def _as_list(column: pa.Array) -> list[bytes]:
-    return column.to_numpy(zero_copy_only=False).tolist()
-
-
 def _word_bounds(texts: Ragged) -> np.ndarray:
     """The bounds of the texts, and each ASCII white space that follows no white space."""
     data = texts.values

@@ -44,7 +44,7 @@ def by_library(tokenizer, text):
 @cache
 def encoders(name):
     spec = read_spec(tokenizer_file(name))
-    forgetful = WordCache(bpe.WordEncoder(spec).encode, capacity=20)
+    forgetful = WordCache(bpe.WordEncoder(spec).encode, n_slots=20)
     return Tokenizer.from_str(spec), forgetful.encode, build_library_encoder(spec)
 
 

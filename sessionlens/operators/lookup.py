@@ -111,6 +111,11 @@ def key_set(keys: DataFrame) -> DataFrame:
     return measured.table.hint("broadcast" if measured.is_small else "merge")
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """The bytes that each row of ``table`` takes in memory."""
+    return reduce(add, (_bytes(F.col(field.name), field.dataType) for field in table.schema))
+
+
 def _hot_keys(counts: DataFrame, n_pieces: int) -> DataFrame:
     """Keys with more rows than one piece of a shuffle partition, and how many pieces each fills.
 
@@ -122,7 +127,7 @@ def _hot_keys(counts: DataFrame, n_pieces: int) -> DataFrame:
 
 
 def _table_bytes(table: DataFrame) -> Column:
-    return F.sum(reduce(add, (_bytes(F.col(f.name), f.dataType) for f in table.schema)))
+    return F.sum(row_bytes(table))
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

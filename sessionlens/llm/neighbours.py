@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.llm.corpus import count_blocks
-from sessionlens.llm.ragged import run_bounds
+from sessionlens.llm.blocks import count_blocks
 from sessionlens.llm.vantage_tree import Search, VantageTree
 from sessionlens.operators.ranking import top_k
 
@@ -38,7 +37,7 @@ class NeighbourIndex:
         """Index every usable vector."""
 
         def build_tree(shard: pa.Table) -> pa.Table:
-            tree = VantageTree.build(*_one_per_id(shard), leaf_size)
+            tree = VantageTree.build(*_ids_and_vectors(shard), leaf_size)
             return shard.select(["width", "shard"])[:1].append_column("tree", [[tree.to_bytes()]])
 
         n_shards = count_blocks(vectors, F.lit(1), shard_size)
@@ -66,7 +65,7 @@ class NeighbourIndex:
             if not (len(trees) and len(block)):
                 return _FOUND.empty_table()
             tree = VantageTree.from_bytes(trees["tree"][0].as_py())
-            found = Search(tree, *_one_per_id(block), k, relaxation).neighbours()
+            found = Search(tree, *_ids_and_vectors(block), k, relaxation).neighbours()
             return pa.table(list(found), schema=_FOUND)
 
         n_blocks, cell = count_blocks(queries, F.lit(1), block_size), ("width", "shard", "block")
@@ -91,11 +90,14 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """Rows with one id become one before they are dealt, so that no id can overfill a shard."""
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
-    return vectors.where(
-        F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
-    ).select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("width"))
+    return (
+        vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0))
+        .groupBy(F.col("vec_id").cast("long").alias("vec_id"), F.size("embedding").alias("width"))
+        .agg(F.min("embedding").alias("embedding"))
+    )
 
 
 def _dealt(n_groups: int) -> Column:
@@ -106,12 +108,7 @@ def _each(n_groups: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))
 
 
-def _one_per_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    ids = rows["vec_id"].to_numpy()
+def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    rows = rows.sort_by("vec_id")
     values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    vectors = values.astype(np.float64).reshape(len(ids), -1)
-    order = np.argsort(ids)
-    if (np.diff(ids[order]) == 0).any():
-        order = np.lexsort((*vectors.T[::-1], ids))
-        order = order[run_bounds(ids[order])[:-1]]
-    return ids[order], vectors[order]
+    return rows["vec_id"].to_numpy(), values.astype(np.float64).reshape(len(rows), -1)

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.llm.corpus import count_blocks, limit_arrow_batches, text_or_empty
+from sessionlens.llm.blocks import deal
+from sessionlens.llm.corpus import limit_arrow_batches, text_or_empty
 from sessionlens.llm.ragged import Ragged, ranges
 from sessionlens.llm.tokenizing import TOKEN_ID, Encode, library_encoder
 
@@ -62,8 +63,9 @@ def pack(
     A piece has the ``token_ids`` from ``start`` of its example's ``doc_tokens``, ``length`` in all,
     of which the last ``loss_tokens`` bear loss. It lies at ``offset`` of ``sequence_id``.
 
-    Examples are dealt by hash into pools of about ``pool_bytes``, which mixes the sources. The
-    result does not depend on the layout of the input or the cluster; ties go to the smaller id.
+    Examples are dealt by hash into pools of about ``pool_bytes``, which mixes the sources and
+    spreads even one row that is repeated without end. The result does not depend on the layout of
+    the input or the cluster; ties go to the smaller id.
     """
     spark = examples.sparkSession
     limit_arrow_batches(spark)
@@ -74,12 +76,12 @@ def pack(
         text_or_empty().alias("text"),
     )
     size = F.octet_length("prompt") + F.octet_length("text") + _BYTES_PER_EXAMPLE
-    pool = F.pmod(F.xxhash64(*rows.columns), F.lit(count_blocks(rows, size, pool_bytes)))
+    pools, _ = deal(rows, rows.columns, size, pool_bytes)
 
     def pack_pool(members: pa.Table) -> pa.Table:
         return _pack_pool(members, encoder(), end_id, limits, max_padding)
 
-    return rows.withColumn("pool", pool).groupBy("pool").applyInArrow(pack_pool, _PIECE_SCHEMA)
+    return pools.groupBy("block").applyInArrow(pack_pool, _PIECE_SCHEMA)
 
 
 def place(
@@ -132,7 +134,7 @@ def _pack_pool(
             "length": length,
             "loss_tokens": n_loss,
             "doc_tokens": tokens.lengths[example],
-            "sequence_id": members["pool"][0].as_py() * _SEQUENCES_PER_POOL + sequence,
+            "sequence_id": members["block"][0].as_py() * _SEQUENCES_PER_POOL + sequence,
             "offset": offset,
             "token_ids": Ragged.of_lengths(ids, length).to_binary(),
         }

@@ -19,13 +19,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.llm.corpus import (
-    ascii_lower,
-    count_blocks,
-    let,
-    limit_arrow_batches,
-    text_or_empty,
-)
+from sessionlens.llm.blocks import count_blocks
+from sessionlens.llm.corpus import ascii_lower, let, limit_arrow_batches, text_or_empty
 from sessionlens.llm.ragged import ranges, run_bounds
 from sessionlens.runtime import materialize, new_work_folder
 from sessionlens.sources.files import write_bytes

@@ -1,9 +1,8 @@
-"""What the operators share on the Spark side: text expressions, blocks and per-document joins."""
+"""What the operators share on the Spark side: text expressions and per-document joins."""
 
 import string
 import uuid
 from collections.abc import Callable
-from math import ceil
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +43,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def take_text_out(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all else as one ``row``, where no name can clash with another."""
+    return documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.col("text").cast("string").alias("text"),
+        F.struct("*").withField("text", F.lit("")).alias("row"),
+    )
+
+
+def put_text_back(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Undo ``take_text_out``, and add or replace the given ``columns``."""
+    fields = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names}
+    fields |= {"text": F.col("text"), **columns}
+    return rows.select(*(value.alias(name) for name, value in fields.items()))
+
+
 def document_key() -> list[Column]:
     """What decisions are filed under. The hash keeps different texts with one id apart."""
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
@@ -66,12 +81,6 @@ def with_decision(documents: DataFrame, decisions: DataFrame, name: str) -> Data
     )
 
 
-def count_blocks(rows: DataFrame, size: Column, block_size: int) -> int:
-    """Into how many blocks the rows must be dealt for ``size`` to add up to ``block_size`` each."""
-    ((total,),) = rows.agg(F.sum(size)).collect()
-    return max(1, ceil((total or 0) / block_size))
-
-
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Hand texts to Python a few megabytes at a time, unless the session has chosen a size."""
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:

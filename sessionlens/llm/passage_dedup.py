@@ -3,27 +3,29 @@
 Texts are UTF-8 bytes, null is empty, and no match crosses the end of a text. Rows with one id count
 as one document, so they take nothing from each other. Rows without an id take no part.
 
-The texts are shuffled once, into blocks by a hash of their key, so a block that is computed again
-after the loss of an executor is the same block. ``RepeatSearch`` describes the steps.
+The rows are shuffled once, into blocks by a hash of their id and text, and every step reads that
+one shuffle. A block that is computed again after the loss of an executor is the same block.
+``RepeatSearch`` describes the steps.
 """
 
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from sessionlens.llm.blocks import deal
 from sessionlens.llm.corpus import (
-    count_blocks,
-    document_key,
     let,
     limit_arrow_batches,
+    put_text_back,
+    take_text_out,
     text_or_empty,
-    with_decision,
 )
 from sessionlens.llm.packets import PACKET_SCHEMA
 from sessionlens.llm.repeat_search import RepeatSearch
-from sessionlens.operators.lookup import Lookup
+from sessionlens.operators.lookup import Lookup, row_bytes
 from sessionlens.runtime import materialize
 
 SHORTEST_WINDOW, LONGEST_WINDOW = 16, 170
@@ -44,70 +46,63 @@ def maximal_repeats(
     divided only around an inner part that occurs in still more places. That part is then reported
     once, not within each repeat that holds it, so the result stays linear among many near copies.
     """
-    search, matched = _search(documents, min_length, block_bytes, crowded_above)
+    texts = take_text_out(documents).drop("row")
+    search, matched = _search(texts, min_length, block_bytes, crowded_above)
     occurrences = matched.applyInArrow(
-        lambda packets: search.list_occurrences(packets),
+        lambda block, packets: search.list_occurrences(block, packets),
         "first_doc_id long, first_start long, length long, count long, doc_id long, start long",
     )
     return _joined_chains(materialize(occurrences))
 
 
-def repeated_spans(
+def dedup_passages(
     documents: DataFrame, min_length: int = 50, block_bytes: int = 2**22, crowded_above: int = 2**15
 ) -> DataFrame:
-    """The ``spans`` of each ``doc_id`` and ``text_hash`` that has any, as ascending byte ranges.
+    """Every row with its repeated ``spans``, the ``kept_bytes`` between them, and ``kept_text``.
 
-    A byte is in a span if a string of ``min_length`` bytes covers it that a document with a smaller
-    id holds too. ``block_bytes`` and ``crowded_above`` size the tasks and do not change the spans.
-    """
-    search, matched = _search(documents, min_length, block_bytes, crowded_above)
-    return matched.applyInArrow(
-        lambda packets: search.later_spans(packets), f"doc_id long, text_hash long, spans {_SPANS}"
-    )
-
-
-def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add each row's ``spans``, the ``kept_bytes`` between them, and those as ``kept_text``.
+    Spans are ascending byte ranges. A byte is in one if a string of ``min_length`` bytes covers it
+    that a document with a smaller id holds too. A span can end inside a character; ``kept_text``
+    then lacks the rest of that character as well.
 
-    A span can end inside a character. The text then lacks the rest of that character as well.
+    All columns travel with the texts, so select those that are needed first. ``block_bytes`` and
+    ``crowded_above`` size the tasks and do not change the spans.
     """
-    data, found = text_or_empty().cast("binary"), F.col("spans")
-    return with_decision(documents, spans, "spans").withColumns(
-        {
-            "spans": F.coalesce(found, F.array().cast(_SPANS)),
-            "kept_bytes": F.coalesce(_between(found, data, False).cast("binary"), data),
-            "kept_text": F.coalesce(_between(found, data, True), text_or_empty()),
-        }
+    rows = take_text_out(documents)
+    search, matched = _search(rows, min_length, block_bytes, crowded_above)
+    schema = rows.select("text", "row", F.lit(None).cast(_SPANS).alias("spans")).schema
+    wanted = to_arrow_schema(schema)
+    marked = matched.applyInArrow(
+        lambda block, got: search.mark_spans(block, got).select(wanted.names).cast(wanted), schema
+    )
+    data, spans = text_or_empty().cast("binary"), F.col("spans")
+    return put_text_back(
+        marked,
+        spans=spans,
+        kept_bytes=F.coalesce(_between(spans, data, False).cast("binary"), data),
+        kept_text=F.coalesce(_between(spans, data, True), text_or_empty()),
     )
-
-
-def dedup_passages(documents: DataFrame, min_length: int = 50) -> DataFrame:
-    """Find the ``repeated_spans`` and remove them. Every input row gives one output row."""
-    return remove_spans(documents, repeated_spans(documents, min_length))
 
 
 def _search(
-    documents: DataFrame, min_length: int, block_bytes: int, crowded_above: int
-) -> tuple[RepeatSearch, GroupedData]:
+    rows: DataFrame, min_length: int, block_bytes: int, crowded_above: int
+) -> tuple[RepeatSearch, PandasCogroupedOps]:
+    """The search, and each block of ``rows`` together with the packets that tell its repeats."""
     if not SHORTEST_WINDOW <= min_length <= LONGEST_WINDOW:
         raise ValueError(f"min_length must be from {SHORTEST_WINDOW} to {LONGEST_WINDOW} bytes")
-    spark = documents.sparkSession
-    limit_arrow_batches(spark)
-    n_bytes = F.octet_length("text")
-    texts = documents.select(*document_key(), "text").dropna().where(n_bytes >= min_length)
-    n_blocks = max(count_blocks(texts, n_bytes, block_bytes), spark.sparkContext.defaultParallelism)
+    limit_arrow_batches(rows.sparkSession)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    dealt, n_blocks = deal(rows, ["doc_id", "text"], row_bytes(rows), block_bytes, n_cores)
     n_anchor_shards = ceil(n_blocks / _BLOCKS_PER_ANCHOR_SHARD)
     search = RepeatSearch(min_length, n_anchor_shards, n_blocks, crowded_above)
 
     def exchange(receivers, step) -> GroupedData:
         return receivers.applyInArrow(step, PACKET_SCHEMA).groupBy("receiver")
 
-    block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_blocks))
-    blocks = texts.withColumn("receiver", block).groupBy("receiver")
-    anchors = exchange(blocks, lambda rows: search.announce_anchors(rows))
-    verdicts = exchange(anchors, lambda packets: search.judge_anchors(packets))
-    offers = exchange(blocks.cogroup(verdicts), lambda rows, got: search.offer_fragments(rows, got))
-    return search, exchange(offers, lambda packets: search.match_fragments(packets))
+    blocks = dealt.withColumnRenamed("block", "receiver").groupBy("receiver")
+    anchors = exchange(blocks, lambda block: search.announce_anchors(block))
+    judged = blocks.cogroup(exchange(anchors, lambda packets: search.judge_anchors(packets)))
+    offers = exchange(judged, lambda block, packets: search.offer_fragments(block, packets))
+    return search, blocks.cogroup(exchange(offers, lambda packets: search.match_fragments(packets)))
 
 
 def _joined_chains(occurrences: DataFrame) -> DataFrame:
@@ -144,7 +139,7 @@ def _between(spans: Column, data: Column, whole_characters: bool) -> Column:
 
         return F.array_join(F.zip_with(starts, stops, gap), "")
 
-    return F.when(spans.isNotNull(), let(data, joined))
+    return F.when(F.size(spans) > 0, let(data, joined))
 
 
 def _on_boundary(content: Column, position: Column, step: int) -> Column:

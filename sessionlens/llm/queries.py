@@ -80,7 +80,7 @@ FROM judged GROUP BY doc_id
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 50 bytes or more that an earlier document holds too."""
-    kept = passage_dedup.dedup_passages(read_table(spark, data_dir, "documents"))
+    kept = passage_dedup.dedup_passages(read_table(spark, data_dir, "documents")["doc_id", "text"])
     n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     return kept.select(
         "doc_id",

@@ -13,6 +13,7 @@ A block sends an anchor or a fragment once, with a count, however many copies of
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ _VERDICT = np.dtype("u1")
 _UNIQUE, _SHARED, _CROWDED = range(3)
 
 _FIRST = [("count", "i8"), ("first_doc_id", "i8"), ("first_start", "u4")]
-_COPY = np.dtype([("fragment", "u4"), ("doc_id", "i8"), ("text_hash", "i8"), ("start", "u4")])
+_COPY = np.dtype([("fragment", "u4"), ("row", "u4"), ("start", "u4")])
 _MATCH = np.dtype([("fragment", "u4"), ("offset", "u1"), ("length", "u1"), *_FIRST])
 
 # The sender of the packets in which a block notes, for itself, where its fragments came from.
@@ -56,7 +57,7 @@ class RepeatSearch:
 
     def announce_anchors(self, block: pa.Table) -> pa.Table:
         """Block: send each distinct anchor to its shard."""
-        fragments = Fragments.of(Ragged.from_binary(block["text"]), self.min_length)
+        fragments = Fragments.of(_texts(block), self.min_length)
         addresses, counts = np.unique(self._addresses(fragments), return_counts=True)
         return send(records_of(_ANCHOR, addresses, counts), addresses >> 32, _number(block))
 
@@ -75,7 +76,8 @@ class RepeatSearch:
         One shard could not take all that surrounds a crowded anchor, so there each window travels
         by its own hash.
         """
-        texts = Ragged.from_binary(block["text"])
+        block = _in_order(block)
+        texts = _texts(block)
         fragments = Fragments.of(texts, self.min_length)
         _, which = np.unique(self._addresses(fragments), return_inverse=True)
         verdicts = receive(packets, _VERDICT)[0][which]
@@ -99,33 +101,29 @@ class RepeatSearch:
         matches["fragment"] = offers["fragment"][offer]
         return send(matches, blocks[offer], shard)
 
-    def list_occurrences(self, packets: pa.Table) -> pa.Table:
+    def list_occurrences(self, block: pa.Table, packets: pa.Table) -> pa.Table:
         """Block: one row for each occurrence of each repeat."""
+        doc_ids = _doc_ids(_in_order(block))
         names = ("first_doc_id", "first_start", "length", "count")
         return pa.concat_tables(
             pa.table(
                 {name: matches[name].astype(np.int64) for name in names}
-                | {"doc_id": copies["doc_id"], "start": start}
+                | {"doc_id": doc_ids[row], "start": start}
             )
-            for copies, matches, start in _occurrences(packets)
+            for row, matches, start in _occurrences(packets)
         )
 
-    def later_spans(self, packets: pa.Table) -> pa.Table:
-        """Block: for each document, the merged repeats that a smaller id has too."""
-        parts = []
-        for copies, matches, start in _occurrences(packets):
-            spans = [copies["doc_id"], copies["text_hash"], start, start + matches["length"]]
-            parts.append(_united(np.stack(spans)[:, copies["doc_id"] > matches["first_doc_id"]]))
-        doc_id, text_hash, start, stop = _united(np.hstack(parts))
-        bounds = run_bounds(doc_id, text_hash)
+    def mark_spans(self, block: pa.Table, packets: pa.Table) -> pa.Table:
+        """Block: its rows with their ``spans``, the merged repeats that a smaller id has too."""
+        block = _in_order(block)
+        doc_ids, parts = _doc_ids(block), []
+        for row, matches, start in _occurrences(packets):
+            is_later = doc_ids[row] > matches["first_doc_id"]
+            parts.append(_united(np.stack([row, start, start + matches["length"]])[:, is_later]))
+        row, start, stop = _united(np.hstack(parts))
         spans = pa.StructArray.from_arrays([start, stop], ["start", "stop"])
-        return pa.table(
-            {
-                "doc_id": doc_id[bounds[:-1]],
-                "text_hash": text_hash[bounds[:-1]],
-                "spans": pa.ListArray.from_arrays(bounds, spans),
-            }
-        )
+        bounds = np.searchsorted(row, np.arange(len(block) + 1))
+        return block.append_column("spans", pa.ListArray.from_arrays(bounds, spans))
 
     @property
     def _offer_type(self) -> np.dtype:
@@ -138,17 +136,16 @@ class RepeatSearch:
 
     def _offer(self, block: pa.Table, texts: Ragged, parts: Fragments, first: int) -> pa.Table:
         row = np.searchsorted(texts.offsets, parts.start, "right") - 1
-        doc_id, text_hash = (block[name].to_numpy()[row] for name in ("doc_id", "text_hash"))
         start = parts.start - texts.offsets[row]
         width = longest_fragment(self.min_length)
         strings = cut_strings(texts.values, parts.start, parts.length, width)
-        fields = (strings, parts.key >> 32, np.arange(len(row)), 1, doc_id, start)
+        fields = (strings, parts.key >> 32, np.arange(len(row)), 1, _doc_ids(block)[row], start)
         distinct, which = _merge_equal(records_of(self._offer_type, *fields))
 
         shards = (parts.key[distinct["fragment"]] % self.n_suffix_shards).astype(np.int64)
         by_shard = np.argsort(shards, kind="stable")
         distinct["fragment"][by_shard] = first + np.arange(len(distinct))
-        notes = records_of(_COPY, distinct["fragment"][which], doc_id, text_hash, start)
+        notes = records_of(_COPY, distinct["fragment"][which], row, start)
         number = _number(block)
         to_itself = send(notes, np.full(len(notes), -1 - number), number)
         return pa.concat_tables([send(distinct[by_shard], shards[by_shard], number), to_itself])
@@ -180,6 +177,20 @@ def _number(rows: pa.Table) -> int:
     return rows["receiver"][0].as_py()
 
 
+def _in_order(block: pa.Table) -> pa.Table:
+    """The block sorted, so that a row's number means the same text in every step."""
+    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
+def _texts(block: pa.Table) -> Ragged:
+    """The bytes of each row; none for a row without an id."""
+    return Ragged.from_binary(pc.if_else(block["doc_id"].is_valid(), block["text"], ""))
+
+
+def _doc_ids(block: pa.Table) -> np.ndarray:
+    return block["doc_id"].fill_null(0).to_numpy()
+
+
 def _merge_equal(offers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The earliest offer of each text with the total count, sorted by tag; and which is whose."""
     texts = Ragged(offers["text"].ravel(), np.arange(len(offers) + 1) * offers["text"].shape[1])
@@ -202,22 +213,21 @@ def _matches_of(fragments: np.ndarray, matches: np.ndarray) -> tuple[np.ndarray,
 
 
 def _occurrences(packets: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Copies of fragments, the repeats in them, and where in its document each repeat starts."""
+    """The row, the repeat and the start of each occurrence in a block; at least one batch."""
     is_note = pc.field("sender") == _OWN_NOTES
     matches, _ = receive(packets.filter(~is_note), _MATCH)
     matches = matches[np.argsort(matches["fragment"], kind="stable")]
-    for copies in unpack(packets.filter(is_note), _COPY):
+    for copies in chain([np.empty(0, _COPY)], unpack(packets.filter(is_note), _COPY)):
         for some in np.split(copies, range(_COPIES_AT_ONCE, len(copies), _COPIES_AT_ONCE)):
             copy, found = _matches_of(some["fragment"], matches)
-            yield some[copy], found, some["start"][copy].astype(np.int64) + found["offset"]
+            yield some["row"][copy], found, some["start"][copy].astype(np.int64) + found["offset"]
 
 
 def _united(spans: np.ndarray) -> np.ndarray:
-    """Columns of (id, text hash, start, stop), with those that overlap or touch made one."""
-    doc_id, text_hash, start, stop = spans[:, np.lexsort(spans[2::-1])]
-    sizes = np.diff(run_bounds(doc_id, text_hash))
-    shift = np.repeat(np.arange(len(sizes)), sizes) << 32
+    """Columns of (row, start, stop), with those that overlap or touch made one."""
+    row, start, stop = spans[:, np.argsort(spans[0] << 32 | spans[1], kind="stable")]
+    shift = row << 32
     reach = np.maximum.accumulate(stop + shift)
     bounds = run_bounds(np.cumsum(start + shift > np.append(-1, reach)[:-1]))
     first, last = bounds[:-1], bounds[1:] - 1
-    return np.stack([doc_id[first], text_hash[first], start[first], (reach - shift)[last]])
+    return np.stack([row[first], start[first], (reach - shift)[last]])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.llm import line_dedup, passage_dedup, queries, simhash, toxicity
+from sessionlens.llm.corpus import put_text_back, take_text_out
 from sessionlens.runtime import spread
 
 
@@ -41,9 +42,8 @@ def pack(_spark: SparkSession, documents: DataFrame, _data_dir: str) -> DataFram
 
 def _rewritten(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Put the operator's ``kept_text`` in place. Null text stays null, and ``n_chars`` follows."""
-    kept = operator(documents.select("doc_id", "text", F.struct("*").alias("row")))
-    text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
-    rows = kept.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    kept = operator(take_text_out(documents))
+    rows = put_text_back(kept, text=F.when(F.col("text").isNotNull(), F.col("kept_text")))
     if "n_chars" not in documents.columns:
         return rows
     return rows.withColumn("n_chars", F.length("text").cast("long"))

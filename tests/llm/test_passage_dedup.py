@@ -12,16 +12,11 @@ from hypothesis import strategies as st
 
 from sessionlens.llm import queries
 from sessionlens.llm.corpus import read_table
-from sessionlens.llm.passage_dedup import (
-    dedup_passages,
-    maximal_repeats,
-    remove_spans,
-    repeated_spans,
-)
+from sessionlens.llm.passage_dedup import dedup_passages, maximal_repeats
 from sessionlens.llm.ragged import cut_strings, offsets_of
 from sessionlens.llm.suffix_array import EnhancedSuffixArray
 from tests.compare import assert_rows
-from tests.llm.corpora import documents, prose, with_odd_rows
+from tests.llm.corpora import documents, plan_of, prose, with_odd_rows
 
 
 def by_dictionary(rows, width=50):
@@ -59,8 +54,7 @@ def corpus():
 )
 def test_equals_the_dictionary(spark, width, sizes):
     rows = with_odd_rows(corpus())
-    table = documents(spark, rows)
-    kept = remove_spans(table, repeated_spans(table, width, *sizes))
+    kept = dedup_passages(documents(spark, rows), width, *sizes)
     assert_rows(
         kept.select("doc_id", "spans", "kept_bytes", "kept_text"),
         [
@@ -125,6 +119,33 @@ def test_nothing_to_remove(spark, no_broadcast, rows):
     assert_rows(kept, [(doc_id, text or "") for doc_id, text in rows])
 
 
+def test_one_row_may_be_most_of_the_corpus(spark):
+    rows = [*corpus(), *[(500, prose(3, 40))] * 300, *[(None, None)] * 300]
+    kept = dedup_passages(documents(spark, rows), block_bytes=20_000)
+    expected = [(doc_id, b"".join(pieces)) for doc_id, _, _, pieces in by_dictionary(rows)]
+    assert_rows(kept.select("doc_id", "kept_bytes"), expected)
+
+
+def test_other_columns_come_back_unchanged(spark):
+    table = documents(spark, corpus()).selectExpr(
+        "timestamp_seconds(doc_id) AS seen",
+        "text",
+        "map('price', array(1.25, NULL)) AS row",
+        "CAST(doc_id AS INT) AS doc_id",
+        "NULL AS block",
+        "`a.b`",
+    )
+    kept = dedup_passages(table).drop("spans", "kept_bytes", "kept_text")
+    assert kept.dtypes == table.dtypes and sorted(kept.collect()) == sorted(table.collect())
+
+
+def test_texts_are_read_and_shuffled_once_at_any_size(spark, small_dir, no_broadcast):
+    kept = queries.deduplicated_passages(spark, small_dir)
+    kept.collect()
+    plan = plan_of(kept).split("== Initial Plan ==")[0]
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 2) and "Join" not in plan
+
+
 def test_query_equals_the_dictionary(spark, small_dir):
     rows = read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     expected = [

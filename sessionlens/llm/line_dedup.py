@@ -18,6 +18,7 @@ from sessionlens.llm.corpus import (
 from sessionlens.runtime import shuffle_partitions
 
 _LANES_PER_PARTITION = 2
+_HOT_ID_ROWS = 1000
 _ALL_KEPT = -1
 
 
@@ -32,7 +33,8 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 20, min_documents: int
     ``keep`` maps ``i // 64`` to a word whose bit ``i % 64`` is set if line ``i`` stays. Words with
     all bits set are left out.
     """
-    dropped = _dropped_lines(_hashed_lines(documents, min_length), min_documents)
+    lines = _hashed_lines(documents, min_length)
+    dropped = _dropped_lines(lines.distinct() if _has_hot_id(documents) else lines, min_documents)
     line_bit = F.expr("shiftleft(1L, position % 64)")
     return (
         dropped.repartition("doc_id", "text_hash")
@@ -93,6 +95,12 @@ def _hashed_lines(documents: DataFrame, min_length: int) -> DataFrame:
     )
 
 
+def _has_hot_id(documents: DataFrame) -> bool:
+    """Whether an id has so many rows that their lines must be merged before they share a lane."""
+    per_id = documents.select("doc_id").dropna().groupBy("doc_id").count()
+    return not per_id.where(F.col("count") > _HOT_ID_ROWS).isEmpty()
+
+
 def _dropped_lines(lines: DataFrame, min_documents: int) -> DataFrame:
     """The lines that follow the first document of their hash, in falling order of ids.
 

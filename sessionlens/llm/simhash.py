@@ -90,7 +90,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows with the least id of each group, and those without an id; all columns unchanged."""
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    copies = groups.where(F.col("doc_id") != F.col("component_id"))
+    copies = groups.where(F.col("doc_id") != F.col("component_id")).distinct()
     rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
     return with_decision(rows, copies, "component_id").where("component_id IS NULL").select("row.*")
 

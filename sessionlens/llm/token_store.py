@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionlens.llm.blocks import deal
 from sessionlens.llm.corpus import document_key, limit_arrow_batches, text_or_empty
 from sessionlens.llm.ragged import Ragged, slices_within
 from sessionlens.llm.token_file import CHUNK_BITS, TokenFile, check_chunk_bits, encode_file
@@ -59,10 +60,13 @@ def write_tokens(
             yield pa.RecordBatch.from_pylist([entry])
             start += n_tokens
 
+    # Blocks tell the copies of a much-repeated row apart, so that a range can end among them.
+    key = ["doc_id", "text_hash"]
+    texts = documents.select(*document_key(), text_or_empty().alias("text"))
+    texts, _ = deal(texts, key, F.octet_length("text") + 1, file_tokens)
     written = materialize(
-        documents.select(*document_key(), text_or_empty().alias("text"))
-        .repartitionByRange("doc_id", "text_hash")
-        .sortWithinPartitions("doc_id", "text_hash")
+        texts.repartitionByRange(*key, "block")
+        .sortWithinPartitions(*key)
         .mapInArrow(write_part, "part long, file string, start long, n_tokens long")
     )
     # This window sees one row per task, not the files.

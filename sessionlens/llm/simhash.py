@@ -24,7 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.components import LINK_SCHEMA, as_stars, connected_components
-from sessionlens.llm.corpus import document_key, limit_arrow_batches, text_or_empty, with_decision
+from sessionlens.llm.corpus import (
+    document_key,
+    limit_arrow_batches,
+    put_text_back,
+    take_text_out,
+    text_or_empty,
+    with_decision,
+)
 from sessionlens.llm.ragged import ranges, run_bounds, slices_within
 from sessionlens.operators.lookup import Lookup
 from sessionlens.runtime import materialize
@@ -62,9 +69,43 @@ def near_duplicate_groups(
     """Each row's ``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id``.
 
     Fingerprints are linked if at most ``max_distance`` bits differ, and ``component_id`` is the
-    least id that a row reaches by links. Null text is empty. Repeated rows each appear. A row
-    without an id links nothing and has no component.
+    least id that a row reaches by links. Null text is empty. Repeated rows each appear, and a
+    shared id is no link. A row without an id links nothing and has no component.
     """
+    rows = _with_keepers(documents, shingle_words, max_distance, tile_size)
+    component_id = F.col("keeper.doc_id").alias("component_id")
+    return rows.select("doc_id", "text_hash", "fingerprint", component_id)
+
+
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, tile_size: int = 1024
+) -> DataFrame:
+    """One row of each of the ``near_duplicate_groups``, and the rows without an id.
+
+    The row with the least id stays, with all its columns. If several have that id, the hash of the
+    text decides, and then the other columns in the order of their text form.
+    """
+    is_keeper = F.struct("doc_id", "text_hash") == F.col("keeper")
+    surplus = materialize(
+        _with_keepers(documents, shingle_words, max_distance, tile_size)
+        .dropna(subset="doc_id")
+        .groupBy("doc_id", "text_hash", is_keeper.alias("stays_once"))
+        .count()
+        .where(~F.col("stays_once") | (F.col("count") > 1))
+    )
+    rows = with_decision(take_text_out(documents), surplus, "stays_once")
+    kept = rows.where(F.col("stays_once").isNull()).select("text", "row")
+    if not surplus.where("stays_once").isEmpty():
+        first = F.min_by("row", F.col("row").cast("string")).alias("row")
+        repeated = rows.where("stays_once").groupBy("doc_id", "text").agg(first)
+        kept = kept.union(repeated.select("text", "row"))
+    return put_text_back(kept)
+
+
+def _with_keepers(
+    documents: DataFrame, shingle_words: int, max_distance: int, tile_size: int
+) -> DataFrame:
+    """Each row's ``document_key`` and ``fingerprint``, and its group's least key as ``keeper``."""
     if shingle_words < 1 or max_distance < 0 or tile_size < 1:
         raise ValueError("shingle_words and tile_size must be positive, max_distance not negative")
     limit_arrow_batches(documents.sparkSession)
@@ -75,28 +116,23 @@ def near_duplicate_groups(
 
     text = text_or_empty().cast("binary")
     rows = materialize(documents.select(*document_key(), fingerprint(text).alias("fingerprint")))
-    # However many documents share a fingerprint, it is linked once, under the least of their ids.
-    distinct = Lookup.of(
-        rows.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")), ["fingerprint"]
+    # However many documents share a fingerprint, it is linked once.
+    distinct = materialize(rows.dropna().select("fingerprint").distinct())
+    roots = connected_components(anchor_links(distinct, max_distance, tile_size))
+    rooted = materialize(
+        Lookup.of(roots.toDF("fingerprint", "root"), ["fingerprint"])
+        .attach(rows)
+        .withColumn("root", F.coalesce("root", "fingerprint"))
     )
-    components = connected_components(anchor_links(distinct.table, max_distance, tile_size))
-    placed = Lookup.of(components, ["node"]).attach(distinct.attach(rows))
-    component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "node"))
-    return placed.select("doc_id", "text_hash", "fingerprint", component_id.alias("component_id"))
-
-
-def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = 3
-) -> DataFrame:
-    """The rows with the least id of each group, and those without an id; all columns unchanged."""
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).distinct()
-    rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
-    return with_decision(rows, copies, "component_id").where("component_id IS NULL").select("row.*")
+    key, has_id = F.struct("doc_id", "text_hash"), F.col("doc_id").isNotNull()
+    groups = rooted.where(has_id).groupBy("root").agg(F.min(key), F.count("*"))
+    keepers = groups.toDF("root", "keeper", "n_rows").where(F.col("n_rows") > 1).drop("n_rows")
+    placed = Lookup.of(keepers, ["root"]).attach(rooted)
+    return placed.withColumn("keeper", F.when(has_id, F.coalesce("keeper", key)))
 
 
 def anchor_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 1024) -> DataFrame:
-    """Enough links between the ``node`` ids of distinct fingerprints to connect all near ones."""
+    """Enough links between distinct fingerprints to connect all near ones."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return as_stars(
@@ -131,7 +167,6 @@ def anchor_visits(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         .select(
             word.bitwiseXOR(flip).alias("anchor"),
             "fingerprint",
-            "node",
             (F.bit_count(flip) <= _COVERING_RADIUS).alias("is_home"),
         )
     )
@@ -169,7 +204,6 @@ def _tiled(visits: DataFrame, tile_size: int) -> DataFrame:
             "anchor",
             "tile",
             "fingerprint",
-            "node",
             (F.col("is_home") & (F.col("tile") - tile_column == row * n_columns)).alias("resides"),
             (tile_column == column).alias("visits"),
         )
@@ -193,7 +227,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _near_pairs(rows: pa.Table, max_distance: int) -> Iterator[np.ndarray]:
-    fingerprints, nodes = rows["fingerprint"].to_numpy().view(np.uint64), rows["node"].to_numpy()
+    fingerprints = rows["fingerprint"].to_numpy().view(np.uint64)
     residents, visitors = (np.flatnonzero(rows[role].to_numpy()) for role in ("resides", "visits"))
     bounds = _tile_bounds(rows)
     tile = np.searchsorted(bounds, residents, "right") - 1
@@ -204,4 +238,4 @@ def _near_pairs(rows: pa.Table, max_distance: int) -> Iterator[np.ndarray]:
         right = visitors[ranges(first[some], count[some])]
         distance = np.bitwise_count(fingerprints[left] ^ fingerprints[right])
         is_near = (distance <= max_distance) & (left != right)
-        yield np.stack([nodes[left[is_near]], nodes[right[is_near]]])
+        yield fingerprints[np.stack([left[is_near], right[is_near]])].view(np.int64)

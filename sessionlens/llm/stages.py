@@ -26,7 +26,7 @@ def drop_shared_lines(_spark: SparkSession, documents: DataFrame, _data_dir: str
 
 
 def drop_near_duplicates(_spark: SparkSession, documents: DataFrame, _data_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group, that with the least id."""
+    """Keep one row of each SimHash group, that with the least id, however often it is repeated."""
     return simhash.drop_near_duplicates(spread(documents))
 
 

@@ -8,7 +8,7 @@ Rates and numeric features alike enter a model as the numbers of their bins.
 
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 from typing import NamedTuple
 
@@ -27,6 +27,9 @@ from sessionlens.sources.tables import read_output, write_output
 # The order of the features in a model's input.
 MODEL_INPUTS = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
 
+# The column in which rows bring along their app's rates from an earlier join.
+APP_RATES = "_app_rates"
+
 # A value's own examples count as much as the overall rate once there are this many of them.
 SMOOTHING = 20
 N_PARTS = 5
@@ -80,6 +83,16 @@ class RateEncoder:
         write_output(self.rates, folder, "category_rates")
         write_output(summary, folder, "example_summary")
 
+    def moved_to(self, apps: DataFrame) -> tuple[DataFrame, "RateEncoder"]:
+        """A table of one row per ``bundle`` with its ``APP_RATES``, and the encoder without them.
+
+        That encoder is for rows which were joined to the table, and looks up only the other apps.
+        """
+        rates, same_app = self.lookups["bundle"].table, F.xxhash64("bundle") == F.col("key")
+        others = Lookup.of(rates.join(apps.select("bundle").dropna(), same_app, "anti"), ["key"])
+        apps = apps.join(rates.select("key", F.col("rates").alias(APP_RATES)), same_app, "left")
+        return apps.drop("key"), replace(self, lookups={**self.lookups, "bundle": others})
+
     def encode(self, features: DataFrame, part: Column | None = None) -> DataFrame:
         """``numbers`` and ``rates`` in place of the features, from which ``model_input`` picks.
 
@@ -95,11 +108,13 @@ class RateEncoder:
         rows = fenced(rows.select(*carried, "numbers", *keys))
         for name, lookup in self.lookups.items():
             rows = lookup.renamed({"key": name, "rates": f"{name}_rates"}).attach(rows)
+        if APP_RATES in carried:
+            rows = rows.withColumn("bundle_rates", F.coalesce(APP_RATES, "bundle_rates"))
         rates = (
             F.coalesce(f"{name}_rates", F.lit(list(self.summary.unseen[name])).cast("array<short>"))
             for name in CATEGORICAL_FEATURES
         )
-        return rows.select(*carried, "numbers", F.concat(*rates).alias("rates"))
+        return rows.select(*carried, "numbers", F.concat(*rates).alias("rates")).drop(APP_RATES)
 
 
 def fit_encoder(

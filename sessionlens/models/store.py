@@ -1,13 +1,16 @@
 """The fitted state that training leaves behind for scoring."""
 
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.models.classifiers import SegmentClassifiers
+from sessionlens.models.encoding import APP_RATES
 from sessionlens.operators.features import FeatureBuilder
-from sessionlens.runtime import run_together
+from sessionlens.operators.imputation import mode_lookup
+from sessionlens.runtime import cached, run_together
 from sessionlens.sources import files
 from sessionlens.sources.tables import read_output, write_output
 
@@ -93,5 +96,21 @@ class Scorer:
         return cls(builder, classifiers)
 
     def score(self, sessions: DataFrame) -> DataFrame:
-        """The five probabilities in place of each session's text columns."""
-        return self.classifiers.score(self.builder.features(sessions))
+        """The five probabilities in place of each session's text columns.
+
+        If neither the modes nor the rates of the apps can be broadcast, one join attaches both.
+        """
+        app_tables = (self.builder.modes, self.classifiers.encoder.lookups["bundle"])
+        scorer = self if any(table.is_small for table in app_tables) else self._with_one_app_table
+        return scorer.classifiers.score(scorer.builder.features(sessions))
+
+    @cached_property
+    def _with_one_app_table(self) -> "Scorer":
+        apps, encoder = self.classifiers.encoder.moved_to(self.builder.modes.table)
+        # A checkpoint keeps the size that Spark guessed, which after joins is so large that it
+        # would scan the log once more to filter the table. A filled cache tells it the true size.
+        with cached(apps):
+            apps.count()
+            modes = mode_lookup(apps.select("*"))
+        builder = replace(self.builder, modes=modes, app_columns=[APP_RATES])
+        return Scorer(builder, replace(self.classifiers, encoder=encoder))

@@ -1,5 +1,6 @@
 """The one definition of model features and session tags that every job shares."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -70,10 +71,14 @@ def with_tags(sessions: DataFrame, places: Lookup) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeatureBuilder:
-    """Builds the 36 ``FEATURES`` of any log, labelled or not, from fitted modes and places."""
+    """Builds the 36 ``FEATURES`` of any log, labelled or not, from fitted modes and places.
+
+    ``app_columns`` are further columns of the modes, which rows carry on beside their ids.
+    """
 
     modes: Lookup
     places: Lookup
+    app_columns: Sequence[str] = ()
 
     @classmethod
     def of(cls, modes: DataFrame, settlements: DataFrame) -> "FeatureBuilder":
@@ -96,7 +101,7 @@ class FeatureBuilder:
     def _primary(self, sessions: DataFrame) -> DataFrame:
         carried = [name for name in sessions.columns if name not in TEXT_COLUMNS]
         return (
-            impute(sessions, self.modes)
+            impute(sessions, self.modes, app_columns=self.app_columns)
             .transform(lower_case_places)
             .transform(times.with_calendar_parts)
             .withColumns(
@@ -107,7 +112,7 @@ class FeatureBuilder:
                     "osv_num": device.version_number(F.col("osv")),
                 }
             )
-            .select(*carried, *_PRIMARY_FEATURES)
+            .select(*carried, *self.app_columns, *_PRIMARY_FEATURES)
         )
 
     def _complete(self, primary: DataFrame) -> DataFrame:

@@ -66,13 +66,20 @@ def mode_lookup(modes: DataFrame) -> Lookup:
 
 
 def impute(
-    sessions: DataFrame, modes: Lookup, columns: Sequence[str] = CATEGORY_COLUMNS
+    sessions: DataFrame,
+    modes: Lookup,
+    columns: Sequence[str] = CATEGORY_COLUMNS,
+    app_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Upper-case ``bundle`` and ``columns``, and fill the nulls in ``columns`` from ``modes``."""
+    """Upper-case ``bundle`` and ``columns``, and fill the nulls in ``columns`` from ``modes``.
+
+    ``app_columns`` are further columns of ``modes``, which the same join adds.
+    """
+    needed = None if app_columns else ~is_complete(columns)
     return (
-        modes.attach(upper_case(sessions, ["bundle", *columns]), needed=~is_complete(columns))
+        modes.attach(upper_case(sessions, ["bundle", *columns]), needed)
         .withColumns({name: F.coalesce(name, mode_column(name)) for name in columns})
-        .select(*sessions.columns)
+        .select(*sessions.columns, *app_columns)
     )
 
 

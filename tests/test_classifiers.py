@@ -21,7 +21,7 @@ from sessionlens.models.trees import trees_of
 from sessionlens.models.validation import Stopping
 from sessionlens.operators import lookup
 from sessionlens.operators.features import FeatureBuilder
-from sessionlens.operators.imputation import fit_modes
+from sessionlens.operators.imputation import fit_modes, mode_lookup
 from sessionlens.operators.lookup import BROADCAST_SETTING
 from sessionlens.plans import retraining, training
 from sessionlens.plans.scoring import run_scoring
@@ -110,15 +110,26 @@ def test_scores_are_the_same_when_app_tables_are_too_large_to_broadcast(spark, s
     builder = replace(scorer.builder, places=replace(scorer.builder.places, n_bytes=0))
     with session_settings(spark, {BROADCAST_SETTING: "20000"}):
         assert not (scorer.classifiers.encoder.lookups["bundle"].is_small or builder.modes.is_small)
+        rate_tables = scorer.classifiers.encoder.lookups.values()
+        n_large_rate_tables = sum(not table.is_small for table in rate_tables)
         all_shuffled = scorer.score(held_out)
         with patch.object(lookup, "materialize", side_effect=lookup.materialize) as computed:
             shuffled = replace(scorer, builder=builder).score(held_out)
     assert not any(call.args[0].inputFiles() for call in computed.call_args_list)
     plan = shuffled._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan") == 1 and "SortMergeJoin" in plan
+    assert plan.count("FileScan") == 1 and plan.count("SortMergeJoin") == n_large_rate_tables
+    assert not held_out.where("bundle IS NULL").isEmpty()
     assert rows_of(shuffled) == rows_of(all_shuffled) == rows_of(scorer.score(held_out))
 
 
+def test_apps_keep_their_rates_beside_modes_that_lack_them(spark, scorer, held_out):
+    modes = mode_lookup(fit_modes([held_out.where("session_id % 2 = 0")]))
+    scorer = replace(scorer, builder=replace(scorer.builder, modes=replace(modes, n_bytes=20001)))
+    with session_settings(spark, {BROADCAST_SETTING: "20000"}):
+        in_one_join = scorer.score(held_out)
+    assert rows_of(in_one_join) == rows_of(scorer.score(held_out))
+
+
 def test_a_resumed_stream_scores_each_delivery_as_a_batch_does(spark, scorer, odd_dir, tmp_path):
     deliveries, out = read_input(spark, odd_dir, "session_feed"), str(tmp_path)
     feed = Feed.replay(deliveries, f"{out}/landing", n_batches=2)

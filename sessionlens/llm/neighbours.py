@@ -21,6 +21,7 @@ from sessionlens.llm.vantage_tree import Search, VantageTree
 from sessionlens.operators.ranking import top_k
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_QUERIES_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -50,13 +51,15 @@ class NeighbourIndex:
         return cls(trees, n_shards)
 
     def search(
-        self, queries: DataFrame, k: int, relaxation: float = 1.5, block_size: int = 2048
+        self, queries: DataFrame, k: int, relaxation: float = 1.5, block_size: int = 16_384
     ) -> DataFrame:
         """The ``k`` best found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         A query never finds its own id. ``score`` is the inner product in double precision, ``rank``
         counts from 1, and ties go to the smaller id. With a ``relaxation`` of 1 the search is
         exact; a larger one skips more branches and may miss neighbours, which ``recall`` measures.
+
+        Each tree is sent once for every ``block_size`` queries, which does not change the result.
         """
         if k < 1 or relaxation < 1:
             raise ValueError("k and relaxation must be at least 1")
@@ -65,8 +68,9 @@ class NeighbourIndex:
             if not (len(trees) and len(block)):
                 return _FOUND.empty_table()
             tree = VantageTree.from_bytes(trees["tree"][0].as_py())
-            found = Search(tree, *_ids_and_vectors(block), k, relaxation).neighbours()
-            return pa.table(list(found), schema=_FOUND)
+            parts = block.combine_chunks().to_batches(_QUERIES_AT_ONCE)
+            walks = (Search(tree, *_ids_and_vectors(pa.table(p)), k, relaxation) for p in parts)
+            return pa.concat_tables(pa.table(list(w.neighbours()), schema=_FOUND) for w in walks)
 
         n_blocks, cell = count_blocks(queries, F.lit(1), block_size), ("width", "shard", "block")
         trees = self.trees.withColumn("block", _each(n_blocks))

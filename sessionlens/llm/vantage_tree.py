@@ -60,11 +60,15 @@ class VantageTree:
     @classmethod
     def from_bytes(cls, content: bytes) -> "VantageTree":
         """The tree that ``to_bytes`` stored."""
-        return cls(**np.load(io.BytesIO(content)))
+        arrays = dict(np.load(io.BytesIO(content)))
+        return cls(**arrays | {"vectors": arrays["vectors"].astype(np.float64)})
 
     def to_bytes(self) -> bytes:
-        """The tree as one binary value."""
-        np.savez(content := io.BytesIO(), **vars(self))
+        """The tree as one binary value, with vectors in single precision if that loses nothing."""
+        with np.errstate(over="ignore"):
+            narrow = self.vectors.astype(np.float32)
+        vectors = narrow if np.array_equal(narrow, self.vectors) else self.vectors
+        np.savez(content := io.BytesIO(), **vars(self) | {"vectors": vectors})
         return content.getvalue()
 
 

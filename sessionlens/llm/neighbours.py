@@ -51,13 +51,15 @@ class NeighbourIndex:
         return cls(trees, n_shards)
 
     def search(
-        self, queries: DataFrame, k: int, relaxation: float = 1.5, block_size: int = 16_384
+        self, queries: DataFrame, k: int, relaxation: float = 1.0, block_size: int = 16_384
     ) -> DataFrame:
         """The ``k`` best found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         A query never finds its own id. ``score`` is the inner product in double precision, ``rank``
         counts from 1, and ties go to the smaller id. With a ``relaxation`` of 1 the search is
         exact; a larger one skips more branches and may miss neighbours, which ``recall`` measures.
+        Relax only among vectors of about equal norm: a much longer one puts all others in its shard
+        equally far from every query, and most neighbours are then missed.
 
         Each tree is sent once for every ``block_size`` queries, which does not change the result.
         """

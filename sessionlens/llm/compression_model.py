@@ -6,12 +6,14 @@ matter. Here both are trained for contrast. The toxic dictionary holds the words
 toxic texts. The ordinary one holds the parts of ordinary words that could be mistaken for them.
 Those parts lie at the same offsets in the toxic dictionary too, so that a window of ordinary text
 is equally long with both, and every byte saved is evidence.
+
+Each word is compressed in a window of its own, so it saves the same wherever it stands.
 """
 
-import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,12 +23,16 @@ import zstandard
 WINDOW_THRESHOLDS = (0, 1, 2, 3)
 
 # Below 64 literals zstandard stores them raw, so that a match saves its full length.
-_WINDOW = re.compile(rb".{0,55} |.{56}")
-_WINDOWS_PER_PASSAGE = 20
+_WINDOW_BYTES = 44
+_PASSAGE_BYTES = 1120
+_REMEMBERED_WORDS = 1 << 17
 
 # A run that always compresses keeps zstandard from storing a window as it is.
-_PRIMER = b"\0" * 24 + b" "
+_PRIMER = b"\0" * 24
+# zstandard starts no match in the last 8 bytes of its input, or 16 with a large dictionary.
+_TAIL = bytes(range(3, 19))
 _FENCE = b"\1"
+_FILLER = b"\2"
 _MIN_MATCH = 6
 _STEM_BYTES = (4, 6)
 _SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
@@ -56,9 +62,11 @@ class CompressionModel:
         """Dictionaries from how often each ``word`` was seen in ``toxic`` and ``ordinary`` text."""
         is_typical = _is_typical(counts)
         typical = counts[is_typical & (counts.toxic > 0)].nlargest(dictionary_words, "toxic")
-        entries = _FENCE * 8 + b"".join(b" %s %s" % (word, _FENCE) for word in typical.word[::-1])
+        entries = _FENCE * 8 + b"".join(_framed(word) + _FENCE for word in typical.word[::-1])
         lookalikes = _lookalikes(entries, counts[~is_typical & (counts.ordinary > 0)])
         shared = _FENCE.join(part for part, _ in lookalikes.most_common(4 * dictionary_words)[::-1])
+        # The last 8 bytes of a dictionary are not indexed.
+        shared += _FENCE * 8
         return cls(entries + shared, _FENCE * len(entries) + shared)
 
     def measurer(self) -> Callable[[str], np.ndarray]:
@@ -67,15 +75,28 @@ class CompressionModel:
         Evidence is what the toxic dictionary saves beyond the threshold, summed over the passage
         where that is most. A long text thus neither hides an insult nor piles up noise.
         """
-        compressors = _compressor(self.ordinary), _compressor(self.toxic)
+        ordinary, toxic = _compressor(self.ordinary), _compressor(self.toxic)
         thresholds = np.array(WINDOW_THRESHOLDS)[:, None]
 
+        @lru_cache(_REMEMBERED_WORDS)
+        def savings_in(word: bytes) -> tuple[tuple[int, int], ...]:
+            return tuple(
+                (offset, saving)
+                for offset, window in _windows(word)
+                if (saving := len(ordinary(window)) - len(toxic(window))) > 0
+            )
+
         def evidence(text: str) -> np.ndarray:
-            windows = [_PRIMER + part for part in _WINDOW.findall(b" ".join(words_of(text)) + b" ")]
-            savings = np.subtract(*(list(map(len, map(each, windows))) for each in compressors))
-            totals = np.maximum(savings - thresholds, 0).cumsum(axis=1)
-            totals[:, _WINDOWS_PER_PASSAGE:] -= totals[:, :-_WINDOWS_PER_PASSAGE]
-            return totals.max(axis=1)
+            found, start = [], 0
+            for word in words_of(text):
+                for offset, saving in savings_in(word):
+                    found.append((start + offset, saving))
+                start += len(word) + 1
+            places, savings = np.array(found, int).reshape(-1, 2).T
+            excess = np.maximum(savings - thresholds, 0)
+            totals = excess.cumsum(axis=1)
+            firsts = np.searchsorted(places, places - _PASSAGE_BYTES, side="right")
+            return (totals - (totals - excess)[:, firsts]).max(axis=1, initial=0)
 
         return evidence
 
@@ -107,6 +128,18 @@ class CompressionModel:
         return self.slope * (np.log1p(chosen) - np.log1p(self.cutoff))
 
 
+def _framed(word: bytes) -> bytes:
+    """A word between spaces, filled up if it would be too short to match."""
+    return b" %s " % word.ljust(_MIN_MATCH - 2, _FILLER)
+
+
+def _windows(word: bytes) -> Iterator[tuple[int, bytes]]:
+    """A word's windows by offset. Those of a long word overlap, so that no match falls between."""
+    framed, overlap = _framed(word), _MIN_MATCH - 1
+    for offset in range(0, len(framed) - overlap, _WINDOW_BYTES - overlap):
+        yield offset, _PRIMER + framed[offset : offset + _WINDOW_BYTES] + _TAIL
+
+
 def _is_typical(counts: pd.DataFrame) -> pd.Series:
     """Whether a word or its stem is far likelier in toxic text, unless the word is ordinary."""
     seen = counts[["toxic", "ordinary"]]
@@ -129,7 +162,7 @@ def _lookalikes(entries: bytes, counts: pd.DataFrame) -> Counter:
     seeds = {entries[start : start + _MIN_MATCH] for start in range(len(entries))}
     found = Counter()
     for word, count in zip(counts.word, counts.ordinary, strict=True):
-        word, reached = b" %s " % word, 0
+        word, reached = _framed(word), 0
         for start in range(len(word) - _MIN_MATCH + 1):
             if word[start : (stop := start + _MIN_MATCH)] in seeds:
                 while stop < len(word) and word[start : stop + 1] in entries:

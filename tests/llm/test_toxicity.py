@@ -2,10 +2,12 @@
 
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from sessionlens.llm import queries, toxicity
+from sessionlens.llm.compression_model import CompressionModel
 from sessionlens.llm.corpus import read_table
 from sessionlens.runtime import literal_rows
 from tests.compare import assert_rows
@@ -42,6 +44,35 @@ def test_the_end_of_a_long_text_counts_and_odd_texts_are_clean(spark, model):
     assert_rows(kept, [(*row, "extra") for row in clean])
 
 
+def measurer_knowing(insult, n_others=0):
+    words = [insult.encode(), *(b"fopdoodle%d" % i for i in range(n_others))]
+    rows = [*((word, 100, 0) for word in words), (b"the", 0, 10**6)]
+    counts = pd.DataFrame(rows, columns=["word", "toxic", "ordinary"])
+    return CompressionModel.train(counts, len(words)).measurer()
+
+
+@pytest.mark.parametrize("n_others", [0, 20, 3000])
+@pytest.mark.parametrize("insult", ["z", "oaf", "clod", "churl", "dunderpate"])
+def test_an_insult_gives_the_same_evidence_at_every_position(insult, n_others):
+    evidence, words = measurer_knowing(insult, n_others), prose(1, 60).split()
+    texts = [" ".join([*words[:i], insult, *words[i:]]) for i in range(len(words) + 1)]
+    assert {tuple(evidence(text)) for text in texts} == {tuple(evidence(insult))}
+    assert evidence(insult)[0] >= 3 and not evidence(" ".join(words)).any()
+
+
+def test_insults_add_up_within_a_passage_only():
+    evidence = measurer_knowing("clod", 20)
+    assert evidence("clod clod")[0] == 2 * evidence("clod")[0] > 0
+    assert evidence(f"clod {prose(1, 100)} clod")[0] == 2 * evidence("clod")[0]
+    assert evidence(f"clod {prose(1, 400)} clod")[0] == evidence("clod")[0]
+
+
+def test_every_part_of_an_unbroken_text_is_measured():
+    evidence, letters = measurer_knowing("dunderpate", 20), prose(1, 40).replace(" ", "")
+    texts = (f"{letters[:i]}dunderpate{letters[i:]}" for i in range(len(letters) + 1))
+    assert all(evidence(text)[0] > 0 for text in texts)
+
+
 def test_the_fit_does_not_depend_on_the_layout(spark, labels, model):
     rows = with_odd_rows(corpus(range(400)))
     random.Random(0).shuffle(rows)

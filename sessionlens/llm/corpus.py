@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.operators.lookup import Lookup
 
+Spec = TypeVar("Spec")
 Tool = TypeVar("Tool")
 
 ASCII_SPACE = " \t\n\v\f\r"
@@ -87,7 +88,9 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
 
 
-def per_worker(spark: SparkSession, build: Callable[[str], Tool], spec: str) -> Callable[[], Tool]:
+def per_worker(
+    spark: SparkSession, build: Callable[[Spec], Tool], spec: Spec
+) -> Callable[[], Tool]:
     """A function for tasks that returns ``build(spec)``, built once in each Python worker."""
     shared = spark.sparkContext.broadcast({"spec": spec})
 

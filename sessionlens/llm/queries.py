@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 from sessionlens.llm import bpe, line_dedup, packing, passage_dedup, simhash, token_store, toxicity
 from sessionlens.llm.compression_model import CompressionModel
 from sessionlens.llm.corpus import hex_digits, read_table, text_or_empty
+from sessionlens.llm.hard_negatives import SegmentIndex
+from sessionlens.llm.merkle import MerkleManifest, siblings
 from sessionlens.llm.neighbours import NeighbourIndex
+from sessionlens.llm.token_counts import count_tokens
 from sessionlens.llm.tokenizing import tokenizer_file
 from sessionlens.llm.url_filter import ALLOW, BLOCK, RuleIndex
 from sessionlens.runtime import literal_rows, new_work_folder, spread
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+
+CONTEXT_TOKENS = 4096
 
 URL_RULES = (
     ("org", "/", ALLOW),
@@ -150,3 +156,22 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     fingerprint = hex_digits(F.col("fingerprint")).alias("fingerprint")
     return groups.select("doc_id", fingerprint, "component_id")
+
+
+def hard_negative_triples(vectors: DataFrame) -> DataFrame:
+    """For every hundredth labelled embedding: five positives, and five hard negatives for each."""
+    return SegmentIndex.build(vectors).mine(vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it exceeds a model's context."""
+    counts = count_tokens(read_documents(spark, data_dir), tokenizer_file(PIECE_VOCABULARY))
+    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
+def manifest_audit(documents: DataFrame) -> DataFrame:
+    """Each document's place in the corpus's Merkle tree, and whether ``received_text`` fits it."""
+    audited = MerkleManifest().audit(documents, received={"text": "received_text"})
+    proof = F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256")
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")

@@ -48,6 +48,14 @@ def library_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], En
 
 def build_library_encoder(spec: str) -> Encode:
     """Encode without special tokens, truncation or padding; by words where that is the same."""
+    encode_each = word_encoder(spec)
+    if is_plain_byte_level(json.loads(spec)):
+        return WordCache(encode_each).encode
+    return lambda texts: encode_each(texts.fill_null("").to_pylist())
+
+
+def word_encoder(spec: str) -> Callable[[list[str]], Ragged]:
+    """A function that has the library encode each of many short texts by itself."""
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -61,9 +69,7 @@ def build_library_encoder(spec: str) -> Encode:
         values = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
         return Ragged.of_lengths(values, np.concatenate(lengths))
 
-    if _is_plain_byte_level(json.loads(spec)):
-        return WordCache(encode_each).encode
-    return lambda texts: encode_each(texts.fill_null("").to_pylist())
+    return encode_each
 
 
 class WordCache:
@@ -83,7 +89,7 @@ class WordCache:
     def encode(self, column: pa.Array) -> Ragged:
         """The token ids of each text."""
         texts = Ragged.from_binary(column)
-        cuts = _word_bounds(texts)
+        cuts = word_bounds(texts)
         words = Ragged(texts.values, cuts).to_binary().dictionary_encode()
         ids = Ragged.from_binary(self._ids_of(words.dictionary).take(words.indices), TOKEN_ID)
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)])
@@ -125,7 +131,8 @@ def has_plain_added_tokens(settings: dict) -> bool:
     )
 
 
-def _is_plain_byte_level(settings: dict) -> bool:
+def is_plain_byte_level(settings: dict) -> bool:
+    """Whether a vocabulary gives the parts between ``word_bounds`` the same ids as in a text."""
     splitter = settings["pre_tokenizer"] or {}
     return (
         settings["normalizer"] is None
@@ -137,7 +144,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
     )
 
 
-def _word_bounds(texts: Ragged) -> np.ndarray:
+def word_bounds(texts: Ragged) -> np.ndarray:
     """The bounds of the texts, and each ASCII white space that follows no white space."""
     data = texts.values
     is_space = _IS_ASCII_SPACE[data]

@@ -1,50 +1,48 @@
 """Telling two kinds of text apart by which of two zstandard dictionaries compresses them better.
 
-Toxic and ordinary texts are alike in nearly all their words. Dictionaries that are trained for
-compression alone therefore differ mostly by chance, and that noise drowns the few words that
-matter. Here both are trained for contrast. The toxic dictionary holds the words that are typical of
-toxic texts. The ordinary one holds the parts of ordinary words that could be mistaken for them.
-Those parts lie at the same offsets in the toxic dictionary too, so that a window of ordinary text
-is equally long with both, and every byte saved is evidence.
-
-Each word is compressed in a window of its own, so it saves the same wherever it stands.
+A text is cut into overlapping windows of about eight words, and every window is compressed with both
+dictionaries. What the toxic one saves speaks for toxicity, and what the ordinary one saves against
+it. Windows are runs of bytes, so the text need not have spaces.
 """
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+import re
+import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import zstandard
 
-# The excess savings that are tried as the noise floor of a window, in bytes.
+# The differences in length that are tried as the noise floor of a window, in bytes.
 WINDOW_THRESHOLDS = (0, 1, 2, 3)
 
-# Below 64 literals zstandard stores them raw, so that a match saves its full length.
-_WINDOW_BYTES = 44
-_PASSAGE_BYTES = 1120
-_REMEMBERED_WORDS = 1 << 17
+# The shortest string that zstandard is asked to find in a dictionary.
+MIN_MATCH = 6
 
-# A run that always compresses keeps zstandard from storing a window as it is.
-_PRIMER = b"\0" * 24
-# zstandard starts no match in the last 8 bytes of its input, or 16 with a large dictionary.
-_TAIL = bytes(range(3, 19))
-_FENCE = b"\1"
-_FILLER = b"\2"
-_MIN_MATCH = 6
-_STEM_BYTES = (4, 6)
-_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+# Every such string lies in exactly two windows. With under 64 literals zstandard stores them raw,
+# so that a match saves its full length.
+STRIDE = 28
+WINDOW_BYTES = 2 * STRIDE + MIN_MATCH - 1
+WINDOWS_PER_PASSAGE = 40
 
-# A typical word is this many times likelier in toxic text, with at least this log-likelihood ratio.
-_MIN_LIFT = 10
-_MIN_LOG_RATIO = 10
+# zstandard starts no match in the last 16 bytes of its input, and stores a window that does not
+# shrink as it is. A run that always compresses prevents both.
+TAIL = bytes(32)
 
+_ASCII_SEPARATORS = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
+_WIDE_SEPARATORS = re.compile(
+    f"[{''.join(c for c in map(chr, range(128, 2**16)) if unicodedata.category(c)[0] in 'PZ')}]"
+)
 
-def words_of(text: str) -> list[bytes]:
-    """The words of a text in lower case, without ASCII punctuation."""
-    return text.lower().encode().translate(_SEPARATORS).split()
+
+def folded(text: str) -> bytes:
+    """A text in one case and Unicode form, with two spaces for any run of spaces and punctuation.
+
+    Two make even a word of two letters long enough to match.
+    """
+    if not text.isascii():
+        text = _WIDE_SEPARATORS.sub(" ", unicodedata.normalize("NFKC", text))
+    return b"  %s  " % b"  ".join(text.lower().encode().translate(_ASCII_SEPARATORS).split())
 
 
 @dataclass(frozen=True)
@@ -53,50 +51,28 @@ class CompressionModel:
 
     toxic: bytes
     ordinary: bytes
-    window_threshold: int = 1
-    cutoff: float = 3.5
+    window_threshold: int = 0
+    cutoff: float = 8.5
     slope: float = 2.0
 
-    @classmethod
-    def train(cls, counts: pd.DataFrame, dictionary_words: int) -> "CompressionModel":
-        """Dictionaries from how often each ``word`` was seen in ``toxic`` and ``ordinary`` text."""
-        is_typical = _is_typical(counts)
-        typical = counts[is_typical & (counts.toxic > 0)].nlargest(dictionary_words, "toxic")
-        entries = _FENCE * 8 + b"".join(_framed(word) + _FENCE for word in typical.word[::-1])
-        lookalikes = _lookalikes(entries, counts[~is_typical & (counts.ordinary > 0)])
-        shared = _FENCE.join(part for part, _ in lookalikes.most_common(4 * dictionary_words)[::-1])
-        # The last 8 bytes of a dictionary are not indexed.
-        shared += _FENCE * 8
-        return cls(entries + shared, _FENCE * len(entries) + shared)
-
     def measurer(self) -> Callable[[str], np.ndarray]:
         """A function from a whole text to its evidence under each of the ``WINDOW_THRESHOLDS``.
 
-        Evidence is what the toxic dictionary saves beyond the threshold, summed over the passage
-        where that is most. A long text thus neither hides an insult nor piles up noise.
+        Evidence is by how much the windows are shorter with the toxic dictionary than with the
+        ordinary one, beyond the threshold either way, in the passage where that is most. A long
+        text thus neither hides an insult nor piles up noise.
         """
-        ordinary, toxic = _compressor(self.ordinary), _compressor(self.toxic)
+        ordinary, toxic = compressor(self.ordinary), compressor(self.toxic)
         thresholds = np.array(WINDOW_THRESHOLDS)[:, None]
 
-        @lru_cache(_REMEMBERED_WORDS)
-        def savings_in(word: bytes) -> tuple[tuple[int, int], ...]:
-            return tuple(
-                (offset, saving)
-                for offset, window in _windows(word)
-                if (saving := len(ordinary(window)) - len(toxic(window))) > 0
-            )
-
         def evidence(text: str) -> np.ndarray:
-            found, start = [], 0
-            for word in words_of(text):
-                for offset, saving in savings_in(word):
-                    found.append((start + offset, saving))
-                start += len(word) + 1
-            places, savings = np.array(found, int).reshape(-1, 2).T
-            excess = np.maximum(savings - thresholds, 0)
-            totals = excess.cumsum(axis=1)
-            firsts = np.searchsorted(places, places - _PASSAGE_BYTES, side="right")
-            return (totals - (totals - excess)[:, firsts]).max(axis=1, initial=0)
+            data = folded(text)
+            starts = range(-STRIDE, len(data), STRIDE)
+            windows = (data[max(start, 0) : start + WINDOW_BYTES] + TAIL for start in starts)
+            savings = np.array([len(ordinary(window)) - len(toxic(window)) for window in windows])
+            totals = (savings - savings.clip(-thresholds, thresholds)).cumsum(axis=1)
+            totals[:, WINDOWS_PER_PASSAGE:] -= totals[:, :-WINDOWS_PER_PASSAGE].copy()
+            return totals.max(axis=1, initial=0)
 
         return evidence
 
@@ -128,55 +104,12 @@ class CompressionModel:
         return self.slope * (np.log1p(chosen) - np.log1p(self.cutoff))
 
 
-def _framed(word: bytes) -> bytes:
-    """A word between spaces, filled up if it would be too short to match."""
-    return b" %s " % word.ljust(_MIN_MATCH - 2, _FILLER)
-
-
-def _windows(word: bytes) -> Iterator[tuple[int, bytes]]:
-    """A word's windows by offset. Those of a long word overlap, so that no match falls between."""
-    framed, overlap = _framed(word), _MIN_MATCH - 1
-    for offset in range(0, len(framed) - overlap, _WINDOW_BYTES - overlap):
-        yield offset, _PRIMER + framed[offset : offset + _WINDOW_BYTES] + _TAIL
-
-
-def _is_typical(counts: pd.DataFrame) -> pd.Series:
-    """Whether a word or its stem is far likelier in toxic text, unless the word is ordinary."""
-    seen = counts[["toxic", "ordinary"]]
-    shares = (seen.sum() + 1) / (seen.sum().sum() + 2)
-
-    def is_lifted(n: pd.DataFrame) -> pd.Series:
-        return n.toxic / shares.toxic > _MIN_LIFT * n.ordinary / shares.ordinary
-
-    is_typical = pd.Series(False, counts.index)
-    for length in (None, *_STEM_BYTES):
-        stems = pd.Series([word[:length] for word in counts.word], counts.index, object)
-        n = seen.groupby(stems, sort=False).transform("sum")
-        lifts = (n / shares).div(n.sum(axis=1), axis=0).where(n > 0, 1)
-        is_typical |= is_lifted(n) & ((n * np.log(lifts)).sum(axis=1) > _MIN_LOG_RATIO)
-    return is_typical & (is_lifted(seen) | (seen.ordinary < 3))
-
-
-def _lookalikes(entries: bytes, counts: pd.DataFrame) -> Counter:
-    """The longest parts of ordinary words that match in ``entries``, with their frequencies."""
-    seeds = {entries[start : start + _MIN_MATCH] for start in range(len(entries))}
-    found = Counter()
-    for word, count in zip(counts.word, counts.ordinary, strict=True):
-        word, reached = _framed(word), 0
-        for start in range(len(word) - _MIN_MATCH + 1):
-            if word[start : (stop := start + _MIN_MATCH)] in seeds:
-                while stop < len(word) and word[start : stop + 1] in entries:
-                    stop += 1
-                if stop > reached:
-                    found[word[start : (reached := stop)]] += count
-    return found
-
-
-def _compressor(content: bytes) -> Callable[[bytes], bytes]:
+def compressor(content: bytes) -> Callable[[bytes], bytes]:
+    """zstandard with ``content`` as its dictionary."""
     table_bits = max(14, len(content).bit_length() + 1)
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY,
-        min_match=_MIN_MATCH,
+        min_match=MIN_MATCH,
         search_log=5,
         hash_log=table_bits,
         chain_log=table_bits,

@@ -1,42 +1,39 @@
 """Fitting the compression model of toxicity on labelled documents, and scoring a corpus with it."""
 
-from collections.abc import Iterator
 from dataclasses import replace
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.llm.compression_model import WINDOW_THRESHOLDS, CompressionModel, words_of
+from sessionlens.llm.compression_model import WINDOW_THRESHOLDS, CompressionModel
 from sessionlens.llm.corpus import limit_arrow_batches, text_or_empty
+from sessionlens.llm.dictionaries import string_counts, train_dictionary
 from sessionlens.models.arrays import list_column, matrix_of
-from sessionlens.runtime import materialize
+from sessionlens.runtime import materialize, run_concurrently
 
 _CALIBRATION_SHARE = 4
-_LONGEST_WORD_BYTES = 48
 
 
 def fit(
     documents: DataFrame,
     labels: DataFrame,
     sample_per_class: int = 3000,
-    counted_words: int = 500_000,
-    dictionary_words: int = 4000,
+    dictionary_bytes: int = 2**18,
 ) -> CompressionModel:
     """Train and calibrate on the documents that ``labels`` (doc_id, toxic) marks as 1 or 0.
 
-    At most ``sample_per_class`` documents of each label are used, chosen by a hash of their id, and
-    of those the ``counted_words`` most frequent words. A quarter of the sample sets the thresholds
-    for dictionaries trained on the rest; the final dictionaries are trained on all of it.
+    At most ``sample_per_class`` documents of each label are used, chosen by a hash of their id, each
+    of them whole. A quarter of the sample sets the thresholds for dictionaries trained on the rest;
+    the final ones are trained on all of it. Each holds up to ``dictionary_bytes``.
 
     Other labels are ignored, and an id with both counts as toxic. If the labels show no contrast,
     as when there are none, the model finds no text toxic.
     """
-    limit_arrow_batches(documents.sparkSession)
+    spark = documents.sparkSession
+    limit_arrow_batches(spark)
     labelled = materialize(
         labels.where(F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
@@ -44,9 +41,17 @@ def fit(
         .join(documents.select("doc_id").distinct(), "doc_id", "semi")
     )
     sample = _sample(documents, labelled, sample_per_class)
-    counts = _word_counts(sample, counted_words)
-    before = counts.assign(toxic=counts.toxic_before, ordinary=counts.ordinary_before)
-    trial = CompressionModel.train(before, dictionary_words)
+    counts = materialize(string_counts(sample))
+
+    def trained_on(is_used: Column) -> CompressionModel:
+        def dictionary(is_own: Column) -> bytes:
+            used = (rows.where(is_used) for rows in (sample, counts))
+            return train_dictionary(*used, is_own, dictionary_bytes)
+
+        classes = (F.col("is_toxic"), ~F.col("is_toxic"))
+        return CompressionModel(*run_concurrently(spark, dictionary, classes))
+
+    trial, final = run_concurrently(spark, trained_on, (~F.col("calibrates"), F.lit(True)))
 
     @F.arrow_udf("array<long>")
     def evidence(texts: pa.Array) -> pa.Array:
@@ -58,7 +63,6 @@ def fit(
     sizes = dict(labelled.groupBy("is_toxic").count().collect())
     weights = [sizes[label] for label in is_toxic] / np.bincount(is_toxic)[is_toxic.astype(int)]
     found = matrix_of(measured[1].combine_chunks(), len(WINDOW_THRESHOLDS))
-    final = CompressionModel.train(counts, dictionary_words)
     trial = trial.calibrated(found, is_toxic, weights)
     return replace(trial, toxic=final.toxic, ordinary=final.ordinary)
 
@@ -67,7 +71,8 @@ def score(documents: DataFrame, model: CompressionModel) -> DataFrame:
     """Add a ``score`` from 0 to 1, and ``predicted``: 1 from a score of one half, else 0.
 
     Every window of the text is measured, and nothing but the text. Null text is empty and gets the
-    lowest score. Nothing is shuffled.
+    lowest score. Repeated rows are each scored, and columns of those two names are replaced.
+    Nothing is shuffled.
     """
     limit_arrow_batches(documents.sparkSession)
 
@@ -101,45 +106,3 @@ def _sample(documents: DataFrame, labelled: DataFrame, per_class: int) -> DataFr
         .agg(F.max(text_or_empty()).alias("text"))
         .withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_SHARE)) == 0)
     )
-
-
-def _word_counts(sample: DataFrame, n_words: int) -> pd.DataFrame:
-    """In how many documents of each class a word stands, with and without those that calibrate.
-
-    Documents count by the words around the word, so a group of near copies counts about once.
-    """
-
-    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contexts = list(map(_contexts, batch["text"].to_pylist()))
-            rows = np.repeat(np.arange(len(batch)), list(map(len, contexts)))
-            words = pa.array([word for found in contexts for word in found], pa.binary())
-            hashes = pa.array([h for found in contexts for h in found.values()], pa.int64())
-            marks = batch.select(["is_toxic", "calibrates"]).take(rows)
-            yield marks.append_column("word", words).append_column("context", hashes)
-
-    is_toxic, trains = F.col("is_toxic"), ~F.col("calibrates")
-    counts = (
-        sample.mapInArrow(uses, "is_toxic boolean, calibrates boolean, word binary, context long")
-        .distinct()
-        .groupBy("word")
-        .agg(
-            F.count_if(is_toxic).alias("toxic"),
-            F.count_if(~is_toxic).alias("ordinary"),
-            F.count_if(is_toxic & trains).alias("toxic_before"),
-            F.count_if(~is_toxic & trains).alias("ordinary_before"),
-        )
-    )
-    by_frequency = counts.orderBy((F.col("toxic") + F.col("ordinary")).desc(), "word")
-    return by_frequency.limit(n_words).toArrow().to_pandas()
-
-
-def _contexts(text: str) -> dict[bytes, int]:
-    """Each word of a text, with a hash of the two words around its last use."""
-    words = words_of(text)
-    around = dict(zip(words, zip([b"", *words], [*words[1:], b""])))
-    return {
-        word: xxhash.xxh32_intdigest(b" ".join(pair))
-        for word, pair in around.items()
-        if len(word) <= _LONGEST_WORD_BYTES
-    }

@@ -1,13 +1,24 @@
 """The toxicity model by its accuracy on held-out documents. The insults are made up."""
 
+import math
+import os
 import random
+from pathlib import Path
 
-import pandas as pd
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sessionlens.llm import queries, toxicity
-from sessionlens.llm.compression_model import CompressionModel
+from sessionlens.llm.compression_model import (
+    STRIDE,
+    TAIL,
+    WINDOW_BYTES,
+    WINDOWS_PER_PASSAGE,
+    CompressionModel,
+    compressor,
+    folded,
+)
 from sessionlens.llm.corpus import read_table
 from sessionlens.runtime import literal_rows
 from tests.compare import assert_rows
@@ -44,27 +55,74 @@ def test_the_end_of_a_long_text_counts_and_odd_texts_are_clean(spark, model):
     assert_rows(kept, [(*row, "extra") for row in clean])
 
 
+def plain_score(model, text) -> float:
+    data, compressors = folded(text or ""), list(map(compressor, (model.ordinary, model.toxic)))
+    beyond_threshold = []
+    for start in range(-STRIDE, len(data), STRIDE):
+        window = data[max(start, 0) : start + WINDOW_BYTES] + TAIL
+        with_ordinary, with_toxic = (len(compress(window)) for compress in compressors)
+        size = max(abs(with_ordinary - with_toxic) - model.window_threshold, 0)
+        beyond_threshold.append(size if with_toxic < with_ordinary else -size)
+    ends = range(len(beyond_threshold) + 1)
+    evidence = max(sum(beyond_threshold[max(end - WINDOWS_PER_PASSAGE, 0) : end]) for end in ends)
+    return 1 / (1 + math.pow((1 + model.cutoff) / (1 + evidence), model.slope))
+
+
+def test_scores_are_those_of_compressing_window_by_window(spark, model):
+    rows = with_odd_rows(corpus(range(2000, 2020)))
+    scored = toxicity.score(documents(spark, rows), model).select("doc_id", "text", "score")
+    assert_rows(scored, [(doc_id, text, plain_score(model, text)) for doc_id, text in rows])
+
+
+def test_quotes_width_and_missing_spaces_hide_no_insult(spark, model):
+    insults = ["dunderpate", "nincompoop", "clodpoll"]
+    texts = [" ".join(map(frame.format, insults)) for frame in ("“{}”", "«{}»", "—{}…", "x{}x")]
+    texts += ["".join(insults), "".join(chr(0xFEE0 + ord(c)) for c in ",".join(insults).upper())]
+    assert toxicity.drop_toxic(documents(spark, enumerate(texts)), model).isEmpty()
+
+
+def test_both_dictionaries_learn_from_text_without_spaces(spark, labels):
+    # Random characters, with a made-up insult or a made-up courtesy among them.
+    def text(doc_id):
+        rng = random.Random(doc_id)
+        runs = ("".join(chr(0x4E00 + rng.randrange(300)) for _ in range(40)) for _ in range(4))
+        return ("笨瓜蛋" if doc_id % 5 == 0 else "請謝您").join(runs)
+
+    fitted = toxicity.fit(documents(spark, [(i, text(i)) for i in range(400)]), labels)
+    assert "笨瓜蛋".encode() in fitted.toxic and "請謝您".encode() in fitted.ordinary
+    scored = toxicity.score(documents(spark, [(i, text(i)) for i in range(1000, 1100)]), fitted)
+    assert_rows(scored.select("doc_id", "predicted"), [(i, i % 5 == 0) for i in range(1000, 1100)])
+    evidence = fitted.measurer()
+    assert evidence("請謝您好笨瓜蛋")[0] < evidence("好笨瓜蛋")[0] / 2
+
+
 def measurer_knowing(insult, n_others=0):
-    words = [insult.encode(), *(b"fopdoodle%d" % i for i in range(n_others))]
-    rows = [*((word, 100, 0) for word in words), (b"the", 0, 10**6)]
-    counts = pd.DataFrame(rows, columns=["word", "toxic", "ordinary"])
-    return CompressionModel.train(counts, len(words)).measurer()
+    entries = map(folded, ["", "", "", insult, *(f"fopdoodle{i}" for i in range(n_others)), "", ""])
+    return CompressionModel(b"\1".join(entries), b"\1" * 8).measurer()
 
 
 @pytest.mark.parametrize("n_others", [0, 20, 3000])
-@pytest.mark.parametrize("insult", ["z", "oaf", "clod", "churl", "dunderpate"])
-def test_an_insult_gives_the_same_evidence_at_every_position(insult, n_others):
+@pytest.mark.parametrize("insult", ["zz", "oaf", "clod", "churl", "dunderpate"])
+def test_an_insult_gives_about_the_same_evidence_at_every_position(insult, n_others):
     evidence, words = measurer_knowing(insult, n_others), prose(1, 60).split()
     texts = [" ".join([*words[:i], insult, *words[i:]]) for i in range(len(words) + 1)]
-    assert {tuple(evidence(text)) for text in texts} == {tuple(evidence(insult))}
-    assert evidence(insult)[0] >= 3 and not evidence(" ".join(words)).any()
+    found = [evidence(text)[0] for text in [insult, *texts]]
+    # Lengths are whole bytes, and the edge of a window may cut the match in two.
+    assert min(found) >= 3 and max(found) - min(found) <= 6
+    assert not evidence(" ".join(words)).any()
+
+
+def test_the_verdict_is_the_same_at_every_position(model):
+    evidence, text = model.measurer(), prose(1, 40)
+    texts = (f"{text[:i]} fopdoodle, you clodpoll! Dunderpate {text[i:]}" for i in range(len(text)))
+    assert (model.log_odds(np.array(list(map(evidence, texts)))) > 0).all()
 
 
 def test_insults_add_up_within_a_passage_only():
-    evidence = measurer_knowing("clod", 20)
-    assert evidence("clod clod")[0] == 2 * evidence("clod")[0] > 0
-    assert evidence(f"clod {prose(1, 100)} clod")[0] == 2 * evidence("clod")[0]
-    assert evidence(f"clod {prose(1, 400)} clod")[0] == evidence("clod")[0]
+    evidence = measurer_knowing("dunderpate", 20)
+    alone = evidence("dunderpate")[0]
+    near, far = (evidence(f"dunderpate {prose(1, n)} dunderpate")[0] for n in (100, 400))
+    assert (near, far) == pytest.approx((2 * alone, alone), rel=0.2)
 
 
 def test_every_part_of_an_unbroken_text_is_measured():
@@ -94,8 +152,12 @@ def test_without_contrast_nothing_is_toxic(spark, marks):
     assert_rows(toxicity.score(documents(spark, []), fitted), [])
 
 
-def test_query_is_accurate_on_the_held_out_fold(spark, medium_dir):
-    scored = queries.toxicity_scores(spark, medium_dir).where("held_out")
-    cases = scored.join(read_table(spark, medium_dir, "labels"), "doc_id")
+@pytest.mark.parametrize(
+    ("tables", "least_caught", "most_flagged"), [("sf0.01", 0.6, 0.03), ("sf0.1", 0.9, 0.015)]
+)
+def test_query_is_accurate_on_the_held_out_fold(spark, tables, least_caught, most_flagged):
+    data_dir = str(Path(os.environ["TEST_DATA_DIR"], tables))
+    scored = queries.toxicity_scores(spark, data_dir).where("held_out")
+    cases = scored.join(read_table(spark, data_dir, "labels"), "doc_id")
     flagged = dict(cases.groupBy("toxic").agg(F.avg("predicted")).collect())
-    assert flagged[1] > 0.6 and flagged[0] < 0.03
+    assert flagged[1] > least_caught and flagged[0] < most_flagged

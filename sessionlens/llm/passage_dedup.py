@@ -11,7 +11,7 @@ one shuffle. A block that is computed again after the loss of an executor is the
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, Window
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -24,13 +24,18 @@ from sessionlens.llm.corpus import (
     text_or_empty,
 )
 from sessionlens.llm.packets import PACKET_SCHEMA
+from sessionlens.llm.repeat_extension import extended, joined_chains
 from sessionlens.llm.repeat_search import RepeatSearch
-from sessionlens.operators.lookup import Lookup, row_bytes
+from sessionlens.operators.lookup import row_bytes
 from sessionlens.runtime import materialize
 
 SHORTEST_WINDOW, LONGEST_WINDOW = 16, 170
 
 _SPANS = "array<struct<start: long, stop: long>>"
+_OCCURRENCE_SCHEMA = (
+    "first_doc_id long, first_start long, length long, count long, doc_id long, start long,"
+    " text_hash long"
+)
 _BLOCKS_PER_ANCHOR_SHARD = 4
 
 
@@ -42,17 +47,18 @@ def maximal_repeats(
     A repeat is named by its earliest occurrence and its length (``first_doc_id``, ``first_start``,
     ``length``), and occurs ``count`` times in the corpus, all of which are listed.
 
-    Shards see a long repeat as a chain of overlapping ones, which are joined up here. A chain stays
-    divided only around an inner part that occurs in still more places. That part is then reported
-    once, not within each repeat that holds it, so the result stays linear among many near copies.
+    Each is maximal: its occurrences disagree on the byte before it and on the byte after it. Every
+    repeat is listed that holds ``min_length`` bytes which occur nowhere else. One that is made up
+    wholly of more frequent ones may be missing, so the result stays linear among many near copies.
+    Rows that are equal in id and text count once.
     """
-    texts = take_text_out(documents).drop("row")
+    texts = take_text_out(documents).drop("row").distinct()
+    texts = materialize(texts.withColumn("text_hash", F.xxhash64("text")))
     search, matched = _search(texts, min_length, block_bytes, crowded_above)
     occurrences = matched.applyInArrow(
-        lambda block, packets: search.list_occurrences(block, packets),
-        "first_doc_id long, first_start long, length long, count long, doc_id long, start long",
+        lambda block, packets: search.list_occurrences(block, packets), _OCCURRENCE_SCHEMA
     )
-    return _joined_chains(materialize(occurrences))
+    return extended(joined_chains(materialize(occurrences)), texts).drop("text_hash")
 
 
 def dedup_passages(
@@ -105,26 +111,6 @@ def _search(
     return search, blocks.cogroup(exchange(offers, lambda packets: search.match_fragments(packets)))
 
 
-def _joined_chains(occurrences: DataFrame) -> DataFrame:
-    """Make one repeat of those that overlap and occur in the same places."""
-    name, start = ["first_doc_id", "first_start", "length"], F.col("first_start")
-    place = F.xxhash64("doc_id", F.col("start") - start).cast("decimal(38)")
-    alike = Window.partitionBy("first_doc_id", "places").orderBy("first_start", "length")
-    stop = start + F.col("length")
-    reach = F.max(stop).over(alike.rowsBetween(Window.unboundedPreceding, -1))
-    chains = (
-        occurrences.groupBy(*name)
-        .agg(F.sum(place).alias("places"))
-        .withColumn("is_head", F.coalesce(start > reach, F.lit(True)))
-        .withColumn("head", F.max(F.when(F.col("is_head"), F.struct(*name))).over(alike))
-        .groupBy("first_doc_id", "places", "head")
-        .agg((F.max(stop) - F.min(start)).alias("whole_length"))
-        .select("head.*", "whole_length")
-    )
-    heads = Lookup.of(chains, name).attach(occurrences).dropna(subset="whole_length")
-    return heads.withColumn("length", F.col("whole_length")).select(*occurrences.columns)
-
-
 def _between(spans: Column, data: Column, whole_characters: bool) -> Column:
     """What lies outside the spans, as a string that need not be valid; null without spans."""
     starts = F.array_prepend(spans["stop"], F.lit(0).cast("long"))

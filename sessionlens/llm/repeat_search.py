@@ -102,13 +102,14 @@ class RepeatSearch:
         return send(matches, blocks[offer], shard)
 
     def list_occurrences(self, block: pa.Table, packets: pa.Table) -> pa.Table:
-        """Block: one row for each occurrence of each repeat."""
-        doc_ids = _doc_ids(_in_order(block))
+        """Block: one row for each occurrence of each repeat, with the ``text_hash`` of its row."""
+        block = _in_order(block)
+        doc_ids, hashes = _doc_ids(block), block["text_hash"].to_numpy()
         names = ("first_doc_id", "first_start", "length", "count")
         return pa.concat_tables(
             pa.table(
                 {name: matches[name].astype(np.int64) for name in names}
-                | {"doc_id": doc_ids[row], "start": start}
+                | {"doc_id": doc_ids[row], "start": start, "text_hash": hashes[row]}
             )
             for row, matches, start in _occurrences(packets)
         )

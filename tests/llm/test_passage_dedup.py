@@ -81,15 +81,19 @@ def test_each_repeat_lists_all_its_occurrences(spark, crowded_above):
         expected = [(i, hit.start()) for i, data in texts.items() for hit in ahead.finditer(data)]
         assert sorted(places) == expected
         assert expected[0] == (doc_id, start) and count == len(expected) > 1 and length >= 50
+        for offset in (-1, length):
+            beside = {texts[i][max(at + offset, 0) : at + offset + 1] for i, at in places}
+            assert len(beside) > 1 or beside == {b""}
 
 
 @pytest.mark.parametrize("crowded_above", [2, 10_000])
-def test_a_long_passage_is_one_maximal_repeat(spark, crowded_above):
-    passage = prose(8, 500)
-    rows = [(1, f"a{passage}b"), (2, f"cd{passage}"), (3, f"{passage}e")]
+def test_a_long_passage_is_one_repeat_also_around_a_more_frequent_part(spark, crowded_above):
+    passage = prose(8, 500).encode("ascii", "ignore").decode()
+    rows = [(1, f"a{passage}b"), (2, f"cd{passage}"), (3, f"{passage}e"), (4, passage[500:900])]
     found = maximal_repeats(documents(spark, rows), crowded_above=crowded_above)
-    repeat = (1, 1, len(passage.encode()), 3)
-    assert_rows(found, [(*repeat, 1, 1), (*repeat, 2, 2), (*repeat, 3, 0)])
+    whole = [(1, 1, len(passage), 3, *place) for place in [(1, 1), (2, 2), (3, 0)]]
+    inner = [(1, 501, 400, 4, *place) for place in [(1, 501), (2, 502), (3, 500), (4, 0)]]
+    assert_rows(found, whole + inner)
 
 
 @settings(deadline=None)

@@ -15,8 +15,8 @@ from sessionlens.llm.ragged import Ragged, ranges
 
 _NEVER = np.iinfo(np.int64).max
 
-# A proposal for a longer word is all but sure to fail somewhere, so it is merged straight away.
-_LONGEST_PROPOSAL = 64
+# A longer word is proposed in stretches of this many symbols at once, and verified as a whole.
+_STRETCH = 64
 
 
 class _PairMap:
@@ -68,12 +68,11 @@ class MergeTable:
 
     def encode(self, words: Ragged) -> Ragged:
         """The tokens of words that are given as the ids of their single symbols."""
-        is_short = words.lengths <= _LONGEST_PROPOSAL
-        token_from = self.propose(words, is_short)
+        token_from = self.propose(words)
         starts = np.flatnonzero(token_from >= 0)
         tokens, word = token_from[starts], np.searchsorted(words.offsets, starts, "right") - 1
         pairs = np.flatnonzero(word[:-1] == word[1:])
-        fails = ~is_short
+        fails = np.zeros(len(words), bool)
         fails[word[pairs[~self.compatible(tokens[pairs], tokens[pairs + 1])]]] = True
 
         places = ranges(words.offsets[:-1][fails], words.lengths[fails])
@@ -85,10 +84,13 @@ class MergeTable:
         starts = np.flatnonzero(token_from >= 0)
         return Ragged(token_from[starts], np.searchsorted(starts, words.offsets))
 
-    def propose(self, words: Ragged, chosen: np.ndarray) -> np.ndarray:
-        """Cut the chosen words by longest match: the token that starts at each symbol, or -1."""
+    def propose(self, words: Ragged) -> np.ndarray:
+        """Cut the words by longest match: the token that starts at each symbol, or -1."""
         token_from = np.full(len(words.values), -1)
-        start, stop = words.offsets[:-1][chosen], words.offsets[1:][chosen]
+        n_stretches = -(-words.lengths // _STRETCH)
+        within = _STRETCH * ranges(np.zeros_like(n_stretches), n_stretches)
+        start = words.offsets[:-1].repeat(n_stretches) + within
+        stop = np.minimum(start + _STRETCH, words.offsets[1:].repeat(n_stretches))
         while (unfinished := start < stop).any():
             start, stop = start[unfinished], stop[unfinished]
             match_end = np.empty_like(start)

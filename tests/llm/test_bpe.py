@@ -83,7 +83,7 @@ def test_only_wrong_proposals_fail_the_check(choices, words):
             rank, place = min(found)
             merged[place : place + 2] = [rank + 2]
         assert table.encode(symbols).values.tolist() == merged
-        proposal = table.propose(symbols, np.array([True]))
+        proposal = table.propose(symbols)
         proposal = proposal[proposal >= 0]
         assert table.compatible(proposal[:-1], proposal[1:]).all() == (proposal.tolist() == merged)
 

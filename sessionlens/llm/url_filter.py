@@ -9,7 +9,7 @@ The pages are never shuffled, and the workers of a machine share one mapped copy
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,7 @@ from sessionlens.sources.files import write_bytes
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_RULES = pa.schema({"digest": pa.int64(), "rule": pa.string(), "blocks": pa.bool_()})
 _PRECEDENCE = (("length", "descending"), ("blocks", "descending"), ("rule", "ascending"))
 
 
@@ -43,9 +44,12 @@ def url_path(url: Column) -> Column:
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """Rules in files that every executor can map, and the shapes that the rules come in."""
+    """Rules in files that every executor can map, and the shapes that the rules come in.
 
-    file_names: tuple[str, ...]
+    A rule lies in the file whose number is its digest modulo the number of files.
+    """
+
+    file_names: tuple[str | None, ...]
     most_labels: int
     path_lengths: tuple[int, ...]
 
@@ -73,12 +77,12 @@ class RuleIndex:
         contents = (
             distinct.select(F.xxhash64(rule).alias("digest"), rule.alias("rule"), "blocks")
             .groupBy(F.pmod("digest", F.lit(n_files)))
-            .applyInArrow(_sorted_file, "content binary")
+            .applyInArrow(_sorted_file, "first_digest long, content binary")
         )
-        folder, names = new_work_folder(spark, "url-rules"), []
-        for (content,) in contents.toLocalIterator():
-            names.append(f"url-rules-{uuid.uuid4().hex}.arrow")
-            spark.sparkContext.addFile(write_bytes(spark, f"{folder}/{names[-1]}", content))
+        folder, names = new_work_folder(spark, "url-rules"), [None] * n_files
+        for digest, content in contents.toLocalIterator():
+            name = names[digest % n_files] = f"url-rules-{uuid.uuid4().hex}.arrow"
+            spark.sparkContext.addFile(write_bytes(spark, f"{folder}/{name}", content))
         return cls(tuple(names), most_labels or 1, tuple(sorted(path_lengths)))
 
     def judge(self, pages: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -120,27 +124,34 @@ class RuleIndex:
 
     def _best_rule(self, candidates: Column) -> Column:
         kind = "struct<rule: string, blocks: boolean>"
-        if not self.file_names:
+        if not any(self.file_names):
             return F.lit(None).cast(kind)
 
         @F.arrow_udf(kind)
         def best_rule(batch: pa.Array) -> pa.Array:
-            return probe(map(_mapped, self.file_names), batch)
+            return probe(batch, lambda n: _mapped(self.file_names[n]), len(self.file_names))
 
         return best_rule(candidates)
 
 
-def probe(indexes: Iterable[pa.RecordBatch], candidates: pa.ListArray) -> pa.StructArray:
-    """The best (rule, blocks) for each list of (digest, key), from indexes sorted by digest."""
+def probe(
+    candidates: pa.ListArray, open_file: Callable[[int], pa.RecordBatch], n_files: int
+) -> pa.StructArray:
+    """The best (rule, blocks) for each list of (digest, key), from files sorted by digest.
+
+    Each digest is looked for in its own file only.
+    """
     digests, keys = candidates.flatten().flatten()
     digests = digests.to_numpy()
     rows = np.repeat(np.arange(len(candidates)), candidates.value_lengths())
+    by_file = np.argsort(digests % n_files)
     hits = []
-    for index in indexes:
+    for own in np.split(by_file, run_bounds(digests[by_file] % n_files)[1:-1]):
+        index = open_file(digests[own[0]] % n_files if len(own) else 0)
         stored = index["digest"].to_numpy()
-        first = np.searchsorted(stored, digests, "left")
-        n_equal = np.searchsorted(stored, digests, "right") - first
-        asked = np.repeat(np.arange(len(digests)), n_equal)
+        first = np.searchsorted(stored, digests[own], "left")
+        n_equal = np.searchsorted(stored, digests[own], "right") - first
+        asked = np.repeat(own, n_equal)
         found = index.take(ranges(first, n_equal)).append_column("row", pa.array(rows[asked]))
         hits.append(found.filter(pc.equal(found["rule"], keys.take(asked))))
 
@@ -161,11 +172,14 @@ def _label_count(host: Column) -> Column:
 
 
 def _sorted_file(rules: pa.Table) -> pa.Table:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_file(sink, rules.schema) as writer:
-        writer.write_table(rules.sort_by("digest").combine_chunks())
-    return pa.table({"content": [sink.getvalue().to_pybytes()]})
+    rules, sink = rules.cast(_RULES).sort_by("digest"), pa.BufferOutputStream()
+    with pa.ipc.new_file(sink, _RULES) as writer:
+        writer.write_table(rules.combine_chunks())
+    content = sink.getvalue().to_pybytes()
+    return pa.table({"first_digest": rules["digest"][:1], "content": [content]})
 
 
-def _mapped(file_name: str) -> pa.RecordBatch:
+def _mapped(file_name: str | None) -> pa.RecordBatch:
+    if file_name is None:
+        return pa.RecordBatch.from_pylist([], _RULES)
     return pa.ipc.open_file(pa.memory_map(SparkFiles.get(file_name))).get_batch(0)

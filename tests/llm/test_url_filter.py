@@ -75,7 +75,8 @@ def test_empty_tables(spark, urls, rules):
 def test_colliding_digests_are_told_apart():
     index = pa.record_batch({"digest": [7, 7, 9], "rule": ["a/", "b/", "c/"], "blocks": [True] * 3})
     asked = pa.array([[{"digest": 7, "key": key}] for key in ("b/", "c/", "a/")])
-    assert probe([index], asked).field("rule").to_pylist() == ["b/", None, "a/"]
+    found = probe(asked, {3: index}.get, n_files=4)
+    assert found.field("rule").to_pylist() == ["b/", None, "a/"]
 
 
 def test_query_matches_sql_without_a_shuffle(spark, medium_dir):

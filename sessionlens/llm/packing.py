@@ -7,13 +7,13 @@ room that is left. A sequence short of loss-bearing tokens thus draws long answe
 near that limit draws long prompts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.llm.blocks import deal
@@ -22,8 +22,8 @@ from sessionlens.llm.ragged import Ragged, ranges
 from sessionlens.llm.tokenizing import TOKEN_ID, Encode, library_encoder
 
 _PIECE_SCHEMA = (
-    "doc_id long, start long, length long, loss_tokens long, doc_tokens long, "
-    "sequence_id long, offset long, token_ids binary"
+    "start long, length long, loss_tokens long, doc_tokens long, sequence_id long, offset long, "
+    "token_ids binary"
 )
 _SEQUENCES_PER_POOL = 2**32
 
@@ -52,6 +52,7 @@ def pack(
     prompt: str | None = None,
     max_padding: int | None = None,
     pool_bytes: int = 3 * 2**20,
+    ids: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Tokenize and pack examples; one row per piece of an example in a sequence.
 
@@ -61,7 +62,8 @@ def pack(
     a sequence that would be left with more than ``max_padding`` free tokens.
 
     A piece has the ``token_ids`` from ``start`` of its example's ``doc_tokens``, ``length`` in all,
-    of which the last ``loss_tokens`` bear loss. It lies at ``offset`` of ``sequence_id``.
+    of which the last ``loss_tokens`` bear loss. It lies at ``offset`` of ``sequence_id``, and names
+    its example by the integer columns ``ids``.
 
     Examples are dealt by hash into pools of about ``pool_bytes``, which mixes the sources and
     spreads even one row that is repeated without end. The result does not depend on the layout of
@@ -71,7 +73,7 @@ def pack(
     limit_arrow_batches(spark)
     encoder = library_encoder(spark, tokenizer_path)
     rows = examples.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
+        *(F.col(name).cast("long").alias(name) for name in ids),
         (text_or_empty(prompt) if prompt else F.lit("")).alias("prompt"),
         text_or_empty().alias("text"),
     )
@@ -81,7 +83,32 @@ def pack(
     def pack_pool(members: pa.Table) -> pa.Table:
         return _pack_pool(members, encoder(), end_id, limits, max_padding)
 
-    return pools.groupBy("block").applyInArrow(pack_pool, _PIECE_SCHEMA)
+    schema = ", ".join([*(f"{name} long" for name in ids), _PIECE_SCHEMA])
+    return pools.groupBy("block").applyInArrow(pack_pool, schema)
+
+
+def exchanges(turns: DataFrame, answering_role: str = "assistant") -> DataFrame:
+    """Conversations (conv_id, turn, role, text) as examples, each with its ``exchange`` from 0.
+
+    The ``text`` of an example is one turn of the answering role. Its ``prompt`` is all turns since
+    the last such, each ended by a line feed; turns that nothing answers get an empty text. Null
+    text is empty, a null role does not answer, null turn numbers come first, and repeated rows all
+    count. Like a document, one conversation must fit a task.
+    """
+    answers = F.col("role").eqNullSafe(answering_role).alias("answers")
+    turn = F.struct("turn", answers, text_or_empty().alias("text"))
+    so_far = Window.partitionBy("conv_id").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    asked = F.sort_array(F.collect_list(F.when(~F.col("t.answers"), F.col("t"))))
+    lines = F.transform(asked, lambda each: F.concat(each["text"], F.lit("\n")))
+    return (
+        turns.select("conv_id", turn.alias("t"))
+        .withColumn("exchange", F.count_if("t.answers").over(so_far))
+        .groupBy("conv_id", "exchange")
+        .agg(
+            F.array_join(lines, "").alias("prompt"),
+            F.max(F.when(F.col("t.answers"), F.col("t.text")).otherwise("")).alias("text"),
+        )
+    )
 
 
 def place(
@@ -120,7 +147,8 @@ def place(
 def _pack_pool(
     members: pa.Table, encode: Encode, end_id: int, limits: Limits, max_padding: int | None
 ) -> pa.Table:
-    members = members.sort_by([(name, "ascending") for name in ("doc_id", "prompt", "text")])
+    members = members.sort_by([(name, "ascending") for name in members.column_names])
+    names = members.drop_columns(["prompt", "text", "block"]).column_names
     prompts, answers = encode(members["prompt"]), encode(members["text"]).ended_with(end_id)
     joined = pc.binary_join_element_wise(prompts.to_binary(), answers.to_binary(), b"")
     tokens = Ragged.from_binary(joined, TOKEN_ID)
@@ -129,7 +157,7 @@ def _pack_pool(
     ids = tokens.values[ranges(tokens.offsets[example] + start, length)]
     return pa.table(
         {
-            "doc_id": members["doc_id"].take(example),
+            **{name: members[name].take(example) for name in names},
             "start": start,
             "length": length,
             "loss_tokens": n_loss,

@@ -11,11 +11,13 @@ from sessionlens.llm.compression_model import CompressionModel
 from sessionlens.llm.corpus import hex_digits, read_table, text_or_empty
 from sessionlens.llm.hard_negatives import SegmentIndex
 from sessionlens.llm.merkle import MerkleManifest, siblings
+from sessionlens.llm.minhash import MinHash, as_text
 from sessionlens.llm.neighbours import NeighbourIndex
+from sessionlens.llm.successors import with_successor
 from sessionlens.llm.token_counts import count_tokens
 from sessionlens.llm.tokenizing import tokenizer_file
 from sessionlens.llm.url_filter import ALLOW, BLOCK, RuleIndex
-from sessionlens.runtime import literal_rows, new_work_folder, spread
+from sessionlens.runtime import fenced, literal_rows, new_work_folder, spread
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -23,6 +25,10 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 CONTEXT_TOKENS = 4096
 
+# Plain text bears loss throughout and needs no limit on its segments, so only the tokens can bind.
+DOCUMENT_LIMITS = packing.Limits(tokens=2048, segments=2048, loss_tokens=2048)
+CONVERSATION_LIMITS = packing.Limits(tokens=2048, segments=12, loss_tokens=1792)
+
 URL_RULES = (
     ("org", "/", ALLOW),
     ("example.org", "/es/", BLOCK),
@@ -130,6 +136,28 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
+def fingerprinted_pairs(documents: DataFrame) -> DataFrame:
+    """The ``text`` and ``fingerprint`` of each document, and those of the next one by id."""
+    return with_successor(documents, MinHash().add_fingerprints, ["text", "fingerprint"])
+
+
+def fingerprint_likeness(pairs: DataFrame) -> DataFrame:
+    """For ``fingerprinted_pairs`` with an ``edited`` text: how like that and the next each is."""
+    minhash, own = MinHash(), F.col("fingerprint")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    rows = pairs.select("doc_id", n_chars, "fingerprint", "next_fingerprint", "edited")
+    both = fenced(rows.withColumn("edited_fingerprint", minhash.fingerprint(F.col("edited"))))
+    return both.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(own).alias("fingerprint"),
+        as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+        minhash.similarity(own, F.col("edited_fingerprint")).alias("near_edited"),
+        minhash.similarity(own, F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tokenized corpus in the shared folder, and report what its files hold."""
     folder, documents = new_work_folder(spark, "tokens"), read_table(spark, data_dir, "documents")
@@ -140,7 +168,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(documents: DataFrame) -> DataFrame:
     """Plain documents in sequences of 2,048 tokens, cut wherever more than four would stay free."""
-    pieces = packing.pack(documents, tokenizer_file(BYTE_VOCABULARY), end_id=1, max_padding=4)
+    vocabulary = tokenizer_file(BYTE_VOCABULARY)
+    pieces = packing.pack(documents, vocabulary, end_id=1, limits=DOCUMENT_LIMITS, max_padding=4)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     place = ("doc_tokens", "sequence_id", "offset")
     return pieces.select("doc_id", "start", "length", checksum, *place, "loss_tokens", "token_ids")
@@ -151,6 +180,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents")).drop("token_ids")
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each exchange lies in sequences for instruction tuning, with loss on the answers."""
+    pieces = packing.pack(
+        packing.exchanges(read_table(spark, data_dir, "conversations")),
+        tokenizer_file(BYTE_VOCABULARY),
+        end_id=1,
+        limits=CONVERSATION_LIMITS,
+        prompt="prompt",
+        ids=("conv_id", "exchange"),
+    )
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash of every document, and the least id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))

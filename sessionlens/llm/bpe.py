@@ -34,7 +34,8 @@ _PROBES = [(word, f"{space}{word}") for word in "a1." for space in (" ", "  ", "
 def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``. Null or empty text has none.
 
-    No special token is added, but one that is spelt out in a text gets its own id.
+    No special token is added, but one that is spelt out in a text gets its own id. Repeated rows
+    are each encoded, and a column of that name is replaced.
     """
     spark, spec = documents.sparkSession, _checked_spec(tokenizer_path)
     limit_arrow_batches(spark)
@@ -51,7 +52,7 @@ def decode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add the ``decoded_text`` of ``token_ids``, special tokens included.
 
     A vocabulary without a decoder gives its tokens joined by spaces. Unknown ids are skipped, and
-    null gives empty text.
+    null gives empty text. Repeated rows are each decoded, and a column of that name is replaced.
     """
     limit_arrow_batches(documents.sparkSession)
     decoder = per_worker(documents.sparkSession, Decoder, _checked_spec(tokenizer_path))

@@ -39,7 +39,7 @@ class MinHash:
             raise ValueError("n_bins must be a power of two, and the bins must fill 64 bits")
 
     def add_fingerprints(self, documents: DataFrame) -> DataFrame:
-        """Add the ``fingerprint`` of each row's ``text``."""
+        """Add the ``fingerprint`` of every row's ``text``, in place of any column of that name."""
         return documents.withColumn("fingerprint", self.fingerprint(F.col("text")))
 
     def fingerprint(self, text: Column) -> Column:

@@ -1,10 +1,9 @@
 """Storing the scoring features by day, in a run that can be stopped and resumed.
 
-A date's rows lie in ``session_date=<date>/run=<id>``. A ledger names the run that finished each
-date, so rows from a stopped run are never read and a rewrite replaces its dates atomically.
+A date's rows lie in ``session_date=<date>/run=<number>``, and count once that folder is marked
+finished. Rows from a stopped run are thus never read, and a rewrite replaces each date atomically.
 """
 
-import uuid
 from collections.abc import Sequence
 from datetime import date
 from itertools import batched
@@ -14,8 +13,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.operators.features import FeatureBuilder
 from sessionlens.operators.times import MOSCOW_CLOCK, with_usable_time
-from sessionlens.runtime import literal_rows
-from sessionlens.sources.batch_tables import UpsertTable
+from sessionlens.sources import files
 
 TABLE = "daily_features"
 
@@ -35,8 +33,8 @@ def run_backfill(
     """Write the features of ``sessions`` to one folder per Moscow date, and return the table.
 
     Sessions without a usable time have a null ``session_date``. They are written by a run without
-    a date range. Dates are written some at a time and then entered in the ledger, so a stop loses
-    at most one step. Other dates' folders are never touched.
+    a date range. Dates are written some at a time and then marked finished, so a stop loses at
+    most one step. Other dates' folders are never touched.
 
     Args:
         first_date: The first date to write, if not the earliest.
@@ -64,7 +62,7 @@ def run_backfill(
 def read_daily_features(spark: SparkSession, output_dir: str) -> DataFrame:
     """The features of all finished dates. A filter on ``session_date`` skips other folders."""
     table = f"{output_dir}/{TABLE}"
-    paths = [f"{table}/{day}/run={run}" for day, run in _finished_runs(spark, output_dir).items()]
+    paths = [f"{table}/{day}/{run}" for day, run in _finished_runs(spark, output_dir).items()]
     if not paths:
         raise FileNotFoundError(f"{table} holds no finished date")
     stored = spark.read.option("basePath", table).parquet(*paths)
@@ -81,13 +79,10 @@ def daily_report(features: DataFrame) -> DataFrame:
     )
 
 
-def _ledger(spark: SparkSession, output_dir: str) -> UpsertTable:
-    path = f"{output_dir}/{TABLE}_ledger"
-    return UpsertTable(spark, path, "folder string, run string", ["folder"])
-
-
 def _finished_runs(spark: SparkSession, output_dir: str) -> dict[str, str]:
-    return dict(_ledger(spark, output_dir).read().collect())
+    """For the folder of each date: that of the last run which finished it."""
+    finished = sorted(files.finished_below(spark, f"{output_dir}/{TABLE}"))
+    return dict(path.split("/")[-2:] for path in finished)
 
 
 def _folder(day: date | None) -> str:
@@ -103,10 +98,11 @@ def _is_on(days: Sequence[date | None]) -> Column:
 
 
 def _write_dates(features: DataFrame, days: Sequence[date | None], output_dir: str) -> None:
-    spark, run = features.sparkSession, str(uuid.uuid4())
+    spark, table = features.sparkSession, f"{output_dir}/{TABLE}"
+    earlier = (int(name.removeprefix("run=")) for _, name in files.matches(spark, table, "*/run=*"))
+    run = f"{max(earlier, default=0) + 1:09d}"
     # Rebalancing gives a quiet day one file, and splits a busy day over as many tasks as it needs.
     balanced = features.hint("rebalance", "session_date").withColumn("run", F.lit(run))
-    balanced.write.parquet(f"{output_dir}/{TABLE}", "append", partitionBy=["session_date", "run"])
-    ledger = _ledger(spark, output_dir)
-    entries = literal_rows(spark, [(_folder(day), run) for day in days], ledger.schema)
-    ledger.append(entries, "dates")
+    balanced.write.parquet(table, "append", partitionBy=["session_date", "run"])
+    for day in days:
+        files.mark_finished(spark, f"{table}/{_folder(day)}/run={run}")

@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, as a catalog needs it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the file system and folder that Spark would assume, for other readers."""
     file_system, location = _locate(spark, path)
@@ -71,16 +77,17 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
 def subfolders(spark: SparkSession, folder: str, finished_only: bool = False) -> list[str]:
     """The sorted names of what lies in ``folder``; none if it does not exist."""
     pattern = f"*/{SUCCESS_MARKER}" if finished_only else "*"
-    return sorted(names[0] for names in _matches(spark, folder, pattern))
+    return sorted(names[0] for names in matches(spark, folder, pattern))
 
 
 def finished_below(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the finished folders in all series that lie in ``folder``."""
-    found = _matches(spark, folder, f"*/*/{SUCCESS_MARKER}")
+    found = matches(spark, folder, f"*/*/{SUCCESS_MARKER}")
     return [f"{folder}/{series}/{name}" for series, name, _ in found]
 
 
-def _matches(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
+    """Each path within ``folder`` that fits a glob ``pattern``, as the names along its way."""
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     file_system, location = _locate(spark, f"{literal}/{pattern}")
     paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
@@ -122,5 +129,5 @@ def last_run(spark: SparkSession, parent: str) -> NumberedFolder:
 
 
 def _numbered(parent: str, names: list[str]) -> list[NumberedFolder]:
-    matches = filter(None, map(_NUMBERED_NAME.fullmatch, names))
-    return [NumberedFolder(int(match[1]), match[2], f"{parent}/{match[0]}") for match in matches]
+    fitting = filter(None, map(_NUMBERED_NAME.fullmatch, names))
+    return [NumberedFolder(int(match[1]), match[2], f"{parent}/{match[0]}") for match in fitting]

@@ -1,4 +1,4 @@
-"""Strict reading of single CSV lines.
+"""Strict reading of single CSV records.
 
 Spark's own reader repairs broken quoting without a word. Deliveries that must be accepted or
 quarantined line by line need to know, so their fields are cut with regular expressions.
@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the stack, however long the line.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_OPEN_LINE = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?,)*+"(?:[^"]++|"")*+\z'
+
+
+def quote_count(line: Column) -> Column:
+    """The number of double quotes in a line."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+
+
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return (quote_count(line) % 2 == 1) & line.rlike(_OPEN_LINE)
 
 
 def raw_fields(line: Column) -> Column:
@@ -22,5 +33,10 @@ def raw_fields(line: Column) -> Column:
 
 def field_value(field: Column) -> Column:
     """The text of one raw field. An empty field, quoted or not, is null."""
+    return F.when(field != '""', field_text(field))
+
+
+def field_text(field: Column) -> Column:
+    """The text of one raw field. An empty field is null, but ``""`` is empty text."""
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+    return F.when(field.startswith('"'), inside).when(field != "", field)

@@ -25,17 +25,22 @@ _COUNT_PATTERN = r"\A\d{1,18}\z"
 _COORDINATE_PATTERN = r"\A-?\d++(?:\.\d++)?\z"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files at ``path`` as a table of ``LINES``. Large files are read in parallel."""
+def read_lines(spark: SparkSession, path: str, as_one_file: bool = False) -> DataFrame:
+    """The text files at ``path`` as a table of ``LINES``. Large files are read in parallel.
+
+    With ``as_one_file``, ``line_no`` runs on through the files in the order of their names.
+    """
+    split = F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start")
     blocks = materialize(
         spark.read.text(path).select(
             F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_part"),
+            (split if as_one_file else F.col("_metadata.file_block_start")).alias("_part"),
             F.monotonically_increasing_id().alias("line_id"),
             F.col("value").alias("line"),
         )
     )
-    numbered = number_across_parts(blocks.withColumn("_slot", F.col("line_id")), "n", ["file_name"])
+    within = [] if as_one_file else ["file_name"]
+    numbered = number_across_parts(blocks.withColumn("_slot", F.col("line_id")), "n", within)
     return numbered.withColumn("line_no", F.col("n") + HEADER_LINE_NO).select(*LINES.names)
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
+from sessionlens.functions.csv_fields import field_text, raw_fields
 from sessionlens.operators.ranking import number_across_parts
 from sessionlens.runtime import fenced, materialize
-from sessionlens.schemas import INPUT_TABLES, REQUIRED_COLUMNS
+from sessionlens.schemas import INPUT_TABLES, LABELLED_SESSIONS, REQUIRED_COLUMNS, VALUE_COLUMNS
 from sessionlens.sources import files
+from sessionlens.sources.csv_records import has_quoted_line_breaks, read_records
 
 FILE_FORMATS = ("parquet", "csv")
 
@@ -41,7 +43,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table with the columns that it has, whether or not they are the declared ones."""
     path = _input_path(spark, folder, name)
-    return _read_csv_text(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    return _read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
 
 
 def read_logs(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
@@ -56,18 +58,13 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     numbers are null, while ``""`` is empty text. A log without ``session_id`` gets each row's
     position from 0, its files being taken by name.
 
-    A record is one line, so that large files can be split. The read fails on a line with too few or
-    too many fields, on an unreadable id, and on headers that differ. ``raw_lines`` loads such files
-    and quarantines their bad lines.
+    Quoted values may hold line breaks, and large files are split over many tasks all the same. The
+    read fails on a record with too few or too many fields, on an unreadable id, and on headers that
+    differ. ``raw_lines`` loads such files and quarantines their bad records.
     """
-    raw = _read_csv_text(spark, path)
-    _require_columns(path, schema, [*raw.columns, "session_id"])
+    raw = _read_csv(spark, path, "session_id" if "session_id" in schema.names else None)
+    _require_columns(path, schema, raw.columns)
     raw = raw.toDF(*(name.lower() for name in raw.columns))
-    # Spark counts the fields of a line only if it has to parse them all, which both ways ensure.
-    if "session_id" in schema.names and "session_id" not in raw.columns:
-        raw = _with_row_position(raw, "session_id")
-    else:
-        raw = fenced(raw)
     typed = raw.select(*map(_typed, schema))
     for name in set(schema.names) & set(REQUIRED_COLUMNS):
         complaint = f"{path} has a row without a readable {name}"
@@ -75,6 +72,12 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     return typed
 
 
+def read_numbered_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """A labelled CSV log that has no key, with each record's ``record_no`` from 1 in file order."""
+    log = read_csv_export(spark, path, LABELLED_SESSIONS)
+    return log.select((F.col("session_id") + 1).alias("record_no"), *VALUE_COLUMNS)
+
+
 def _input_path(spark: SparkSession, folder: str, name: str) -> str:
     for file_format in FILE_FORMATS:
         if files.exists(spark, path := f"{folder}/{name}.{file_format}"):
@@ -87,7 +90,31 @@ def _require_columns(path: str, schema: StructType, stored: Sequence[str]) -> No
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
 
-def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:
+    """All columns as text and, if none is named ``position``, each record's number from 0."""
+    if has_quoted_line_breaks(spark, path):
+        return _read_csv_records(spark, path, position)
+    raw = _read_csv_lines(spark, path)
+    # Spark counts the fields of a line only if it has to parse them all, which both ways ensure.
+    is_numbered = position and position not in map(str.lower, raw.columns)
+    return _with_row_position(raw, position) if is_numbered else fenced(raw)
+
+
+def _read_csv_records(spark: SparkSession, path: str, position: str | None) -> DataFrame:
+    fields, is_header = F.col("fields"), F.col("line_no") == 1
+    records = read_records(spark, path).withColumn("fields", raw_fields(F.col("line")))
+    headers = records.where(is_header).select(F.transform(fields, field_text)).distinct().take(2)
+    if len(headers) != 1 or (header := headers[0][0]) is None:
+        raise ValueError(f"the files of {path} do not share one readable CSV header")
+    complaint = F.format_string("MALFORMED record %d of %s", "line_no", "file_name")
+    is_sound = F.assert_true(F.array_size(fields) == len(header), complaint).isNull()
+    columns = [field_text(fields[i]).alias(name or f"_c{i}") for i, name in enumerate(header)]
+    if position and position not in map(str.lower, filter(None, header)):
+        columns.append((F.col("line_id") - F.col("file_no") - 1).alias(position))
+    return fenced(records.where(~is_header)).where(is_sound).select(*columns)
+
+
+def _read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     strict = {"enforceSchema": False, "mode": "FAILFAST", "emptyValue": _MARKER}
     reader = spark.read.options(**_CSV_DIALECT, **strict)
     names = reader.csv(path).columns

@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.csv
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -203,13 +202,8 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def export_as_csv(data_dir: str, folder: Path) -> str:
-    """The input tables as CSV exports, in which a space stands for any line break in a value."""
+    """The input tables as CSV exports."""
     folder.mkdir()
     for name in INPUT_TABLES:
-        table = pq.read_table(f"{data_dir}/{name}.parquet")
-        columns = [
-            pc.replace_substring(column, "\n", " ") if column.type == pa.string() else column
-            for column in table.columns
-        ]
-        pyarrow.csv.write_csv(pa.table(columns, table.column_names), folder / f"{name}.csv")
+        pyarrow.csv.write_csv(pq.read_table(f"{data_dir}/{name}.parquet"), folder / f"{name}.csv")
     return str(folder)

@@ -1,7 +1,7 @@
 """Bins from exact counts, which give the trees the same split points in any task layout.
 
-MLlib draws its split points from a sample of each partition. If every input has only a few values,
-and each of them often, any such sample holds them all and so yields the same splits.
+MLlib draws its split points from a sample of each partition. Here every input has only a few values,
+so that sample is cheap at any size, and is made as large as MLlib allows.
 """
 
 import sys
@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 N_BINS = 64
 
-# MLlib samples the square of its ``maxBins``. Even the thinnest bin then gets about 64 draws.
-SPLIT_SAMPLE_ROOT = 2**10
-_THINNEST_SHARE = 2**-14
+# MLlib samples the square of its ``maxBins``, which must fit 31 bits. It thus sees every one of up
+# to two billion examples, and beyond that misses only a bin with under a hundred-millionth of them.
+SPLIT_SAMPLE_ROOT = 46_340
+
+# MLlib does not count zeros but estimates them, and would overlook a thin bin of that number.
+FIRST_BIN = 1
 
 # Values that agree within a thousandth are counted together, which bounds what a task sorts.
 _STEPS_PER_DOUBLING = 1024
@@ -29,7 +32,7 @@ def bin_edges(
 ) -> dict[tuple, list[float]]:
     """For each (column, *group), the ascending values at which a new bin starts.
 
-    There are up to ``N_BINS`` bins of about equal ``weight``, and one for nulls.
+    There are up to ``N_BINS`` bins of about equal ``weight``, and one for nulls, however few.
     """
     groups, value = ["name", *within], F.col("value")
     size = F.floor(F.log2(F.least(F.abs(value), F.lit(_LARGEST))) * _STEPS_PER_DOUBLING)
@@ -42,9 +45,8 @@ def bin_edges(
         .agg(F.min(value).alias("low"), F.sum("n").alias("n"))
         .withColumn("total", total)
         .withColumn("bin", F.when(F.col("low") > -inf, F.floor(middle * N_BINS / F.col("total"))))
-        .groupBy(*groups, "bin", "total")
-        .agg(F.min("low").alias("low"), F.sum("n").alias("n"))
-        .where(F.col("n") >= F.col("total") * _THINNEST_SHARE)
+        .groupBy(*groups, "bin")
+        .agg(F.min("low").alias("low"))
         .groupBy(*groups)
         .agg(F.sort_array(F.collect_list("low")).alias("lows"))
     )
@@ -65,7 +67,7 @@ def binned(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
     )
     return (
         bucketizer.transform(rows.withColumns({name: _ordered(name) for name in edges}))
-        .withColumns({name: F.col(output).cast("short") for name, output in outputs.items()})
+        .withColumns({n: (F.col(to) + FIRST_BIN).cast("short") for n, to in outputs.items()})
         .drop(*outputs.values())
     )
 

@@ -13,8 +13,17 @@ from pyspark.sql import functions as F
 from sessionlens.functions.labels import count_by_segment
 from sessionlens.models.binning import SPLIT_SAMPLE_ROOT
 from sessionlens.models.encoding import MODEL_INPUTS, RateEncoder, fit_encoder, model_input
+from sessionlens.models.finished_fits import FinishedFits
 from sessionlens.operators.features import FEATURES
-from sessionlens.runtime import Result, literal_rows, materialize, run_concurrently, run_together
+from sessionlens.operators.lookup import KEY_WEIGHT, Lookup
+from sessionlens.runtime import (
+    Item,
+    Result,
+    literal_rows,
+    materialize,
+    run_concurrently,
+    run_together,
+)
 from sessionlens.schemas import SEGMENTS, probability_column
 
 
@@ -55,6 +64,9 @@ _MOST_SMALL_TASKS = 256
 # With held-out rows, a fit ends once a tree lowers their loss by less than this share.
 _LEAST_GAIN = 1e-4
 
+# Joining a score back costs about this share of computing it again.
+_JOIN_COST = 0.5
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -84,8 +96,8 @@ class TrainingSet:
         return sum(self.class_sizes.values())
 
     def per_segment(
-        self, work: Callable[[int], Result], segments: Sequence[int]
-    ) -> dict[int, Result]:
+        self, work: Callable[[Item], Result], segments: Sequence[Item]
+    ) -> dict[Item, Result]:
         """Do ``work``, which fits on this set, for as many segments at once as fill the cluster.
 
         More would gain nothing, and every running fit caches its own copy of the examples.
@@ -160,10 +172,19 @@ class SegmentClassifiers:
         boosting: Mapping[int, Boosting] = BOOSTING,
         balanced: bool = False,
         segments: Sequence[int] = SEGMENTS,
+        finished: FinishedFits | None = None,
     ) -> "SegmentClassifiers":
-        """Grow the classifiers. ``balanced`` weighs both classes of each equally."""
-        models = training.per_segment(lambda s: training.fit(s, boosting[s], balanced), segments)
-        return cls(training.encoder, models)
+        """Grow the classifiers. ``balanced`` weighs both classes of each equally.
+
+        Given the ``finished`` fits of these examples, each is kept there and never grown twice.
+        """
+
+        def grown(segment: int) -> GBTClassificationModel:
+            settings = (segment, boosting[segment], balanced)
+            grow = partial(training.fit, *settings)
+            return finished.model(settings, grow) if finished else grow()
+
+        return cls(training.encoder, training.per_segment(grown, segments))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SegmentClassifiers":
@@ -179,7 +200,23 @@ class SegmentClassifiers:
 
     def score(self, features: DataFrame) -> DataFrame:
         """The five probabilities in place of the features. They need not sum to 1."""
-        scored = self.encoder.encode(features)
+        return self._score_encoded(self.encoder.encode(features)).drop("numbers", "rates")
+
+    def score_repeats_once(self, features: DataFrame) -> DataFrame:
+        """``score`` for a log in which many sessions fall into the same bins in every feature.
+
+        The encoded log is stored and its distinct inputs are estimated. If they are few enough to
+        pay for a join, only they pass through the trees. The scores are the same either way.
+        """
+        encoded, inputs = materialize(self.encoder.encode(features)), ["numbers", "rates"]
+        sizes = encoded.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*inputs)))
+        ((n_rows, n_distinct),) = sizes.collect()
+        if n_distinct >= n_rows * (1 - _JOIN_COST):
+            return self._score_encoded(encoded).drop(*inputs)
+        distinct = encoded.groupBy(*inputs).agg(F.count("*").alias(KEY_WEIGHT))
+        return Lookup.of(self._score_encoded(distinct), inputs).attach(encoded).drop(*inputs)
+
+    def _score_encoded(self, scored: DataFrame) -> DataFrame:
         for segment, model in self.models.items():
             name = probability_column(segment)
             outputs = {
@@ -189,4 +226,4 @@ class SegmentClassifiers:
             }
             inputs = scored.withColumn("features", array_to_vector(model_input(segment)))
             scored = model.transform(inputs, outputs).withColumn(name, vector_to_array(name)[1])
-        return scored.drop("features", "numbers", "rates")
+        return scored.drop("features")

@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions import labels
-from sessionlens.models.binning import bin_edges, binned
+from sessionlens.functions.casing import lower, upper
+from sessionlens.models.binning import FIRST_BIN, bin_edges, binned
 from sessionlens.operators.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
+from sessionlens.operators.hot_keys import HOT_KEYS, with_hot_keys
 from sessionlens.operators.lookup import KEY_WEIGHT, Lookup
 from sessionlens.operators.sampling import draw
 from sessionlens.runtime import fenced, literal_rows, materialize, run_concurrently, run_together
-from sessionlens.schemas import SEGMENTS
+from sessionlens.schemas import CATEGORY_COLUMNS, SEGMENTS
 from sessionlens.sources.tables import read_output, write_output
 
 # The order of the features in a model's input.
@@ -114,7 +116,15 @@ class RateEncoder:
             F.coalesce(f"{name}_rates", F.lit(list(self.summary.unseen[name])).cast("array<short>"))
             for name in CATEGORICAL_FEATURES
         )
-        return rows.select(*carried, "numbers", F.concat(*rates).alias("rates")).drop(APP_RATES)
+        encoded = rows.select(*carried, "numbers", F.concat(*rates).alias("rates"))
+        return encoded.drop(APP_RATES, HOT_KEYS)
+
+
+def with_hot_names(sessions: DataFrame) -> DataFrame:
+    """Note the frequent names of a raw log, as the modes and the rates will look them up."""
+    app, *others = map(upper, ("bundle", *CATEGORY_COLUMNS, "os"))
+    names = (app, *others, lower("oblast"), lower("city"))
+    return with_hot_keys(sessions, [app, *map(F.xxhash64, names)])
 
 
 def fit_encoder(
@@ -156,7 +166,10 @@ def fit_encoder(
     }
     number_edges = {name: number_edges[name,] for name in NUMERIC_FEATURES}
     unseen = {
-        name: list(map(bisect_right, rate_edges.values(), (rate + shift for rate in overall)))
+        name: [
+            FIRST_BIN + bisect_right(edges, rate + shift)
+            for edges, rate in zip(rate_edges.values(), overall, strict=True)
+        ]
         for name, shift in _SHIFTS.items()
     }
 

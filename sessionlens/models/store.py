@@ -7,9 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.models.classifiers import SegmentClassifiers
-from sessionlens.models.encoding import APP_RATES
+from sessionlens.models.encoding import APP_RATES, with_hot_names
 from sessionlens.operators.features import FeatureBuilder
 from sessionlens.operators.imputation import mode_lookup
+from sessionlens.operators.stage_counts import StageCounts
 from sessionlens.runtime import cached, run_together
 from sessionlens.sources import files
 from sessionlens.sources.tables import read_output, write_output
@@ -95,14 +96,26 @@ class Scorer:
         )
         return cls(builder, classifiers)
 
-    def score(self, sessions: DataFrame) -> DataFrame:
+    def score(
+        self, sessions: DataFrame, counts: StageCounts | None = None, repeats_once: bool = False
+    ) -> DataFrame:
         """The five probabilities in place of each session's text columns.
 
-        If neither the modes nor the rates of the apps can be broadcast, one join attaches both.
+        If a table is too large to broadcast, a bounded sample of the sessions shows which of their
+        names must be salted, new ones included. If neither the modes nor the rates of the apps can
+        be broadcast, one join attaches both.
+
+        Args:
+            counts: Takes the rows of each stage as they pass.
+            repeats_once: Look for equal model inputs first, and score them once if that pays.
         """
-        app_tables = (self.builder.modes, self.classifiers.encoder.lookups["bundle"])
-        scorer = self if any(table.is_small for table in app_tables) else self._with_one_app_table
-        return scorer.classifiers.score(scorer.builder.features(sessions))
+        modes, rates = self.builder.modes, self.classifiers.encoder.lookups
+        if not all(table.is_small for table in (modes, *rates.values())):
+            sessions = with_hot_names(sessions)
+        scorer = self if modes.is_small or rates["bundle"].is_small else self._with_one_app_table
+        builder, models = scorer.builder, scorer.classifiers
+        rows = counts.watch_features(sessions, builder) if counts else builder.features(sessions)
+        return models.score_repeats_once(rows) if repeats_once else models.score(rows)
 
     @cached_property
     def _with_one_app_table(self) -> "Scorer":

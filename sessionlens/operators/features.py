@@ -88,7 +88,7 @@ class FeatureBuilder:
 
     def features(self, sessions: DataFrame) -> DataFrame:
         """One row per session: its ids and label, then the ``FEATURES`` in place of its text."""
-        return self._complete(fenced(self._primary(sessions)))
+        return imputed_features(self._imputed(sessions), self.places)
 
     def examples(self, sessions: DataFrame) -> DataFrame:
         """The labelled sessions that are distinct in label and features, with ``n_copies``.
@@ -96,31 +96,40 @@ class FeatureBuilder:
         Copies are found on the primary features, so the derived ones stay out of the shuffle.
         """
         labelled = sessions.where(is_labelled()).select("session_id", "segment", *TEXT_COLUMNS)
-        return self._complete(drop_copies(self._primary(labelled)))
-
-    def _primary(self, sessions: DataFrame) -> DataFrame:
-        carried = [name for name in sessions.columns if name not in TEXT_COLUMNS]
-        return (
-            impute(sessions, self.modes, app_columns=self.app_columns)
-            .transform(lower_case_places)
-            .transform(times.with_calendar_parts)
-            .withColumns(
-                {
-                    "os": upper("os"),
-                    "timezone": LOCAL_CLOCK.offset().cast("double"),
-                    "osv_digits": device.version_digits_number(F.col("osv")),
-                    "osv_num": device.version_number(F.col("osv")),
-                }
-            )
-            .select(*carried, *self.app_columns, *_PRIMARY_FEATURES)
-        )
+        return _complete(drop_copies(_primary(self._imputed(labelled))), self.places)
+
+    def _imputed(self, sessions: DataFrame) -> DataFrame:
+        return impute(sessions, self.modes, app_columns=self.app_columns)
+
 
-    def _complete(self, primary: DataFrame) -> DataFrame:
-        carried = [name for name in primary.columns if name not in _PRIMARY_FEATURES]
-        return (
-            self.places.attach(primary)
-            .transform(_with_device_age)
-            .transform(times.with_calendar_flags)
-            .transform(times.with_time_tags)
-            .select(*carried, *FEATURES)
+def imputed_features(imputed: DataFrame, places: Lookup) -> DataFrame:
+    """The ``FEATURES`` in place of the text columns of sessions that have been imputed."""
+    return _complete(fenced(_primary(imputed)), places)
+
+
+def _primary(imputed: DataFrame) -> DataFrame:
+    carried = [name for name in imputed.columns if name not in TEXT_COLUMNS]
+    return (
+        lower_case_places(imputed)
+        .transform(times.with_calendar_parts)
+        .withColumns(
+            {
+                "os": upper("os"),
+                "timezone": LOCAL_CLOCK.offset().cast("double"),
+                "osv_digits": device.version_digits_number(F.col("osv")),
+                "osv_num": device.version_number(F.col("osv")),
+            }
         )
+        .select(*carried, *_PRIMARY_FEATURES)
+    )
+
+
+def _complete(primary: DataFrame, places: Lookup) -> DataFrame:
+    carried = [name for name in primary.columns if name not in _PRIMARY_FEATURES]
+    return (
+        places.attach(primary)
+        .transform(_with_device_age)
+        .transform(times.with_calendar_flags)
+        .transform(times.with_time_tags)
+        .select(*carried, *FEATURES)
+    )

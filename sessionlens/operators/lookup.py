@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add, and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from sessionlens.runtime import materialize, shuffle_partitions
+from sessionlens.operators.hot_keys import noted_shares
+from sessionlens.runtime import literal_rows, materialize, shuffle_partitions
 
 BROADCAST_SETTING = "spark.sessionlens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -32,8 +33,9 @@ class Lookup:
     Apps, places and files all grow with the data, and a single one may hold a third of a log.
     The table is therefore computed once and measured. Up to the size in ``BROADCAST_SETTING`` it is
     broadcast, and the log is not shuffled at all. Beyond that both sides are shuffled, and each hot
-    key is split over as many tasks as it needs. A table with a ``KEY_WEIGHT`` knows its hot keys,
-    so the log is read only once; otherwise they are counted in the log first.
+    key is split over as many tasks as it needs. A table with a ``KEY_WEIGHT`` knows the keys that
+    were hot when it was fitted, and adds those that ``with_hot_keys`` has noted on the log, which
+    is thus read only once. For any other table they are counted in the log first.
     """
 
     table: DataFrame
@@ -62,8 +64,7 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the table is within the session's broadcast limit."""
-        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.n_bytes <= int(limit)
+        return self.n_bytes <= broadcast_limit(self.table.sparkSession)
 
     def renamed(self, names: Mapping[str, str]) -> "Lookup":
         """The same lookup under other column names."""
@@ -90,8 +91,8 @@ class Lookup:
             counts = self.table.groupBy(key_hash).agg(F.sum(KEY_WEIGHT).alias("count"))
         else:
             counts = materialize(rows.groupBy(key_hash).count())
-        n_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        hot_keys = F.broadcast(_hot_keys(counts, n_pieces))
+        n_tasks = shuffle_partitions(rows.sparkSession)
+        hot_keys = F.broadcast(hot_key_splits(counts, n_tasks, noted_shares(rows)))
         n_splits = F.coalesce("_n_splits", F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -105,6 +106,11 @@ class Lookup:
         return spread.join(copied.hint("merge"), [*self.keys, "_salt"], "left").drop("_salt")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a job send to every executor at once."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def key_set(keys: DataFrame) -> DataFrame:
     """Distinct keys to filter a table by. Its keys are unique, so a shuffle needs no salt."""
     measured = Lookup.of(keys.distinct(), keys.columns)
@@ -116,14 +122,19 @@ def row_bytes(table: DataFrame) -> Column:
     return reduce(add, (_bytes(F.col(field.name), field.dataType) for field in table.schema))
 
 
-def _hot_keys(counts: DataFrame, n_pieces: int) -> DataFrame:
-    """Keys with more rows than one piece of a shuffle partition, and how many pieces each fills.
+def hot_key_splits(
+    counts: DataFrame, n_tasks: int, sampled: Sequence[tuple[int, float]] = ()
+) -> DataFrame:
+    """Each ``_key_hash`` with more rows than one piece of a task, and the ``_n_splits`` it fills.
 
-    There are fewer such keys than pieces, which is what makes them safe to broadcast.
+    A key's share is that of its ``count`` or its ``sampled`` one, whichever is larger. There are
+    fewer such keys than pieces and sampled ones, which is what makes them safe to broadcast.
     """
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    n_splits = F.ceil(share * n_pieces).alias("_n_splits")
-    return materialize(counts.select("_key_hash", n_splits).where(F.col("_n_splits") > 1))
+    counted = counts.select("_key_hash", F.col("count") / counts.agg(F.sum("count")).scalar())
+    shares = literal_rows(counts.sparkSession, sampled, "_key_hash long, share double")
+    n_splits = F.ceil(F.col("share") * _PIECES_PER_PARTITION * n_tasks)
+    hot = shares.union(counted).where(n_splits > 1).groupBy("_key_hash")
+    return materialize(hot.agg(F.max(n_splits).alias("_n_splits")))
 
 
 def _table_bytes(table: DataFrame) -> Column:

@@ -57,6 +57,14 @@ def stratified_split(
     sessions: DataFrame, valid_fraction: float = VALID_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """The labelled sessions with ``split``: 'valid' for an exact share of each segment."""
+    side = split_side(sessions, valid_fraction, seed)
+    return sessions.where(is_labelled()).withColumn("split", side)
+
+
+def split_side(
+    sessions: DataFrame, valid_fraction: float = VALID_FRACTION, seed: int = SAMPLE_SEED
+) -> Column:
+    """The side of ``stratified_split`` that each of these sessions is on; null if unlabelled."""
     if not 0 <= valid_fraction <= 1:
         raise ValueError(f"valid_fraction must lie between 0 and 1, not {valid_fraction}")
 
@@ -65,7 +73,7 @@ def stratified_split(
 
     labelled = sessions.where(is_labelled())
     is_valid = _among_lowest(labelled, F.col("segment"), draw("split", seed), "session_id", quota)
-    return labelled.withColumn("split", F.when(is_valid, "valid").otherwise("train"))
+    return F.when(is_labelled(), F.when(is_valid, "valid").otherwise("train"))
 
 
 def _among_lowest(

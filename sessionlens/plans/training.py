@@ -5,14 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlens.functions.labels import is_labelled
 from sessionlens.models import attribution, store
 from sessionlens.models.classifiers import BOOSTING, Boosting, SegmentClassifiers, TrainingSet
+from sessionlens.models.finished_fits import FinishedFits
 from sessionlens.models.validation import Stopping, cross_validate, fit_curves
 from sessionlens.operators import metrics, sampling
 from sessionlens.operators.cleaning import pool
 from sessionlens.operators.features import FeatureBuilder
 from sessionlens.operators.imputation import category_counts, weighted_modes
 from sessionlens.operators.profiling import label_balance
+from sessionlens.operators.stage_counts import TRAINING_COHORTS, StageCounts, training_cohort
 from sessionlens.runtime import literal_rows, materialize, run_together
 from sessionlens.sources.tables import read_input, store_output, write_output
 
@@ -76,8 +79,9 @@ def run_training(
     """Train, evaluate and save the five classifiers, and return the AUC report.
 
     The modes and models go to a new folder of ``<output_dir>/<version>``. Its ``reports`` folder
-    gets the label balance of the split, the cross-validation, the leading features and the returned
-    report. All of it comes into force at once. Validation rows influence nothing that is fitted.
+    gets the rows of each stage, the label balance of the split, the cross-validation, the leading
+    features and the returned report. All of it comes into force at once. Validation rows influence
+    nothing that is fitted. A run that was stopped fits only the folds and models that it lacks.
 
     Args:
         input_dir: Holds ``train_sessions``, ``test_sessions`` and ``settlements``.
@@ -86,11 +90,14 @@ def run_training(
     """
     builder = fit_feature_builder(spark, input_dir)
     log = sampling.sample_fraction(read_input(spark, input_dir, "train_sessions"), sample_fraction)
-    split = sampling.stratified_split(log, valid_fraction)
-    examples = materialize(builder.examples(_side(split, "train")))
+    split = log.withColumn("split", sampling.split_side(log, valid_fraction))
+    counts = StageCounts(TRAINING_COHORTS, training_cohort())
+    examples = builder.examples(_side(counts.watch_split(split), "train"))
+    examples = materialize(counts.watch(examples, n_fitted=True))
+    finished = FinishedFits.of(examples, output_dir)
 
     def final_models(folder: str) -> DataFrame:
-        classifiers = SegmentClassifiers.fit(TrainingSet.of(examples), boosting)
+        classifiers = SegmentClassifiers.fit(TrainingSet.of(examples), boosting, finished=finished)
         store.save_fit(builder.modes.table, classifiers, folder)
         leading = attribution.leading_features(attribution.attributions(classifiers, examples))
         write_output(leading, f"{folder}/{REPORTS}", "leading_features")
@@ -105,11 +112,12 @@ def run_training(
 
     with store.new_version(spark, output_dir, version) as folder:
         reports = f"{folder}/{REPORTS}"
-        write_output(label_balance(split), reports, "label_balance")
+        write_output(counts.report(), reports, "stage_counts")
+        write_output(label_balance(split.where(is_labelled())), reports, "label_balance")
         aucs, folds = run_together(
             spark,
             lambda: final_models(folder),
-            lambda: cross_validate(examples, boosting, stopping),
+            lambda: cross_validate(examples, boosting, stopping, finished=finished),
         )
         write_output(folds, reports, "cross_validation")
         return store_output(_auc_report(aucs, folds, boosting), reports, "auc")
@@ -125,17 +133,19 @@ def final_fit_curves(spark: SparkSession, input_dir: str) -> DataFrame:
     return fit_curves(classifiers, examples, builder.features(_side(split, "valid")))
 
 
+def settings_table(spark: SparkSession, boosting: Mapping[int, Boosting]) -> DataFrame:
+    """The learning rate and the number of rounds of each segment."""
+    rows = [(segment, b.learning_rate, b.rounds) for segment, b in boosting.items()]
+    return literal_rows(spark, rows, "segment int, learning_rate double, rounds int")
+
+
 def _side(split: DataFrame, name: str) -> DataFrame:
     return split.where(F.col("split") == name).drop("split")
 
 
 def _auc_report(aucs: DataFrame, folds: DataFrame, boosting: Mapping[int, Boosting]) -> DataFrame:
     cell = metrics.side_by_side("run")
-    settings = literal_rows(
-        aucs.sparkSession,
-        [(segment, b.learning_rate, b.rounds) for segment, b in boosting.items()],
-        "segment int, learning_rate double, rounds int",
-    )
+    settings = settings_table(aucs.sparkSession, boosting)
     sizes = aucs.groupBy("segment").agg(
         (cell("valid", "n_positive") + cell("valid", "n_negative")).alias("n_valid"),
         cell("valid", "n_positive").alias("n_valid_positive"),

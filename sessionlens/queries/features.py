@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.functions.labels import is_labelled, target_indicators
+from sessionlens.operators import stage_counts
 from sessionlens.operators.features import CATEGORICAL_FEATURES, with_device_tags
 from sessionlens.operators.profiling import category_codes
 from sessionlens.plans.backfill import daily_report, run_backfill
@@ -13,7 +14,7 @@ from sessionlens.queries.imputation import imputed_sessions_sql
 from sessionlens.queries.places import located_sessions_sql
 from sessionlens.queries.times import MOSCOW_TIME_SQL, timed_sessions_sql
 from sessionlens.runtime import new_work_folder
-from sessionlens.sources.tables import read_input
+from sessionlens.sources.tables import read_input, read_logs
 
 READABLE_VERSION_SQL = """
 list_bool_and([regexp_full_match(p, ' *[+-]?[0-9]+ *') FOR p IN string_split(osv, '.')[1:2]])
@@ -89,6 +90,40 @@ FROM (
 """
 
 
+def training_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort: the rows that training and scoring read, complete, set aside and merge."""
+    train, test = read_logs(spark, data_dir, "train", "test").values()
+    return stage_counts.training_funnel(train, test, fit_feature_builder(spark, data_dir))
+
+
+# All counts but ``n_fitted``, which depends on the rows that the seeded split sets aside.
+FUNNEL_COUNTS_SQL = f"""
+WITH logs AS (
+  SELECT *, CASE WHEN segment BETWEEN 1 AND 5 THEN 'segment_' || segment ELSE 'unlabelled' END
+              AS cohort
+  FROM train_sessions UNION ALL BY NAME SELECT *, 'test' AS cohort FROM test_sessions
+), marked AS (
+  SELECT *, gamecategory IS NULL AS no_category, subgamecategory IS NULL AS no_subcategory FROM logs
+), examples AS (
+  SELECT 'segment_' || segment AS cohort, count(*) AS n
+  FROM ({TRAINING_TARGETS_SQL}) JOIN train_sessions USING (session_id) GROUP BY 1
+), cohorts AS (
+  SELECT unnest(['segment_' || s FOR s IN range(1, 6)] || ['unlabelled', 'test']) AS cohort
+)
+SELECT cohort, count(session_id) AS n_read, n_read AS n_featured,
+       count(*) FILTER (no_category AND gamecategory IS NOT NULL
+                        OR no_subcategory AND subgamecategory IS NOT NULL) AS n_imputed,
+       count(population) AS n_with_place, count(loc_hour) AS n_with_local_time,
+       coalesce(max(n), 0) AS n_examples,
+       CASE WHEN n_examples > 0 THEN round(n_read / 5) ELSE 0 END::BIGINT AS n_valid,
+       CASE WHEN n_examples > 0 THEN n_read - n_valid ELSE 0 END AS n_rest
+FROM cohorts
+LEFT JOIN ({tagged_sessions_sql(f"({imputed_sessions_sql('marked')})")}) USING (cohort)
+LEFT JOIN examples USING (cohort)
+GROUP BY cohort
+"""
+
+
 def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete value dictionaries of the thirteen categorical features."""
     return category_codes(feature_table(spark, data_dir).where(is_labelled()), CATEGORICAL_FEATURES)

@@ -54,3 +54,14 @@ def no_broadcast(spark):
     limits = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, limits):
         yield
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Shuffle into 32 tasks, and keep Spark from merging them because they are small."""
+    settings = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield

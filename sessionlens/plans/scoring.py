@@ -1,24 +1,40 @@
 """Batch scoring of unlabelled sessions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionlens.models.store import Scorer
 from sessionlens.operators.baseline import fit_prior, prior_lookup
+from sessionlens.operators.imputation import fit_modes, impute
+from sessionlens.operators.stage_counts import TEST, StageCounts
 from sessionlens.runtime import spread
-from sessionlens.schemas import PROBABILITY_COLUMNS
-from sessionlens.sources.tables import read_input, store_output
+from sessionlens.schemas import CATEGORY_COLUMNS, PROBABILITY_COLUMNS
+from sessionlens.sources.bucketed import BucketedLog
+from sessionlens.sources.tables import read_input, store_output, write_output
+
+_BUCKETED_LOG = "sessions_by_app"
 
 
 def run_scoring(
-    spark: SparkSession, input_dir: str, model_dir: str, version: str, output_dir: str
+    spark: SparkSession,
+    input_dir: str,
+    model_dir: str,
+    version: str,
+    output_dir: str,
+    repeats_once: bool = False,
 ) -> DataFrame:
     """Score ``test_sessions`` with a saved version, and return the predictions as written.
 
     They are the CSV output ``predictions`` of ``output_dir``, and replace those of an earlier run.
+    The output ``stage_counts`` tells how many rows were read, imputed, placed, timed and scored.
     """
     scorer = Scorer.load(model_dir, version, read_input(spark, input_dir, "settlements"))
-    scored = scorer.score(spread(read_input(spark, input_dir, "test_sessions")))
-    return _store_predictions(scored, output_dir, "predictions")
+    sessions = spread(read_input(spark, input_dir, "test_sessions"))
+    counts = StageCounts([TEST], F.lit(TEST))
+    scored = counts.watch(scorer.score(sessions, counts, repeats_once), n_scored=True)
+    predictions = _store_predictions(scored, output_dir, "predictions")
+    write_output(counts.report(), output_dir, "stage_counts")
+    return predictions
 
 
 def run_baseline_scoring(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -28,5 +44,27 @@ def run_baseline_scoring(spark: SparkSession, input_dir: str, output_dir: str) -
     return _store_predictions(scored, output_dir, "baseline_predictions")
 
 
+def bucket_log(
+    spark: SparkSession, input_dir: str, output_dir: str, n_buckets: int | None = None
+) -> BucketedLog:
+    """Store ``test_sessions`` by app in ``output_dir``, for any number of ``run_app_lookups``."""
+    sessions = read_input(spark, input_dir, "test_sessions")
+    return BucketedLog.store(sessions, f"{output_dir}/{_BUCKETED_LOG}", n_buckets)
+
+
+def run_app_lookups(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Give the log of ``bucket_log`` the latest categories and baseline scores, where it lies.
+
+    The prior is fitted on the ``train_sessions`` of ``input_dir``, and the modes on both logs.
+    However large they are, the stored log is not shuffled. The output is ``app_lookups``.
+    """
+    log = BucketedLog.open(spark, f"{output_dir}/{_BUCKETED_LOG}")
+    labelled = read_input(spark, input_dir, "train_sessions")
+    scored = log.lookup(fit_prior(labelled)).attach(log.sessions)
+    imputed = impute(scored, log.lookup(fit_modes([labelled, log.sessions])))
+    columns = ("session_id", "bundle", *CATEGORY_COLUMNS, *PROBABILITY_COLUMNS)
+    return store_output(imputed.select(*columns), output_dir, "app_lookups")
+
+
 def _store_predictions(scored: DataFrame, output_dir: str, name: str) -> DataFrame:
     return store_output(scored.select("session_id", *PROBABILITY_COLUMNS), output_dir, name, "csv")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.operators import baseline
-from sessionlens.plans.scoring import run_baseline_scoring
+from sessionlens.plans.scoring import bucket_log, run_app_lookups, run_baseline_scoring
+from sessionlens.queries.imputation import imputed_sessions_sql
+from sessionlens.queries.times import MOSCOW_TIME_SQL
 from sessionlens.runtime import new_work_folder
 from sessionlens.sources.tables import read_input, read_logs
 
@@ -49,6 +51,19 @@ FROM test_sessions LEFT JOIN ({SEGMENT_PRIOR_SQL}) USING (bundle)
 """
 
 
+def bucketed_app_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the unlabelled log by app, then impute and score it without shuffling it again."""
+    folder = new_work_folder(spark, "bucketed")
+    bucket_log(spark, data_dir, folder)
+    return run_app_lookups(spark, data_dir, folder)
+
+
+BUCKETED_APP_LOOKUPS_SQL = f"""
+SELECT session_id, bundle, gamecategory, subgamecategory, COLUMNS('_proba$')
+FROM ({imputed_sessions_sql("test_sessions")}) JOIN ({BASELINE_PREDICT_SQL}) USING (session_id)
+"""
+
+
 def _auc_sql(sessions: str, cohort: str = "'all'") -> str:
     """The baseline's AUC per cohort and segment, from the mean ranks of the positives."""
     return f"""
@@ -84,6 +99,34 @@ FROM ({_auc_sql("holdout_sessions")})
 """
 
 
+def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a baseline that is refitted every night would have done on each day of the log."""
+    return baseline.backtest(read_input(spark, data_dir, "train_sessions"))
+
+
+BASELINE_BACKTEST_SQL = f"""
+WITH used AS (
+  SELECT session_id, segment AS label, bundle, ({MOSCOW_TIME_SQL})::DATE AS session_date
+  FROM train_sessions WHERE segment BETWEEN 1 AND 5 AND year({MOSCOW_TIME_SQL}) <> 1970
+), cases AS (
+  SELECT session_date, segment, label = segment AS positive,
+         CASE WHEN bundle IS NOT NULL THEN avg(positive::INT) OVER (
+           PARTITION BY bundle, segment ORDER BY session_date
+           RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING
+         ) END AS score
+  FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS segment FROM used)
+), ranked AS (
+  SELECT *, (rank() OVER by_score + count(*) OVER by_score) / 2 AS mean_rank
+  FROM cases WINDOW by_score AS (PARTITION BY session_date, segment ORDER BY coalesce(score, 0))
+)
+SELECT session_date, segment, count(*) AS n_rows, count(*) FILTER (positive) AS n_positive,
+       count(*) FILTER (score IS NULL) AS n_missing,
+       (avg(mean_rank) FILTER (positive) - (n_positive + 1) / 2) / nullif(n_rows - n_positive, 0)
+         AS auc
+FROM ranked GROUP BY session_date, segment
+"""
+
+
 def auc_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's AUC on its own rows and on held-out rows. The gap comes from rare apps."""
     splits = read_logs(spark, data_dir, "train", "holdout")

@@ -26,6 +26,7 @@ from sessionlens.operators.lookup import BROADCAST_SETTING
 from sessionlens.plans import retraining, training
 from sessionlens.plans.scoring import run_scoring
 from sessionlens.queries.baseline import BASELINE_JOB_SQL, segment_prior
+from sessionlens.queries.features import training_funnel
 from sessionlens.runtime import literal_rows, run_concurrently, session_settings
 from sessionlens.schemas import PROBABILITIES_SCHEMA, SEGMENTS, SETTLEMENTS, probability_column
 from sessionlens.sources.batch_tables import AppendTable
@@ -85,7 +86,13 @@ def test_bins_keep_the_order_of_any_numbers_and_null_apart(spark):
     rising = [-1e300, -10.0, 0.0, 1e29, 9e37, 2e38, 1e39, float("inf")]
     rows = literal_rows(spark, enumerate([None, float("nan"), *rising]), "place int, x double")
     edges = bin_edges(rows.where("place != 2"), ["x"], F.lit(1))["x",]
-    assert_rows(binned(rows, {"x": edges}), enumerate([0, 0, 1, 1, 2, 3, 4, 5, 6, 7]))
+    assert_rows(binned(rows, {"x": edges}), enumerate([1, 1, 2, 2, 3, 4, 5, 6, 7, 8]))
+
+
+def test_rare_flags_and_rare_nulls_keep_their_own_bins(spark):
+    rows = spark.range(100_000).selectExpr("int(id < 5) AS flag", "if(id < 5, NULL, 0) AS gap")
+    edges = {name: found for (name,), found in bin_edges(rows, rows.columns, F.lit(1)).items()}
+    assert_rows(binned(rows, edges).groupBy("flag", "gap").count(), [(2, 1, 5), (1, 2, 99_995)])
 
 
 def test_odd_sessions_get_scores_that_survive_saving(spark, scorer, small_dir, odd_dir, tmp_path):
@@ -122,6 +129,31 @@ def test_scores_are_the_same_when_app_tables_are_too_large_to_broadcast(spark, s
     assert rows_of(shuffled) == rows_of(all_shuffled) == rows_of(scorer.score(held_out))
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_an_app_that_is_hot_only_at_scoring_time_overloads_no_task(spark, scorer, held_out):
+    columns = {name: F.lit(value) for name, value in made_up.PLAIN_SESSION.items()}
+    app = F.expr("if(session_id >= 40000, 'overnight.hit', concat('app', session_id))")
+    log = spark.range(0, 60_000, 1, 6).toDF("session_id").withColumns(columns | {"bundle": app})
+    encoder, too_large = scorer.classifiers.encoder, partial(replace, n_bytes=2**40)
+    rates = {**encoder.lookups, "bundle": too_large(encoder.lookups["bundle"])}
+    shuffling = store.Scorer(
+        replace(scorer.builder, modes=too_large(scorer.builder.modes)),
+        replace(scorer.classifiers, encoder=replace(encoder, lookups=rates)),
+    )
+    scored = shuffling.score(log)
+    loads = [n for _, n in scored.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) == 32 and sum(loads) == 60_000 and max(loads) < 2 * np.mean(loads)
+    assert scored.columns == scorer.score(held_out).columns
+
+
+@pytest.mark.parametrize("n_copies", [1, 5])
+def test_repeated_inputs_are_scored_once_only_where_that_pays(scorer, held_out, n_copies):
+    log = held_out.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(n_copies))))
+    scored = scorer.score(log, repeats_once=True)
+    assert ("Join" in scored._jdf.queryExecution().executedPlan().toString()) == (n_copies > 1)
+    assert rows_of(scored) == rows_of(scorer.score(log))
+
+
 def test_apps_keep_their_rates_beside_modes_that_lack_them(spark, scorer, held_out):
     modes = mode_lookup(fit_modes([held_out.where("session_id % 2 = 0")]))
     scorer = replace(scorer, builder=replace(scorer.builder, modes=replace(modes, n_bytes=20001)))
@@ -146,7 +178,7 @@ def test_a_resumed_monitor_sets_first_scores_by_last_labels(spark, scorer, odd_d
     over_days = F.expr("received_at + make_dt_interval(pmod(hash(delivery_id), 4))")
     deliveries = read_input(spark, odd_dir, "session_feed").withColumn("received_at", over_days)
     feed, monitor = Feed.replay(deliveries, f"{out}/landing", n_batches=2), ModelMonitor(spark, out)
-    with stop_at_call(AppendTable, "append", 3, afterwards=True):
+    with stop_at_call(AppendTable, "append", 5, afterwards=True):
         with pytest.raises(StreamingQueryException, match="Stopped"):
             monitor.start(feed, scorer, log).awaitTermination()
     monitor.start(feed, scorer, log).awaitTermination()
@@ -316,9 +348,12 @@ def test_contributions_are_the_shapley_values(spark):
 
 def test_training_reports_on_the_models_that_scoring_then_uses(spark, odd_dir, tmp_path):
     models, out = str(tmp_path / "models"), str(tmp_path / "out")
-    report = training.run_training(
-        spark, odd_dir, models, "v1", boosting=FEW_TREES, stopping=Stopping(max_rounds=4)
-    ).toPandas().sort_values("segment")
+    settings = {"boosting": FEW_TREES, "stopping": Stopping(max_rounds=4)}
+    with stop_at_call(store, "save_fit"), pytest.raises(Stopped):
+        training.run_training(spark, odd_dir, models, "v1", **settings)
+    with patch.object(GBTClassifier, "fit", side_effect=AssertionError("all fits were finished")):
+        report = training.run_training(spark, odd_dir, models, "v1", **settings)
+    report = report.toPandas().sort_values("segment")
     counts = run_sql("SELECT segment, count(*) FROM train_sessions GROUP BY segment", odd_dir)
     sizes = dict(rows_of(counts))
     assert list(report.n_valid_positive) == [round(0.2 * sizes.get(s, 0)) for s in SEGMENTS]
@@ -337,6 +372,11 @@ def test_training_reports_on_the_models_that_scoring_then_uses(spark, odd_dir, t
         assert_rows(run_scoring(spark, odd_dir, models, "again", out), first)
     assert len(first) == read_input(spark, odd_dir, "test_sessions").count()
 
+    funnel = training_funnel(spark, odd_dir).withColumn("n_scored", F.col("n_read")).cache()
+    for where, cohorts in {f"{folder}/reports": "cohort != 'test'", out: "cohort = 'test'"}.items():
+        stored = read_output(spark, where, "stage_counts")
+        assert rows_of(stored) == rows_of(funnel.where(cohorts).select(stored.columns))
+
 
 def test_without_labelled_sessions_there_are_no_aucs_and_even_odds(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path / "in", test_sessions=made_up.sessions({}))
@@ -371,7 +411,8 @@ def test_commands_from_training_to_audiences_on_csv_input(spark, odd_dir, tmp_pa
     run("score", "--models", models)
     run("audiences", "--models", models)
     scores = read_output(spark, models, "predictions", f"id bigint, {PROBABILITIES_SCHEMA}")
-    bars = dict(rows_of(read_output(spark, f"{models}/v2", "thresholds")["segment", "threshold"]))
+    thresholds = read_output(spark, store.version_folder(spark, models, "v2"), "thresholds")
+    bars = dict(rows_of(thresholds["segment", "threshold"]))
     assert bars.pop(5) is None
     members = [(row.id, s, row[s]) for row in scores.collect() for s in bars if row[s] >= bars[s]]
     audiences = read_output(spark, models, "audiences")

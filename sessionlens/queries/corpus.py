@@ -12,7 +12,7 @@ from sessionlens.queries.places import read_places
 from sessionlens.runtime import new_work_folder
 from sessionlens.sources.tables import read_input
 
-_DESCRIPTION_SQL = """
+DESCRIPTION_SQL = """
 coalesce(bundle, 'nan')
 || '.tag: ' || coalesce(gamecategory, 'nan') || ' tag_t: Кат'
 || '.tag: ' || coalesce(subgamecategory, 'nan') || ' tag_t: ПодКат'
@@ -35,7 +35,7 @@ def session_description(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SESSION_DESCRIPTION_SQL = f"""
-SELECT session_id, {_DESCRIPTION_SQL} AS description FROM ({tagged_sessions_sql("train_sessions")})
+SELECT session_id, {DESCRIPTION_SQL} AS description FROM ({tagged_sessions_sql("train_sessions")})
 """
 
 
@@ -49,7 +49,7 @@ def clustering_corpus(
 
 
 CLUSTERING_CORPUS_SQL = f"""
-SELECT {_DESCRIPTION_SQL} AS description, count(*) AS n_sessions
+SELECT {DESCRIPTION_SQL} AS description, count(*) AS n_sessions
 FROM ({tagged_sessions_sql(f"({CLEAN_SNAPSHOT_SQL})")})
 WHERE type_city IS NOT NULL AND timezone IS NOT NULL GROUP BY 1
 """

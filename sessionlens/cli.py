@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionlens.models import store
 from sessionlens.models.topics import TopicSettings
 from sessionlens.operators.baseline import fit_prior, prior_lookup
+from sessionlens.operators.cleaning import pool
 from sessionlens.operators.features import FeatureBuilder
-from sessionlens.plans import backfill, clustering, ingest, merging, scoring, training
+from sessionlens.plans import backfill, clustering, ingest, merging, scoring, submission, training
+from sessionlens.plans.app_names import run_app_name_model
 from sessionlens.plans.audiences import run_audiences
+from sessionlens.plans.matrices import run_matrices
 from sessionlens.plans.mode_refresh import ModeState
 from sessionlens.plans.retraining import run_retraining
 from sessionlens.plans.topic_refresh import run_topic_refresh
+from sessionlens.plans.tuning import LEARNING_RATES, run_tuning
 from sessionlens.runtime import build_session
+from sessionlens.sources.csv_records import read_records
 from sessionlens.sources.raw_lines import read_lines
 from sessionlens.sources.tables import FILE_FORMATS, read_input, store_output
 from sessionlens.streaming import jobs
@@ -35,7 +40,45 @@ def _train(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score the unlabelled log with saved classifiers and write CSV."""
-    return scoring.run_scoring(spark, args.input, args.models, _version(spark, args), args.output)
+    saved = (args.models, _version(spark, args))
+    return scoring.run_scoring(spark, args.input, *saved, args.output, args.repeats_once)
+
+
+def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Choose learning rates and rounds by cross-validation, and save the chosen classifiers."""
+    return run_tuning(spark, args.input, args.output, args.version, args.learning_rates)
+
+
+def _export_model(spark: SparkSession, args: Arguments) -> None:
+    """Fit the classifiers and save them, with all that they need, as one MLlib pipeline model."""
+    submission.fit_and_save_pipeline(spark, args.input, args.output, args.version)
+
+
+def _submit(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score the unlabelled log with an exported model, and write keyless CSV in log order."""
+    saved = (args.models, _version(spark, args))
+    return submission.run_submission(spark, args.input, *saved, args.output)
+
+
+def _matrices(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the app ids and the descriptions of both logs as sparse vectors."""
+    vectors = pool(run_matrices(spark, args.input, args.output), "matrix")
+    return vectors.groupBy("matrix", "in_train").count()
+
+
+def _train_app_names(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fit and save classifiers on app ids alone, and score the held-out log with them."""
+    return run_app_name_model(spark, args.input, args.output)
+
+
+def _bucket(spark: SparkSession, args: Arguments) -> None:
+    """Store the unlabelled log in buckets by app."""
+    scoring.bucket_log(spark, args.input, args.output, args.buckets)
+
+
+def _look_up_apps(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Impute the bucketed log and score it by app, without shuffling it."""
+    return scoring.run_app_lookups(spark, args.input, args.output)
 
 
 def _retrain(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -79,7 +122,7 @@ def _assign_topics(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a folder of raw session CSV files, and quarantine unusable lines."""
-    load = ingest.ingest_sessions(read_lines(spark, args.input), args.output)
+    load = ingest.ingest_sessions(args.read_files(spark, args.input), args.output)
     return load.quarantine.groupBy("reason").count()
 
 
@@ -102,7 +145,7 @@ def _merge_feed(spark: SparkSession, args: Arguments) -> DataFrame:
 def _merge_edition(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a CSV edition of the register into the stored place dimension."""
     table = merging.start_place_table(read_input(spark, args.input, "settlements"), args.output)
-    merging.merge_edition(table, read_lines(spark, args.edition), args.output)
+    merging.merge_edition(table, args.read_files(spark, args.edition), args.output)
     return table.read().groupBy("action").count()
 
 
@@ -179,16 +222,42 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--models", required=required, help="output folder of 'train'")
         added.add_argument("--version", help="version label; by default the one in force")
 
-    train = command("train", _train)
-    train.add_argument("--version", default=store.DEFAULT_VERSION, help="label to save under")
+    def new_version(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added.add_argument("--version", default=store.DEFAULT_VERSION, help="label to save under")
+        return added
+
+    def raw_files(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added.add_argument(
+            "--multiline",
+            dest="read_files",
+            action="store_const",
+            const=read_records,
+            default=read_lines,
+            help="let quoted values hold line breaks; an unmatched quote then fails the job",
+        )
+        return added
+
+    train = new_version(command("train", _train))
     train.add_argument("--sample-fraction", type=float, default=1.0, help="share of the log to use")
 
     retrain = command("retrain", _retrain)
     retrain.add_argument("--version", required=True, help="label to save the candidate under")
 
-    saved_version(command("score", _score), required=True)
+    tune = new_version(command("tune", _tune))
+    tune.add_argument("--learning-rates", type=float, nargs="+", default=LEARNING_RATES)
+
+    score = command("score", _score)
+    saved_version(score, required=True)
+    score.add_argument("--repeats-once", action="store_true", help="score equal inputs only once")
+
+    new_version(command("export-model", _export_model))
+    saved_version(command("submit", _submit), required=True)
     saved_version(command("audiences", _audiences), required=True)
     command("score-baseline", _score_baseline)
+    command("matrices", _matrices)
+    command("train-app-names", _train_app_names)
+    command("bucket", _bucket).add_argument("--buckets", type=int, help="number of files")
+    command("look-up-apps", _look_up_apps)
 
     cluster = command("cluster", _cluster)
     cluster.add_argument("--from-snapshot", action="store_true", help="skip the cleaning")
@@ -201,7 +270,7 @@ def _parser() -> argparse.ArgumentParser:
     assign = command("assign-topics", _assign_topics)
     assign.add_argument("--models", required=True, help="output folder of 'cluster'")
 
-    command("ingest", _ingest)
+    raw_files(command("ingest", _ingest))
 
     fill = command("backfill", _backfill)
     saved_version(fill)
@@ -210,7 +279,7 @@ def _parser() -> argparse.ArgumentParser:
     fill.add_argument("--rewrite", action="store_true", help="write finished dates again")
 
     command("merge-feed", _merge_feed)
-    edition = command("merge-edition", _merge_edition)
+    edition = raw_files(command("merge-edition", _merge_edition))
     edition.add_argument("--edition", required=True, help="folder of the edition's CSV files")
 
     refresh = command("refresh-modes", _refresh_modes)

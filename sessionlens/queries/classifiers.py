@@ -8,11 +8,12 @@ from sessionlens.models.store import DEFAULT_VERSION, Scorer, put_in_force
 from sessionlens.operators import metrics
 from sessionlens.operators.baseline import fit_prior
 from sessionlens.operators.sampling import VALID_FRACTION
-from sessionlens.plans import training
+from sessionlens.plans import submission, training
 from sessionlens.plans.audiences import run_audiences
 from sessionlens.plans.retraining import run_retraining
 from sessionlens.plans.scoring import run_scoring
-from sessionlens.runtime import new_work_folder, spread
+from sessionlens.plans.tuning import run_tuning
+from sessionlens.runtime import materialize, new_work_folder, spread
 from sessionlens.sources.tables import read_input
 
 
@@ -69,7 +70,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's AUC, overfitting and best number of boosting rounds over three folds."""
     sessions = read_input(spark, data_dir, "train_sessions")
     examples = training.fit_feature_builder(spark, data_dir).examples(sessions)
-    return validation.cross_validate(examples)
+    return validation.cross_validate(materialize(examples))
 
 
 def _explained_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -136,3 +137,15 @@ def retraining_job(spark: SparkSession, data_dir: str) -> DataFrame:
     training.fit_and_save(spark, data_dir, folder, DEFAULT_VERSION)
     put_in_force(spark, folder, DEFAULT_VERSION)
     return run_retraining(spark, data_dir, folder, "v2")
+
+
+def submission_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save one self-contained model, and with it write the keyless predictions in log order."""
+    folder = new_work_folder(spark, "submission")
+    submission.fit_and_save_pipeline(spark, data_dir, folder, DEFAULT_VERSION)
+    return submission.run_submission(spark, data_dir, folder, DEFAULT_VERSION, folder)
+
+
+def tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose each segment's learning rate and rounds, then save and evaluate the chosen models."""
+    return run_tuning(spark, data_dir, new_work_folder(spark, "models"), DEFAULT_VERSION)

@@ -7,46 +7,49 @@ behind a shuffle, where drawing a sample would mean running that shuffle twice.
 """
 
 from collections import Counter
-from collections.abc import Sequence
-from itertools import islice
-from math import ceil
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 HOT_KEYS = "_hot_keys"
 
-SAMPLE_ROWS = 2**17
-SAMPLE_SPLITS = 2**9
+# One split in so many is opened, within these bounds, and one row in so many of it is drawn.
+_THINNING = 8
+_FEWEST_SPLITS, _MOST_SPLITS = 4, 128
 
-# A key that was drawn less often may be there by chance. This also bounds the size of the note.
-_LEAST_DRAWS = 8
+# The most keys that a task reports, and that the note holds.
+_SKETCH_SIZE = 4096
 
+# A key that was drawn less often may be there by chance.
+_LEAST_DRAWS = 8
 
-def leading_rows(
-    scan: DataFrame, n_rows: int = SAMPLE_ROWS, n_splits: int = SAMPLE_SPLITS
-) -> list[Row]:
-    """About ``n_rows`` rows at most: the first ones of up to ``n_splits`` evenly spaced splits.
 
-    Unlike ``DataFrame.sample``, this opens no other split and reads none to its end.
-    """
-    rdd = scan.rdd
-    n_all = rdd.getNumPartitions()
-    chosen = sorted({n_all * step // n_splits for step in range(n_splits)}) if n_all else []
-    per_split = ceil(n_rows / max(len(chosen), 1))
-    return rdd.context.runJob(rdd, lambda rows: islice(rows, per_split), chosen)
+def sampled_splits(n_splits: int) -> list[int]:
+    """The evenly spaced splits that a sample reads. Their number is bounded, whatever the log."""
+    n_chosen = min(max(n_splits // _THINNING, _FEWEST_SPLITS), _MOST_SPLITS, n_splits)
+    return [(2 * step + 1) * n_splits // (2 * n_chosen) for step in range(n_chosen)]
 
 
-def with_hot_keys(scan: DataFrame, keys: Sequence[Column], **sample_size: int) -> DataFrame:
-    """Add ``HOT_KEYS``, which notes the frequent values of each of ``keys`` in ``leading_rows``.
+def with_hot_keys(scan: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """Add ``HOT_KEYS``, which notes the frequent values of each of ``keys``, and their shares.
 
-    A key that the sample misses, as it may if each split is sorted by it, costs time but no rows.
+    A key that is hot only outside the ``sampled_splits`` costs time, but no rows.
     """
-    sample = leading_rows(scan.select(*map(F.xxhash64, keys)), **sample_size)
-    draws = Counter()
-    for hashes in zip(*sample, strict=True):
-        draws |= Counter(hashes)
-    shares = {key_hash: n / len(sample) for key_hash, n in draws.items() if n >= _LEAST_DRAWS}
+
+    def heaviest(rows: Iterable[Row]) -> Iterator[tuple[int, Counter]]:
+        columns, draws = list(zip(*rows, strict=True)), Counter()
+        for hashes in columns:
+            draws |= Counter(hashes)
+        yield len(columns[0]) if columns else 0, Counter(dict(draws.most_common(_SKETCH_SIZE)))
+
+    # No DataFrame action runs on only some of the splits.
+    sample = scan.select(*map(F.xxhash64, keys)).sample(1 / _THINNING, seed=0).rdd
+    sketches = sample.context.runJob(sample, heaviest, sampled_splits(sample.getNumPartitions()))
+    n_drawn, merged = sum(n for n, _ in sketches), Counter()
+    for _, sketch in sketches:
+        merged.update(sketch)
+    shares = {key: n / n_drawn for key, n in merged.most_common(_SKETCH_SIZE) if n >= _LEAST_DRAWS}
     note = {"hashes": list(shares), "shares": list(shares.values())}
     return scan.withColumn(HOT_KEYS, F.lit(None).cast("boolean")).withMetadata(HOT_KEYS, note)
 

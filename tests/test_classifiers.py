@@ -134,13 +134,16 @@ def test_an_app_that_is_hot_only_at_scoring_time_overloads_no_task(spark, scorer
     columns = {name: F.lit(value) for name, value in made_up.PLAIN_SESSION.items()}
     app = F.expr("if(session_id >= 40000, 'overnight.hit', concat('app', session_id))")
     log = spark.range(0, 60_000, 1, 6).toDF("session_id").withColumns(columns | {"bundle": app})
-    encoder, too_large = scorer.classifiers.encoder, partial(replace, n_bytes=2**40)
-    rates = {**encoder.lookups, "bundle": too_large(encoder.lookups["bundle"])}
+    # Only the tables of the apps are to be shuffled.
+    encoder, small = scorer.classifiers.encoder, partial(replace, n_bytes=0)
+    rates = {name: small(table) for name, table in encoder.lookups.items()}
+    rates["bundle"] = encoder.lookups["bundle"]
     shuffling = store.Scorer(
-        replace(scorer.builder, modes=too_large(scorer.builder.modes)),
+        replace(scorer.builder, places=small(scorer.builder.places)),
         replace(scorer.classifiers, encoder=replace(encoder, lookups=rates)),
     )
-    scored = shuffling.score(log)
+    with session_settings(spark, {BROADCAST_SETTING: "20000"}):
+        scored = shuffling.score(log)
     loads = [n for _, n in scored.groupBy(F.spark_partition_id()).count().collect()]
     assert len(loads) == 32 and sum(loads) == 60_000 and max(loads) < 2 * np.mean(loads)
     assert scored.columns == scorer.score(held_out).columns

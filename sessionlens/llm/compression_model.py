@@ -1,6 +1,6 @@
 """Telling two kinds of text apart by which of two zstandard dictionaries compresses them better.
 
-A text is cut into overlapping windows of about eight words, and every window is compressed with both
+A text is cut into overlapping windows of several words, and every window is compressed with both
 dictionaries. What the toxic one saves speaks for toxicity, and what the ordinary one saves against
 it. Windows are runs of bytes, so the text need not have spaces.
 """

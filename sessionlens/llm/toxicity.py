@@ -25,9 +25,9 @@ def fit(
 ) -> CompressionModel:
     """Train and calibrate on the documents that ``labels`` (doc_id, toxic) marks as 1 or 0.
 
-    At most ``sample_per_class`` documents of each label are used, chosen by a hash of their id, each
-    of them whole. A quarter of the sample sets the thresholds for dictionaries trained on the rest;
-    the final ones are trained on all of it. Each holds up to ``dictionary_bytes``.
+    At most ``sample_per_class`` whole documents of each label are used, chosen by a hash of their
+    id. A quarter of the sample sets the thresholds for dictionaries trained on the rest; the final
+    ones are trained on all of it. Each holds up to ``dictionary_bytes``.
 
     Other labels are ignored, and an id with both counts as toxic. If the labels show no contrast,
     as when there are none, the model finds no text toxic.

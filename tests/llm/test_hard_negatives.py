@@ -19,7 +19,7 @@ CLASHING_NAMES = ("width", "shard", "block", "windows", "score", "row", "anchor_
 def brute_force(rows, every: int, n_positives=5, n_negatives=5, percent=(80, 100)):
     usable = {}
     for vec_id, label, vector in rows:
-        if None not in (vec_id, label, vector) and all(x is not None and isfinite(x) for x in vector):
+        if None not in (vec_id, label, vector, *(vector or ())) and all(map(isfinite, vector)):
             usable[vec_id] = min(usable.get(vec_id, (inf,)), (label, vector))
     whole = {i: (label, [floor(256 * x) for x in vector]) for i, (label, vector) in usable.items()}
     for anchor, (own_label, own) in whole.items():

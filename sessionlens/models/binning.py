@@ -1,7 +1,7 @@
 """Bins from exact counts, which give the trees the same split points in any task layout.
 
-MLlib draws its split points from a sample of each partition. Here every input has only a few values,
-so that sample is cheap at any size, and is made as large as MLlib allows.
+MLlib draws its split points from a sample of each partition. Here every input has only a few
+values, so that sample is cheap at any size, and is made as large as MLlib allows.
 """
 
 import sys

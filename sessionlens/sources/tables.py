@@ -64,7 +64,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     """
     raw = _read_csv(spark, path, "session_id" if "session_id" in schema.names else None)
     _require_columns(path, schema, raw.columns)
-    raw = raw.toDF(*(name.lower() for name in raw.columns))
+    # Spark counts the fields of a line only if it has to parse them all, which the fence ensures.
+    raw = fenced(raw.toDF(*(name.lower() for name in raw.columns)))
     typed = raw.select(*map(_typed, schema))
     for name in set(schema.names) & set(REQUIRED_COLUMNS):
         complaint = f"{path} has a row without a readable {name}"
@@ -95,9 +96,8 @@ def _read_csv(spark: SparkSession, path: str, position: str | None = None) -> Da
     if has_quoted_line_breaks(spark, path):
         return _read_csv_records(spark, path, position)
     raw = _read_csv_lines(spark, path)
-    # Spark counts the fields of a line only if it has to parse them all, which both ways ensure.
-    is_numbered = position and position not in map(str.lower, raw.columns)
-    return _with_row_position(raw, position) if is_numbered else fenced(raw)
+    lacks_position = position and position not in map(str.lower, raw.columns)
+    return _with_row_position(raw, position) if lacks_position else raw
 
 
 def _read_csv_records(spark: SparkSession, path: str, position: str | None) -> DataFrame:

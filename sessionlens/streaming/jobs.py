@@ -89,7 +89,7 @@ def activity_table(spark: SparkSession, output_dir: str) -> UpsertTable:
         "hour_start timestamp_ntz, n_deliveries bigint, n_late bigint, n_labelled bigint,"
         " n_no_category bigint"
     )
-    return UpsertTable(spark, f"{output_dir}/hourly_activity", schema, ["hour_start"])
+    return UpsertTable(spark, f"{output_dir}/hourly_activity", schema, ["hour_start"], n_buckets=1)
 
 
 def start_activity_monitor(feed: Feed, output_dir: str) -> StreamingQuery:

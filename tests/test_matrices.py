@@ -25,7 +25,8 @@ NAMED_APPS = [
 
 def test_new_app_ids_take_the_saved_positions(spark, tmp_path):
     BundleMatrix.fit(made_up.frame(spark, made_up.sessions(*NAMED_APPS))).save(str(tmp_path))
-    new = literal_rows(spark, zip(["com.chess.c1", "NEW.Chess.chess.new", "", None]), "bundle string")
+    ids = ["com.chess.c1", "NEW.Chess.chess.new", "", None]
+    new = literal_rows(spark, zip(ids), "bundle string")
     placed = BundleMatrix.load(spark, str(tmp_path)).vectors(new.union(new))
     # Positions: the tokens chess, com and racing, then the twenty apps, then the dots.
     assert sorted(placed.collect(), key=lambda row: row.bundle or str(row.bundle)) == [
@@ -55,7 +56,7 @@ def test_counting_sessions_per_app_gives_the_fit_on_all_sessions(spark):
 
 
 def test_a_new_app_is_scored_by_the_words_in_its_name(spark, tmp_path):
-    apps = ["com.chess.c2", "org.chess.new", "net.CHESS.other", "org.racing.new", "unlabelled", None]
+    apps = ["com.chess.c2", "org.chess.new", "net.CHESS.x", "org.racing.new", "unlabelled", None]
     data_dir = made_up.write_tables(
         tmp_path / "in",
         train_sessions=made_up.sessions(*NAMED_APPS, {"bundle": "unlabelled", "segment": None}),

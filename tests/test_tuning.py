@@ -62,7 +62,8 @@ def test_a_stopped_run_fits_only_what_it_lacks_and_reports_the_same(spark, tmp_p
 
 def test_a_digest_follows_the_rows_and_not_their_layout(spark):
     def digest(*rows):
-        return content_digest(literal_rows(spark, rows, "a string, b string").repartition(len(rows)))
+        table = literal_rows(spark, rows, "a string, b string")
+        return content_digest(table.repartition(len(rows)))
 
     one, other = ("x", None), (None, "x")
     assert digest(one, other) == digest(other, one)

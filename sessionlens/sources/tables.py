@@ -111,7 +111,8 @@ def _read_csv_records(spark: SparkSession, path: str, position: str | None) -> D
     columns = [field_text(fields[i]).alias(name or f"_c{i}") for i, name in enumerate(header)]
     if position and position not in map(str.lower, filter(None, header)):
         columns.append((F.col("line_id") - F.col("file_no") - 1).alias(position))
-    return fenced(records.where(~is_header)).where(is_sound).select(*columns)
+    # Jobs read a log several times, and should not gather and parse its records each time.
+    return materialize(fenced(records.where(~is_header)).where(is_sound).select(*columns))
 
 
 def _read_csv_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -99,7 +99,7 @@ class Lookup:
             marked = side.select("*", key_hash).join(hot_keys, "_key_hash", "left")
             return marked.withColumn("_salt", salt).drop("_key_hash", "_n_splits", KEY_WEIGHT)
 
-        row_hash = F.xxhash64(*([c for c in _ROW_IDS if c in rows.columns] or rows.columns))
+        row_hash = _row_hash(rows)
         has_key = reduce(and_, (F.col(key).isNotNull() for key in self.keys))
         spread = salted(rows, F.when(has_key, F.pmod(row_hash, n_splits)).otherwise(row_hash))
         copied = salted(self.table, F.explode(F.sequence(F.lit(0), n_splits - 1)))
@@ -137,6 +137,13 @@ def hot_key_splits(
     return materialize(hot.agg(F.max(n_splits).alias("_n_splits")))
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of each row's ids, or else of all its values. Spark hashes a map only as text."""
+    ids = [name for name in _ROW_IDS if name in rows.columns]
+    values = (F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes)
+    return F.xxhash64(*(ids or values))
+
+
 def _table_bytes(table: DataFrame) -> Column:
     return F.sum(row_bytes(table))
 

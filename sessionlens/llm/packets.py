@@ -1,64 +1,138 @@
-"""Shuffling many small records as few compressed rows, one for each pair of sender and receiver."""
+"""Shuffling many small records as few compressed rows.
 
-from collections.abc import Iterator
-from itertools import pairwise, starmap
+If every sender wrote to every receiver, the packets would grow with the square of the data until
+each held a single record. A ``Route`` bounds the packets of a sender instead. Where receivers are
+more than that, a packet serves a run of them, and a further shuffle divides it among those.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import count, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
 
 from sessionlens.llm.ragged import run_bounds
 
-PACKET_SCHEMA = "receiver long, sender long, texts binary, numbers binary"
+PACKET_SCHEMA = "receiver long, is_note boolean, texts binary, numbers binary"
 _ARROW_SCHEMA = pa.schema(
-    {"receiver": pa.int64(), "sender": pa.int64(), "texts": pa.binary(), "numbers": pa.binary()}
+    {"receiver": pa.int64(), "is_note": pa.bool_(), "texts": pa.binary(), "numbers": pa.binary()}
 )
 
 
-def send(records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
-    """A packet for each run of structured ``records`` that have the same receiver.
+@dataclass(frozen=True)
+class Route:
+    """The way of records of ``dtype`` to ``n_receivers``, in at most ``fan_out`` packets a step.
 
-    A leading field ``text`` is compressed as text. Of the other fields, like bytes of all records
-    are stored together, which lets the constant ones vanish.
+    A run of receivers has as many relays as members, and the senders take those in turn. A relay
+    therefore holds about as much as a receiver, and a record's path depends only on its ends.
+    """
+
+    dtype: np.dtype
+    n_receivers: int
+    fan_out: int
+
+    def __post_init__(self):
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+
+    @property
+    def spans(self) -> list[int]:
+        """For each shuffle, how many receivers a packet serves. The last serves one."""
+        n_hops = next(n for n in count(1) if self.fan_out**n >= self.n_receivers)
+        radix = next(r for r in count(1) if r**n_hops >= self.n_receivers)
+        return [radix**power for power in reversed(range(n_hops))]
+
+    def send(self, records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
+        """The packets that take each of the ``records`` towards its receiver."""
+        bodies = records.view(self._letter["body"])
+        return self._forward(records_of(self._letter, bodies, sender, receivers), self.spans[0])
+
+    def deliver(self, packets: DataFrame) -> GroupedData:
+        """Packets that were sent, grouped by their final receiver."""
+        for span in self.spans[1:]:
+            packets = packets.groupBy("receiver").applyInArrow(self._relay(span), PACKET_SCHEMA)
+        return packets.groupBy("receiver")
+
+    def receive(self, packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """All records by sender, and the sender of each. Those sent together keep their order."""
+        letters = self._opened(packets)
+        order = np.argsort(letters["sender"], kind="stable")
+        return letters["body"][order].view(self.dtype), letters["sender"][order]
+
+    @property
+    def _letter(self) -> np.dtype:
+        return np.dtype([("body", f"V{self.dtype.itemsize}"), ("sender", "u4"), ("receiver", "u4")])
+
+    def _relay(self, span: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda got: pa.concat_tables([self._forward(self._opened(got), span), notes_in(got)])
+
+    def _forward(self, letters: np.ndarray, span: int) -> pa.Table:
+        stops = letters["receiver"] // span * span + letters["sender"] % span
+        order = np.argsort(stops, kind="stable")
+        return _packed(letters.take(order), stops[order], _text_bytes(self.dtype), is_note=False)
+
+    def _opened(self, packets: pa.Table) -> np.ndarray:
+        sent = packets.filter(~pc.field("is_note"))
+        parts = _unpacked(sent, self._letter.itemsize, _text_bytes(self.dtype))
+        return np.frombuffer(b"".join(parts), self._letter)
+
+
+def write_note(records: np.ndarray, owner: int) -> pa.Table:
+    """A packet that its ``owner`` addresses to itself, and that every step passes on unread."""
+    return _packed(records, np.full(len(records), owner), 0, is_note=True)
+
+
+def notes_in(packets: pa.Table) -> pa.Table:
+    """The packets that are notes."""
+    return packets.filter(pc.field("is_note"))
+
+
+def read_notes(packets: pa.Table, dtype: np.dtype) -> Iterator[np.ndarray]:
+    """The records of each note in turn."""
+    return (part.view(dtype) for part in _unpacked(notes_in(packets), dtype.itemsize, 0))
+
+
+def records_of(dtype: np.dtype, *fields: np.ndarray) -> np.ndarray:
+    """Structured records from one array for each field of ``dtype``."""
+    records = np.empty(len(fields[0]), dtype)
+    for name, values in zip(dtype.names, fields, strict=True):
+        records[name] = values
+    return records
+
+
+def _packed(records: np.ndarray, receivers: np.ndarray, text_bytes: int, is_note: bool) -> pa.Table:
+    """A packet for each run of ``records`` that have the same receiver.
+
+    The leading ``text_bytes`` are compressed as text. Of the others, like bytes of all records are
+    stored together, which lets the constant ones vanish.
     """
     compress = zstandard.ZstdCompressor().compress
     rows = records.view(np.uint8).reshape(-1, records.itemsize)
-    texts, numbers = np.hsplit(rows, [_text_bytes(records.dtype)])
+    texts, numbers = np.hsplit(rows, [text_bytes])
     bounds = run_bounds(receivers)
     runs = list(starmap(slice, pairwise(bounds.tolist())))
     columns = [
-        receivers[bounds[:-1]],
-        [sender] * len(runs),
+        receivers[bounds[:-1]].astype(np.int64),
+        [is_note] * len(runs),
         [compress(texts[run].tobytes()) for run in runs],
         [compress(numbers[run].T.tobytes()) for run in runs],
     ]
     return pa.table(columns, _ARROW_SCHEMA)
 
 
-def unpack(packets: pa.Table, dtype: np.dtype) -> Iterator[np.ndarray]:
-    """The records of each packet in turn."""
-    decompress, width = zstandard.ZstdDecompressor().decompress, _text_bytes(dtype)
+def _unpacked(packets: pa.Table, record_bytes: int, text_bytes: int) -> Iterator[np.ndarray]:
+    """The bytes of each packet's records."""
+    decompress = zstandard.ZstdDecompressor().decompress
     for parts in zip(packets["texts"].to_pylist(), packets["numbers"].to_pylist(), strict=True):
         texts, numbers = (np.frombuffer(decompress(part), np.uint8) for part in parts)
-        numbers = numbers.reshape(dtype.itemsize - width, -1).T
-        yield np.hstack([texts.reshape(len(numbers), width), numbers]).ravel().view(dtype)
-
-
-def receive(packets: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """All records in the order of their senders, and the sender of each."""
-    packets = packets.sort_by("sender")
-    parts = list(unpack(packets, dtype))
-    senders = np.repeat(packets["sender"].to_numpy(), list(map(len, parts)))
-    return np.frombuffer(b"".join(part.view(np.uint8) for part in parts), dtype), senders
-
-
-def records_of(dtype: np.dtype, *fields: np.ndarray) -> np.ndarray:
-    """Structured records from one array for each field of ``dtype``."""
-    records = np.empty(len(fields[0]), dtype)
-    for name, values in zip(dtype.names, fields, strict=True):
-        records[name] = values
-    return records
+        numbers = numbers.reshape(record_bytes - text_bytes, -1).T
+        yield np.hstack([texts.reshape(len(numbers), text_bytes), numbers]).ravel()
 
 
 def _text_bytes(dtype: np.dtype) -> int:
+    """The size of a leading field ``text``."""
     return dtype[0].itemsize if dtype.names and dtype.names[0] == "text" else 0

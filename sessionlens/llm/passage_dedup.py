@@ -23,7 +23,7 @@ from sessionlens.llm.corpus import (
     take_text_out,
     text_or_empty,
 )
-from sessionlens.llm.packets import PACKET_SCHEMA
+from sessionlens.llm.packets import PACKET_SCHEMA, Route
 from sessionlens.llm.repeat_extension import extended, joined_chains
 from sessionlens.llm.repeat_search import RepeatSearch
 from sessionlens.operators.lookup import row_bytes
@@ -38,6 +38,11 @@ _OCCURRENCE_SCHEMA = (
 )
 _BLOCKS_PER_ANCHOR_SHARD = 4
 
+# Packets that stand for less of a block cost more in framing than a further shuffle does. Blocks of
+# 4 MiB thus write straight to their shards up to 32 GiB of rows, and by one relay up to 256 TiB.
+_BYTES_PER_PACKET = 512
+_LEAST_FAN_OUT = 4
+
 
 def maximal_repeats(
     documents: DataFrame, min_length: int = 50, block_bytes: int = 2**22, crowded_above: int = 2**15
@@ -99,16 +104,19 @@ def _search(
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     dealt, n_blocks = deal(rows, ["doc_id", "text"], row_bytes(rows), block_bytes, n_cores)
     n_anchor_shards = ceil(n_blocks / _BLOCKS_PER_ANCHOR_SHARD)
-    search = RepeatSearch(min_length, n_anchor_shards, n_blocks, crowded_above)
+    fan_out = max(block_bytes // _BYTES_PER_PACKET, _LEAST_FAN_OUT)
+    search = RepeatSearch(min_length, n_anchor_shards, n_blocks, crowded_above, fan_out)
 
-    def exchange(receivers, step) -> GroupedData:
-        return receivers.applyInArrow(step, PACKET_SCHEMA).groupBy("receiver")
+    def exchange(senders, route: Route, step) -> GroupedData:
+        return route.deliver(senders.applyInArrow(step, PACKET_SCHEMA))
 
     blocks = dealt.withColumnRenamed("block", "receiver").groupBy("receiver")
-    anchors = exchange(blocks, lambda block: search.announce_anchors(block))
-    judged = blocks.cogroup(exchange(anchors, lambda packets: search.judge_anchors(packets)))
-    offers = exchange(judged, lambda block, packets: search.offer_fragments(block, packets))
-    return search, blocks.cogroup(exchange(offers, lambda packets: search.match_fragments(packets)))
+    anchors = exchange(blocks, search.anchors, lambda block: search.announce_anchors(block))
+    verdicts = exchange(anchors, search.verdicts, lambda got: search.judge_anchors(got))
+    judged = blocks.cogroup(verdicts)
+    offers = exchange(judged, search.offers, lambda block, got: search.offer_fragments(block, got))
+    matches = exchange(offers, search.matches, lambda got: search.match_fragments(got))
+    return search, blocks.cogroup(matches)
 
 
 def _between(spans: Column, data: Column, whole_characters: bool) -> Column:

@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from sessionlens.llm.minimizers import Fragments, longest_fragment
-from sessionlens.llm.packets import receive, records_of, send, unpack
+from sessionlens.llm.packets import Route, notes_in, read_notes, records_of, write_note
 from sessionlens.llm.ragged import (
     Ragged,
     cut_strings,
@@ -39,9 +39,6 @@ _FIRST = [("count", "i8"), ("first_doc_id", "i8"), ("first_start", "u4")]
 _COPY = np.dtype([("fragment", "u4"), ("row", "u4"), ("start", "u4")])
 _MATCH = np.dtype([("fragment", "u4"), ("offset", "u1"), ("length", "u1"), *_FIRST])
 
-# The sender of the packets in which a block notes, for itself, where its fragments came from.
-_OWN_NOTES = -1
-
 _WINDOWS_AT_ONCE = 2**18
 _COPIES_AT_ONCE = 2**14
 
@@ -52,26 +49,50 @@ class RepeatSearch:
 
     min_length: int
     n_anchor_shards: int
-    n_suffix_shards: int
+    n_blocks: int
     crowded_above: int
+    fan_out: int
+
+    @property
+    def anchors(self) -> Route:
+        """From blocks to anchor shards."""
+        return Route(_ANCHOR, self.n_anchor_shards, self.fan_out)
+
+    @property
+    def verdicts(self) -> Route:
+        """From anchor shards back to blocks."""
+        return Route(_VERDICT, self.n_blocks, self.fan_out)
+
+    @property
+    def offers(self) -> Route:
+        """From blocks to suffix shards, of which there are as many."""
+        text = ("text", "u1", longest_fragment(self.min_length) + 1)
+        offer = np.dtype([text, ("tag", "u4"), ("fragment", "u4"), *_FIRST])
+        return Route(offer, self.n_blocks, self.fan_out)
+
+    @property
+    def matches(self) -> Route:
+        """From suffix shards back to blocks."""
+        return Route(_MATCH, self.n_blocks, self.fan_out)
 
     def announce_anchors(self, block: pa.Table) -> pa.Table:
         """Block: send each distinct anchor to its shard."""
         fragments = Fragments.of(_texts(block), self.min_length)
         addresses, counts = np.unique(self._addresses(fragments), return_counts=True)
-        return send(records_of(_ANCHOR, addresses, counts), addresses >> 32, _number(block))
+        anchors = records_of(_ANCHOR, addresses, counts)
+        return self.anchors.send(anchors, addresses >> 32, _number(block))
 
     def judge_anchors(self, packets: pa.Table) -> pa.Table:
         """Shard: answer, in the order asked, whether each anchor is unique, shared or crowded."""
-        anchors, blocks = receive(packets, _ANCHOR)
+        anchors, blocks = self.anchors.receive(packets)
         _, which = np.unique(anchors["tag"], return_inverse=True)
         totals = np.bincount(which, anchors["count"])
         is_crowded = totals > self.crowded_above
         verdicts = np.select([is_crowded, totals > 1], [_CROWDED, _SHARED], _UNIQUE)
-        return send(verdicts.astype(_VERDICT)[which], blocks, _number(packets))
+        return self.verdicts.send(verdicts.astype(_VERDICT)[which], blocks, _number(packets))
 
     def offer_fragments(self, block: pa.Table, packets: pa.Table) -> pa.Table:
-        """Block: send the fragments that may hold a repeat.
+        """Block: send the fragments that may hold a repeat, and note where they came from.
 
         One shard could not take all that surrounds a crowded anchor, so there each window travels
         by its own hash.
@@ -80,7 +101,7 @@ class RepeatSearch:
         texts = _texts(block)
         fragments = Fragments.of(texts, self.min_length)
         _, which = np.unique(self._addresses(fragments), return_inverse=True)
-        verdicts = receive(packets, _VERDICT)[0][which]
+        verdicts = self.verdicts.receive(packets)[0][which]
         shared, crowded = fragments[verdicts == _SHARED], fragments[verdicts == _CROWDED]
 
         offers, n_offered = [self._offer(block, texts, shared, 0)], len(shared.start)
@@ -92,14 +113,14 @@ class RepeatSearch:
 
     def match_fragments(self, packets: pa.Table) -> pa.Table:
         """Shard: find the maximal repeats. A block's own notes are handed back unread."""
-        if (shard := _number(packets)) < 0:
-            own = pa.repeat(_OWN_NOTES, len(packets))
-            return pa.table([packets["sender"], own, *packets.columns[2:]], packets.column_names)
-        offers, blocks = receive(packets, self._offer_type)
+        offers, blocks = self.offers.receive(packets)
+        if not len(offers):
+            return notes_in(packets)
         distinct, which = _merge_equal(offers)
-        offer, matches = _matches_of(which, np.concatenate(list(self._matches(distinct))))
+        offer, matches = _matches_of(which, np.concatenate(list(self._repeats(distinct))))
         matches["fragment"] = offers["fragment"][offer]
-        return send(matches, blocks[offer], shard)
+        answers = self.matches.send(matches, blocks[offer], _number(packets))
+        return pa.concat_tables([answers, notes_in(packets)])
 
     def list_occurrences(self, block: pa.Table, packets: pa.Table) -> pa.Table:
         """Block: one row for each occurrence of each repeat, with the ``text_hash`` of its row."""
@@ -111,14 +132,14 @@ class RepeatSearch:
                 {name: matches[name].astype(np.int64) for name in names}
                 | {"doc_id": doc_ids[row], "start": start, "text_hash": hashes[row]}
             )
-            for row, matches, start in _occurrences(packets)
+            for row, matches, start in self._occurrences(packets)
         )
 
     def mark_spans(self, block: pa.Table, packets: pa.Table) -> pa.Table:
         """Block: its rows with their ``spans``, the merged repeats that a smaller id has too."""
         block = _in_order(block)
         doc_ids, parts = _doc_ids(block), []
-        for row, matches, start in _occurrences(packets):
+        for row, matches, start in self._occurrences(packets):
             is_later = doc_ids[row] > matches["first_doc_id"]
             parts.append(_united(np.stack([row, start, start + matches["length"]])[:, is_later]))
         row, start, stop = _united(np.hstack(parts))
@@ -126,11 +147,6 @@ class RepeatSearch:
         bounds = np.searchsorted(row, np.arange(len(block) + 1))
         return block.append_column("spans", pa.ListArray.from_arrays(bounds, spans))
 
-    @property
-    def _offer_type(self) -> np.dtype:
-        text = ("text", "u1", longest_fragment(self.min_length) + 1)
-        return np.dtype([text, ("tag", "u4"), ("fragment", "u4"), *_FIRST])
-
     def _addresses(self, fragments: Fragments) -> np.ndarray:
         """The shard of each anchor above its tag. Tags that collide merely cost an offer."""
         return (fragments.key % self.n_anchor_shards << 32 | fragments.key >> 32).astype(np.int64)
@@ -141,17 +157,16 @@ class RepeatSearch:
         width = longest_fragment(self.min_length)
         strings = cut_strings(texts.values, parts.start, parts.length, width)
         fields = (strings, parts.key >> 32, np.arange(len(row)), 1, _doc_ids(block)[row], start)
-        distinct, which = _merge_equal(records_of(self._offer_type, *fields))
+        distinct, which = _merge_equal(records_of(self.offers.dtype, *fields))
 
-        shards = (parts.key[distinct["fragment"]] % self.n_suffix_shards).astype(np.int64)
+        shards = (parts.key[distinct["fragment"]] % self.n_blocks).astype(np.int64)
         by_shard = np.argsort(shards, kind="stable")
         distinct["fragment"][by_shard] = first + np.arange(len(distinct))
         notes = records_of(_COPY, distinct["fragment"][which], row, start)
-        number = _number(block)
-        to_itself = send(notes, np.full(len(notes), -1 - number), number)
-        return pa.concat_tables([send(distinct[by_shard], shards[by_shard], number), to_itself])
+        offers = self.offers.send(distinct[by_shard], shards[by_shard], _number(block))
+        return pa.concat_tables([offers, write_note(notes, _number(block))])
 
-    def _matches(self, fragments: np.ndarray) -> Iterator[np.ndarray]:
+    def _repeats(self, fragments: np.ndarray) -> Iterator[np.ndarray]:
         """The repeats in distinct fragments that are sorted by tag, a few anchors at a time."""
         bounds = run_bounds(fragments["tag"])
         sizes = np.diff(bounds)
@@ -173,6 +188,16 @@ class RepeatSearch:
             shared = (length[repeat], count[repeat], doc_id[earliest], start[earliest])
             yield records_of(_MATCH, fragment, offset, *shared)[np.argsort(fragment)]
 
+    def _occurrences(self, packets: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        """The row, the repeat and the start of each occurrence in a block; at least one batch."""
+        matches, _ = self.matches.receive(packets)
+        matches = matches[np.argsort(matches["fragment"], kind="stable")]
+        for copies in chain([np.empty(0, _COPY)], read_notes(packets, _COPY)):
+            for some in np.split(copies, range(_COPIES_AT_ONCE, len(copies), _COPIES_AT_ONCE)):
+                copy, found = _matches_of(some["fragment"], matches)
+                start = some["start"][copy].astype(np.int64) + found["offset"]
+                yield some["row"][copy], found, start
+
 
 def _number(rows: pa.Table) -> int:
     return rows["receiver"][0].as_py()
@@ -213,17 +238,6 @@ def _matches_of(fragments: np.ndarray, matches: np.ndarray) -> tuple[np.ndarray,
     return np.repeat(np.arange(len(fragments)), count), matches[ranges(first, count)]
 
 
-def _occurrences(packets: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The row, the repeat and the start of each occurrence in a block; at least one batch."""
-    is_note = pc.field("sender") == _OWN_NOTES
-    matches, _ = receive(packets.filter(~is_note), _MATCH)
-    matches = matches[np.argsort(matches["fragment"], kind="stable")]
-    for copies in chain([np.empty(0, _COPY)], unpack(packets.filter(is_note), _COPY)):
-        for some in np.split(copies, range(_COPIES_AT_ONCE, len(copies), _COPIES_AT_ONCE)):
-            copy, found = _matches_of(some["fragment"], matches)
-            yield some["row"][copy], found, some["start"][copy].astype(np.int64) + found["offset"]
-
-
 def _united(spans: np.ndarray) -> np.ndarray:
     """Columns of (row, start, stop), with those that overlap or touch made one."""
     row, start, stop = spans[:, np.argsort(spans[0] << 32 | spans[1], kind="stable")]

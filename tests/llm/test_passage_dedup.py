@@ -130,6 +130,15 @@ def test_one_row_may_be_most_of_the_corpus(spark):
     assert_rows(kept.select("doc_id", "kept_bytes"), expected)
 
 
+@pytest.mark.parametrize("block_bytes", [2500, 700])
+def test_relays_change_no_span(spark, block_bytes):
+    rows = [*corpus(), (None, prose(3, 40)), (900, None)]
+    kept = dedup_passages(documents(spark, rows), block_bytes=block_bytes, crowded_above=5)
+    assert plan_of(kept).count("FlatMapGroupsInArrow") >= 6
+    expected = [(doc_id, b"".join(pieces)) for doc_id, _, _, pieces in by_dictionary(rows)]
+    assert_rows(kept.select("doc_id", "kept_bytes"), expected)
+
+
 def test_other_columns_come_back_unchanged(spark):
     table = documents(spark, corpus()).selectExpr(
         "timestamp_seconds(doc_id) AS seen",

@@ -34,7 +34,7 @@ from sessionlens.llm.corpus import (
 )
 from sessionlens.llm.ragged import ranges, run_bounds, slices_within
 from sessionlens.operators.lookup import Lookup
-from sessionlens.runtime import materialize
+from sessionlens.runtime import materialize, shuffle_partitions
 
 _SEED = 42
 _CODE_LENGTH = 31
@@ -116,8 +116,11 @@ def _with_keepers(
 
     text = text_or_empty().cast("binary")
     rows = materialize(documents.select(*document_key(), fingerprint(text).alias("fingerprint")))
-    # However many documents share a fingerprint, it is linked once.
-    distinct = materialize(rows.dropna().select("fingerprint").distinct())
+    # However many documents share a fingerprint, it is linked once. The tasks are counted out, as
+    # Spark would size them by the fingerprints and not by the many visits that each one makes.
+    n_tasks = shuffle_partitions(documents.sparkSession)
+    distinct = rows.dropna().select("fingerprint").distinct()
+    distinct = materialize(distinct.repartition(n_tasks, "fingerprint"))
     roots = connected_components(anchor_links(distinct, max_distance, tile_size))
     rooted = materialize(
         Lookup.of(roots.toDF("fingerprint", "root"), ["fingerprint"])

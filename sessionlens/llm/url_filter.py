@@ -5,7 +5,8 @@ subdomains whose path starts with the rule's. A URL can therefore be fitted only
 suffixes followed by one of its path prefixes. Those strings are hashed and looked up by binary
 search, and each hit is compared with the stored rule, so a digest collision changes nothing.
 
-The pages are never shuffled, and the workers of a machine share one mapped copy of the index.
+The index is measured. Within a limit it goes to every machine, whose workers share one mapped copy,
+and the pages are never shuffled. A larger one stays a table, and the strings go to its files.
 """
 
 import uuid
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from sessionlens.llm.blocks import count_blocks
 from sessionlens.llm.corpus import ascii_lower, let, limit_arrow_batches, text_or_empty
 from sessionlens.llm.ragged import ranges, run_bounds
+from sessionlens.operators.lookup import Lookup
 from sessionlens.runtime import materialize, new_work_folder
 from sessionlens.sources.files import write_bytes
 
@@ -30,6 +32,7 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _RULES = pa.schema({"digest": pa.int64(), "rule": pa.string(), "blocks": pa.bool_()})
 _PRECEDENCE = (("length", "descending"), ("blocks", "descending"), ("rule", "ascending"))
+_ADDRESS = ["host", "path"]
 
 
 def url_host(url: Column) -> Column:
@@ -44,24 +47,30 @@ def url_path(url: Column) -> Column:
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """Rules in files that every executor can map, and the shapes that the rules come in.
+    """Rules in sorted ``files`` (file, content), and the shapes that the rules come in.
 
-    A rule lies in the file whose number is its digest modulo the number of files.
+    A rule lies in the file whose number is its digest modulo ``n_files``. Executors map the files
+    under their ``file_names``, of which there are none if the index is too large to ship.
     """
 
+    files: DataFrame
+    n_files: int
+    file_bytes: int
     file_names: tuple[str | None, ...]
     most_labels: int
     path_lengths: tuple[int, ...]
 
     @classmethod
-    def build(cls, rules: DataFrame, file_bytes: int = 32 * 2**20) -> "RuleIndex":
+    def build(
+        cls, rules: DataFrame, file_bytes: int = 32 * 2**20, shipped_bytes: int = 2**30
+    ) -> "RuleIndex":
         """Index ``rules`` (host, path, verdict) for the rest of the Spark application.
 
         A null path is empty and so fits every path. Rules with no host, or with a verdict other
         than allow or block, are ignored. A rule that is both allowed and blocked blocks. Tasks sort
-        the files, which are stored one at a time, so the number of rules is not limited by memory.
+        the files, so the number of rules is not limited by memory. Executors get a copy only if all
+        files fit in ``shipped_bytes``; the verdicts are the same either way.
         """
-        spark = rules.sparkSession
         host, path = ascii_lower(F.col("host")).alias("host"), text_or_empty("path").alias("path")
         distinct = materialize(
             rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
@@ -73,17 +82,15 @@ class RuleIndex:
         ).collect()
 
         rule = F.concat("host", "path")
-        n_files = count_blocks(distinct, F.octet_length(rule) + 16, file_bytes)
-        contents = (
+        n_files = count_blocks(distinct, _entry_bytes(rule), file_bytes)
+        files = materialize(
             distinct.select(F.xxhash64(rule).alias("digest"), rule.alias("rule"), "blocks")
             .groupBy(F.pmod("digest", F.lit(n_files)))
             .applyInArrow(_sorted_file, "first_digest long, content binary")
+            .select(F.pmod("first_digest", F.lit(n_files)).alias("file"), "content")
         )
-        folder, names = new_work_folder(spark, "url-rules"), [None] * n_files
-        for digest, content in contents.toLocalIterator():
-            name = names[digest % n_files] = f"url-rules-{uuid.uuid4().hex}.arrow"
-            spark.sparkContext.addFile(write_bytes(spark, f"{folder}/{name}", content))
-        return cls(tuple(names), most_labels or 1, tuple(sorted(path_lengths)))
+        names = _shipped(files, n_files) if n_files * file_bytes <= shipped_bytes else ()
+        return cls(files, n_files, file_bytes, names, most_labels or 1, tuple(sorted(path_lengths)))
 
     def judge(self, pages: DataFrame, default: str = ALLOW) -> DataFrame:
         """Add the ``host`` and ``path`` of each ``url``, the ``rule`` for it and the ``verdict``.
@@ -97,13 +104,40 @@ class RuleIndex:
         limit_arrow_batches(pages.sparkSession)
         url, found = text_or_empty("url"), F.col("rule")
         verdict = F.when(found["blocks"], BLOCK).when(~found["blocks"], ALLOW).otherwise(default)
+        match = self._match_in_place if self.file_names else self._match_by_shuffle
+        matched = match(pages.withColumns({"host": url_host(url), "path": url_path(url)}))
+        return matched.withColumns({"rule": found["rule"], "verdict": verdict})
+
+    def _match_in_place(self, pages: DataFrame) -> DataFrame:
         # Spark cannot plan lambdas in the argument of a Python function; a generator parts them.
         candidates = F.explode(F.array(self._candidates(F.col("host"), F.col("path"))))
+        asking = pages.withColumn("rule", candidates)
+        return asking.withColumn("rule", self._best_rule(F.col("rule")))
+
+    def _match_by_shuffle(self, pages: DataFrame) -> DataFrame:
+        """Each distinct address is judged once, and each distinct candidate is probed once."""
+        addresses = materialize(pages.select(_ADDRESS).distinct())
+        asked = addresses.select("*", F.inline(self._candidates(F.col("host"), F.col("path"))))
+        listed = self._rules_among(materialize(asked.select("digest", "key").distinct()))
+        fitting = Lookup.of(listed, ["key"]).attach(asked).dropna(subset="blocks")
+        rule = F.struct(F.col("key").alias("rule"), "blocks")
+        precedence = F.struct(-F.length("key"), ~F.col("blocks"), "key")
+        best = fitting.groupBy(_ADDRESS).agg(F.min_by(rule, precedence).alias("rule"))
+        wrapped = pages.select(*_ADDRESS, F.struct("*").alias("page"))
+        page = F.col("page").withField("rule", F.col("rule"))
+        return Lookup.of(best, _ADDRESS).attach(wrapped).select(F.inline(F.array(page)))
+
+    def _rules_among(self, keys: DataFrame) -> DataFrame:
+        """The (key, blocks) that are rules. A file is copied for each lane of keys of its size."""
+        n_lanes = count_blocks(keys, _entry_bytes(F.col("key")), self.n_files * self.file_bytes)
+        file = F.pmod("digest", F.lit(self.n_files))
+        lane = F.pmod(F.hash("digest"), F.lit(n_lanes))
+        copies = self.files.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
         return (
-            pages.withColumns({"host": url_host(url), "path": url_path(url)})
-            .withColumn("rule", candidates)
-            .withColumn("rule", self._best_rule(found))
-            .withColumns({"rule": found["rule"], "verdict": verdict})
+            keys.withColumns({"file": file, "lane": lane})
+            .groupBy("file", "lane")
+            .cogroup(copies.groupBy("file", "lane"))
+            .applyInArrow(_listed_keys, "key string, blocks boolean")
         )
 
     def _candidates(self, host: Column, path: Column) -> Column:
@@ -123,13 +157,13 @@ class RuleIndex:
         return F.transform(keys, lambda k: F.struct(F.xxhash64(k).alias("digest"), k.alias("key")))
 
     def _best_rule(self, candidates: Column) -> Column:
-        kind = "struct<rule: string, blocks: boolean>"
-        if not any(self.file_names):
+        kind, names = "struct<rule: string, blocks: boolean>", self.file_names
+        if not any(names):
             return F.lit(None).cast(kind)
 
         @F.arrow_udf(kind)
         def best_rule(batch: pa.Array) -> pa.Array:
-            return probe(batch, lambda n: _mapped(self.file_names[n]), len(self.file_names))
+            return probe(batch, lambda n: _mapped(names[n]), len(names))
 
         return best_rule(candidates)
 
@@ -171,6 +205,10 @@ def _label_count(host: Column) -> Column:
     return F.regexp_count(host, F.lit(r"\.")) + 1
 
 
+def _entry_bytes(rule: Column) -> Column:
+    return F.octet_length(rule) + 16
+
+
 def _sorted_file(rules: pa.Table) -> pa.Table:
     rules, sink = rules.cast(_RULES).sort_by("digest"), pa.BufferOutputStream()
     with pa.ipc.new_file(sink, _RULES) as writer:
@@ -179,6 +217,27 @@ def _sorted_file(rules: pa.Table) -> pa.Table:
     return pa.table({"first_digest": rules["digest"][:1], "content": [content]})
 
 
+def _shipped(files: DataFrame, n_files: int) -> tuple[str | None, ...]:
+    """Hand the files to all executors, one at a time, and return their names there."""
+    spark = files.sparkSession
+    folder, names = new_work_folder(spark, "url-rules"), [None] * n_files
+    for number, content in files.toLocalIterator():
+        name = names[number] = f"url-rules-{uuid.uuid4().hex}.arrow"
+        spark.sparkContext.addFile(write_bytes(spark, f"{folder}/{name}", content))
+    return tuple(names)
+
+
+def _listed_keys(keys: pa.Table, files: pa.Table) -> pa.Table:
+    """The (key, blocks) of those ``keys`` that the file holds, if there is one."""
+    found = _RULES.empty_table().select(["rule", "blocks"])
+    if len(keys) and len(files):
+        index = pa.ipc.open_file(files["content"][0].as_py()).get_batch(0)
+        asked = keys.select(["digest", "key"]).to_struct_array().combine_chunks()
+        singly = pa.ListArray.from_arrays(np.arange(len(keys) + 1), asked)
+        found = pa.Table.from_struct_array(probe(singly, lambda _: index, 1)).drop_null()
+    return found.rename_columns(["key", "blocks"])
+
+
 def _mapped(file_name: str | None) -> pa.RecordBatch:
     if file_name is None:
         return pa.RecordBatch.from_pylist([], _RULES)

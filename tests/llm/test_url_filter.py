@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -23,6 +24,8 @@ ODD_URLS = [
     "http://b.com/fr/", "http://" + "a." * 5000 + "example.org/en/1" + "x" * 50_000,
 ]
 
+either_way = pytest.mark.parametrize("shipped_bytes", [2**30, 0], ids=["shipped", "shuffled"])
+
 
 def judged_by_scan(url, rules, default="allow"):
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
@@ -41,12 +44,14 @@ def judge(spark, urls, rules, default="allow", **settings):
     return index, index.judge(pages, default).select("host", "path", "rule", "verdict")
 
 
-def test_odd_and_repeated_urls(spark):
-    _, judged = judge(spark, ODD_URLS * 2, queries.URL_RULES)
+@either_way
+def test_odd_and_repeated_urls(spark, shipped_bytes):
+    _, judged = judge(spark, ODD_URLS * 2, queries.URL_RULES, shipped_bytes=shipped_bytes)
     assert_rows(judged, [judged_by_scan(url, queries.URL_RULES) for url in ODD_URLS * 2])
 
 
-def test_many_rules_in_several_files(spark):
+@either_way
+def test_many_rules_in_several_files(spark, shipped_bytes):
     rng = random.Random(1)
 
     def address():
@@ -55,8 +60,8 @@ def test_many_rules_in_several_files(spark):
 
     rules = [(*address(), rng.choice(["allow", "block"])) for _ in range(300)]
     urls = ["http://" + "".join(address()) for _ in range(600)]
-    index, judged = judge(spark, urls, rules, "block", file_bytes=2000)
-    assert len(index.file_names) > 2
+    index, judged = judge(spark, urls, rules, "block", file_bytes=2000, shipped_bytes=shipped_bytes)
+    assert index.n_files > 2 and len(index.file_names) == (index.n_files if shipped_bytes else 0)
     assert_rows(judged, [judged_by_scan(url, rules, "block") for url in urls])
 
 
@@ -67,9 +72,26 @@ def test_odd_rules(spark):
     assert_rows(judged, [*allowed, ("a.net", "", "a.net", "block")])
 
 
+@either_way
 @pytest.mark.parametrize(("urls", "rules"), [([], queries.URL_RULES), (ODD_URLS, [])])
-def test_empty_tables(spark, urls, rules):
-    assert_rows(judge(spark, urls, rules)[1], [judged_by_scan(url, rules) for url in urls])
+def test_empty_tables(spark, urls, rules, shipped_bytes):
+    _, judged = judge(spark, urls, rules, shipped_bytes=shipped_bytes)
+    assert_rows(judged, [judged_by_scan(url, rules) for url in urls])
+
+
+def test_a_shuffle_spreads_a_hot_address_and_keeps_all_columns(spark, no_broadcast, many_tasks):
+    pages = spark.range(6000).selectExpr(
+        "id AS `a.b`",
+        "map('n', id) AS page",
+        "'earlier' AS rule",
+        "concat('http://example.org/es/', if(id % 3 = 0, 0, id)) AS url",
+    )
+    rules = literal_rows(spark, queries.URL_RULES, RULE_SCHEMA)
+    shipped, shuffled = (RuleIndex.build(rules, shipped_bytes=n).judge(pages) for n in (2**30, 0))
+    rows = shuffled.withColumn("task", F.spark_partition_id()).collect()
+    assert shuffled.dtypes == shipped.dtypes
+    assert sorted(row[:-1] for row in rows) == sorted(shipped.collect())
+    assert max(Counter(row.task for row in rows).values()) < 2 * len(rows) / 32
 
 
 def test_colliding_digests_are_told_apart():

@@ -38,8 +38,8 @@ _OCCURRENCE_SCHEMA = (
 )
 _BLOCKS_PER_ANCHOR_SHARD = 4
 
-# Packets that stand for less of a block cost more in framing than a further shuffle does. Blocks of
-# 4 MiB thus write straight to their shards up to 32 GiB of rows, and by one relay up to 256 TiB.
+# The least part of a block that a packet stands for. Blocks of 4 MiB write straight to their shards
+# up to 32 GiB of rows. Up to 256 TiB they need one relay, which shuffles the packets once more.
 _BYTES_PER_PACKET = 512
 _LEAST_FAN_OUT = 4
 

@@ -99,12 +99,17 @@ class RateEncoder:
         """``numbers`` and ``rates`` in place of the features, from which ``model_input`` picks.
 
         Null is a category like any other, and an unseen one gets the overall rates. ``part`` is
-        for an encoder whose rates are kept per part of the examples.
+        for an encoder whose rates are kept per part of the examples, and so knows their hot values.
+        Other rows are sampled for those if a table is too large to broadcast, unless an earlier
+        stage has noted them.
         """
-        carried = [name for name in features.columns if name not in FEATURES]
         keys = {name: F.xxhash64(name) for name in CATEGORICAL_FEATURES}
+        shuffled = [keys[name] for name, lookup in self.lookups.items() if not lookup.is_small]
         if part is not None:
             keys = {name: F.xxhash64(key, part) for name, key in keys.items()}
+        elif shuffled and HOT_KEYS not in features.columns:
+            features = with_hot_keys(features, shuffled)
+        carried = [name for name in features.columns if name not in FEATURES]
         rows = binned(fenced(features), self.summary.edges)
         rows = rows.withColumns({**keys, "numbers": F.array(*NUMERIC_FEATURES)})
         rows = fenced(rows.select(*carried, "numbers", *keys))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sessionlens.cli import main
 from sessionlens.models import pipeline
 from sessionlens.models.classifiers import BOOSTING
+from sessionlens.operators.lookup import DEFAULT_BROADCAST_BYTES
 from sessionlens.operators.sampling import VALID_FRACTION
 from sessionlens.plans import submission, training
 from sessionlens.plans.scoring import run_scoring
@@ -21,6 +22,7 @@ from sessionlens.queries.features import FEATURE_TABLE_SQL
 from sessionlens.runtime import session_settings
 from sessionlens.schemas import PROBABILITY_COLUMNS
 from sessionlens.sources.tables import read_input, read_logs
+from tests import made_up
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -58,6 +60,26 @@ def test_a_saved_pipeline_can_be_fitted_and_feeds_any_learner(spark, odd_dir, tm
     assert NaiveBayes(featuresCol=pipeline.input_column(1)).fit(rows).numFeatures == 36
 
 
+def test_the_encoder_spreads_a_new_hot_town_although_the_modes_are_small(spark, small_dir, request):
+    builder, examples = training.prepare_whole_log(spark, small_dir)
+    columns = {name: F.lit(value) for name, value in made_up.PLAIN_SESSION.items()}
+    town = F.expr("if(session_id >= 40000, 'boomtown', concat('town', session_id))")
+    log = spark.range(0, 60_000, 1, 6).toDF("session_id").withColumns(columns | {"city": town})
+    rates = dict(examples.encoder.lookups)
+    rates["city"] = replace(rates["city"], n_bytes=DEFAULT_BROADCAST_BYTES + 1)
+
+    request.getfixturevalue("many_tasks")
+    broadcast, shuffled = (
+        pipeline.SegmentRateEncoderModel(encoder).transform(builder.features(log))
+        for encoder in (examples.encoder, replace(examples.encoder, lookups=rates))
+    )
+    loads = [n for _, n in shuffled.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) == 32 and sum(loads) == 60_000 and max(loads) < 2 * 60_000 / 32
+    digest = F.bit_xor(F.xxhash64(*broadcast.columns))
+    assert shuffled.columns == broadcast.columns
+    assert shuffled.agg(digest).first() == broadcast.agg(digest).first()
+
+
 def test_records_follow_the_ids_and_a_short_file_replaces_nothing(spark, tmp_path):
     ids, out = sorted((i * 7919) % 1000 - 500 for i in range(400)), str(tmp_path)
     sessions = spark.range(400).select((F.col("id") * 7919 % 1000 - 500).alias("session_id"))

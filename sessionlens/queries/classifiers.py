@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.models import attribution, evaluation, validation
+from sessionlens.models import attribution, corrections, evaluation, validation
 from sessionlens.models.classifiers import SegmentClassifiers
 from sessionlens.models.store import DEFAULT_VERSION, Scorer, put_in_force
 from sessionlens.operators import metrics
@@ -119,6 +119,12 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration(_scored_held_out(spark, data_dir))
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each logged session's scores move with its latest correction from the feed."""
+    log, feed = (read_input(spark, data_dir, name) for name in ("train_sessions", "session_feed"))
+    return corrections.score_changes(saved_scorer(spark, data_dir), log, feed)
+
+
 def training_auc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both AUCs round by round through the final fit, to see if it stops early or overfits."""
     return training.final_fit_curves(spark, data_dir)

@@ -16,6 +16,7 @@ from sessionlens.cli import main
 from sessionlens.models import attribution, evaluation, store, validation
 from sessionlens.models.binning import bin_edges, binned
 from sessionlens.models.classifiers import BOOSTING, SegmentClassifiers, TrainingSet
+from sessionlens.models.corrections import score_changes
 from sessionlens.models.encoding import MODEL_INPUTS, model_input
 from sessionlens.models.trees import trees_of
 from sessionlens.models.validation import Stopping
@@ -157,6 +158,27 @@ def test_repeated_inputs_are_scored_once_only_where_that_pays(scorer, held_out,
     assert rows_of(scored) == rows_of(scorer.score(log))
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
+def test_score_changes_equal_scoring_both_versions(spark, scorer, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    log, feed = (read_input(spark, data_dir, name) for name in ("train_sessions", "session_feed"))
+
+    def scores(row):
+        return [row[probability_column(segment)] for segment in SEGMENTS]
+
+    logged = {row.session_id: scores(row) for row in scorer.score(log).collect()}
+    in_order = sorted(scorer.score(feed).collect(), key=lambda r: (r.received_at, r.delivery_id))
+    expected = []
+    for session_id, latest in {row.session_id: row for row in in_order}.items():
+        if session_id in logged:
+            both = logged[session_id], scores(latest)
+            likeliest = (SEGMENTS[np.argmax(version)] for version in both)
+            change = float(np.abs(np.subtract(*both)).max())
+            expected.append((session_id, latest.delivery_id, *both, *likeliest, change))
+    assert bool(expected) == (folder != "empty_dir")
+    assert sorted(map(tuple, score_changes(scorer, log, feed).collect())) == sorted(expected)
+
+
 def test_apps_keep_their_rates_beside_modes_that_lack_them(spark, scorer, held_out):
     modes = mode_lookup(fit_modes([held_out.where("session_id % 2 = 0")]))
     scorer = replace(scorer, builder=replace(scorer.builder, modes=replace(modes, n_bytes=20001)))

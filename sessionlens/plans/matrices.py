@@ -7,7 +7,7 @@ from sessionlens.operators.cleaning import clean_sessions, keep_platform
 from sessionlens.operators.corpus import build_corpus, with_description
 from sessionlens.operators.matrices import BundleMatrix, DescriptionMatrix, FeatureMatrix
 from sessionlens.operators.places import place_lookup
-from sessionlens.runtime import materialize, run_together
+from sessionlens.runtime import fenced, materialize, run_together
 from sessionlens.sources import files
 from sessionlens.sources.tables import read_input, read_logs, store_output
 
@@ -39,7 +39,7 @@ def matrices_in_force(spark: SparkSession, output_dir: str) -> str:
 def _store_matrix(
     kind: type[FeatureMatrix], known: DataFrame, new: DataFrame, folder: str
 ) -> DataFrame:
-    sides = {True: known, False: new}
+    sides = {True: fenced(known.select(kind.name)), False: fenced(new.select(kind.name))}
     marked = (rows.select(kind.name, F.lit(side).alias("in_train")) for side, rows in sides.items())
     pooled = DataFrame.union(*marked).dropna().groupBy(kind.name)
     documents = materialize(pooled.agg(F.bool_or("in_train").alias("in_train")))

@@ -1,11 +1,14 @@
 """Sparse feature matrices, and the classifiers that read the one of app ids."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import SparseVector
 
 from sessionlens.cli import main
 from sessionlens.models.app_names import AppNameClassifiers
+from sessionlens.operators import matrices
 from sessionlens.operators.lookup import BROADCAST_SETTING
 from sessionlens.operators.matrices import BundleMatrix, DescriptionMatrix
 from sessionlens.plans.app_names import run_app_name_model
@@ -83,3 +86,11 @@ def test_coefficients_are_broadcast_only_within_the_limit(spark):
     with session_settings(spark, {BROADCAST_SETTING: "100"}):
         with pytest.raises(ValueError, match="24 coefficients"):
             AppNameClassifiers.fit(made_up.frame(spark, made_up.sessions(*NAMED_APPS)))
+
+
+def test_documents_are_split_once_and_by_many_tasks(spark):
+    log = made_up.frame(spark, made_up.sessions(*NAMED_APPS)).coalesce(1)
+    with patch.object(matrices, "materialize", side_effect=matrices.materialize) as computed:
+        BundleMatrix.fit(log)
+    plan = computed.call_args.args[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array") == 1 and "RepartitionByExpression" in plan

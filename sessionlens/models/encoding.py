@@ -9,7 +9,7 @@ Rates and numeric features alike enter a model as the numbers of their bins.
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import chain
+from itertools import batched, chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,6 +36,9 @@ APP_RATES = "_app_rates"
 SMOOTHING = 20
 N_PARTS = 5
 
+# The code for binning many more columns at once is too long for the JVM to compile.
+_BINNED_TOGETHER = 8
+
 # Each feature's rates are shifted into a stretch of their own, so one list of edges bins them all.
 _SHIFTS = {name: 2 * index for index, name in enumerate(CATEGORICAL_FEATURES)}
 _RATE_COLUMNS = tuple(f"rate_{segment}" for segment in SEGMENTS)
@@ -110,9 +113,10 @@ class RateEncoder:
         elif shuffled and HOT_KEYS not in features.columns:
             features = with_hot_keys(features, shuffled)
         carried = [name for name in features.columns if name not in FEATURES]
-        rows = binned(fenced(features), self.summary.edges)
-        rows = rows.withColumns({**keys, "numbers": F.array(*NUMERIC_FEATURES)})
-        rows = fenced(rows.select(*carried, "numbers", *keys))
+        rows = fenced(features).withColumns(keys)
+        for edges in batched(self.summary.edges.items(), _BINNED_TOGETHER):
+            rows = binned(fenced(rows), dict(edges))
+        rows = fenced(rows.select(*carried, F.array(*NUMERIC_FEATURES).alias("numbers"), *keys))
         for name, lookup in self.lookups.items():
             rows = lookup.renamed({"key": name, "rates": f"{name}_rates"}).attach(rows)
         if APP_RATES in carried:

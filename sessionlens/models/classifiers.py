@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.functions.labels import count_by_segment
 from sessionlens.models.boosting import Boosting, as_mllib_model, grow_tree
-from sessionlens.models.encoding import RateEncoder, fit_encoder, input_columns, model_input
+from sessionlens.models.encoding import RateEncoder, fit_encoder, input_columns
 from sessionlens.models.example_blocks import ExampleBlocks
 from sessionlens.models.finished_fits import FinishedFits
 from sessionlens.models.trees import Node, Tree, tree_of
@@ -204,6 +204,7 @@ class SegmentClassifiers:
                 model.rawPredictionCol: "",
                 model.predictionCol: "",
             }
-            inputs = scored.withColumn("features", array_to_vector(model_input(segment)))
+            bins = F.array(*input_columns(segment)).cast("array<double>")
+            inputs = fenced(scored).withColumn("features", array_to_vector(bins))
             scored = model.transform(inputs, outputs).withColumn(name, vector_to_array(name)[1])
         return scored.drop("features")

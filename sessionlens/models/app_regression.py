@@ -1,0 +1,195 @@
+"""Penalised logistic regressions in which every app has a coefficient of its own.
+
+Given the coefficients that apps share, an app's own is the root of one equation, which its task
+solves. The optimizer on the driver therefore moves only the shared ones: the tokens, the depth and
+the intercept. The optimum is that of the full regression, and the apps' coefficients are fetched
+once, not at every step.
+"""
+
+import json
+import time
+import uuid
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from math import ceil
+from operator import add
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sessionlens.functions import labels
+from sessionlens.functions.vectors import sparse_parts
+from sessionlens.runtime import literal_rows, new_work_folder
+from sessionlens.schemas import SEGMENTS
+
+_APPS_PER_TASK = 50_000
+_REMEMBERED_STEPS = 20
+_MOST_HALVINGS = 20
+_TOLERANCE = 1e-10
+
+
+class _Apps(NamedTuple):
+    """Each shared cell's app, place and entry; each app's own position or -1, and its counts."""
+
+    apps: np.ndarray
+    places: np.ndarray
+    entries: np.ndarray
+    own: np.ndarray
+    counts: np.ndarray
+
+    def solve(self, shared: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+        """Segments by apps: the best own coefficients, and the log-odds that they lead to."""
+        cells = shared[:, self.places] * self.entries
+        base = np.concatenate([np.bincount(self.apps, row) for row in cells])
+        n_positive, n_all = self.counts.ravel(), np.tile(self.counts.sum(axis=0), len(shared))
+        own, moving = np.zeros_like(base), np.flatnonzero(np.tile(self.own >= 0, len(shared)))
+        while len(moving):
+            chance, n = _logistic(base[moving] + own[moving]), n_all[moving]
+            slope = n * chance - n_positive[moving] + penalty * own[moving]
+            # A Newton step of at most 1 always lowers a logistic loss.
+            step = np.clip(slope / (n * chance * (1 - chance) + penalty), -1, 1)
+            own[moving] -= step
+            moving = moving[step**2 > _TOLERANCE]
+        return own.reshape(self.counts.shape), (base + own).reshape(self.counts.shape)
+
+
+def fit_coefficients(
+    apps: DataFrame, width: int, n_tokens: int, penalty: float, max_steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per segment, the coefficients and the intercept for apps with ``features`` and counts.
+
+    The ``width`` positions are ``n_tokens`` tokens, then one per app, then the depth.
+    """
+    shape, penalty = (len(SEGMENTS), n_tokens + 2), max(penalty, _TOLERANCE)
+    penalties = np.append(np.full(n_tokens + 1, penalty), 0)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            arrays = (batch[0].value_lengths(), *(column.flatten() for column in batch.columns))
+            yield pa.record_batch({"arrays": [[array.to_numpy().tobytes() for array in arrays]]})
+
+    def unpack(row: tuple[list[bytes]]) -> _Apps:
+        lengths, positions, entries, counts = map(np.frombuffer, row[0], ("i4", "i4", "f8", "f8"))
+        cell_apps = np.repeat(every := np.arange(len(lengths)), lengths)
+        is_own, own = (n_tokens <= positions) & (positions < width - 1), np.full(len(every), -1)
+        own[cell_apps[is_own]] = positions[is_own]
+        return _Apps(
+            np.append(cell_apps[~is_own], every),
+            np.append(np.minimum(positions[~is_own], n_tokens), np.full(len(every), n_tokens + 1)),
+            np.append(entries[~is_own], np.ones(len(every))),
+            own,
+            np.ascontiguousarray(counts.reshape(-1, len(SEGMENTS)).T),
+        )
+
+    def evaluate(shared: np.ndarray, curvature: bool = False) -> tuple[float, np.ndarray]:
+        """The penalised loss with its slope, or else its curvature, in each shared coefficient."""
+
+        def add_up(part: Iterable[_Apps]) -> Iterator[tuple[int, np.ndarray]]:
+            sums = np.zeros((shape[0], 1 + shape[1]))
+            for block in part:
+                (own, log_odds), n = block.solve(shared, penalty), block.counts.sum(axis=0)
+                loss = n * np.logaddexp(0, log_odds) - block.counts * log_odds
+                sums[:, 0] += (loss + penalty / 2 * own**2).sum(axis=1)
+                chance = _logistic(log_odds)
+                per_app, entries = n * chance - block.counts, block.entries
+                if curvature:
+                    bend = n * chance * (1 - chance)
+                    per_app, entries = bend / (1 + bend * (block.own >= 0) / penalty), entries**2
+                for total, values in zip(sums, per_app, strict=True):
+                    np.add.at(total[1:], block.places, values[block.apps] * entries)
+            return enumerate(sums)
+
+        per_segment = blocks.mapPartitions(add_up)
+        if blocks.getNumPartitions() > 1:
+            per_segment = per_segment.reduceByKey(add, len(SEGMENTS))
+        sums = np.array([total for _, total in sorted(per_segment.collect())])
+        loss = sums[:, 0].sum() + (penalties / 2 * shared**2).sum()
+        return loss, sums[:, 1:] + (penalties if curvature else penalties * shared)
+
+    def own_coefficients(block: _Apps) -> tuple[np.ndarray, np.ndarray]:
+        return block.own[block.own >= 0], block.solve(best, penalty)[0][:, block.own >= 0]
+
+    totals = np.array(apps.agg(*labels.sum_by_segment()).first())
+    start = np.zeros(shape)
+    start[:, -1] = np.log(totals / (totals.sum() - totals))
+    parts = sparse_parts(F.col("features"))
+    counts = F.array(*labels.COUNT_COLUMNS).cast("array<double>")
+    rows = apps.repartition(ceil(width / _APPS_PER_TASK), "bundle").sortWithinPartitions("bundle")
+    rows = rows.select(parts["positions"], parts["entries"], counts).toDF("at", "entries", "counts")
+    blocks = rows.mapInArrow(pack, "arrays array<binary>").rdd.map(unpack).cache()
+    try:
+        best = _minimize(evaluate, start, 1 / evaluate(start, curvature=True)[1], max_steps)
+        coefficients = np.zeros((len(SEGMENTS), width))
+        coefficients[:, :n_tokens], coefficients[:, -1] = best[:, :n_tokens], best[:, n_tokens]
+        for positions, values in blocks.map(own_coefficients).collect():
+            coefficients[:, positions] = values
+        return coefficients, best[:, -1]
+    finally:
+        blocks.unpersist()
+
+
+def as_logistic_model(
+    spark: SparkSession, coefficients: np.ndarray, intercept: float, output: str
+) -> LogisticRegressionModel:
+    """A model that scores into the column ``output``. MLlib takes it in the form that it saves."""
+    folder = new_work_folder(spark, "regression")
+    metadata = {
+        "class": "org.apache.spark.ml.classification.LogisticRegressionModel",
+        "timestamp": int(time.time() * 1000),
+        "sparkVersion": spark.version,
+        "uid": f"LogisticRegression_{uuid.uuid4().hex[:12]}",
+        "paramMap": {"probabilityCol": output},
+        "defaultParamMap": {},
+    }
+    literal_rows(spark, [(json.dumps(metadata),)], "value string").write.text(f"{folder}/metadata")
+    data = {
+        "numClasses": 2,
+        "numFeatures": len(coefficients),
+        "interceptVector": DenseVector([intercept]),
+        "coefficientMatrix": DenseMatrix(1, len(coefficients), coefficients, isTransposed=True),
+        "isMultinomial": False,
+    }
+    sizes = {name: F.col(name).cast("int") for name in ("numClasses", "numFeatures")}
+    row = spark.createDataFrame([tuple(data.values())], list(data)).withColumns(sizes)
+    row.coalesce(1).write.parquet(f"{folder}/data")
+    return LogisticRegressionModel.load(folder)
+
+
+def _minimize(
+    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    point: np.ndarray,
+    scales: np.ndarray,
+    max_steps: int,
+) -> np.ndarray:
+    """L-BFGS (Nocedal, 1980) for a convex loss, whose inverse curvature is about ``scales``."""
+    (loss, slope), history = evaluate(point), deque(maxlen=_REMEMBERED_STEPS)
+    for _ in range(max_steps):
+        step, shares = -slope, []
+        for moved, turned in reversed(history):
+            shares.append(np.vdot(moved, step) / np.vdot(moved, turned))
+            step = step - shares[-1] * turned
+        step = step * scales
+        for (moved, turned), share in zip(history, reversed(shares), strict=True):
+            step = step + (share - np.vdot(turned, step) / np.vdot(moved, turned)) * moved
+        if -np.vdot(slope, step) <= _TOLERANCE * max(loss, 1):
+            break
+        for _ in range(_MOST_HALVINGS):
+            new_loss, new_slope = evaluate(point + step)
+            if new_loss < loss:
+                break
+            step = step / 2
+        else:
+            break
+        history.append((step, turned := new_slope - slope))
+        scales = scales * np.vdot(step, turned) / np.vdot(turned, scales * turned)
+        point, loss, slope = point + step, new_loss, new_slope
+    return point
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2

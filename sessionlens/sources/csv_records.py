@@ -3,9 +3,16 @@
 Spark reads such a file in one task, since a split cannot know whether it begins inside quotes. But
 in well-formed CSV a line begins inside them exactly if an odd number of quotes precedes it. So the
 quotes are counted per split, the counts are summed along each file, and every split carries on from
-its own sum. Only the lines of records that span several are then gathered.
+its own sum and joins its lines into records. Only the few records that run past the end of a batch
+of lines are gathered by a shuffle.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,6 +25,10 @@ from sessionlens.schemas import LINES
 MAX_RECORD_BYTES = 64 * 2**20
 
 _SPLIT = ["file_name", "split"]
+_PIECES_SCHEMA = (
+    "split_no int, slot bigint, line string, n_lines bigint, starts boolean, ends boolean,"
+    " n_started bigint"
+)
 
 
 def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
@@ -33,17 +44,27 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     with or without a carriage return; line breaks within quotes stay as they are. Empty lines
     between records are skipped. A file with a quote that is never closed is refused.
     """
-    lines = materialize(_marked_lines(spark, path))
-    numbered = _record_offsets(lines).attach(lines).withColumns(
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+    )
+    splits = _splits(lines)
+    # The driver has listed all splits, so it can broadcast them, which keeps the lines in order.
+    placed = lines.join(F.broadcast(splits), _SPLIT, "left").select("split_no", "n_carried", "line")
+    stored = materialize(placed.mapInArrow(_record_pieces, _PIECES_SCHEMA))
+    numbered = _record_offsets(stored, splits).attach(stored).withColumns(
         {name: F.col(name) + F.col("n_started") for name in ("line_id", "line_no")}
     )
-    record, is_whole = ["line_id", "file_name", "line_no", "file_no"], F.expr("starts AND ends")
+    is_overlong = (F.col("n_lines") > 1) & (F.octet_length("line") >= MAX_RECORD_BYTES)
+    is_whole = F.col("starts") & F.col("ends") & ~is_overlong
+    record = ["line_id", "file_name", "line_no", "file_no"]
     pieces = numbered.where(~is_whole).groupBy(*record)
     is_broken = ~F.bool_or("ends") | (F.sum(F.octet_length("line") + 1) > MAX_RECORD_BYTES)
     if broken := pieces.agg(is_broken.alias("is_broken")).where("is_broken").first():
         raise ValueError(f"{broken.file_name} has an unmatched quote in record {broken.line_no}")
 
-    in_order = F.sort_array(F.collect_list(F.struct("split", "slot", "line")))
+    in_order = F.sort_array(F.collect_list(F.struct("split_no", "slot", "line")))
     joined = pieces.agg(F.array_join(in_order["line"], "\n").alias("line"))
     records = numbered.where(is_whole).select(*joined.columns).union(joined)
     line = F.col("line")
@@ -51,40 +72,63 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return records.withColumn("line", trimmed).select(*LINES.names, "file_no")
 
 
-def _marked_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with whether each ``starts`` and ``ends`` a record, and its split's ``n_started``."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("slot"),
-        F.col("value").alias("line"),
-        quote_count(F.col("value")).alias("n_quotes"),
-    )
-    # This window sees one row per split, and the next no more than the lines of one split.
-    along_file = Window.partitionBy("file_name").orderBy("split")
-    along_split = Window.partitionBy(*_SPLIT).orderBy("slot")
-    per_split = lines.groupBy(*_SPLIT).agg(F.sum("n_quotes").alias("n_quotes"))
-    carried = per_split.select(*_SPLIT, _sum_before("n_quotes", along_file).alias("n_carried"))
-    n_before = F.col("n_carried") + _sum_before("n_quotes", along_split)
-    return (
-        Lookup.of(carried, _SPLIT)
-        .attach(lines)
-        .withColumns({"starts": n_before % 2 == 0, "ends": (n_before + F.col("n_quotes")) % 2 == 0})
-        .where(~(F.col("starts") & F.col("line").isin("", "\r")))
-        .withColumn("n_started", F.count_if("starts").over(along_split))
-        .drop("n_quotes", "n_carried")
-    )
+def _splits(lines: DataFrame) -> DataFrame:
+    """Each split with its ``split_no`` and the ``n_carried`` quotes before it in its file."""
+    per_split = lines.groupBy(*_SPLIT).agg(F.sum(quote_count(F.col("line"))).alias("n_quotes"))
+    # These windows see one row per split.
+    split_no = F.row_number().over(Window.orderBy(*_SPLIT)).alias("split_no")
+    n_carried = _sum_before("n_quotes", Window.partitionBy("file_name").orderBy("split"))
+    return materialize(per_split.select(*_SPLIT, split_no, n_carried.alias("n_carried")))
+
 
+def _record_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines that a record has in each batch, joined, with the split's ``n_started`` records.
 
-def _record_offsets(lines: DataFrame) -> Lookup:
-    """Per split: the ``line_id`` and ``line_no`` of the last record that starts before it."""
-    per_split = lines.groupBy(*_SPLIT).agg(F.max("n_started").alias("n"))
+    A piece that both ``starts`` and ``ends`` a record is all of it.
+    """
+    split_no = None
+    for lines in _within_splits(batches):
+        if split_no != (current := lines["split_no"][0].as_py()):
+            split_no, n_carried, n_started, n_pieces = current, lines["n_carried"][0].as_py(), 0, 0
+        n_quotes = pc.count_substring(lines["line"], '"').to_numpy()
+        n_after = n_carried + np.cumsum(n_quotes)
+        starts, ends, n_carried = (n_after - n_quotes) % 2 == 0, n_after % 2 == 0, n_after[-1]
+        is_empty = pc.is_in(lines["line"], pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
+        if not (is_kept := ~(starts & is_empty)).any():
+            continue
+        texts, starts, ends = lines["line"].filter(is_kept), starts[is_kept], ends[is_kept]
+        bounds = np.flatnonzero(np.r_[True, starts[1:], True])
+        grouped = pa.ListArray.from_arrays(bounds.astype(np.int32), texts.cast(pa.string()))
+        yield pa.record_batch(
+            {
+                "split_no": np.full(len(grouped), split_no, np.int32),
+                "slot": n_pieces + np.arange(len(grouped)),
+                "line": pc.binary_join(grouped, "\n"),
+                "n_lines": np.diff(bounds),
+                "starts": starts[bounds[:-1]],
+                "ends": ends[bounds[1:] - 1],
+                "n_started": n_started + np.cumsum(starts[bounds[:-1]]),
+            }
+        )
+        n_started, n_pieces = n_started + starts.sum(), n_pieces + len(grouped)
+
+
+def _within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        changes = np.flatnonzero(np.diff(batch["split_no"].to_numpy())) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *changes, len(batch)]))
+
+
+def _record_offsets(pieces: DataFrame, splits: DataFrame) -> Lookup:
+    """Per split: its file, and the ``line_id`` and ``line_no`` of the last record begun before."""
+    per_split = pieces.groupBy("split_no").agg(F.max("n_started").alias("n"))
     offsets = {
         "line_id": _sum_before("n", Window.orderBy(*_SPLIT)),
         "line_no": _sum_before("n", Window.partitionBy("file_name").orderBy("split")),
         "file_no": F.dense_rank().over(Window.orderBy("file_name")),
     }
-    return Lookup.of(per_split.withColumns(offsets).drop("n"), _SPLIT)
+    numbered = per_split.join(splits, "split_no").withColumns(offsets)
+    return Lookup.of(numbered.select("split_no", "file_name", *offsets), ["split_no"])
 
 
 def _sum_before(name: str, window: WindowSpec) -> Column:

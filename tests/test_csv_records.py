@@ -15,6 +15,7 @@ from sessionlens.sources import csv_records
 from sessionlens.sources.tables import read_input, read_numbered_sessions, read_output
 from tests import made_up
 from tests.compare import assert_rows, rows_of
+from tests.work import measured
 
 HEADER = ["Segment", *TEXT_COLUMNS]
 PIECES = ["\n", "\r\n", "\r", "\n\n", '"', '""', ",", " ", "ёж", "a" * 40, '"\n"', "\\", "￿"]
@@ -94,3 +95,14 @@ def test_deliveries_with_line_breaks_are_ingested_on_request(spark, tmp_path):
     stored = read_output(spark, str(tmp_path), "sessions")
     assert_rows(stored.where("status = 'accepted'").select("city"), [("Two\nlines",)])
     assert stored.where("status = 'quarantined'").count() == 1
+
+
+@pytest.mark.parametrize("batch_size", ["97", "10000"])
+def test_only_records_that_cross_a_batch_are_shuffled(spark, tmp_path, batch_size):
+    records = [f'{number},"a\n\nb\r\nc"' for number in range(3000)]
+    (path := tmp_path / "log.csv").write_text("\n\n".join(records), newline="")
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}
+    with session_settings(spark, batches), measured(spark) as work:
+        read = rows_of(csv_records.read_records(spark, str(path)).select("line_no", "line"))
+    assert sorted(read) == list(enumerate(records, 1))
+    assert work["shuffleWriteRecords"] < len(records) / 4

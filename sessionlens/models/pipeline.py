@@ -221,4 +221,4 @@ def segment_pipeline(
 
 def _examples(features: DataFrame) -> DataFrame:
     labelled = features.where(is_labelled()).select("session_id", "segment", *FEATURES)
-    return materialize(drop_copies(labelled))
+    return materialize(drop_copies(materialize(labelled)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.functions.casing import upper
 from sessionlens.functions.device import ANDROID, version_digits
+from sessionlens.operators.lookup import split_repeated
 from sessionlens.schemas import NAME_COLUMNS
 
 
@@ -49,13 +50,14 @@ def distinct_values(rows: DataFrame, column: str) -> DataFrame:
 def drop_copies(rows: DataFrame, key: str = "session_id") -> DataFrame:
     """Of rows equal in all but ``key``, keep the one with the lowest key and add ``n_copies``.
 
-    This is an aggregation, so a row that is copied very often collapses before the shuffle.
+    Only rows whose hash repeats are grouped, so tasks hold a hash for most rows and not their text.
+    That is an aggregation, in which a row that is copied very often collapses before the shuffle.
+    ``rows`` are read several times, so a costly input should be materialised first.
     """
-    return (
-        rows.groupBy(*(name for name in rows.columns if name != key))
-        .agg(F.min(key).alias(key), F.count("*").alias("n_copies"))
-        .select(*rows.columns, "n_copies")
-    )
+    values = [name for name in rows.columns if name != key]
+    single, copied = split_repeated(rows, values)
+    merged = copied.groupBy(*values).agg(F.min(key).alias(key), F.count("*").alias("n_copies"))
+    return single.withColumn("n_copies", F.lit(1).cast("long")).unionByName(merged)
 
 
 def clean_sessions(sessions: DataFrame, platform: str = ANDROID) -> DataFrame:

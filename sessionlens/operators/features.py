@@ -21,7 +21,7 @@ from sessionlens.operators.places import (
     with_place_tags,
 )
 from sessionlens.operators.times import LOCAL_CLOCK
-from sessionlens.runtime import fenced, run_together
+from sessionlens.runtime import fenced, materialize, run_together
 from sessionlens.schemas import NAME_COLUMNS, TEXT_COLUMNS
 
 DEVICE_TAGS = ("os_", "new_phone")
@@ -96,7 +96,7 @@ class FeatureBuilder:
         Copies are found on the primary features, so the derived ones stay out of the shuffle.
         """
         labelled = sessions.where(is_labelled()).select("session_id", "segment", *TEXT_COLUMNS)
-        return _complete(drop_copies(_primary(self._imputed(labelled))), self.places)
+        return _complete(drop_copies(materialize(_primary(self._imputed(labelled)))), self.places)
 
     def _imputed(self, sessions: DataFrame) -> DataFrame:
         return impute(sessions, self.modes, app_columns=self.app_columns)

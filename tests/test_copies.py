@@ -1,6 +1,8 @@
 """Dropping copies groups only the rows that have one."""
 
 from sessionlens.operators.cleaning import drop_copies
+from sessionlens.runtime import literal_rows
+from tests.compare import assert_rows
 from tests.work import measured
 
 
@@ -10,3 +12,10 @@ def test_rows_without_a_copy_are_not_shuffled(spark):
         kept = {row.session_id: row.n_copies for row in drop_copies(rows).collect()}
     assert kept == {number: 1 + (number < 10) for number in range(4990)}
     assert work["shuffleWriteBytes"] < 5000 * 32
+
+
+def test_equal_hashes_nulls_and_repeated_keys_beyond_the_broadcast_limit(spark, no_broadcast):
+    # Spark skips nulls when it hashes, so the first two rows collide.
+    rows = [(1, "a", None), (2, None, "a"), (3, None, None), (None, None, None), (3, "b", "c")]
+    table = literal_rows(spark, [*rows, rows[0]], "session_id bigint, x string, y string")
+    assert_rows(drop_copies(table), [(*rows[0], 2), (*rows[1], 1), (*rows[2], 2), (*rows[4], 1)])

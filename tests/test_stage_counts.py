@@ -43,3 +43,8 @@ def test_a_stage_is_counted_even_if_none_of_its_rows_go_on(spark):
     none_left = counts.watch(spark.range(5), n_read=True).where("id > 9").repartition(3, "id")
     counts.watch(none_left.distinct(), n_left=True).write.format("noop").mode("append").save()
     assert_rows(counts.report(), [("all", 5, 0)])
+
+
+def test_the_funnel_does_not_shuffle_derived_features(spark, odd_dir):
+    plan = training_funnel(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "osv_num" in plan and "latitude_dd" not in plan[: plan.index("LogicalRDD")]

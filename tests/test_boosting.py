@@ -1,6 +1,7 @@
 """Trees from histograms against MLlib's own, on bins that are made up for the tests."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -44,3 +45,11 @@ def test_neither_tasks_nor_checkpoints_change_a_digit(spark, monkeypatch):
     monkeypatch.setattr(example_blocks, "_STORES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(example_blocks, "_MOST_DIRECT_RESULTS", 2)
     assert replace(training, n_tasks=3).fit(1, boosting).toDebugString.splitlines()[1:] == listing
+
+
+def test_the_held_out_loss_is_measured_once_for_several_trees(spark):
+    training, boosting = binned_examples(spark), Boosting(0.3, 20, depth=1)
+    with patch.object(example_blocks.ExampleBlocks, "loss", side_effect=[0.9, 0.9]):
+        watched = trees_of(training.fit(1, boosting, held_out=training.encoded))
+    unwatched = trees_of(training.fit(1, replace(boosting, rounds=6)))
+    assert [list(tree.value) for tree in watched] == [list(tree.value) for tree in unwatched]

@@ -332,6 +332,14 @@ def test_contributions_add_up_to_the_models_own_score(prepared, scorer):
         assert list(leading.feature[leading.segment == segment]) == expected
 
 
+def test_value_effects_need_no_join_when_attributions_bring_their_examples(prepared, scorer):
+    examples = prepared[1].examples
+    explained = attribution.attributions(scorer.classifiers, examples, [1, 3], with_examples=True)
+    joined = rows_of(attribution.value_effects(explained.drop("example"), examples))
+    assert sum(row[5] for row in joined) == 2 * len(MODEL_INPUTS) * examples.count()
+    assert_rows(attribution.value_effects(explained, examples.limit(0)), joined)
+
+
 def test_contributions_are_the_shapley_values(spark):
     rng = random.Random(7)
 

@@ -13,7 +13,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from sessionlens.cli import main
-from sessionlens.models import attribution, evaluation, store, validation
+from sessionlens.models import attribution, evaluation, packed_rows, store, validation
 from sessionlens.models.binning import bin_edges, binned
 from sessionlens.models.classifiers import BOOSTING, SegmentClassifiers, TrainingSet
 from sessionlens.models.corrections import score_changes
@@ -281,6 +281,16 @@ def test_a_curves_third_round_is_the_auc_of_three_trees(prepared, scorer, held_o
         assert best == curve.valid_auc.argmax() + 1 == len(curve) - 3
 
 
+def test_the_curves_of_all_segments_share_one_packing_of_each_side(prepared, scorer, held_out):
+    builder, examples = prepared
+    sides = examples.examples, builder.features(held_out)
+    with patch.object(packed_rows, "materialize", side_effect=packed_rows.materialize) as stored:
+        curves = validation.fit_curves(scorer.classifiers, *sides)
+    assert stored.call_count == 2
+    expected = zip(SEGMENTS, segment_aucs(scorer.score(held_out)), strict=True)
+    assert_rows(curves.where("round_no = 3")["segment", "valid_auc"], expected)
+
+
 def test_a_fit_that_ends_too_soon_is_continued_not_repeated(monkeypatch, prepared, held_out):
     builder, examples = prepared
     encoded = examples.encoder.encode(builder.features(held_out)).cache()

@@ -3,13 +3,18 @@
 It follows Blei, Ng and Jordan (2003) in the form given by Hoffman, Blei and Bach (2010).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
+from math import ceil
 
 import numpy as np
 
 _ITERATIONS_PER_CHECK = 5
 
+# Documents are iterated a stack at a time, which stays in the processor's cache.
+_TOKENS_PER_STACK = 20_000
+
 
 @dataclass(frozen=True)
 class Mixing:
@@ -46,22 +51,32 @@ def mix_documents(
     mixing = Mixing(
         np.empty((len(lengths), n_topics)), np.empty(len(lengths)), np.zeros_like(weights)
     )
-    starts = np.cumsum(lengths) - lengths
-    # Documents of equal length stack into a dense array of topics by tokens by documents.
-    for length in np.unique(lengths):
-        documents = np.flatnonzero(lengths == length)
+    starts, counts = np.cumsum(lengths) - lengths, np.zeros((n_topics, n_terms))
+    for length, documents in _stacks(lengths):
         terms = tokens[starts[documents] + np.arange(length)[:, None]]
-        shares = _token_shares(affinity.take(terms, axis=1), prior, tolerance, max_iterations)
-        mixtures = (prior + shares.sum(axis=1)) / (length + prior * n_topics)
+        stack = affinity.take(terms, axis=1)
+        pull = _exp_digamma(_settled_weights(stack, prior, tolerance, max_iterations))
+        per_token = 1 / np.einsum("ktd,kd->td", stack, pull)
+        shares = pull * np.einsum("td,ktd->kd", per_token, stack)
+        mixtures = (prior + shares) / (length + prior * n_topics)
         likelihoods = np.einsum("ktd,kd->td", probability.take(terms, axis=1), mixtures)
         mixing.mixtures[documents] = mixtures.T
         mixing.log_likelihoods[documents] = np.log(likelihoods).sum(axis=0)
-        for counts, topic_shares in zip(mixing.expected_counts.T, shares, strict=True):
-            counts += np.bincount(terms.ravel(), topic_shares.ravel(), n_terms)
+        for topic_counts, topic_pull in zip(counts, pull, strict=True):
+            np.add.at(topic_counts, terms.ravel(), (per_token * topic_pull).ravel())
+    mixing.expected_counts[:] = (counts * affinity).T
     return mixing
 
 
-def _token_shares(
+def _stacks(lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Documents of equal length, which stack into an array of topics by tokens by documents."""
+    for length in np.unique(lengths).tolist():
+        documents = np.flatnonzero(lengths == length)
+        n_stacks = ceil(len(documents) / max(_TOKENS_PER_STACK // max(length, 1), 1))
+        yield from ((length, some) for some in np.array_split(documents, n_stacks))
+
+
+def _settled_weights(
     affinity: np.ndarray, prior: float, tolerance: float, max_iterations: int
 ) -> np.ndarray:
     """Iterate each document until it settles, so that its neighbours cannot affect it."""
@@ -71,16 +86,30 @@ def _token_shares(
     for iterations in batched(range(max_iterations), _ITERATIONS_PER_CHECK):
         after = topic_weights.take(unsettled, axis=1)
         for _ in iterations:
-            before, pull = after, np.exp(digamma(after))
-            per_token = 1 / np.einsum("ktd,kd->td", remaining, pull)
-            after = prior + pull * np.einsum("td,ktd->kd", per_token, remaining)
+            before, pull = after, _exp_digamma(after)
+            per_token = np.einsum("ktd,kd->td", remaining, pull)
+            after = np.einsum("td,ktd->kd", np.reciprocal(per_token, out=per_token), remaining)
+            after *= pull
+            after += prior
         topic_weights[:, unsettled] = after
         moving = np.abs(after - before).mean(axis=0) >= tolerance
         if not moving.any():
             break
-        unsettled, remaining = unsettled[moving], remaining.compress(moving, axis=2)
-    shares = affinity * np.exp(digamma(topic_weights))[:, None, :]
-    return shares / shares.sum(axis=0)
+        if not moving.all():
+            unsettled, remaining = unsettled[moving], remaining.compress(moving, axis=2)
+    return topic_weights
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """``exp(digamma(x))`` with the logarithm cancelled and the four reciprocals as one fraction."""
+    shifted, pair = x + 4, x * (x + 3)
+    inverse = 1 / shifted
+    square = inverse * inverse
+    rest = square * (square * (1 / 120 - square * (1 / 252)) - 1 / 12)
+    rest -= 0.5 * inverse
+    rest -= (4 * x + 6) * (pair + 1) / (pair * (pair + 2))
+    shifted *= np.exp(rest, out=rest)
+    return shifted
 
 
 def digamma(x: np.ndarray) -> np.ndarray:

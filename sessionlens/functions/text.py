@@ -52,6 +52,17 @@ def fold_accents(text: Column) -> Column:
     return F.arrow_udf(_fold_batch, StringType())(text)
 
 
+def coded_tokens(lowered: pa.Array) -> pa.ListArray:
+    """``folded_tokens`` within a task, as dictionary codes, for non-null lower-cased texts."""
+    pieces = pc.split_pattern(lowered.cast(pa.string()), ".")
+    coded = pieces.values.dictionary_encode()
+    folded = pc.split_pattern(pa.array(map(_fold, coded.dictionary.to_pylist()), pa.string()), ".")
+    terms = folded.values.dictionary_encode()
+    per_piece = pa.ListArray.from_arrays(folded.offsets, terms.indices).take(coded.indices)
+    tokens = pa.DictionaryArray.from_arrays(per_piece.values, terms.dictionary)
+    return pa.ListArray.from_arrays(per_piece.offsets.take(pieces.offsets), tokens)
+
+
 def _fold_batch(texts: pa.Array) -> pa.Array:
     # Descriptions share most of their pieces, so each distinct piece is folded only once.
     pieces = pc.split_pattern(texts.cast(pa.string()), ".")

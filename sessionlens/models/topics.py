@@ -11,16 +11,18 @@ the number of apps, so the matrix stays a table:
    new weights.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import reduce
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.functions.text import folded_tokens
+from sessionlens.functions.casing import lower
+from sessionlens.functions.text import coded_tokens
 from sessionlens.models.arrays import list_column, matrix_of
 from sessionlens.models.document_mixing import Mixing, mix_documents
 from sessionlens.runtime import cached, literal_rows, materialize, shuffle_partitions
@@ -31,9 +33,11 @@ from sessionlens.sources.tables import read_output, write_output
 _TOTAL = "."
 
 _MIN_PART_SIZE = 4000
+_BATCHES_PER_BLOCK = 4
 _BLOCK_KEYS = ("part", "block")
 _BLOCK_SCHEMA = (
-    "descriptions array<string>, terms array<string>, tokens array<int>, lengths array<int>"
+    "descriptions array<string>, terms array<string>, tokens binary, lengths binary,"
+    " n_documents bigint, turn bigint"
 )
 _WEIGHTS_SCHEMA = "term string, term_count bigint, weights array<double>"
 _SETTINGS_SCHEMA = (
@@ -69,7 +73,7 @@ class TopicSettings:
 
 @dataclass(frozen=True)
 class Documents:
-    """Distinct descriptions, tokenised and packed into one row per Arrow batch."""
+    """Distinct descriptions, tokenised and packed into one row per few Arrow batches."""
 
     blocks: DataFrame
     n_parts: int
@@ -77,17 +81,20 @@ class Documents:
     @classmethod
     def of(cls, corpus: DataFrame) -> "Documents":
         """Pack the non-null ``description`` column of ``corpus``."""
-        corpus = materialize(corpus.select("description"))
-        n_parts = min(1 + corpus.count() // _MIN_PART_SIZE, shuffle_partitions(corpus.sparkSession))
-        # Sorting puts the descriptions of an app together, so a block needs fewer distinct terms.
-        blocks = (
-            corpus.repartition(n_parts, F.xxhash64("description"))
-            .sortWithinPartitions("description")
-            .select("description", folded_tokens(F.col("description")).alias("tokens"))
-            .mapInArrow(lambda batches: map(_pack, batches), _BLOCK_SCHEMA)
-            .withColumns({"part": F.spark_partition_id(), "block": F.monotonically_increasing_id()})
+        ids = {"task": F.spark_partition_id(), "block": F.monotonically_increasing_id()}
+        texts = corpus.select("description", lower("description").alias("lowered"))
+        blocks = materialize(texts.mapInArrow(_pack, _BLOCK_SCHEMA).withColumns(ids))
+        per_task = blocks.groupBy("task").agg(F.count("*"), F.sum("n_documents")).collect()
+        n_blocks = {task: n for task, n, _ in per_task}
+        n_parts = min(
+            1 + sum(n_documents for *_, n_documents in per_task) // _MIN_PART_SIZE,
+            max(sum(n_blocks.values()), 1),
+            shuffle_partitions(corpus.sparkSession),
         )
-        return cls(materialize(blocks), n_parts)
+        # The blocks of all tasks are dealt out in turn, so that the parts are even.
+        earlier = (n_blocks.get(task, 0) for task in range(max(n_blocks, default=0)))
+        turn = F.lit(list(accumulate(earlier, initial=0)))[F.col("task")] + F.col("turn")
+        return cls(blocks.withColumn("part", (turn % n_parts).cast("int")), n_parts)
 
     def placed(self, *columns: str) -> DataFrame:
         """The blocks' tokens and further ``columns``, partitioned for the work on them."""
@@ -167,7 +174,7 @@ class TopicModel:
                 {
                     "description": block["descriptions"][0].values,
                     "n_known": n_known,
-                    "n_unknown": block["lengths"][0].values.to_numpy() - n_known,
+                    "n_unknown": _integers(block, "lengths") - n_known,
                     "mixture": list_column(mixing.mixtures),
                     "log_likelihood": mixing.log_likelihoods,
                 }
@@ -267,24 +274,40 @@ def _meet(
     return blocks.groupBy(*_BLOCK_KEYS).cogroup(routed.groupBy(*_BLOCK_KEYS))
 
 
-def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
-    coded = batch["tokens"].flatten().dictionary_encode()
-    columns = {
-        "descriptions": batch["description"],
-        "terms": coded.dictionary,
-        "tokens": coded.indices,
-        "lengths": batch["tokens"].value_lengths(),
-    }
-    return pa.record_batch(
-        {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in columns.items()}
-    )
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block. Only the batch at hand is ever held as pieces of text."""
+    for turn, first in enumerate(batches):
+        descriptions, coded = [], []
+        for batch in chain([first], islice(batches, _BATCHES_PER_BLOCK - 1)):
+            descriptions.append(batch["description"])
+            coded.append(coded_tokens(batch["lowered"]))
+        tokens = pa.concat_arrays([documents.values for documents in coded])
+        lengths = np.concatenate([documents.value_lengths() for documents in coded])
+        yield pa.record_batch(
+            {
+                "descriptions": _one_list(pa.concat_arrays(descriptions)),
+                "terms": _one_list(tokens.dictionary),
+                "tokens": [tokens.indices.to_numpy().tobytes()],
+                "lengths": [lengths.tobytes()],
+                "n_documents": [len(lengths)],
+                "turn": [turn],
+            }
+        )
+
+
+def _one_list(items: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(items)], items)
+
+
+def _integers(block: pa.Table, column: str) -> np.ndarray:
+    return np.frombuffer(block[column][0].as_py(), np.int32)
 
 
 def _mix_block(
     block: pa.Table, terms: pa.Table, settings: TopicSettings
 ) -> tuple[Mixing, np.ndarray, np.ndarray]:
     """Mix a block under its ``terms`` in slot order. Also gives the known tokens and lengths."""
-    slots, lengths = (block[name][0].values.to_numpy() for name in ("tokens", "lengths"))
+    slots, lengths = (_integers(block, name) for name in ("tokens", "lengths"))
     known_slots = terms["slot"].to_numpy()[:-1]
     row_of_slot = np.full(slots.max() + 1, -1)
     row_of_slot[known_slots] = np.arange(len(known_slots))

@@ -8,7 +8,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from sessionlens.functions.text import folded_tokens
 from sessionlens.models import topic_reports
 from sessionlens.models.document_mixing import digamma
 from sessionlens.models.topics import Documents, TopicModel, TopicSettings, fit_progress
@@ -21,6 +23,7 @@ from sessionlens.runtime import materialize, session_settings
 from sessionlens.sources.tables import read_output
 from tests import made_up
 from tests.compare import assert_rows, rows_of, run_sql
+from tests.work import measured
 
 THREE_TOPICS = TopicSettings(n_topics=3)
 
@@ -107,6 +110,21 @@ def test_the_fit_does_not_depend_on_how_documents_are_packed(spark, monkeypatch,
         assert values == pytest.approx(probabilities[term], rel=1e-6)
 
 
+def test_documents_are_tokenised_where_they_lie_in_a_single_python_step(spark, monkeypatch):
+    # Made-up texts: folding turns the ellipsis into dots, and the lone accent into nothing.
+    texts = [*DESCRIPTIONS, "", ".", "Й.é..É", "wait\u2026now.x", "\u0301", "ΟΔΟΣ.Α"]
+    corpus = spark.createDataFrame([(text,) for text in texts], "description string").coalesce(1)
+    expected = corpus.select(F.explode(folded_tokens(F.col("description")))).groupBy("col").count()
+    monkeypatch.delattr(F, "arrow_udf")
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}
+    with session_settings(spark, small_batches), measured(spark) as work:
+        packed = Documents.of(corpus)
+    assert work["shuffleWriteRecords"] < 5 and packed.blocks.count() > 1
+    fitted = TopicModel.fit(packed, TopicSettings(passes=1))
+    assert_rows(fitted.terms()["term", "term_count"], rows_of(expected))
+    assert sorted(row[0] for row in fitted.mixtures(packed).collect()) == sorted(texts)
+
+
 def test_the_fit_survives_losing_all_cached_blocks(spark, monkeypatch, documents, model):
     def after_a_loss(rows):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():

@@ -36,7 +36,7 @@ _MIN_PART_SIZE = 4000
 _BATCHES_PER_BLOCK = 4
 _BLOCK_KEYS = ("part", "block")
 _BLOCK_SCHEMA = (
-    "descriptions array<string>, terms array<string>, tokens binary, lengths binary,"
+    "descriptions binary, terms array<string>, tokens binary, lengths binary,"
     " n_documents bigint, turn bigint"
 )
 _WEIGHTS_SCHEMA = "term string, term_count bigint, weights array<double>"
@@ -172,7 +172,7 @@ class TopicModel:
             mixing, _, n_known = _mix_block(block, terms.sort_by("slot"), settings)
             return pa.table(
                 {
-                    "description": block["descriptions"][0].values,
+                    "description": _descriptions(block),
                     "n_known": n_known,
                     "n_unknown": _integers(block, "lengths") - n_known,
                     "mixture": list_column(mixing.mixtures),
@@ -275,18 +275,20 @@ def _meet(
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block. Only the batch at hand is ever held as pieces of text."""
+    """One row per block. Texts are coded and compressed batch by batch, as they arrive."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for turn, first in enumerate(batches):
-        descriptions, coded = [], []
-        for batch in chain([first], islice(batches, _BATCHES_PER_BLOCK - 1)):
-            descriptions.append(batch["description"])
-            coded.append(coded_tokens(batch["lowered"]))
+        descriptions, coded = pa.BufferOutputStream(), []
+        with pa.ipc.new_stream(descriptions, first.select([0]).schema, options=options) as writer:
+            for batch in chain([first], islice(batches, _BATCHES_PER_BLOCK - 1)):
+                writer.write_batch(batch.select([0]))
+                coded.append(coded_tokens(batch["lowered"]))
         tokens = pa.concat_arrays([documents.values for documents in coded])
         lengths = np.concatenate([documents.value_lengths() for documents in coded])
         yield pa.record_batch(
             {
-                "descriptions": _one_list(pa.concat_arrays(descriptions)),
-                "terms": _one_list(tokens.dictionary),
+                "descriptions": [descriptions.getvalue().to_pybytes()],
+                "terms": pa.ListArray.from_arrays([0, len(tokens.dictionary)], tokens.dictionary),
                 "tokens": [tokens.indices.to_numpy().tobytes()],
                 "lengths": [lengths.tobytes()],
                 "n_documents": [len(lengths)],
@@ -295,8 +297,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _one_list(items: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays([0, len(items)], items)
+def _descriptions(block: pa.Table) -> pa.ChunkedArray:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(block["descriptions"][0].as_py(), options=options).read_all()[0]
 
 
 def _integers(block: pa.Table, column: str) -> np.ndarray:

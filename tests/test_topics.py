@@ -125,6 +125,12 @@ def test_documents_are_tokenised_where_they_lie_in_a_single_python_step(spark, m
     assert sorted(row[0] for row in fitted.mixtures(packed).collect()) == sorted(texts)
 
 
+def test_blocks_hold_their_descriptions_compressed(spark):
+    texts = [f"app{number}" + ".tag: made up for the test" * 10 for number in range(4000)]
+    blocks = documents_of(spark, texts).blocks
+    assert blocks.select("descriptions").toArrow().nbytes < sum(map(len, texts)) / 5
+
+
 def test_the_fit_survives_losing_all_cached_blocks(spark, monkeypatch, documents, model):
     def after_a_loss(rows):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():

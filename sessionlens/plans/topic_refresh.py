@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from sessionlens.models import topic_reports
 from sessionlens.models.topics import TopicModel
-from sessionlens.operators.cleaning import clean_sessions
+from sessionlens.operators.cleaning import clean_sessions, drop_incomplete, keep_platform
 from sessionlens.operators.deliveries import corrected_log
 from sessionlens.plans import clustering
+from sessionlens.runtime import materialize
 from sessionlens.sources.tables import read_input, store_output
 
 
@@ -23,7 +24,8 @@ def run_topic_refresh(spark: SparkSession, input_dir: str, model_dir: str) -> Da
     """
     old = TopicModel.load(spark, clustering.fit_in_force(spark, model_dir))
     log, feed = (read_input(spark, input_dir, name) for name in ("train_sessions", "session_feed"))
-    cleaned = clean_sessions(corrected_log(log, feed))
+    # Cleaning reads its input three times, and should not merge the feed again for each.
+    cleaned = clean_sessions(materialize(drop_incomplete(keep_platform(corrected_log(log, feed)))))
     documents = clustering.documents_of(clustering.describe(cleaned, input_dir))
     fitted = TopicModel.fit(documents, old.settings, start=old)
 

@@ -5,6 +5,7 @@ import random
 import shutil
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -14,15 +15,18 @@ from sessionlens.functions.text import folded_tokens
 from sessionlens.models import topic_reports
 from sessionlens.models.document_mixing import digamma
 from sessionlens.models.topics import Documents, TopicModel, TopicSettings, fit_progress
-from sessionlens.plans import clustering
+from sessionlens.operators.cleaning import clean_sessions
+from sessionlens.operators.deliveries import corrected_log
+from sessionlens.plans import clustering, topic_refresh
 from sessionlens.plans.topic_refresh import closest_heirs
 from sessionlens.queries import topics as queries
 from sessionlens.queries.cleaning import FILTER_PLATFORM_SQL
 from sessionlens.queries.corpus import CLUSTERING_CORPUS_SQL, CORPUS_VOCABULARY_SQL
 from sessionlens.runtime import materialize, session_settings
-from sessionlens.sources.tables import read_output
+from sessionlens.sources.tables import read_input, read_output
 from tests import made_up
 from tests.compare import assert_rows, rows_of, run_sql
+from tests.faults import Stopped
 from tests.work import measured
 
 THREE_TOPICS = TopicSettings(n_topics=3)
@@ -247,6 +251,18 @@ def test_heirs_have_the_least_total_divergence_even_where_greed_fails():
     assert closest_heirs([[0.1, 0.2, 0.6], [0.2, 0.6, 0.6], [0.6, 0.5, 0.3]]) == (1, 0, 2)
 
 
+def test_a_refresh_merges_the_feed_once_before_it_cleans(spark, model, odd_dir, tmp_path):
+    with clustering.new_fit(spark, str(tmp_path)) as folder:
+        model.save(folder)
+    with patch.object(topic_refresh, "clean_sessions", side_effect=Stopped) as clean:
+        with pytest.raises(Stopped):
+            topic_refresh.run_topic_refresh(spark, odd_dir, str(tmp_path))
+    (merged,) = clean.call_args.args
+    assert not merged.inputFiles()
+    log, feed = (read_input(spark, odd_dir, name) for name in ("train_sessions", "session_feed"))
+    assert_rows(clean_sessions(merged), rows_of(clean_sessions(corrected_log(log, feed))))
+
+
 def test_every_odd_android_session_is_assigned(spark, odd_dir):
     rows = rows_of(queries.assign_session_topics(spark, odd_dir))
     android = run_sql(FILTER_PLATFORM_SQL.replace("train_", "test_"), odd_dir)

@@ -62,8 +62,8 @@ class TrainingSet:
     @classmethod
     def of(cls, examples: DataFrame) -> "TrainingSet":
         """Prepare labelled feature rows. They are read three times, so materialise them first."""
-        sizes = class_sizes(examples)
-        encoder, encoded = fit_encoder(examples.select("session_id", "segment", *FEATURES), sizes)
+        encoder, encoded = fit_encoder(examples.select("session_id", "segment", *FEATURES))
+        sizes = encoder.summary.class_sizes
         n_rows = sum(sizes.values())
         n_cores = examples.sparkSession.sparkContext.defaultParallelism
         # Several fits run at once, so one of them need not fill the cluster.

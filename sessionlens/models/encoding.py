@@ -137,15 +137,15 @@ def with_hot_names(sessions: DataFrame) -> DataFrame:
 
 
 def fit_encoder(
-    examples: DataFrame, class_sizes: Mapping[int, int]
+    examples: DataFrame, class_sizes: Mapping[int, int] | None = None
 ) -> tuple[RateEncoder, DataFrame]:
     """An encoder for new rows, and the examples encoded for training.
 
     A rare value's rate would give away the label of the very example that it was counted from.
     The examples are therefore dealt into ``N_PARTS``, and each gets the rates of the other parts.
+    Unless given, ``class_sizes`` follow from the counts of the values, which spares a pass.
     """
     spark = examples.sparkSession
-    overall = [class_sizes[s] / max(sum(class_sizes.values()), 1) for s in SEGMENTS]
     part = draw("encoding", 0) % N_PARTS
     counts = materialize(
         examples.select(
@@ -155,6 +155,11 @@ def fit_encoder(
         .groupBy("column_name", "key", "part")
         .agg(*labels.count_by_segment(), F.count("*").alias(KEY_WEIGHT))
     )
+    if class_sizes is None:
+        of_one_feature = counts.where(F.col("column_name") == CATEGORICAL_FEATURES[0])
+        (sizes,) = of_one_feature.agg(*labels.sum_by_segment()).fillna(0).collect()
+        class_sizes = dict(zip(SEGMENTS, sizes, strict=True))
+    overall = [class_sizes[s] / max(sum(class_sizes.values()), 1) for s in SEGMENTS]
     all_parts = counts.groupBy("column_name", "key").agg(
         *labels.sum_by_segment(), F.sum(KEY_WEIGHT).alias(KEY_WEIGHT)
     )

@@ -8,7 +8,7 @@ from math import ceil, inf
 from threading import Lock
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -210,7 +210,9 @@ class SegmentClassifiers:
                 model.rawPredictionCol: "",
                 model.predictionCol: "",
             }
-            bins = F.array(*input_columns(segment)).cast("array<double>")
+            bins = F.array(*(column.cast("double") for column in input_columns(segment)))
             inputs = fenced(scored).withColumn("features", array_to_vector(bins))
-            scored = model.transform(inputs, outputs).withColumn(name, vector_to_array(name)[1])
+            # Boosted trees give dense probabilities, whose values can be read where they lie.
+            positive = F.unwrap_udt(F.col(name))["values"][1]
+            scored = model.transform(inputs, outputs).withColumn(name, positive)
         return scored.drop("features")

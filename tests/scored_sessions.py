@@ -19,3 +19,9 @@ def with_scores(sessions: DataFrame) -> DataFrame:
 def labelled_sessions(spark, n_rows: int) -> DataFrame:
     """Sessions that take the segments in turn."""
     return spark.range(0, n_rows, 1, 2).selectExpr("id AS session_id", "int(1 + id % 5) AS segment")
+
+
+def auc_by_ranks(rows, segment: int) -> float:
+    """The AUC of a pandas frame of scored sessions, from the ranks of the segment's own."""
+    own = rows[probability_column(segment)].rank()[rows.segment == segment]
+    return (own.mean() - (len(own) + 1) / 2) / (len(rows) - len(own))

@@ -53,13 +53,21 @@ class Lookup:
     def per_group(
         cls, table: DataFrame, keys: Sequence[str], column: str, groups: Sequence[str]
     ) -> dict[str, "Lookup"]:
-        """One lookup for each of the ``groups`` in ``column``, all measured in a single pass."""
+        """One lookup for each of the ``groups`` in ``column``, all measured in a single pass.
+
+        Every use of a lookup scans the table that it is cut from. If one group makes up most of
+        that table, the others are therefore stored once more without it.
+        """
         table = materialize(table.where(F.col(column).isin(*groups)))
         sizes = dict(table.groupBy(column).agg(_table_bytes(table.drop(column))).collect())
-        return {
-            group: cls(table.where(F.col(column) == group).drop(column), keys, sizes.get(group, 0))
-            for group in groups
-        }
+        bulky = [group for group, size in sizes.items() if 2 * size > sum(sizes.values())]
+        others = materialize(table.where(~F.col(column).isin(bulky))) if bulky else table
+
+        def lookup(group: str) -> "Lookup":
+            own = (table if group in bulky else others).where(F.col(column) == group)
+            return cls(own.drop(column), keys, sizes.get(group, 0))
+
+        return {group: lookup(group) for group in groups}
 
     @property
     def is_small(self) -> bool:

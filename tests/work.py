@@ -4,6 +4,8 @@ import uuid
 from collections import Counter
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+
 _GROUP = "spark.jobGroup.id"
 
 
@@ -19,6 +21,13 @@ def measured(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    for stage_id in {stage for job in jobs for stage in job.stageIds}:
+        try:
+            stage = store.lastStageAttempt(stage_id)
+        except Py4JJavaError as error:
+            # A full store first forgets skipped stages, however recent. They did no work.
+            if error.java_exception.getMessage() != f"No stage with id {stage_id}":
+                raise
+            continue
         for name in ("shuffleWriteRecords", "shuffleWriteBytes", "resultSize"):
             work[name] += getattr(stage, name)()

@@ -1,5 +1,6 @@
 """Histograms over joint codes against counting row by row, on bins made up for the tests."""
 
+import gc
 from contextlib import closing
 from unittest.mock import patch
 
@@ -62,3 +63,34 @@ def test_the_examples_are_packed_once_for_all_segments(spark):
     with patch.object(packed_rows, "materialize", side_effect=packed_rows.materialize) as stored:
         training.per_segment(lambda segment: training.blocks(segment).close(), [1, 2, 3])
     assert stored.call_count == 1
+
+
+def test_many_rows_share_one_code_among_more_combinations():
+    rng = np.random.default_rng(3)
+    combinations = rng.integers(1, 66, (len(MODEL_INPUTS), 20_000), dtype=np.int16)
+    rows = rng.integers(20_000, size=1_000_000)
+    coded = list(joint_codes.joint_codes(lambda feature: combinations[feature, rows]))
+    assert len(coded) == len(FEATURE_FAMILIES)
+    for book, codes in coded:
+        for feature, bins in book.items():
+            assert np.array_equal(bins[codes], combinations[feature, rows])
+
+
+def test_workers_do_not_search_their_modules_for_garbage_after_each_level(spark):
+    total, seen = example_blocks.ExampleBlocks._total, []
+
+    def objects_after(histograms):
+        list(histograms)
+        yield len(gc.get_objects()), gc.get_freeze_count()
+
+    def watched_total(blocks, per_task):
+        seen.extend(per_task.mapPartitions(objects_after).collect())
+        return total(blocks, per_task)
+
+    with (
+        patch.object(example_blocks.ExampleBlocks, "_total", watched_total),
+        closing(binned_examples(spark, 100).blocks(1)) as blocks,
+    ):
+        blocks.histograms(tree_of(Node(), 0), [0], 2.0**-30)
+    ((n_searched, n_spared),) = seen
+    assert n_searched < n_spared
